@@ -12,20 +12,13 @@ from tickweave.operators.series import Series
 from tickweave.operators.splits import SEED, TRAIN_SHARE, split_at_random
 from tickweave.plans import market
 from tickweave.queries.chain import hourly_chain_features
-from tickweave.sources.archives import write_archive_tree
+from tickweave.queries.inputs import archive_tree
 from tickweave.sources.files import read_table
 from tickweave.workspace import scratch_folder
 
 _BAR = ("symbol", "hour_bucket")
 
 
-def archive_tree(spark: SparkSession, data_dir: str) -> str:
-    """Write the archive lines out as headerless CSV files and return their folder."""
-    root = scratch_folder(spark, "archives")
-    write_archive_tree(read_table(spark, data_dir, "kline_rows"), root)
-    return root
-
-
 def kline_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed hourly bars from the CSV archives, one per symbol and hour."""
     return market.load_hourly_bars(spark, archive_tree(spark, data_dir), scratch_folder(spark, "bars"))

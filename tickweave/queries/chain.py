@@ -12,11 +12,17 @@ from tickweave.operators import anomalies, chain_summaries
 from tickweave.operators.daily_features import rich_count_features
 from tickweave.operators.datasets import DEFAULT_CHAIN, activity_beside_price
 from tickweave.plans import chain, publishing
-from tickweave.queries.inputs import coin_transactions, period_days_for, scratch_store, transaction_source
+from tickweave.queries.inputs import (
+    coin_transactions,
+    period_days_for,
+    scratch_store,
+    transaction_source,
+    transaction_tree,
+)
 from tickweave.sources.blocks import write_block_export
 from tickweave.sources.files import read_table
 from tickweave.sources.serving import ServingStore
-from tickweave.sources.transactions import read_transactions, with_file_position, write_transaction_tree
+from tickweave.sources.transactions import read_transactions, with_file_position
 from tickweave.streaming.chain_tables import DailySummaryTable
 from tickweave.workspace import scratch_folder
 
@@ -33,13 +39,13 @@ _DELIVERIES = (
 
 def transactions_range_load(spark: SparkSession, data_dir: str, folders: DayRange = chain.DEFAULT_WEEK) -> DataFrame:
     """The raw working copy of a run of day folders."""
-    return chain.load_raw_range(spark, _folder_tree(spark, data_dir), scratch_folder(spark, "raw"), folders)
+    return chain.load_raw_range(spark, transaction_tree(spark, data_dir), scratch_folder(spark, "raw"), folders)
 
 
 def daily_summary_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sizes, fees and moved value of each day folder."""
     folder = scratch_folder(spark, "folder-summary")
-    return chain.summarise_folders(spark, _folder_tree(spark, data_dir), f"{folder}/parquet", f"{folder}/csv")
+    return chain.summarise_folders(spark, transaction_tree(spark, data_dir), f"{folder}/parquet", f"{folder}/csv")
 
 
 def daily_summary_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +55,7 @@ def daily_summary_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_hour_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sizes, fees and moved value per UTC date and hour of the day."""
-    return chain.summarise_hours(spark, _folder_tree(spark, data_dir), scratch_folder(spark, "hour-summary"))
+    return chain.summarise_hours(spark, transaction_tree(spark, data_dir), scratch_folder(spark, "hour-summary"))
 
 
 def block_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +141,3 @@ def fusion_dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily chain activity beside the coin's price from stored summaries; days without a price stay."""
     counts = chain_summaries.daily_counts(coin_transactions(spark, data_dir))
     return activity_beside_price(counts, read_table(spark, data_dir, "metric_history"))
-
-
-def _folder_tree(spark: SparkSession, data_dir: str) -> str:
-    root = scratch_folder(spark, "transactions")
-    write_transaction_tree(read_table(spark, data_dir, "chain_transactions"), root)
-    return root

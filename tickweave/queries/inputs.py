@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickweave import schemas
 from tickweave.operators.datasets import DEFAULT_CHAIN
+from tickweave.sources.archives import write_archive_tree
 from tickweave.sources.files import read_table, table_path
 from tickweave.sources.filesystem import size_in_bytes
 from tickweave.sources.periods import fitting_period_days
 from tickweave.sources.serving import ServingStore, open_store
 from tickweave.sources.tick_table import FolderTickTable
-from tickweave.sources.transactions import read_transactions
+from tickweave.sources.transactions import read_transactions, write_transaction_tree
 from tickweave.streaming.jobs import BATCH_BYTES, replay_in_order, stream_parquet
 from tickweave.workspace import scratch_folder
 
@@ -33,6 +34,20 @@ def coin_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_transactions(spark, transaction_source(data_dir), DEFAULT_CHAIN)
 
 
+def transaction_tree(spark: SparkSession, data_dir: str) -> str:
+    """Lay the transactions out as folders by chain and day, and return the root."""
+    root = scratch_folder(spark, "transactions")
+    write_transaction_tree(read_table(spark, data_dir, "chain_transactions"), root)
+    return root
+
+
+def archive_tree(spark: SparkSession, data_dir: str) -> str:
+    """Lay the archive lines out as headerless CSV files, and return the root."""
+    root = scratch_folder(spark, "archives")
+    write_archive_tree(read_table(spark, data_dir, "kline_rows"), root)
+    return root
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> DataFrame:
     """An input table as a stream, read where it lies."""
     return stream_parquet(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name], in_order)

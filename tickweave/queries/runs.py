@@ -11,8 +11,14 @@ from tickweave.plans.daily_chain import DailyChainJob
 from tickweave.plans.hourly_risk import HourlyRiskJob
 from tickweave.plans.live_market import LiveMarketJob
 from tickweave.plans.refresh import MARKETS, refreshed_rows
-from tickweave.queries.bars import archive_tree
-from tickweave.queries.inputs import REFRESH_TIME, scratch_store, scratch_tick_table, stream_table, transaction_source
+from tickweave.queries.inputs import (
+    REFRESH_TIME,
+    archive_tree,
+    scratch_store,
+    scratch_tick_table,
+    stream_table,
+    transaction_source,
+)
 from tickweave.sources.files import read_table
 from tickweave.workspace import scratch_folder
 
