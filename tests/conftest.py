@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_tables, write_empty_tables
 from tickweave.session import build_session
 
 
@@ -47,6 +48,20 @@ def medium_data(data_root: Path) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = str(tmp_path_factory.mktemp("empty"))
+    write_empty_tables(folder)
+    return folder
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for the length of one test."""

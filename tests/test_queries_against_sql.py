@@ -20,6 +20,7 @@ from tickweave.queries import (
     ticks,
     ticks_sql,
 )
+from tickweave.queries.catalog import all_queries
 
 STATED = {
     runs.live_market_run: feeds_sql.SUMMARIES_AFTER_ALL_FEEDS,
@@ -91,3 +92,16 @@ every_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query._
 @every_query
 def test_on_the_sample_tables(spark, small_data, query):
     assert_same_rows(query(spark, small_data), run_sql(small_data, STATED[query]))
+
+
+@every_query
+@pytest.mark.usefixtures("as_if_large")
+def test_on_awkward_rows_with_the_plans_of_large_tables(spark, awkward_data, query):
+    expected = run_sql(awkward_data, STATED[query])
+    assert expected.num_rows > 0
+    assert_same_rows(query(spark, awkward_data), expected)
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_empty_tables_give_no_rows(spark, empty_data, name):
+    assert all_queries()[name](spark, empty_data).collect() == []

@@ -59,7 +59,7 @@ def read_archives(
 def _read_tree(spark: SparkSession, root: str) -> DataFrame:
     schema = ", ".join([schemas.KLINE_TEXT, *(f"{name} string" for name in _TREE_FIELDS)])
     lines = spark.read.schema(schema).options(multiLine=True, lineSep="\n", **CSV_DIALECT).csv(root)
-    return lines.withColumn("line_id", F.col("line_id").try_cast("long"))
+    return lines.fillna("", "symbol").withColumn("line_id", F.col("line_id").try_cast("long"))
 
 
 def _read_downloads(spark: SparkSession, root: str) -> DataFrame:
