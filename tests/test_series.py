@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples
 from tickweave.functions.rolling import trailing
-from tickweave.operators.series import SplitSeries, WholeSeries, exact_quantile, per_series, with_exact_quantile
+from tickweave.operators.series import SplitSeries, WholeSeries, exact_quantile, per_series
 from tickweave.sources.files import local_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -79,7 +79,7 @@ def test_exact_quantile_of_each_series(rows, series):
     for key in LENGTHS:
         values = sorted(value for name, _, value, _ in tuples(varied) if name == key and value is not None)
         expected[key] = values[math.ceil(0.75 * len(values)) - 1] if values else None
-    found = with_exact_quantile(varied, series, "value", 0.75, "cut", tie_break=["time"])
+    found = series.attach_quantile(varied, "value", 0.75, "cut", row_key=["time"])
     assert found.columns == [*rows.columns, "cut"]
     assert found.count() == sum(LENGTHS.values())
     assert set(tuples(found.select("key", "cut"))) == set(expected.items())

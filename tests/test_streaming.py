@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.rows import at, quote, tick_rows, transaction
+from tests.streams import Inbox, consecutive, feed_with_a_crash, scattered
 from tickweave import schemas
 from tickweave.functions.clock import DayRange
 from tickweave.queries import chain_sql, feeds, feeds_sql, streams_sql
@@ -22,52 +19,9 @@ from tickweave.sources.files import local_table, read_table, table_path
 from tickweave.sources.tick_table import FolderTickTable
 from tickweave.streaming import ingest, tick_tables
 from tickweave.streaming.chain_tables import ChainAlerts, DailySummaryTable, chain_bar_table
-from tickweave.streaming.jobs import StreamJob, replay_in_order, stream_parquet
+from tickweave.streaming.jobs import StreamJob, replay_in_order
 from tickweave.streaming.quotes import AsReceivedSummary, QuoteDeduplicator
 
-
-class Inbox:
-    """A folder that rows are delivered to, and its stream."""
-
-    def __init__(self, like: DataFrame, folder: Path) -> None:
-        folder.mkdir()
-        self._path = str(folder)
-        self.stream = stream_parquet(like.sparkSession, self._path, like.schema)
-
-    def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._path)
-
-
-def crash_before_commit(job: StreamJob) -> None:
-    """Let the next batch do all its work but stop before its progress is saved, so that it is replayed."""
-
-    def crashing(rows: DataFrame, batch: int) -> None:
-        job.on_batch(rows, batch)
-        raise RuntimeError("stopped by the test")
-
-    with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        replace(job, on_batch=crashing).drain()
-
-
-def feed_with_a_crash(inbox: Inbox, parts: Sequence[DataFrame], new_job: Callable[[], StreamJob]) -> None:
-    """Deliver the parts one by one to a job that is set up anew each time and crashes on the second."""
-    for number, part in enumerate(parts):
-        inbox.deliver(part)
-        if number == 1:
-            crash_before_commit(new_job())
-        new_job().drain()
-
-
-def scattered(rows: DataFrame, parts: int = 3) -> list[DataFrame]:
-    return [rows.where(F.pmod(F.xxhash64(*rows.columns), parts) == part) for part in range(parts)]
-
-
-def consecutive(rows: DataFrame, order: str, parts: int = 3) -> list[DataFrame]:
-    first, last = rows.agg(F.min(order), F.max(order)).first()
-    part_of_row = F.floor((F.col(order) - first) * parts / (last - first + 1))
-    return [rows.where(part_of_row == part) for part in range(parts)]
-
-
 TICK_TABLES = {
     "symbols": (lambda ticks, assets, path: tick_tables.symbol_summary_table(ticks, path), streams_sql.SYMBOL_SUMMARY),
     "groups": (tick_tables.group_summary_table, streams_sql.GROUP_SUMMARY),
@@ -242,7 +196,7 @@ def test_the_deduplicator_passes_every_timely_key_of_the_topic(spark, small_data
 
 
 def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
-    positions = [None, *range(2**62, 2**62 + 40)]
+    positions = [None, *range(30), *range(2**62, 2**62 + 10)]
     log = local_table(spark, [(position,) for position in positions], "position bigint").repartition(3)
     batches = []
 
@@ -252,5 +206,6 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
     def consume(stream: DataFrame) -> None:
         StreamJob(stream, note, str(tmp_path / "progress")).drain()
 
-    replay_in_order(log, "position", str(tmp_path / "inbox"), consume, parts=4)
+    replay_in_order(log, "position", consume, parts=4)
+    assert len(batches) == 4
     assert [position for batch in batches for position in batch] == positions

@@ -20,7 +20,7 @@ from tickweave.plans import chain, daily_chain, hourly_risk, live_market, market
 from tickweave.plans.stages import StageFailed
 from tickweave.queries.catalog import all_queries
 from tickweave.session import build_session
-from tickweave.settings import PREFIX, MissingSettings, require_settings, session_settings
+from tickweave.settings import MissingSettings, require_settings, session_settings
 from tickweave.sources.database import Database
 from tickweave.sources.files import write_parquet
 from tickweave.sources.serving import open_store
@@ -37,10 +37,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickweave").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"tickweave-{arguments.job}")
-    for name, value in arguments.set:
-        spark.conf.set(PREFIX + name, value)
     try:
-        arguments.run(spark, arguments, session_settings(spark))
+        arguments.run(spark, arguments, session_settings(spark) | dict(arguments.set))
     except (StageFailed, MissingSettings) as error:
         log.error("%s", error)
         return 1
@@ -125,9 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_job(name: str, run, summary: str) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=summary, description=summary)
         job.set_defaults(run=run)
-        job.add_argument(
-            "--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help=f"a {PREFIX}* setting"
-        )
+        job.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a store setting")
         return job
 
     daily = add_job("daily", _run_daily, "daily chain metrics, their fusion with prices, and the price model")

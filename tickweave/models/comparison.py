@@ -133,7 +133,7 @@ def _try_regressors(split: DataFrame, risk_quantile: float, output: str) -> Data
         )
 
     with training_rows(training_side(split).select("row_num", "features", "label"), ["row_num"]) as train:
-        threshold = exact_quantile(train, "label", risk_quantile, tie_break=["row_num"])
+        threshold = exact_quantile(train, "label", risk_quantile, row_key=["row_num"])
         fits = [partial(predict, train, threshold, name) for name in volatility_regressors()]
         predictions = _union(side_by_side(split.sparkSession, fits))
         shared = {"label": F.lit(VOLATILITY), "train_rows": F.lit(train.count()), "risk_threshold": F.lit(threshold)}

@@ -32,7 +32,8 @@ class ScaledLogistic(Estimator):
     def _fit(self, dataset: DataFrame) -> ScaledLogisticModel:
         scaler = unit_scaler().fit(dataset)
         regression = LogisticRegression(featuresCol="scaled_features", regParam=L2_PENALTY, maxIter=MAX_ITERATIONS)
-        fitted = regression.fit(scaler.transform(dataset))
+        # With two declared classes, Spark would take labels that are all 0 for labels that are all 1.
+        fitted = regression.fit(scaler.transform(dataset).withColumn("label", F.col("label") + 0.0))
         return ScaledLogisticModel(scaler.std.tolist(), fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 

@@ -38,7 +38,7 @@ class RiskModel:
                 rows.sparkSession,
                 [
                     lambda: volatility_regressors()[name].fit(rows),
-                    lambda: exact_quantile(rows, "label", quantile, tie_break=TIME_ORDER),
+                    lambda: exact_quantile(rows, "label", quantile, row_key=TIME_ORDER),
                 ],
             )
         return cls(name, PipelineModel([regressor]), threshold)

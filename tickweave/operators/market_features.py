@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickweave.functions.numbers import indicator, log_return
 from tickweave.functions.rolling import realized_volatility_ahead, trailing
 from tickweave.operators.columns import present_columns
-from tickweave.operators.series import Series, per_series, with_exact_quantile
+from tickweave.operators.series import Series, per_series
 
 HORIZON = 24
 RETURN_LAGS = (1, 6, 24)
@@ -108,5 +108,5 @@ def with_spikes(
     moves: DataFrame, series: Series, quantile: float = SPIKE_QUANTILE, slack: float = TIE_SLACK
 ) -> DataFrame:
     """Add the pair's exact ``quantile`` of move sizes, and the label of moves that reach it less ``slack``."""
-    rows = with_exact_quantile(moves, series, MOVE, quantile, "volatility_threshold", tie_break=["hour_bucket"])
+    rows = series.attach_quantile(moves, MOVE, quantile, "volatility_threshold", row_key=["hour_bucket"])
     return rows.withColumn(SPIKE, indicator(F.col(MOVE) >= F.col("volatility_threshold") - slack))

@@ -1,7 +1,7 @@
 """Ordered computations over series of any length.
 
 A window hands a whole series to one task. That is the cheapest plan for most series and a fatal one for
-the symbol that holds a third of a table. This module offers the same four steps in two forms:
+the symbol that holds a third of a table. This module offers the same steps in two forms:
 
 * ``WholeSeries`` uses plain windows, which share a single shuffle;
 * ``SplitSeries`` spreads each series over the cluster and gives exactly the same rows.
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import ceil_share, whole_quotient
+from tickweave.operators.columns import named
 from tickweave.settings import int_setting
 from tickweave.sources.files import local_table
 from tickweave.workspace import materialize
@@ -57,6 +58,13 @@ class WholeSeries:
         series = Window.partitionBy(*self.keys)
         return rows.withColumns({name: aggregate.over(series) for name, aggregate in aggregates.items()})
 
+    def attach_quantile(self, rows: DataFrame, column: str, quantile: float, name: str, row_key: Sequence[str]) -> DataFrame:
+        """Add the ``ceil(quantile * n)``-th smallest of the series' n non-null values, null if there are none."""
+        series = Window.partitionBy(*self.keys)
+        rank = F.row_number().over(series.orderBy(F.asc_nulls_last(column)))
+        found = F.when(rank == _rank_of(quantile, F.count(column).over(series)), F.col(column))
+        return self.attach(rows.withColumn(name, found), {name: F.max(name)})
+
 
 @dataclass(frozen=True)
 class SplitSeries:
@@ -102,10 +110,25 @@ class SplitSeries:
 
     def attach(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         """Add aggregates of the whole series to each of its rows."""
+        stored = materialize(rows, "series")
+        return self._beside(stored, stored.groupBy(*self.keys).agg(*named(aggregates)))
+
+    def attach_quantile(self, rows: DataFrame, column: str, quantile: float, name: str, row_key: Sequence[str]) -> DataFrame:
+        """Add the ``ceil(quantile * n)``-th smallest of the series' n non-null values, null if there are none."""
+        stored = materialize(rows, "series")
+        return self._beside(stored, self.quantiles(stored, column, quantile, row_key).withColumnRenamed(column, name))
+
+    def quantiles(self, rows: DataFrame, column: str, quantile: float, row_key: Sequence[str]) -> DataFrame:
+        """Each series' exact quantile. Only the values are sorted, and ``row_key`` spreads equal ones over slices."""
+        values = rows.where(F.col(column).isNotNull()).select(*self.keys, column, F.xxhash64(*row_key).alias("_tie"))
+        ranked = self.number(values, [column, "_tie"])
+        return ranked.where(F.col("row_num") == _rank_of(quantile, F.col("row_count"))).select(*self.keys, column)
+
+    def _beside(self, rows: DataFrame, facts: DataFrame) -> DataFrame:
+        """Add the columns of a table with at most one row per series; null keys match."""
         series = F.struct(F.lit(0).alias("_all"), *self.keys)
-        keyed = materialize(rows, "series").withColumn("_series", series)
-        totals = keyed.groupBy("_series").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        return keyed.join(F.broadcast(totals), "_series").drop("_series")
+        lookup = F.broadcast(facts.withColumn("_series", series).drop(*self.keys))
+        return rows.withColumn("_series", series).join(lookup, "_series", "left").drop("_series")
 
     def _block(self, row_num: Column) -> Column:
         return whole_quotient(row_num - 1, self.block_rows)
@@ -164,24 +187,13 @@ def _long_series(rows: DataFrame, fingerprint: Column) -> list[int]:
     return [row["series"] for row in longest if row["length"] > fair_share]
 
 
-def with_exact_quantile(
-    rows: DataFrame, series: Series, column: str, quantile: float, name: str, tie_break: Sequence[str]
-) -> DataFrame:
-    """Add the ``ceil(quantile * n)``-th smallest of the series' n non-null values, null if there are none."""
-    ranked = series.number(series.attach(rows, {"_known": F.count(column)}), [F.asc_nulls_last(column), *tie_break])
-    at_rank = F.when(_is_at_quantile(F.col("_known"), quantile), F.col(column))
-    return series.attach(ranked, {name: F.max(at_rank)}).drop("_known", "row_num", "row_count")
-
-
-def exact_quantile(rows: DataFrame, column: str, quantile: float, tie_break: Sequence[str]) -> float | None:
+def exact_quantile(rows: DataFrame, column: str, quantile: float, row_key: Sequence[str]) -> float | None:
     """The ``ceil(quantile * n)``-th smallest of a whole table's n non-null values, found by a parallel sort."""
-    known = rows.where(F.col(column).isNotNull()).select(column, *tie_break)
-    ranked = SplitSeries().number(known, known.columns)
-    found = ranked.where(_is_at_quantile(F.col("row_count"), quantile)).collect()
+    found = SplitSeries().quantiles(rows, column, quantile, row_key).collect()
     return found[0][column] if found else None
 
 
-def _is_at_quantile(count: Column, quantile: float) -> Column:
+def _rank_of(quantile: float, count: Column) -> Column:
     if not 0 < quantile <= 1:
         raise ValueError(f"the quantile must be above 0 and at most 1, not {quantile}")
-    return F.col("row_num") == ceil_share(count, quantile)
+    return ceil_share(count, quantile)

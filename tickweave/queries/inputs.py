@@ -58,7 +58,7 @@ def replay_table(
 ) -> None:
     """Feed an input table to a stream consumer that depends on the order of column ``order``."""
     parts = max(2, math.ceil(size_in_bytes(spark, table_path(data_dir, name)) / BATCH_BYTES))
-    replay_in_order(read_table(spark, data_dir, name), order, scratch_folder(spark, "inbox"), consume, parts)
+    replay_in_order(read_table(spark, data_dir, name), order, consume, parts)
 
 
 def period_days_for(spark: SparkSession, data_dir: str, name: str) -> int:

@@ -46,6 +46,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path within its file system."""
+    filesystem, location = _locate(spark, source)
+    if not filesystem.rename(location, _hadoop(spark, "Path")(target)):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that does not exist yet and that goes away with the application."""
     filesystem, location = _locate(spark, path)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tickweave.sources.filesystem import is_file
+from tickweave.sources.filesystem import is_file, move, partition_values
+from tickweave.workspace import scratch_folder
 
 # A backlog is worked off in micro-batches of about this size, so that a stop loses little.
 BATCH_BYTES = 256 << 30
@@ -66,18 +65,17 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, in_
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
 
 
-def replay_in_order(
-    log: DataFrame, order: str, inbox: str, consume: Callable[[DataFrame], object], parts: int = 2
-) -> None:
+def replay_in_order(log: DataFrame, order: str, consume: Callable[[DataFrame], object], parts: int = 2) -> None:
     """Feed a stored log to a stream consumer as it once arrived, by the number or time in column ``order``.
 
-    The log is cut at quantiles of that column. Each part is copied to ``inbox`` by all executors at once
-    and without a shuffle; then ``consume`` gets the stream of the inbox and works it off.
+    One parallel pass without a shuffle cuts the log at quantiles of that column. The parts then enter a
+    scratch inbox one by one, and after each ``consume`` gets the stream of the inbox and works it off.
     """
-    position = F.col(order).cast("long")
-    shares = [part / parts for part in range(1, parts)]
-    cuts = log.agg(F.percentile_approx(position, shares)).first()[0] if shares else None
-    for after, through in pairwise([-math.inf, *sorted(set(cuts or ())), math.inf]):
-        in_part = (position > after) & (position <= through)
-        log.where(in_part | (position.isNull() & F.lit(after == -math.inf))).write.mode("append").parquet(inbox)
-        consume(stream_parquet(log.sparkSession, inbox, log.schema, in_order=True))
+    spark, position = log.sparkSession, F.col(order).cast("long")
+    folder = scratch_folder(spark, "replay")
+    ends = log.agg(F.percentile_approx(position, [part / parts for part in range(1, parts + 1)])).first()[0] or []
+    part_of_row = F.size(F.filter(F.lit(ends[:-1]).cast("array<long>"), lambda end: end < position))
+    log.withColumn("part", part_of_row).write.partitionBy("part").parquet(f"{folder}/waiting")
+    for part in sorted(partition_values(spark, f"{folder}/waiting", "part"), key=int):
+        move(spark, f"{folder}/waiting/part={part}", f"{folder}/inbox-{part}")
+        consume(stream_parquet(spark, f"{folder}/inbox-*", log.schema, in_order=True))
