@@ -11,21 +11,13 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import product
 
+from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.numbers import is_finite
 from tickweave.models.estimators import classifiers, volatility_regressors
 from tickweave.models.examples import TIME_ORDER
-from tickweave.models.fitting import (
-    NotTrainable,
-    class_label,
-    classify,
-    complete_rows,
-    training_rows,
-    training_side,
-    with_vector,
-)
+from tickweave.models.fitting import NotTrainable, class_label, classify, complete_rows, fit, training_side, with_vector
 from tickweave.operators.columns import require_columns
 from tickweave.operators.datasets import CHAIN_FEATURES
 from tickweave.operators.evaluation import class_balance, classifier_quality, regressor_quality
@@ -93,9 +85,9 @@ def compare_regressors(dataset: DataFrame, output: str, risk_quantile: float = R
     def add_target(rows: DataFrame, series: Series) -> DataFrame:
         return series.slide(rows, ["hour_bucket"], volatility_ahead, before=0, after=HORIZON)
 
-    targets = per_series(dataset, ["symbol"], add_target).where(is_finite(VOLATILITY))
+    targets = per_series(dataset, ["symbol"], add_target).withColumnRenamed(VOLATILITY, "label")
     try:
-        summary = _try_regressors(_split(targets.withColumnRenamed(VOLATILITY, "label"), ["label"]), risk_quantile, output)
+        summary = _try_regressors(_split(targets, ["label"]), risk_quantile, output)
     except NotTrainable as reason:
         log.warning("no regressor was fitted: %s", reason)
         nothing = local_table(dataset.sparkSession, [], _SCORES)
@@ -106,45 +98,43 @@ def compare_regressors(dataset: DataFrame, output: str, risk_quantile: float = R
 
 
 def _try_classifiers(split: DataFrame, labels: Sequence[str], output: str) -> DataFrame:
-    def predict(train: DataFrame, label: str, name: str) -> DataFrame:
-        model = classifiers()[name].fit(train.select("features", class_label(label)))
-        scored = classify(model, split.where("is_test")).withColumn("label", F.col(label))
+    def predict(label: str, name: str) -> DataFrame:
+        labelled = split.select("*", class_label(label))
+        scored = classify(fit(classifiers()[name], training_side(labelled)), labelled.where("is_test"))
         columns = scored.select("hour_bucket", "market_close", "label", "prediction", "probability")
         stored = write_parquet(columns, prediction_folder(output, label, name))
         return stored.withColumns({"target": F.lit(label), "model": F.lit(name)})
 
-    with training_rows(training_side(split).select("row_num", "features", *labels), ["row_num"]) as train:
-        fits = [partial(predict, train, label, name) for label, name in product(labels, classifiers())]
-        predictions = _union(side_by_side(split.sparkSession, fits))
-
+    fits = [partial(predict, label, name) for label, name in product(labels, classifiers())]
+    predictions = _union(side_by_side(split.sparkSession, fits))
     balance = _union([class_balance(split, label).withColumn("target", F.lit(label)) for label in labels])
     quality = classifier_quality(predictions, ["target", "model"]).drop("test_rows")
     return quality.join(balance, "target").withColumnRenamed("target", "label")
 
 
 def _try_regressors(split: DataFrame, risk_quantile: float, output: str) -> DataFrame:
-    def predict(train: DataFrame, threshold: float, name: str) -> DataFrame:
-        scored = volatility_regressors()[name].fit(train).transform(split.where("is_test"))
-        flagged = volatility_predictions(scored.withColumn("risk_threshold", F.lit(threshold)))
-        return write_parquet(flagged, prediction_folder(output, VOLATILITY, name)).select(
+    train = training_side(split)
+    fits = [partial(fit, estimator, train) for estimator in volatility_regressors().values()]
+    find_threshold = partial(exact_quantile, train, "label", risk_quantile, ["row_num"])
+    train_rows, threshold, *models = side_by_side(split.sparkSession, [train.count, find_threshold, *fits])
+
+    def predict(name: str, model: Model) -> DataFrame:
+        scored = model.transform(split.where("is_test")).withColumn("risk_threshold", F.lit(threshold))
+        return write_parquet(volatility_predictions(scored), prediction_folder(output, VOLATILITY, name)).select(
             F.lit(name).alias("model"),
             F.col("actual_realized_volatility").alias("label"),
             F.col("predicted_realized_volatility").alias("prediction"),
         )
 
-    with training_rows(training_side(split).select("row_num", "features", "label"), ["row_num"]) as train:
-        threshold = exact_quantile(train, "label", risk_quantile, row_key=["row_num"])
-        fits = [partial(predict, train, threshold, name) for name in volatility_regressors()]
-        predictions = _union(side_by_side(split.sparkSession, fits))
-        shared = {"label": F.lit(VOLATILITY), "train_rows": F.lit(train.count()), "risk_threshold": F.lit(threshold)}
-
+    predictions = _union(list(map(predict, volatility_regressors(), models)))
+    shared = {"label": F.lit(VOLATILITY), "train_rows": F.lit(train_rows), "risk_threshold": F.lit(threshold)}
     return regressor_quality(predictions, ["model"]).withColumns(shared)
 
 
 def _split(dataset: DataFrame, labels: Sequence[str]) -> DataFrame:
     columns = [*TIME_ORDER, "market_close", *FEATURES, *labels]
     require_columns(dataset, columns, "hourly dataset")
-    rows = complete_rows(dataset.select(*columns), FEATURES).dropna(subset=list(labels))
+    rows = complete_rows(dataset.select(*columns), [*FEATURES, *labels])
     return with_vector(split_in_time(rows, TIME_ORDER), FEATURES)
 
 

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import indicator, is_finite
 from tickweave.operators.predictions import positive_probability
-from tickweave.workspace import shared_folder
+from tickweave.workspace import checkpoint
 
-# Every iteration of a fit runs a task per partition, so partitions should be neither tiny nor huge.
-_MIN_PARTITION_ROWS = 2_000
+# Every pass of a fit runs a task per partition, so partitions should be neither tiny nor huge. A forest grows
+# all its trees in each pass, which makes a task worthwhile for far fewer rows.
+_MIN_FOREST_ROWS = 2_000
+_MIN_PARTITION_ROWS = 15_000
 _MAX_PARTITION_ROWS = 500_000
 
 
@@ -48,32 +51,26 @@ def class_label(column: str) -> Column:
     return F.col(column).alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
 
 
-@contextmanager
-def training_rows(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
-    """The rows cached in a layout that depends only on their unique ``key``; refuses an empty table.
+def lay_out(rows: DataFrame, key: Sequence[str], estimator: Estimator) -> DataFrame:
+    """Training rows checkpointed in a layout that follows from their unique ``key``; refuses an empty table.
 
-    Forests draw their samples by partition and position. Fixing both makes a seeded fit repeatable, also
-    when a lost partition is computed again.
+    Trees draw their samples by partition and position, so fixing both makes a seeded fit repeatable. The
+    checkpoint lets a lost partition be read back as it was, and keeps the plan that made the rows out of
+    the hundreds of tasks that each partition goes through.
     """
     spark = rows.sparkSession
     count = rows.count()
     if not count:
         raise NotTrainable("there are no training rows")
-    # Boosting cuts its lineage with checkpoints, which need the shared folder.
-    shared_folder(spark)
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(count / _MIN_PARTITION_ROWS))
-    partitions = max(busy, math.ceil(count / _MAX_PARTITION_ROWS))
-    laid_out = rows.repartition(partitions, *key).sortWithinPartitions(*key).persist()
-    try:
-        yield laid_out
-    finally:
-        laid_out.unpersist()
-
-
-def fit(estimator: Estimator, numbered: DataFrame) -> Model:
-    """Fit on rows that have ``row_num``, ``features`` and ``label``."""
-    with training_rows(numbered.select("row_num", "features", "label"), ["row_num"]) as rows:
-        return estimator.fit(rows)
+    is_forest = isinstance(estimator, RandomForestClassifier | RandomForestRegressor)
+    worthwhile = math.ceil(count / (_MIN_FOREST_ROWS if is_forest else _MIN_PARTITION_ROWS))
+    partitions = max(min(worthwhile, spark.sparkContext.defaultParallelism), math.ceil(count / _MAX_PARTITION_ROWS))
+    return checkpoint(rows.repartition(partitions, *key).sortWithinPartitions(*key))
+
+
+def fit(estimator: Estimator, rows: DataFrame, key: Sequence[str] = ("row_num",)) -> Model:
+    """Fit on rows that have ``features``, ``label`` and a unique ``key``."""
+    return estimator.fit(lay_out(rows.select(*key, "features", "label"), key, estimator))
 
 
 def training_side(split: DataFrame) -> DataFrame:

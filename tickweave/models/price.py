@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.clock import utc_midnight
 from tickweave.models.estimators import price_regressor
-from tickweave.models.fitting import NotTrainable, complete_rows, training_rows, training_side, with_vector
+from tickweave.models.fitting import NotTrainable, complete_rows, fit, lay_out, training_side, with_vector
 from tickweave.operators.columns import present_columns
 from tickweave.operators.evaluation import error_measures
 from tickweave.operators.predictions import BOOSTED_TREES, RANDOM_FOREST, with_price_errors
@@ -61,8 +61,7 @@ class PriceDays:
 
 def predict_prices(days: PriceDays) -> DataFrame:
     """Fit the price forest on the training days, and return all days with predictions and errors on the others."""
-    with training_rows(training_side(days.rows), ["event_time"]) as train:
-        model = price_regressor().fit(train)
+    model = fit(price_regressor(), training_side(days.rows), ["event_time"])
     predictions = model.transform(days.rows).select(
         "event_time",
         "is_test",
@@ -91,7 +90,10 @@ def tune_price_models(days: PriceDays, folds: int = 3) -> DataFrame:
     if days.train_rows < 2 * folds:
         raise NotTrainable(f"{folds} folds need at least {2 * folds} training days")
 
-    def tune(train: DataFrame, name: str, estimator: Estimator, space: dict[str, list]) -> DataFrame:
+    numbered = SplitSeries().number(training_side(days.rows).select("event_time", "features", "label"), ["event_time"])
+    dealt = numbered.withColumn("fold", (F.col("row_num") % folds).cast("int"))
+
+    def tune(name: str, estimator: Estimator, space: dict[str, list]) -> DataFrame:
         builder = ParamGridBuilder()
         for parameter, values in space.items():
             builder.addGrid(estimator.getParam(parameter), values)
@@ -103,7 +105,7 @@ def tune_price_models(days: PriceDays, folds: int = 3) -> DataFrame:
             numFolds=folds,
             foldCol="fold",
             parallelism=len(grid),
-        ).fit(train)
+        ).fit(lay_out(dealt, ["row_num"], estimator))
         best = grid[search.avgMetrics.index(min(search.avgMetrics))]
         return search.bestModel.transform(days.rows.where("is_test")).agg(
             F.lit(name).alias("model_name"),
@@ -115,11 +117,8 @@ def tune_price_models(days: PriceDays, folds: int = 3) -> DataFrame:
             F.lit(json.dumps({param.name: value for param, value in best.items()})).alias("best_params"),
         )
 
-    numbered = SplitSeries().number(training_side(days.rows).select("event_time", "features", "label"), ["event_time"])
-    dealt = numbered.withColumn("fold", (F.col("row_num") % folds).cast("int"))
-    with training_rows(dealt, ["row_num"]) as train:
-        searches = [partial(tune, train, name, *space) for name, space in search_spaces().items()]
-        return reduce(DataFrame.unionByName, side_by_side(train.sparkSession, searches))
+    searches = [partial(tune, name, *space) for name, space in search_spaces().items()]
+    return reduce(DataFrame.unionByName, side_by_side(dealt.sparkSession, searches))
 
 
 def _event_time(fused: DataFrame, column: str) -> Column:

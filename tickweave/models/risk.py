@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickweave.functions.numbers import indicator
 from tickweave.models.estimators import volatility_regressors
 from tickweave.models.examples import TIME_ORDER
-from tickweave.models.fitting import complete_rows, training_rows, with_vector
+from tickweave.models.fitting import complete_rows, fit, with_vector
 from tickweave.operators.market_features import MARKET_FEATURES
 from tickweave.operators.pair_statistics import RISK_QUANTILE
 from tickweave.operators.series import exact_quantile
@@ -32,15 +32,13 @@ class RiskModel:
     @classmethod
     def fit(cls, examples: DataFrame, name: str, quantile: float = RISK_QUANTILE) -> RiskModel:
         """Fit the named regressor on ``volatility_examples``; the threshold is the exact quantile of their labels."""
-        vectors = with_vector(examples, MARKET_FEATURES).select(*TIME_ORDER, "features", "label")
-        with training_rows(vectors, TIME_ORDER) as rows:
-            regressor, threshold = side_by_side(
-                rows.sparkSession,
-                [
-                    lambda: volatility_regressors()[name].fit(rows),
-                    lambda: exact_quantile(rows, "label", quantile, row_key=TIME_ORDER),
-                ],
-            )
+        regressor, threshold = side_by_side(
+            examples.sparkSession,
+            [
+                lambda: fit(volatility_regressors()[name], with_vector(examples, MARKET_FEATURES), TIME_ORDER),
+                lambda: exact_quantile(examples, "label", quantile, TIME_ORDER),
+            ],
+        )
         return cls(name, PipelineModel([regressor]), threshold)
 
     @classmethod

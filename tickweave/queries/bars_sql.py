@@ -65,7 +65,7 @@ def _market(bars: str) -> str:
 
 def dataset(bars: str, slack: float) -> str:
     """The labelled hours of every pair in a table of bars."""
-    joined = f"(SELECT * FROM ({HOURLY_CHAIN_FEATURES}) JOIN {_market(bars)} USING (hour_bucket))"
+    joined = f"(WITH market AS {_market(bars)} FROM ({HOURLY_CHAIN_FEATURES}) JOIN market USING (hour_bucket))"
     complete = " AND ".join(f"{name} IS NOT NULL" for name in _HISTORY)
     return f"(SELECT * FROM {_outcomes(joined, slack)} WHERE {complete})"
 

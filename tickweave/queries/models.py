@@ -22,7 +22,7 @@ from tickweave.queries.inputs import replay_table, scratch_store
 from tickweave.sources.files import local_table, read_table
 from tickweave.sources.serving import PRICE_MODEL_METRICS
 from tickweave.streaming.scoring import RISK_SCORES, RiskScorer
-from tickweave.workspace import scratch_folder
+from tickweave.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -106,7 +106,7 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str, start: datetime = SC
 
     def fit_and_score() -> DataFrame:
         history = per_pair(_bars(spark, data_dir).where(F.col("hour_bucket") < start), examples.volatility_examples)
-        RiskModel.fit(history, BOOSTED_TREES).save(spark, f"{folder}/model")
+        RiskModel.fit(materialize(history, "risk-examples"), BOOSTED_TREES).save(spark, f"{folder}/model")
         scorer = RiskScorer(spark, f"{folder}/model", f"{folder}/stream", start)
         replay_table(spark, data_dir, "hourly_bars", "hour_bucket", lambda bars: scorer.job(bars).drain())
         return scorer.read().drop("model_name", "created_at")

@@ -34,3 +34,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, which cuts the lineage."""
     return write_parquet(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the rows keep their partitions and their order within them."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
