@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import whole_quotient
 
+SUM_PARTS = ("sum_wholes", "sum_units", "sum_others", "sum_magnitude")
+
 _DECIMAL = "decimal(36, 18)"
 _DECIMAL_LIMIT = 1e18
 
@@ -27,20 +29,28 @@ def as_decimal(value: Column) -> Column:
     return value.try_cast(_DECIMAL)
 
 
-def exact_sum(value: Column) -> Column:
-    """Aggregate: the decimal sum of the values, null if one of them has no decimal form.
+def sum_parts(value: Column) -> dict[str, Column]:
+    """Aggregates, named as in ``SUM_PARTS``, from which the decimal sum follows. Each adds up over groups.
 
     Turning a double into a decimal goes through its text and costs several times a whole scan. Ordinary
-    values are therefore added up as integers, and only the others take that conversion.
+    values are therefore added up as two integers, and only the others take that conversion.
     """
     scaled = F.rint(value * _UNITS)
     ordinary = (F.abs(value) < _UNITS_LIMIT) & (scaled / _UNITS == value)
     units = F.when(ordinary, scaled).otherwise(0.0).cast("long")
-    wholes = F.try_sum(whole_quotient(units, _UNITS))
-    fractions = F.try_sum(units % _UNITS) * F.lit(1 / Decimal(_UNITS))
-    others = F.coalesce(F.try_sum(F.when(~ordinary, as_decimal(value))), F.lit(0))
-    total = as_decimal(as_decimal(wholes + fractions) + as_decimal(others))
-    return F.when(F.sum(F.abs(value)) < _DECIMAL_LIMIT, total)
+    terms = (whole_quotient(units, _UNITS), units % _UNITS, F.when(~ordinary, as_decimal(value)), F.abs(value))
+    return dict(zip(SUM_PARTS, map(F.try_sum, terms), strict=True))
+
+
+def join_parts(wholes: Column, units: Column, others: Column, magnitude: Column) -> Column:
+    """The decimal sum from its parts, null if one of the values has no decimal form."""
+    ordinary = as_decimal(wholes + units * F.lit(1 / Decimal(_UNITS)))
+    return F.when(magnitude < _DECIMAL_LIMIT, F.nvl2(others, as_decimal(ordinary + as_decimal(others)), ordinary))
+
+
+def exact_sum(value: Column) -> Column:
+    """Aggregate: the decimal sum of the values, null if one of them has no decimal form."""
+    return join_parts(*sum_parts(value).values())
 
 
 def exact_total(value: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.clock import HOUR
 from tickweave.functions.rolling import SUM_NOISE, calendar_window, is_outlier, trailing, zscore
+from tickweave.operators.columns import computed_once, named
 from tickweave.operators.series import Series, SplitSeries, per_series
 from tickweave.operators.ticks import priced
 
@@ -19,14 +20,14 @@ TRAFFIC_MEASURES = ("tx_count", "total_fee", "total_input_value")
 def score_hours(hours: DataFrame, measures: Sequence[str] = TRAFFIC_MEASURES, keys: Sequence[str] = ()) -> DataFrame:
     """Add each measure's 24-row mean, deviation and z-score to an hourly summary, and flag any outlier."""
     frame = trailing(calendar_window("hour_bucket", keys), FRAME_ROWS)
-    columns = {}
+    statistics, scores, added = {}, {}, []
     for measure in measures:
-        mean, deviation = F.avg(measure).over(frame), F.stddev_samp(measure).over(frame)
-        columns[f"{measure}_24h_avg"] = mean
-        columns[f"{measure}_24h_std"] = deviation
-        columns[f"{measure}_24h_zscore"] = zscore(F.col(measure), mean, deviation, SUM_NOISE)
-    flag = is_outlier(f"{measure}_24h_zscore" for measure in measures)
-    return hours.withColumns(columns).withColumn("is_anomaly", flag)
+        mean, deviation, score = (f"{measure}_24h_{name}" for name in ("avg", "std", "zscore"))
+        statistics |= {mean: F.avg(measure).over(frame), deviation: F.stddev_samp(measure).over(frame)}
+        scores[score] = zscore(F.col(measure), F.col(mean), F.col(deviation), SUM_NOISE)
+        added += [mean, deviation, score]
+    scored = hours.withColumns(statistics).withColumns(scores)
+    return scored.select(*hours.columns, *added, is_outlier(scores).alias("is_anomaly"))
 
 
 def fill_hour_gaps(hours: DataFrame, measures: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -42,6 +43,23 @@ def fill_hour_gaps(hours: DataFrame, measures: Sequence[str], keys: Sequence[str
     return grid.select(*keys, F.timestamp_seconds("_hour").alias("hour_bucket"), *values, is_gap.alias("is_gap"))
 
 
+def with_moving_moments(rows: DataFrame, value: str, window: WindowSpec, size: int, mean: str, deviation: str) -> DataFrame:
+    """Add the mean and sample deviation of a column without nulls over this and up to ``size - 1`` earlier rows.
+
+    Spark aggregates a sliding frame afresh for every row. Fetching the earlier values as lags and combining
+    them in generated code takes half the time, which matters over raw rows. Measuring them from the current
+    value avoids cancellation, and gives equal values a deviation of exactly 0.
+    """
+    lags = {f"_lag_{back}": F.expr(f"lag({value}, {back}, {value})").over(window) for back in range(1, size)}
+    offsets = [f"({lag} - {value})" for lag in lags]
+    sums = {"_sum": F.expr(" + ".join(offsets)), "_squares": F.expr(" + ".join(f"{term} * {term}" for term in offsets))}
+    count, total = F.least("_row", F.lit(size)), F.col("_sum")
+    variance = F.try_divide(F.col("_squares") - total * total / count, count - 1)
+    lagged = rows.withColumns(lags | {"_row": F.row_number().over(window)})
+    summed = computed_once(lagged.select(*rows.columns, "_row", *named(sums)))
+    return summed.select(*rows.columns, (F.col(value) + total / count).alias(mean), F.sqrt(variance).alias(deviation))
+
+
 def score_fees(transactions: DataFrame, copy_order: Sequence[str] = ()) -> DataFrame:
     """Score every fee against the last 24, over all transactions as one unbroken series.
 
@@ -50,14 +68,8 @@ def score_fees(transactions: DataFrame, copy_order: Sequence[str] = ()) -> DataF
     """
 
     def statistics(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        frame = trailing(window, FRAME_ROWS)
-        return rows.withColumns(
-            {
-                "fee_lag_1": F.lag("fee").over(window),
-                "fee_avg": F.avg("fee").over(frame),
-                "fee_std": F.stddev_samp("fee").over(frame),
-            }
-        )
+        lagged = rows.withColumn("fee_lag_1", F.lag("fee").over(window))
+        return with_moving_moments(lagged, "fee", window, FRAME_ROWS, mean="fee_avg", deviation="fee_std")
 
     chain = SplitSeries()
     charged = transactions.where(F.col("block_timestamp").isNotNull() & F.col("fee").isNotNull())
@@ -74,10 +86,7 @@ def price_outliers(ticks: DataFrame) -> DataFrame:
     """The ticks whose price lies more than two deviations from the last 24 of their symbol and type."""
 
     def statistics(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        frame = trailing(window, FRAME_ROWS)
-        return rows.withColumns(
-            {"price_avg": F.avg("avg_price").over(frame), "price_std": F.stddev_samp("avg_price").over(frame)}
-        )
+        return with_moving_moments(rows, "avg_price", window, FRAME_ROWS, mean="price_avg", deviation="price_std")
 
     def frame_prices(rows: DataFrame, series: Series) -> DataFrame:
         return series.slide(rows, ["window_start"], statistics, before=FRAME_ROWS - 1)

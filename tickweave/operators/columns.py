@@ -30,6 +30,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows behind a generator, so that a filter on a costly column does not compute it again.
+
+    Spark pushes filters below projections by copying the projected expressions into them.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def conform(rows: DataFrame, definition: StructType, table: str) -> DataFrame:
     """``rows`` in the columns and types of a table's definition; columns that it does not fill are null."""
     unknown = [name for name in rows.columns if name not in definition.names]

@@ -14,7 +14,7 @@ from tickweave.functions.fields import epoch_milliseconds, finite_number, offset
 from tickweave.functions.messages import decode_json, json_text
 from tickweave.functions.numbers import holds, is_finite
 from tickweave.operators.assets import on_watchlist
-from tickweave.operators.columns import named
+from tickweave.operators.columns import computed_once, named
 from tickweave.operators.ticks import CRYPTO, HK_STOCK, INDEX, US_STOCK, mark_stored, priced, time_span
 from tickweave.schemas import TICK_COLUMNS, TICK_KEY
 from tickweave.workspace import materialize
@@ -54,7 +54,7 @@ def decode_quotes(messages: DataFrame) -> DataFrame:
     price = finite_number(quote["price"])
     fields = _tick(json_text(quote["symbol"]), json_text(quote["type"]), price, utc_time(quote["timestamp"]))
     parsed = messages.withColumn("quote", decode_json("payload", QUOTE))
-    decoded = _computed_once(parsed.select(*messages.columns, *fields, quote.isNull().alias("malformed")))
+    decoded = computed_once(parsed.select(*messages.columns, *fields, quote.isNull().alias("malformed")))
     rejection = (
         F.when(F.col("malformed"), "not a JSON object")
         .when(F.col("symbol").isNull(), "no symbol")
@@ -145,13 +145,8 @@ def _tick(symbol: Column, asset_type: Column, price: Column, start: Column, end:
     return named(dict(zip(TICK_COLUMNS, values, strict=True)))
 
 
-def _computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows behind a generator, so that a filter on a parsed column does not parse it a second time."""
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
-
-
 def _complete(rows: DataFrame, tick: list[Column]) -> DataFrame:
-    return priced(_computed_once(rows.select(*tick, "arrival"))).where(F.col("window_start").isNotNull())
+    return priced(computed_once(rows.select(*tick, "arrival"))).where(F.col("window_start").isNotNull())
 
 
 def _frame_items(frames: DataFrame, feed: str, schema: str) -> DataFrame:

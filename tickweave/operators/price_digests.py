@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.clock import FIVE_MINUTES, HOUR, floor_time, shift_time
-from tickweave.functions.exact import as_decimal, exact_sum
-from tickweave.operators.columns import named
+from tickweave.functions.exact import SUM_PARTS, join_parts, sum_parts
+from tickweave.operators.columns import named, present_columns
 
 SYMBOL = ("type", "symbol")
 # The metrics published for each symbol.
@@ -37,7 +37,7 @@ def digest(ticks: DataFrame, keys: Sequence[Column | str], exact: bool = False)
         "latest_price": F.max_by(price, priced_time),
     }
     if exact:
-        parts["exact_sum"] = exact_sum(price)
+        parts |= sum_parts(price)
     return ticks.groupBy(*keys).agg(*named(parts))
 
 
@@ -54,8 +54,7 @@ def merge_digests(digests: DataFrame, keys: Sequence[Column | str]) -> DataFrame
         "first_price": F.min_by("first_price", "first_time"),
         "latest_price": F.max_by("latest_price", "last_time"),
     }
-    if "exact_sum" in digests.columns:
-        parts["exact_sum"] = F.when(F.count("exact_sum") == F.count("price_sum"), as_decimal(F.try_sum("exact_sum")))
+    parts |= {name: F.try_sum(name) for name in present_columns(digests, SUM_PARTS)}
     return digests.groupBy(*keys).agg(*named(parts))
 
 
@@ -65,9 +64,13 @@ def slot_digests(ticks: DataFrame, exact: bool = False, seconds: int = FIVE_MINU
 
 
 def spread_over_refreshes(slots: DataFrame) -> DataFrame:
-    """Each five-minute digest once for each of the twelve refreshes (``summary_time``) whose hour covers it."""
+    """Each five-minute digest once for each of the twelve refreshes (``summary_time``) whose hour covers it.
+
+    The digests are gathered by symbol first, so that the copies are merged where they are made and never
+    shuffled. However hot a symbol is, it has only 288 slots a day.
+    """
     delays = F.sequence(F.lit(FIVE_MINUTES), F.lit(HOUR), F.lit(FIVE_MINUTES))
-    spread = slots.withColumn("_delay", F.explode(delays))
+    spread = slots.repartition(*SYMBOL).sortWithinPartitions(*SYMBOL, "slot").withColumn("_delay", F.explode(delays))
     return spread.withColumn("summary_time", shift_time("slot", F.col("_delay"))).drop("_delay")
 
 
@@ -83,7 +86,7 @@ def mean_price() -> Column:
 
 def exact_mean_price() -> Column:
     """An exact digest's mean price in decimal."""
-    return F.try_divide("exact_sum", "priced_count")
+    return F.try_divide(join_parts(*map(F.col, SUM_PARTS)), "priced_count")
 
 
 def with_price_metrics(digests: DataFrame) -> DataFrame:

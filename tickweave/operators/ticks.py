@@ -46,10 +46,10 @@ def time_span(ticks: DataFrame) -> tuple[Column, Column] | None:
 def mark_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``is_stored``: whether the tick table ``stored`` holds the candidate's symbol, type and time.
 
-    The table is first narrowed to the candidates' keys. While the candidates are below Spark's broadcast
-    limit that is a plain scan and the table is never shuffled; beyond it both sides shuffle on the key.
+    The table is first narrowed to the hashes of the candidates' keys. While those are below Spark's broadcast
+    limit that is a plain scan and the table is never shuffled; beyond it both sides shuffle on the hash.
     """
-    keyed = candidates.withColumn("_key", F.struct(*TICK_KEY))
-    held = stored.select(F.struct(*TICK_KEY).alias("_key")).join(keyed.select("_key"), "_key", "left_semi")
-    marked = keyed.join(held.withColumn("is_stored", F.lit(True)), "_key", "left")
+    key_hash, key = F.xxhash64(*TICK_KEY).alias("_hash"), F.struct(*TICK_KEY).alias("_key")
+    likely = stored.select(*TICK_KEY, key_hash).join(candidates.select(key_hash), "_hash", "left_semi")
+    marked = candidates.select("*", key).join(likely.select(key, F.lit(True).alias("is_stored")), "_key", "left")
     return marked.select(*candidates.columns, F.col("is_stored").isNotNull().alias("is_stored"))

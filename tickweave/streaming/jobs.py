@@ -15,6 +15,7 @@ from tickweave.workspace import scratch_folder
 
 # A backlog is worked off in micro-batches of about this size, so that a stop loses little.
 BATCH_BYTES = 256 << 30
+_MIN_FILE_ROWS = 2_000
 
 
 @dataclass(frozen=True)
@@ -73,9 +74,13 @@ def replay_in_order(log: DataFrame, order: str, consume: Callable[[DataFrame], o
     """
     spark, position = log.sparkSession, F.col(order).cast("long")
     folder = scratch_folder(spark, "replay")
-    ends = log.agg(F.percentile_approx(position, [part / parts for part in range(1, parts + 1)])).first()[0] or []
-    part_of_row = F.size(F.filter(F.lit(ends[:-1]).cast("array<long>"), lambda end: end < position))
-    log.withColumn("part", part_of_row).write.partitionBy("part").parquet(f"{folder}/waiting")
+    shares = [part / parts for part in range(1, parts + 1)]
+    rows, ends = log.agg(F.count("*"), F.percentile_approx(position, shares)).first()
+    part_of_row = F.size(F.filter(F.lit((ends or [])[:-1]).cast("array<long>"), lambda end: end < position))
+    # Decoding costs far more than reading, so each part comes in enough files to occupy every core.
+    file_rows = max(_MIN_FILE_ROWS, rows // (parts * spark.sparkContext.defaultParallelism) + 1)
+    writer = log.withColumn("part", part_of_row).write.partitionBy("part").option("maxRecordsPerFile", file_rows)
+    writer.parquet(f"{folder}/waiting")
     for part in sorted(partition_values(spark, f"{folder}/waiting", "part"), key=int):
         move(spark, f"{folder}/waiting/part={part}", f"{folder}/inbox-{part}")
         consume(stream_parquet(spark, f"{folder}/inbox-*", log.schema, in_order=True))

@@ -8,9 +8,11 @@ nothing between batches, and both writes can be repeated after a stop.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +65,7 @@ class RollupTable:
         """Take in one batch of source rows and return the periods that changed."""
         partials = self._reduce(rows, batch).persist()
         try:
-            touched = [row[0] for row in partials.select(F.explode(self._periods_fed())).distinct().collect()]
+            touched = sorted(set().union(*partials.agg(*map(F.collect_set, self._periods_fed())).first()))
             if touched:
                 self._partials.replace_folders(partials)
                 self._rebuild(touched)
@@ -74,16 +76,16 @@ class RollupTable:
     def _reduce(self, rows: DataFrame, batch: int) -> DataFrame:
         return self._rollup.reduce(rows).withColumn("batch", F.lit(batch).cast("long"))
 
-    def _periods_fed(self) -> Column:
+    def _periods_fed(self) -> list[Column]:
         time, reach = F.col(self._rollup.partial_time), self._rollup.reach_seconds
         ends = [time, shift_time(time, reach)] if reach else [time]
-        return F.array(*map(self._partials.period_of, ends))
+        return [self._partials.period_of(end) for end in ends]
 
     def _rebuild(self, periods: list[date]) -> None:
         feeding = set(periods)
         if self._rollup.reach_seconds:
             feeding |= {period - timedelta(days=self._partials.period_days) for period in periods}
-        partials = self._partials.read(lambda period: period in feeding)
-        results = self._rollup.combine(partials.where(F.exists(self._periods_fed(), lambda fed: fed.isin(periods))))
+        feeds_them = reduce(operator.or_, (fed.isin(periods) for fed in self._periods_fed()))
+        results = self._rollup.combine(self._partials.read(lambda period: period in feeding).where(feeds_them))
         in_periods = self._current.period_of(F.col(self._rollup.result_time)).isin(periods)
         self._current.replace_folders(results.where(in_periods))
