@@ -71,6 +71,7 @@ STATED = {
     feeds.quote_feed_audit: feeds_sql.QUOTE_FEED_AUDIT,
     feeds.stream_summary_as_received: feeds_sql.SUMMARY_AS_RECEIVED,
     streams.stream_symbol_summary: streams_sql.SYMBOL_SUMMARY,
+    streams.stream_closed_hour_summary: streams_sql.CLOSED_HOUR_SUMMARY,
     streams.stream_group_summary: streams_sql.GROUP_SUMMARY,
     streams.stream_five_minute_bars: streams_sql.FIVE_MINUTE_BARS,
     streams.stream_daily_prices: streams_sql.DAILY_PRICES,

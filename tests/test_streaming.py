@@ -19,6 +19,7 @@ from tickweave.sources.files import local_table, read_table, table_path
 from tickweave.sources.tick_table import FolderTickTable
 from tickweave.streaming import ingest, tick_tables
 from tickweave.streaming.chain_tables import ChainAlerts, DailySummaryTable, chain_bar_table
+from tickweave.streaming.closed_hours import ClosedHourSummary
 from tickweave.streaming.jobs import StreamJob, replay_in_order
 from tickweave.streaming.quotes import AsReceivedSummary, QuoteDeduplicator
 
@@ -65,6 +66,16 @@ def test_a_running_summary_joins_hours_across_midnight_and_leaves_other_days_alo
     assert old_files and set(tmp_path.glob("table/current/*2026-01-10/*")) == old_files
 
 
+def test_closed_hours_are_emitted_once_and_count_ticks_within_the_delay(spark, tmp_path):
+    inbox = Inbox(tick_rows(spark), tmp_path / "inbox")
+    summary = ClosedHourSummary(inbox.stream, str(tmp_path), delay="10 minutes")
+    arrivals = [["10:01", "10:12"], ["10:04", "10:16"], ["10:02", "10:26"]]
+    parts = [tick_rows(spark, *(("A", "crypto", 1.0, time) for time in times)) for times in arrivals]
+    feed_with_a_crash(inbox, parts, summary.job)
+    counts = tuples(summary.read().select("summary_time", "tick_count"))
+    assert sorted(counts) == [(at("10:05"), 2), (at("10:10"), 2), (at("10:15"), 3)]
+
+
 def test_chain_alerts_take_transactions_in_any_order(spark, awkward_data, tmp_path):
     transactions = read_table(spark, awkward_data, "chain_transactions")
     inbox = Inbox(transactions, tmp_path / "inbox")

@@ -12,6 +12,7 @@ from tickweave.queries.inputs import period_days_for, stream_table
 from tickweave.sources.files import read_table
 from tickweave.streaming import tick_tables
 from tickweave.streaming.chain_tables import ChainAlerts, chain_bar_table
+from tickweave.streaming.closed_hours import ClosedHourSummary
 from tickweave.streaming.rollups import RollupTable
 from tickweave.workspace import scratch_folder
 
@@ -21,6 +22,14 @@ def stream_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_ticks(spark, data_dir, tick_tables.symbol_summary_table)
 
 
+def stream_closed_hour_summary(spark: SparkSession, data_dir: str, delay: str = "10 minutes") -> DataFrame:
+    """The trailing-hour price metrics of the refreshes that lie at least ``delay`` before the newest tick."""
+    ticks = stream_table(spark, data_dir, "price_ticks", in_order=True)
+    summary = ClosedHourSummary(ticks, scratch_folder(spark, "closed-hours"), delay)
+    summary.job().drain()
+    return summary.read()
+
+
 def stream_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crypto category's and stock sector's trailing-hour metrics at each five-minute refresh."""
 

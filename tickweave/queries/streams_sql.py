@@ -17,6 +17,11 @@ SELECT summary_time, type, symbol, count(*) AS tick_count, {PRICE_METRICS}
 FROM {at_refreshes(DESCRIBED)} t GROUP BY 1, 2, 3
 """
 
+CLOSED_HOUR_SUMMARY = f"""
+SELECT * FROM ({SYMBOL_SUMMARY})
+WHERE summary_time + INTERVAL 10 MINUTE <= (SELECT max(window_start) FROM {DESCRIBED})
+"""
+
 GROUP_SUMMARY = f"""
 WITH seen AS (SELECT *, if(type = 'crypto', category, sector) AS group_key FROM {at_refreshes(DESCRIBED)}),
 symbols AS (SELECT summary_time, type, group_key, symbol, {PRICE_METRICS} FROM seen t GROUP BY 1, 2, 3, 4)

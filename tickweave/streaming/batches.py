@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickweave.sources.files import local_table, read_folders
 from tickweave.sources.filesystem import partition_values
@@ -16,7 +17,7 @@ class BatchOutput:
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: StructType | str
 
     def put(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of one batch, in place of those of an earlier attempt at it."""
@@ -41,7 +42,7 @@ class Carry:
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: StructType | str
 
     def into(self, batch: int) -> DataFrame:
         """What the batch before ``batch`` left."""
