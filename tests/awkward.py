@@ -95,10 +95,12 @@ def _quotes(rng: random.Random) -> Iterator[tuple]:
     bad_times = [None, "", "2026-02-30 10:00:00", "2026-01-15T19:00:00", "2026-01-15 24:00:00", "2026-1-15 19:00:00", 5]
     for number in range(600):
         received = END - timedelta(seconds=20 * (600 - number))
-        time = _mostly(rng, received.replace(second=0) - timedelta(minutes=rng.choice([0, 0, 1, 55, 60, 61, 130])), [END])
+        delay = timedelta(minutes=rng.choice([0, 0, 1, 55, 60, 61, 130]))
+        time = _mostly(rng, received.replace(second=0) - delay, [END])
+        odd_prices = [None, 0, "0.0", "7.25", "1e2", -4, "n/a", "NaN", True]
         message = {
             "symbol": _mostly(rng, rng.choice(["HK1", "^IDX", "hk1", "HK1 ", "港"]), [None, "", 700, ["HK1"]]),
-            "price": _mostly(rng, round(rng.uniform(5, 6), 2), [None, 0, "0.0", "7.25", "1e2", -4, "n/a", "NaN", True], 0.8),
+            "price": _mostly(rng, round(rng.uniform(5, 6), 2), odd_prices, 0.8),
             "timestamp": _mostly(rng, f"{time:%Y-%m-%d %H:%M:%S}", bad_times),
             "type": _mostly(rng, "hk_stock", [None, "", "index", "crypto", 1]),
             "Symbol": "ignored",
@@ -153,17 +155,19 @@ def _transactions(rng: random.Random) -> Iterator[tuple]:
         fee = _mostly(rng, round(rng.paretovariate(2), 2), [None, 0.0])
         amounts = (_mostly(rng, round(rng.uniform(1, 9000), 2)) for _ in range(2))
         chain = _mostly(rng, "btc", ["eth", "BTC"], 0.85)
-        row = (number, chain, folder, _mostly(rng, time.date()), _mostly(rng, time), _mostly(rng, number), fee, *amounts)
+        day, block_time, size = (_mostly(rng, value) for value in (time.date(), time, number))
+        row = (number, chain, folder, day, block_time, size, fee, *amounts)
         yield from [row] * _mostly(rng, 1, [2])
     yield from [(1, "btc", END.date(), END.date(), END, 200, 0.1, 3.3, 3.2)] * 1500
-    yield 2, "btc", date(2023, 4, 19), date(1969, 12, 31), datetime(1969, 12, 31, 23, 59, 59, 5, UTC), 1, 2.5, None, None
+    ancient = datetime(1969, 12, 31, 23, 59, 59, 5, UTC)
+    yield 2, "btc", date(2023, 4, 19), ancient.date(), ancient, 1, 2.5, None, None
 
 
 def _blocks(rng: random.Random) -> Iterator[tuple]:
     yield from [BLOCK_FIELDS, BLOCK_FIELDS, (None,) * 5, ("",) * 5, ("#1", "a\r\nb", "\\", '"', "\0")]
     for height in range(200):
         day = f"2026-01-{rng.randint(1, 6):02}"
-        numbers = (_mostly(rng, f"{number}", [*BAD_FIELDS, " +12 ", "-3"], 0.75) for number in (height, 2 * height, 999))
+        numbers = (_mostly(rng, str(value), [*BAD_FIELDS, " +12 ", "-3"], 0.75) for value in (height, 2 * height, 999))
         yield f"{day} 10:00:00", _mostly(rng, day, [f" {day} ", "2026-02-30", "2026-1-1", None], 0.8), *numbers
 
 
@@ -191,7 +195,7 @@ def _bars(rng: random.Random) -> Iterator[tuple]:
             start = END - timedelta(hours=hours)
             close = _mostly(rng, round(price, 2), [None, 0.0], 0.997)
             volume, trades = _mostly(rng, rng.uniform(1, 9) * (1 + stormy), share=0.98), _mostly(rng, 50, share=0.98)
-            yield symbol, start, start + timedelta(seconds=3599), close, close, close, close, volume, 7.0, trades, 1.0, None
+            yield symbol, start, start + timedelta(seconds=3599), *(close,) * 4, volume, 7.0, trades, 1.0, None
 
 
 def _classifier_scores(rng: random.Random) -> Iterator[tuple]:

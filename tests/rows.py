@@ -18,7 +18,8 @@ def at(text: str) -> datetime:
 
 def tick_rows(spark: SparkSession, *ticks: tuple[str | None, str, float | None, str]) -> DataFrame:
     """Ticks from symbol, type, price and time."""
-    return local_table(spark, [(symbol, kind, price, at(time), None) for symbol, kind, price, time in ticks], schemas.TICKS)
+    rows = [(symbol, kind, price, at(time), None) for symbol, kind, price, time in ticks]
+    return local_table(spark, rows, schemas.TICKS)
 
 
 def quote(number: int, received: str, symbol: str, price: float, time: str, kind: str = "hk_stock") -> tuple:

@@ -41,7 +41,7 @@ def series_of(data: str, column: str) -> dict[str, list[float]]:
 
 
 def test_fee_quantiles(spark, data):
-    sql = "SELECT chain, date, list(fee) FROM chain_transactions WHERE date IS NOT NULL AND fee IS NOT NULL GROUP BY 1, 2"
+    sql = "SELECT chain, date, list(fee) FROM chain_transactions WHERE date NOTNULL AND fee NOTNULL GROUP BY 1, 2"
     days = {(name, day): fees for name, day, fees in tuples(run_sql(data, sql))}
     for row in records(chain.daily_fee_quantiles_approx(spark, data)):
         fees = days.pop((row["chain"], row["date"]))
@@ -65,7 +65,8 @@ def test_spike_thresholds(spark, data):
         moves = pairs.pop(symbol)
         assert count == len(moves)
         assert_near_quantile(threshold, moves, 0.75)
-        assert sum(move > threshold + 1e-12 for move in moves) < spikes <= sum(move >= threshold - 1e-12 for move in moves)
+        above, at_least = (sum(move > threshold + slack for move in moves) for slack in (1e-12, -1e-12))
+        assert above < spikes <= at_least
     assert not pairs
 
 
@@ -76,7 +77,8 @@ def test_spike_thresholds_take_the_quantile_and_its_error(spark, small_data):
 
 
 def test_risk_thresholds_come_from_the_training_hours(spark, data):
-    pairs = {symbol: targets for symbol, targets in series_of(data, "next_24h_realized_volatility").items() if targets[1:]}
+    series = series_of(data, "next_24h_realized_volatility")
+    pairs = {symbol: targets for symbol, targets in series.items() if len(targets) >= 2}
     for symbol, train_rows, test_rows, threshold, rate in tuples(bars.risk_threshold_approx(spark, data)):
         targets = pairs.pop(symbol)
         assert (train_rows, train_rows + test_rows) == (len(targets) * 4 // 5, len(targets))

@@ -25,7 +25,7 @@ from tickweave.plans.stages import StageFailed
 from tickweave.queries import bars_sql, chain_sql, feeds_sql, runs, scores
 from tickweave.queries.inputs import archive_tree, scratch_tick_table, stream_table, transaction_source
 from tickweave.sources import serving
-from tickweave.sources.files import local_table, read_table, table_path
+from tickweave.sources.files import local_table, read_table, table_path, write_parquet
 from tickweave.sources.serving import FolderStore
 from tickweave.sources.tick_table import FolderTickTable
 
@@ -55,21 +55,24 @@ def test_loading_a_range_twice_leaves_one_copy(spark, tiny_data, tmp_path):
 
 
 def test_inputs_without_their_columns_are_refused_and_nothing_is_written(spark, store, tmp_path):
-    rows, output = local_table(spark, [(1, 1.0, 1.0)], "size bigint, fee double, input_value double"), str(tmp_path / "out")
+    source, output = str(tmp_path / "source"), str(tmp_path / "out")
+    columns = "chain string, size bigint, fee double, input_value double"
+    rows = write_parquet(local_table(spark, [("btc", 1, 1.0, 1.0)], columns), source)
     with pytest.raises(MissingColumns, match="transactions: date$"):
-        chain.summarise_dates(rows, output)
+        chain.summarise_dates(spark, source, output)
     for build in (chain.build_basic_features, chain.build_rich_features):
         with pytest.raises(MissingColumns, match="daily summary: date, tx_count$"):
             build(rows, output)
     with pytest.raises(MissingColumns, match="date, tx_count, tx_count_7d_avg, tx_count_daily_change_pct, is_anomaly"):
         publishing.publish_chain_metrics(rows, store)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        chain.summarise_hours(spark, str(tmp_path / "nowhere"), output)
-    assert list(tmp_path.iterdir()) == []
+        chain.summarise_dates(spark, str(tmp_path / "nowhere"), output)
+    assert [path.name for path in tmp_path.iterdir()] == ["source"]
 
 
 def test_the_analyst_table_has_all_features_and_one_ordered_csv_file(spark, small_data, tmp_path):
-    stored = chain.build_analyst_features(spark, transaction_source(small_data), f"{tmp_path}/parquet", f"{tmp_path}/csv")
+    source = transaction_source(small_data)
+    stored = chain.build_analyst_features(spark, source, f"{tmp_path}/parquet", f"{tmp_path}/csv")
     (export,) = tmp_path.glob("csv/*.csv")
     table = pd.read_csv(export)
     assert list(table.columns) == stored.columns
@@ -79,15 +82,18 @@ def test_the_analyst_table_has_all_features_and_one_ordered_csv_file(spark, smal
 
 @pytest.mark.usefixtures("as_if_large")
 def test_daily_returns_are_exported_by_symbol_and_date(spark, small_data, tmp_path):
-    stored = market.build_daily_returns(read_table(spark, small_data, "kline_rows"), f"{tmp_path}/parquet", f"{tmp_path}/csv")
+    lines = read_table(spark, small_data, "kline_rows")
+    stored = market.build_daily_returns(lines, f"{tmp_path}/parquet", f"{tmp_path}/csv")
     exported = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("csv/*.csv"))))
-    assert list(zip(exported["symbol"], exported["date"])) == sorted((row.symbol, str(row.date)) for row in stored.collect())
+    in_order = sorted((row.symbol, str(row.date)) for row in stored.collect())
+    assert list(zip(exported["symbol"], exported["date"])) == in_order
 
 
 def test_the_dataset_takes_its_quantile_and_reports_its_profile(spark, small_data, tmp_path, caplog):
     caplog.set_level(logging.INFO, "tickweave")
     hours = chain.build_hourly_features(spark, transaction_source(small_data), f"{tmp_path}/chain")
-    dataset = market.build_hourly_dataset(hours, read_table(spark, small_data, "hourly_bars"), f"{tmp_path}/set", quantile=0.9)
+    bars = read_table(spark, small_data, "hourly_bars")
+    dataset = market.build_hourly_dataset(hours, bars, f"{tmp_path}/dataset", quantile=0.9)
     assert dataset.agg(F.avg("next_24h_volatility_spike")).first()[0] == pytest.approx(0.1, abs=0.02)
     assert f"'row_count': {dataset.count()}" in caplog.text and "volatility_threshold" in caplog.text
 
@@ -177,18 +183,21 @@ def test_the_hourly_job_resumes_and_publishes_the_test_hours_of_both_targets(spa
     hours = f"(FROM {bars_sql.dataset(f'({bars_sql.KLINE_ARCHIVE_LOAD})', slack=0)} WHERE symbol = 'BTCUSDT')"
     complete = "COLUMNS('^(avg_|max_|total_|market_(volume|quote|trade))') IS NOT NULL"
     spikes = bars_sql.time_split(f"(FROM {hours} WHERE {complete})")
-    targets = bars_sql.time_split(f"(FROM {bars_sql.with_volatility(hours)} WHERE {complete} AND next_24h_realized_volatility >= 0)")
+    known = f"(FROM {bars_sql.with_volatility(hours)} WHERE {complete} AND next_24h_realized_volatility >= 0)"
+    targets = bars_sql.time_split(known)
+    flag, actual = "next_24h_volatility_spike AS actual_flag", "next_24h_realized_volatility AS actual_volatility"
     published = job.overview()
     assert_same_rows(
         published.where("target = 'next_24h_volatility_spike'").select("hour_bucket", "market_close", "actual_flag"),
-        run_sql(small_data, f"SELECT hour_bucket, market_close, next_24h_volatility_spike AS actual_flag FROM {spikes} WHERE is_test"),
+        run_sql(small_data, f"SELECT hour_bucket, market_close, {flag} FROM {spikes} WHERE is_test"),
     )
     assert_same_rows(
         published.where("target = 'next_24h_realized_volatility'").select("hour_bucket", "actual_volatility"),
-        run_sql(small_data, f"SELECT hour_bucket, next_24h_realized_volatility AS actual_volatility FROM {targets} WHERE is_test"),
+        run_sql(small_data, f"SELECT hour_bucket, {actual} FROM {targets} WHERE is_test"),
     )
     flagged = F.coalesce(F.col("spike_probability") > 0.5, F.col("predicted_volatility") >= F.col("risk_threshold"))
-    assert set(tuples(published.select("model_name", flagged == (F.col("predicted_flag") == 1)))) == {("boosted_trees", True)}
+    consistent = flagged == (F.col("predicted_flag") == 1)
+    assert set(tuples(published.select("model_name", consistent))) == {("boosted_trees", True)}
     assert len(list(tmp_path.glob("job/*/predictions/*/*/_SUCCESS"))) == 8
     assert len(list(tmp_path.glob("job/*/summary/*.csv"))) == 2
 
@@ -196,7 +205,8 @@ def test_the_hourly_job_resumes_and_publishes_the_test_hours_of_both_targets(spa
 def test_restarting_the_live_job_changes_no_row(spark, tiny_data, store, tmp_path):
     for _ in range(2):
         live_job(spark, tiny_data, store, tmp_path).run(cycles=1, first_refresh=at("20:00"))
-    assert_same_rows(refreshed_rows(MARKETS, store, at("20:00")), run_sql(tiny_data, feeds_sql.SUMMARIES_AFTER_ALL_FEEDS))
+    expected = run_sql(tiny_data, feeds_sql.SUMMARIES_AFTER_ALL_FEEDS)
+    assert_same_rows(refreshed_rows(MARKETS, store, at("20:00")), expected)
 
 
 def test_the_earlier_feed_wins_a_shared_key_and_refreshes_follow_the_interval(spark, store, tmp_path):
@@ -227,7 +237,8 @@ def test_the_live_job_stops_cleanly_when_asked(spark, empty_data, store, tmp_pat
 
 
 def test_the_command_line_runs_the_daily_job_with_skip_switches(spark, tiny_data, store, tmp_path, caplog):
-    daily = ["daily", "--source", transaction_source(tiny_data), "--output", str(tmp_path), "--start", "2026-01-02", "--days", "3"]
+    daily = ["daily", "--source", transaction_source(tiny_data), "--output", str(tmp_path)]
+    daily += ["--start", "2026-01-02", "--days", "3"]
     settings = [f"--set=serving.folder={tmp_path}/serving", f"--set=ticks.folder={tmp_path}/ticks"]
     assert cli.main(daily) == 1
     assert "missing settings" in caplog.text
@@ -239,15 +250,24 @@ def test_the_command_line_runs_the_daily_job_with_skip_switches(spark, tiny_data
 
 
 def test_the_command_line_backfills_and_refreshes_one_tick_table(spark, tiny_data, store, tmp_path):
-    tables = {name: table_path(tiny_data, name) for name in ("stock_history", "quote_messages", "socket_frames", "asset_meta")}
+    names = ("stock_history", "quote_messages", "socket_frames", "asset_meta")
+    history, quotes, frames, assets = (table_path(tiny_data, name) for name in names)
     settings = [f"--set=serving.folder={tmp_path}/serving", f"--set=ticks.folder={tmp_path}/ticks"]
-    assert cli.main(["backfill", "--history", tables["stock_history"], "--report", f"{tmp_path}/report", *settings]) == 0
-    feeds = ["--quotes", tables["quote_messages"], "--frames", tables["socket_frames"], "--assets", tables["asset_meta"]]
+    assert cli.main(["backfill", "--history", history, "--report", f"{tmp_path}/report", *settings]) == 0
+    feeds = ["--quotes", quotes, "--frames", frames, "--assets", assets]
     once = ["--cycles", "1", "--refresh-time", "2026-01-15T20:00:00"]
     assert cli.main(["live", *feeds, "--output", f"{tmp_path}/feeds", *once, *settings]) == 0
     assert store.read_refresh(serving.US_STOCK_SUMMARY, at("20:00")).count() > 0
 
 
+def test_the_command_line_publishes_quotes(spark, tiny_data, tmp_path):
+    polled, assets = table_path(tiny_data, "price_ticks"), table_path(tiny_data, "asset_meta")
+    publish = ["publish-quotes", "--polled", polled, "--assets", assets]
+    assert cli.main([*publish, "--quote-topic", "quotes"]) == 1
+    assert cli.main([*publish, "--lines", str(tmp_path)]) == 0
+    assert spark.read.json(str(tmp_path)).columns == ["price", "symbol", "timestamp", "type"]
+
+
 def test_the_command_line_runs_a_query(spark, tiny_data, tmp_path, capsys):
     assert cli.main(["query", "top_movers", "--data", tiny_data, "--output", str(tmp_path)]) == 0
     assert "metric_type" in capsys.readouterr().out

@@ -34,7 +34,8 @@ VOLATILITIES = ("next_24h_realized_volatility", "next_24h_realized_volatility")
 
 
 def expected_examples(data: str, label: str, known: str, partition: str = "") -> pd.DataFrame:
-    taken = f"(SELECT *, {label} AS label FROM {bars_sql.PAIR_OUTCOMES} WHERE {known} IS NOT NULL AND {bars_sql.FEATURES_FINITE})"
+    usable = f"{known} IS NOT NULL AND {bars_sql.FEATURES_FINITE}"
+    taken = f"(SELECT *, {label} AS label FROM {bars_sql.PAIR_OUTCOMES} WHERE {usable})"
     return run_sql(data, f"FROM {bars_sql.time_split(taken, partition)} ORDER BY hour_bucket, symbol").to_pandas()
 
 
@@ -50,7 +51,8 @@ def assert_same_examples(found: pd.DataFrame, expected: pd.DataFrame) -> None:
 
 def auc(labels: pd.Series, scores: pd.Series) -> float:
     positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    wins = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return wins / (positives * (len(labels) - positives))
 
 
 def rmse(errors: pd.Series) -> float:
@@ -142,7 +144,8 @@ def test_pooled_classifiers(spark, medium_data, query, target, column, train_flo
 
 @pytest.mark.slow
 def test_the_pooled_forecast_beats_the_training_mean(spark, medium_data):
-    found = in_time_order(models.pooled_volatility_forecast(spark, medium_data).withColumnRenamed("actual_volatility", "label"))
+    forecasts = models.pooled_volatility_forecast(spark, medium_data)
+    found = in_time_order(forecasts.withColumnRenamed("actual_volatility", "label"))
     assert_same_examples(found, expected_examples(medium_data, *VOLATILITIES))
     targets = found.query("not is_test")["label"]
     assert set(found["risk_threshold"]) == {np.quantile(targets, 0.75, method="inverted_cdf")}
@@ -188,18 +191,21 @@ def test_the_classifier_summary_describes_the_written_predictions(spark, medium_
         assert row.tp + row.fp + row.tn + row.fn == len(test)
     assert summary.query("label == 'next_24h_volatility_spike'")["auc"].max() > 0.55
     (report,) = tmp_path.glob("summary/*.csv")
-    assert list(pd.read_csv(report)["model"]) == list(summary.sort_values(["label", "auc"], ascending=[True, False])["model"])
+    best_first = summary.sort_values(["label", "auc"], ascending=[True, False])
+    assert list(pd.read_csv(report)["model"]) == list(best_first["model"])
 
 
 @pytest.mark.slow
 def test_the_regressor_summary_describes_the_written_predictions(spark, medium_data, tmp_path):
     summary = comparison.compare_regressors(bars.hourly_ml_dataset(spark, medium_data), str(tmp_path)).collect()
     target = VOLATILITIES[0]
-    rows = run_sql(medium_data, f"FROM {bars_sql.with_volatility(f'({bars_sql.HOURLY_ML_DATASET})')} ORDER BY hour_bucket")
+    with_target = bars_sql.with_volatility(f"({bars_sql.HOURLY_ML_DATASET})")
+    rows = run_sql(medium_data, f"FROM {with_target} ORDER BY hour_bucket")
     targets = rows.to_pandas().dropna(subset=[target, *set(comparison.FEATURES) - {"is_anomaly"}])[target]
     train, test = targets[: len(targets) * 4 // 5], targets[len(targets) * 4 // 5 :]
     for row in summary:
-        written = pd.read_parquet(comparison.prediction_folder(str(tmp_path), target, row.model)).sort_values("hour_bucket")
+        folder = comparison.prediction_folder(str(tmp_path), target, row.model)
+        written = pd.read_parquet(folder).sort_values("hour_bucket")
         actual, predicted = written["actual_realized_volatility"], written["predicted_realized_volatility"]
         np.testing.assert_allclose(actual, test, rtol=1e-9)
         assert (row.label, row.train_rows, row.test_rows, row.feature_count) == (target, len(train), len(test), 28)
@@ -224,7 +230,8 @@ def test_streamed_scores_equal_those_of_one_batch(spark, awkward_data, tmp_path)
         scorer.job(stream).drain()
 
     replay_in_order(all_bars, "hour_bucket", consume_twice, parts=4)
-    streamed = scorer.read().where("model_name = 'random_forest' AND created_at IS NOT NULL").drop("model_name", "created_at")
+    stamped = scorer.read().where("model_name = 'random_forest' AND created_at IS NOT NULL")
+    streamed = stamped.drop("model_name", "created_at")
     at_once = model.score(per_pair(all_bars, with_features)).where(F.col("hour_bucket") >= start)
     assert_same_rows(streamed, at_once.select(*streamed.columns))
 
@@ -259,7 +266,8 @@ def test_the_price_model_predicts_only_its_test_days(spark, small_data):
 @pytest.fixture
 def fused_days(spark):
     days = [(f"{at('00:00') - timedelta(days=day):%Y-%m-%d}", day, day - 1, 1.0, 50.0 + 3 * day) for day in range(60)]
-    return local_table(spark, days, "join_date string, tx_count int, tx_count_lag_1 int, adj_close double, close double")
+    columns = "join_date string, tx_count int, tx_count_lag_1 int, adj_close double, close double"
+    return local_table(spark, days, columns)
 
 
 def test_the_price_model_uses_the_columns_that_exist(fused_days):

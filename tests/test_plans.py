@@ -43,13 +43,16 @@ def test_shuffles_are_as_few_as_designed_and_no_row_goes_through_python(spark, s
     assert not re.search("SinglePartition|Python|Pandas|Cartesian|NestedLoop", plan)
 
 
-@pytest.mark.parametrize("query", [ticks.chronological_split, chain.transaction_fee_zscores, bars.feature_vector_scaling])
+@pytest.mark.parametrize(
+    "query", [ticks.chronological_split, chain.transaction_fee_zscores, bars.feature_vector_scaling]
+)
 def test_a_series_as_long_as_its_table_never_gathers_in_one_partition(spark, small_data, query):
     assert "SinglePartition" not in physical_plan(query(spark, small_data))
 
 
 def test_the_hourly_summary_reads_only_its_days_and_columns(spark, small_data):
-    plan = physical_plan(hourly_summary(read_transactions(spark, transaction_source(small_data), "btc", DEFAULT_HISTORY)))
+    transactions = read_transactions(spark, transaction_source(small_data), "btc", DEFAULT_HISTORY)
+    plan = physical_plan(hourly_summary(transactions))
     assert "EqualTo(chain,btc)" in plan and "GreaterThanOrEqual(s3_date,2023-04-20)" in plan
     assert "tx_id" not in plan and "partial_sum" in plan
 
@@ -72,6 +75,7 @@ def test_an_asset_table_beyond_the_size_limit_is_not_broadcast(spark, small_data
 
 
 def test_each_message_is_parsed_once(spark, small_data):
-    messages, frames, assets = (read_table(spark, small_data, name) for name in ("quote_messages", "socket_frames", "asset_meta"))
+    names = ("quote_messages", "socket_frames", "asset_meta")
+    messages, frames, assets = (read_table(spark, small_data, name) for name in names)
     for decoded in (accepted(decode_quotes(messages)), trade_ticks(frames), mini_ticker_ticks(frames, assets)):
         assert physical_plan(decoded).count("from_json") == 1

@@ -94,7 +94,7 @@ def test_exact_quantile_of_a_table(spark):
 
 
 def test_only_long_series_are_split(rows):
-    paths = per_series(rows, ["key"], lambda part, series: part.select("key", F.lit(type(series).__name__).alias("path")))
+    paths = per_series(rows, ["key"], lambda part, series: part.select("key", F.lit(type(series).__name__).alias("by")))
     assert {key for key, path in tuples(paths) if path == "SplitSeries"} == {"hot", None}
     assert paths.count() == sum(LENGTHS.values())
 
@@ -102,6 +102,6 @@ def test_only_long_series_are_split(rows):
 def test_a_hot_series_is_shared_among_tasks(spark):
     hot = spark.range(120_000).select(F.lit("hot").alias("key"), F.col("id").alias("time"), F.rand(1).alias("value"))
     framed = per_series(hot, ["key"], lambda part, series: series.slide(part, ["time"], frames, before=9, after=5))
-    loads = [row["count"] for row in framed.groupBy(F.spark_partition_id()).agg(F.count("mean").alias("count")).collect()]
+    loads = [rows for _, rows in framed.groupBy(F.spark_partition_id()).agg(F.count("mean")).collect()]
     assert sum(loads) == 120_000
     assert max(loads) < 40_000

@@ -38,7 +38,8 @@ def tree(spark, tmp_path):
 def test_only_the_day_folders_in_range_are_opened(spark, tree):
     rows = read_transactions(spark, tree, "btc", DayRange(date(2026, 1, 2), 3))
     assert {Path(file).parent.name for file in rows.inputFiles()} == {"s3_date=2026-01-02", "s3_date=2026-01-04"}
-    assert tuples(rows.select("chain", F.day("s3_date"), F.day("date"))) == [("btc", 2, 2), ("btc", 4, 1), ("btc", 4, 4)]
+    days = rows.select("chain", F.day("s3_date"), F.day("date"))
+    assert tuples(days) == [("btc", 2, 2), ("btc", 4, 1), ("btc", 4, 4)]
 
 
 def test_missing_folders_and_chains_give_no_rows(spark, tree):
@@ -49,9 +50,11 @@ def test_missing_folders_and_chains_give_no_rows(spark, tree):
 
 def test_a_block_export_is_typed_field_by_field(spark, tmp_path):
     # The second and third blocks are corrupted on purpose.
-    lines = ["event_time,day,height,n_tx,size", "2026-01-15 10:00:00, 2026-01-15 ,7,+8,9", 'never,2026-02-30,"1,204",,x', "x"]
+    lines = ["event_time,day,height,n_tx,size", "2026-01-15 10:00:00, 2026-01-15 ,7,+8,9"]
+    lines += ['never,2026-02-30,"1,204",,x', "x"]
     (tmp_path / "blocks.csv").write_text("\r\n".join(lines))
-    assert tuples(read_blocks(spark, str(tmp_path))) == [(None,) * 5, (None,) * 5, (at("10:00"), date(2026, 1, 15), 7, 8, 9)]
+    sound = (at("10:00"), date(2026, 1, 15), 7, 8, 9)
+    assert tuples(read_blocks(spark, str(tmp_path))) == [(None,) * 5, (None,) * 5, sound]
 
 
 def test_downloaded_archives_are_told_apart_by_their_names(spark, tmp_path):
@@ -113,7 +116,8 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(MissingSettings, match="spark.checkpoint.dir"):

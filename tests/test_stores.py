@@ -74,7 +74,8 @@ def test_rows_that_do_not_fit_are_refused_before_any_is_removed(spark, settings)
 
 
 def test_a_table_can_be_renamed_by_a_setting(spark, settings):
-    open_store(spark, settings | {"table.numbers": "figures"}).replace(NUMBERS, local_table(spark, [(1,)], "amount int"))
+    renaming = open_store(spark, settings | {"table.numbers": "figures"})
+    renaming.replace(NUMBERS, local_table(spark, [(1,)], "amount int"))
     store = open_store(spark, settings)
     assert store.read(NUMBERS).count() == 0
     assert store.read(SnapshotTable("figures", NUMBERS.schema)).count() == 1

@@ -126,7 +126,8 @@ def test_a_folder_merge_touches_only_the_dates_it_holds(spark, tmp_path):
     table.merge_folders(local_table(spark, first, schemas.TRANSACTIONS))
     late = [transaction("2026-01-01 11:00", fee=3.0, folder="2026-01-03 00:00")]
     assert table.merge_folders(local_table(spark, late, schemas.TRANSACTIONS)) == [date(2026, 1, 1)]
-    assert tuples(table.read().select(F.day("date"), "tx_count", "late_rows", "avg_fee")) == [(1, 2, 1, 2.0), (2, 1, 0, 1.0)]
+    days = table.read().select(F.day("date"), "tx_count", "late_rows", "avg_fee")
+    assert tuples(days) == [(1, 2, 1, 2.0), (2, 1, 0, 1.0)]
 
 
 FEEDS = {
@@ -146,7 +147,8 @@ def test_feeds_insert_each_key_once_across_restarts_and_replays(spark, awkward_d
     def job(folder: str = "feed") -> StreamJob:
         if name == "mini-tickers":
             return ingest.mini_ticker_feed(inbox.stream, assets, table, str(tmp_path / folder))
-        return (ingest.quote_feed if name == "quotes" else ingest.trade_feed)(inbox.stream, table, str(tmp_path / folder))
+        feed = ingest.quote_feed if name == "quotes" else ingest.trade_feed
+        return feed(inbox.stream, table, str(tmp_path / folder))
 
     feed_with_a_crash(inbox, consecutive(messages, order), job)
     job("feed without its progress").drain()
@@ -161,7 +163,8 @@ def test_skipped_quotes_are_recorded_once_with_their_reason(spark, tmp_path):
     parts = consecutive(messages, "message_id", 2)
     feed_with_a_crash(inbox, parts, lambda: ingest.quote_feed(inbox.stream, table, str(tmp_path)))
     reasons = ["not a JSON object", "no symbol", "no price"]
-    assert tuples(ingest.rejected_quotes(spark, str(tmp_path)).read()) == [(*row, why) for row, why in zip(rows, reasons)]
+    recorded = ingest.rejected_quotes(spark, str(tmp_path)).read()
+    assert tuples(recorded) == [(*row, reason) for row, reason in zip(rows, reasons)]
     assert table.read().count() == 1
 
 
@@ -198,7 +201,8 @@ def test_the_deduplicator_passes_every_timely_key_of_the_topic(spark, small_data
         f"""
         SELECT symbol, type, window_start, message_id, avg_price, window_start + INTERVAL 1 HOUR <= max(window_start)
                OVER (ORDER BY message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS may_be_missing
-        FROM {feeds_sql.VALID_QUOTES} QUALIFY message_id = min(message_id) OVER (PARTITION BY symbol, type, window_start)
+        FROM {feeds_sql.VALID_QUOTES}
+        QUALIFY message_id = min(message_id) OVER (PARTITION BY symbol, type, window_start)
         """,
     )
     passed = tuples(feeds.stream_quote_dedupe(spark, small_data))

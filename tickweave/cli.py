@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickweave import schemas
 from tickweave.functions.clock import DayRange
 from tickweave.operators.datasets import DEFAULT_CHAIN, DEFAULT_SYMBOL
+from tickweave.operators.feeds import encode_quotes
 from tickweave.operators.market_features import SPIKE_QUANTILE
 from tickweave.operators.pair_statistics import RISK_QUANTILE
 from tickweave.operators.predictions import BOOSTED_TREES, RANDOM_FOREST
@@ -25,7 +26,7 @@ from tickweave.sources.database import Database
 from tickweave.sources.files import write_parquet
 from tickweave.sources.serving import open_store
 from tickweave.sources.tick_table import DatabaseTickTable, FolderTickTable, TickTable
-from tickweave.sources.topics import stream_topic
+from tickweave.sources.topics import stream_topic, write_lines, write_topic
 from tickweave.streaming.jobs import stream_parquet
 
 log = logging.getLogger(__name__)
@@ -97,6 +98,16 @@ def _run_backfill(spark: SparkSession, arguments: argparse.Namespace, settings:
     market.backfill_stock_history(history, _tick_table(spark, settings), arguments.report)
 
 
+def _run_publish_quotes(spark: SparkSession, arguments: argparse.Namespace, settings: Mapping[str, str]) -> None:
+    polled = spark.read.schema(schemas.TICKS).parquet(arguments.polled)
+    messages = encode_quotes(polled, spark.read.schema(schemas.ASSETS).parquet(arguments.assets))
+    if arguments.lines:
+        write_lines(messages, arguments.lines)
+    else:
+        require_settings(settings, "kafka.servers")
+        write_topic(messages, settings["kafka.servers"], arguments.quote_topic)
+
+
 def _run_query(spark: SparkSession, arguments: argparse.Namespace, settings: Mapping[str, str]) -> None:
     result = all_queries()[arguments.name](spark, arguments.data)
     (write_parquet(result, arguments.output) if arguments.output else result).show(truncate=False)
@@ -123,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     def add_job(name: str, run, summary: str) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=summary, description=summary)
         job.set_defaults(run=run)
-        job.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a store setting")
+        job.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a setting")
         return job
 
     daily = add_job("daily", _run_daily, "daily chain metrics, their fusion with prices, and the price model")
@@ -135,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     hourly.add_argument("--rebuild-chain", action="store_true", help="rebuild the chain features from raw transactions")
     hourly.add_argument("--spike-quantile", type=float, default=SPIKE_QUANTILE, help="moves from here on are spikes")
     hourly.add_argument("--risk-quantile", type=float, default=RISK_QUANTILE, help="volatility from here on is high")
-    hourly.add_argument("--model", choices=[BOOSTED_TREES, RANDOM_FOREST], default=BOOSTED_TREES, help="model to publish")
+    hourly.add_argument("--model", choices=[BOOSTED_TREES, RANDOM_FOREST], default=BOOSTED_TREES, help="to publish")
 
     live = add_job("live", _run_live, "three feeds into the tick table, and the trailing-hour summaries")
     quotes = live.add_mutually_exclusive_group(required=True)
@@ -152,6 +163,13 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--history", required=True, help="table of pulled five-minute closes")
     backfill.add_argument("--report", required=True, help="folder for the usable rows per symbol")
 
+    publish = add_job("publish-quotes", _run_publish_quotes, "send polled Asian quotes as JSON messages")
+    publish.add_argument("--polled", required=True, help="table of polled quotes, in the columns of ticks")
+    publish.add_argument("--assets", required=True, help="table of asset descriptions, which names the indices")
+    target = publish.add_mutually_exclusive_group(required=True)
+    target.add_argument("--lines", help="folder to overwrite with one message per line")
+    target.add_argument("--quote-topic", help="Kafka topic to send the messages to")
+
     query = add_job("query", _run_query, "run one query over a folder of the input tables and show its first rows")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of the input tables")
@@ -168,7 +186,7 @@ def _add_chain_options(job: argparse.ArgumentParser, folders: DayRange, stages:
     job.add_argument("--symbol", default=DEFAULT_SYMBOL, help="pair that prices its coin (%(default)s)")
     job.set_defaults(skip=[])
     for stage in stages:
-        job.add_argument(f"--skip-{stage}", dest="skip", action="append_const", const=stage, help="keep its stored result")
+        job.add_argument(f"--skip-{stage}", dest="skip", action="append_const", const=stage, help="keep what it stored")
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -47,7 +47,7 @@ class PriceDays:
             present_columns(fused, names) for names in (TIME_CANDIDATES, TARGET_CANDIDATES, FEATURE_CANDIDATES)
         )
         if not times or not targets:
-            raise NotTrainable(f"a day ({', '.join(TIME_CANDIDATES)}) and a price ({', '.join(TARGET_CANDIDATES)}) are needed")
+            raise NotTrainable(f"a day, one of {TIME_CANDIDATES}, and a price, one of {TARGET_CANDIDATES}, are needed")
         if len(features) < MIN_FEATURES:
             raise NotTrainable(f"{MIN_FEATURES} features are needed, found {features}")
         days = fused.select(_event_time(fused, times[0]), *features, F.col(targets[0]).alias("label"))

@@ -43,7 +43,9 @@ def fill_hour_gaps(hours: DataFrame, measures: Sequence[str], keys: Sequence[str
     return grid.select(*keys, F.timestamp_seconds("_hour").alias("hour_bucket"), *values, is_gap.alias("is_gap"))
 
 
-def with_moving_moments(rows: DataFrame, value: str, window: WindowSpec, size: int, mean: str, deviation: str) -> DataFrame:
+def with_moving_moments(
+    rows: DataFrame, value: str, window: WindowSpec, size: int, mean: str, deviation: str
+) -> DataFrame:
     """Add the mean and sample deviation of a column without nulls over this and up to ``size - 1`` earlier rows.
 
     Spark aggregates a sliding frame afresh for every row. Fetching the earlier values as lags and combining

@@ -59,16 +59,17 @@ def labelled_hours(
     """Per pair, the hours that have both chain features and a bar, with market features and next-day labels.
 
     Offsets count the joined rows. Hours whose market history is incomplete are dropped last, so their
-    moves still count towards the spike threshold.
+    moves still count towards the spike threshold. The wide chain columns are attached after the windows
+    and so stay out of their shuffle.
     """
     require_columns(chain_hours, ["hour_bucket", *CHAIN_FEATURES], "hourly chain features")
     require_columns(bars, ["symbol", "hour_bucket", "close", "volume", "quote_volume", "trade_count"], "hourly bars")
 
     def label(market: DataFrame, series: Series) -> DataFrame:
-        joined = chain_hours.join(market, "hour_bucket")
-        return with_spikes(with_features_and_moves(joined, series), series, quantile, slack)
+        shared_hours = market.join(chain_hours.select("hour_bucket"), "hour_bucket", "left_semi")
+        return with_spikes(with_features_and_moves(shared_hours, series), series, quantile, slack)
 
-    return per_pair(bars, label).dropna(subset=list(BAR_HISTORY))
+    return chain_hours.join(per_pair(bars, label).dropna(subset=list(BAR_HISTORY)), "hour_bucket")
 
 
 def dataset_profile(dataset: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

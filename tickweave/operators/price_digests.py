@@ -93,4 +93,5 @@ def with_price_metrics(digests: DataFrame) -> DataFrame:
     """Add the rest of ``PRICE_METRICS``: the mean, the range, and the momentum of the latest price over the mean."""
     mean = mean_price()
     price_range = F.col("max_price") - F.col("min_price")
-    return digests.withColumns({"avg_price": mean, "price_range": price_range, "momentum": F.col("latest_price") - mean})
+    momentum = F.col("latest_price") - mean
+    return digests.withColumns({"avg_price": mean, "price_range": price_range, "momentum": momentum})

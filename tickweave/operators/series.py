@@ -58,7 +58,9 @@ class WholeSeries:
         series = Window.partitionBy(*self.keys)
         return rows.withColumns({name: aggregate.over(series) for name, aggregate in aggregates.items()})
 
-    def attach_quantile(self, rows: DataFrame, column: str, quantile: float, name: str, row_key: Sequence[str]) -> DataFrame:
+    def attach_quantile(
+        self, rows: DataFrame, column: str, quantile: float, name: str, row_key: Sequence[str]
+    ) -> DataFrame:
         """Add the ``ceil(quantile * n)``-th smallest of the series' n non-null values, null if there are none."""
         series = Window.partitionBy(*self.keys)
         rank = F.row_number().over(series.orderBy(F.asc_nulls_last(column)))
@@ -113,7 +115,9 @@ class SplitSeries:
         stored = materialize(rows, "series")
         return self._beside(stored, stored.groupBy(*self.keys).agg(*named(aggregates)))
 
-    def attach_quantile(self, rows: DataFrame, column: str, quantile: float, name: str, row_key: Sequence[str]) -> DataFrame:
+    def attach_quantile(
+        self, rows: DataFrame, column: str, quantile: float, name: str, row_key: Sequence[str]
+    ) -> DataFrame:
         """Add the ``ceil(quantile * n)``-th smallest of the series' n non-null values, null if there are none."""
         stored = materialize(rows, "series")
         return self._beside(stored, self.quantiles(stored, column, quantile, row_key).withColumnRenamed(column, name))
@@ -180,11 +184,10 @@ def _long_series(rows: DataFrame, fingerprint: Column) -> list[int]:
     """The series above both the length limit and one partition's fair share; fewer than there are partitions."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    limit = max_whole_rows(spark)
     lengths = rows.groupBy(fingerprint.alias("series")).agg(F.count("*").alias("length"))
-    longest = lengths.where(F.col("length") > limit).orderBy(F.desc("length")).limit(partitions).collect()
-    fair_share = rows.count() / partitions if longest else 0
-    return [row["series"] for row in longest if row["length"] > fair_share]
+    longest, total = lengths.agg(F.max("length"), F.sum("length")).fillna(0).first()
+    limit = max(max_whole_rows(spark), total // partitions)
+    return [row["series"] for row in lengths.where(F.col("length") > limit).collect()] if longest > limit else []
 
 
 def exact_quantile(rows: DataFrame, column: str, quantile: float, row_key: Sequence[str]) -> float | None:

@@ -37,10 +37,15 @@ def recent(ticks: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK) ->
     return ticks.where(F.col("window_start") >= lookback_start(as_of, lookback))
 
 
-def time_span(ticks: DataFrame) -> tuple[Column, Column] | None:
-    """The first and last tick time as literals that a scan can be filtered by; None without timed ticks."""
-    first, last = ticks.agg(F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_start"))).first()
-    return None if first is None else (F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+def time_span() -> list[Column]:
+    """Aggregates: the first and the last tick time in epoch microseconds, which no local time zone can alter."""
+    return [F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_start"))]
+
+
+def within(ticks: DataFrame, first: int | None, last: int | None) -> DataFrame:
+    """The ticks inside a ``time_span``, by a filter that reaches the scan; none if the span is empty."""
+    bounds = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in (first, last))
+    return ticks.where(F.col("window_start").between(*bounds))
 
 
 def mark_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:

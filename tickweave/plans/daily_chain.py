@@ -58,7 +58,7 @@ class DailyChainJob:
         chain.load_raw_range(self.spark, self.source, f"{self.output}/raw", self.folders, self.chain_name)
 
     def _summarise(self) -> None:
-        chain.summarise_dates(self._stored("raw"), f"{self.output}/summary")
+        chain.summarise_dates(self.spark, f"{self.output}/raw", f"{self.output}/summary", self.chain_name)
 
     def _build_features(self) -> None:
         chain.build_rich_features(self._stored("summary"), f"{self.output}/features")

@@ -87,7 +87,8 @@ class HourlyRiskJob:
 
     def _build_dataset(self) -> None:
         output = f"{self.output}/dataset"
-        market.build_hourly_dataset(self._stored("chain"), self._stored("bars"), output, self.symbol, self.spike_quantile)
+        hours, bars = self._stored("chain"), self._stored("bars")
+        market.build_hourly_dataset(hours, bars, output, self.symbol, self.spike_quantile)
 
     def _compare_classifiers(self) -> None:
         compare_classifiers(self._stored("dataset"), f"{self.output}/classifiers")

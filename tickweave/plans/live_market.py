@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tickweave.parallel import side_by_side
 from tickweave.plans.refresh import MARKETS, refresh_market
 from tickweave.plans.stages import StageFailed
 from tickweave.sources.serving import ServingStore
@@ -32,8 +33,15 @@ class LiveMarketJob:
     """
 
     def __init__(
-        self, quotes: DataFrame, frames: DataFrame, assets: DataFrame, ticks: TickTable, store: ServingStore, folder: str
+        self,
+        quotes: DataFrame,
+        frames: DataFrame,
+        assets: DataFrame,
+        ticks: TickTable,
+        store: ServingStore,
+        folder: str,
     ) -> None:
+        self._spark = assets.sparkSession
         self._feeds = {
             "quote feed": quote_feed(quotes, ticks, f"{folder}/quotes"),
             "mini-ticker feed": mini_ticker_feed(frames, assets, ticks, f"{folder}/mini_tickers"),
@@ -45,7 +53,10 @@ class LiveMarketJob:
         self._stopping = threading.Event()
 
     def run(
-        self, cycles: int | None = None, first_refresh: datetime | None = None, interval_seconds: float = REFRESH_SECONDS
+        self,
+        cycles: int | None = None,
+        first_refresh: datetime | None = None,
+        interval_seconds: float = REFRESH_SECONDS,
     ) -> None:
         """Run so many cycles, or until ``stop``, one every ``interval_seconds``.
 
@@ -59,9 +70,10 @@ class LiveMarketJob:
             if self._stopping.wait(max(0.0, next_start - time.monotonic())):
                 break
             next_start = time.monotonic() + interval_seconds
-            failures = self._attempt({name: feed.drain for name, feed in self._feeds.items()})
+            outcomes = [self._attempt(name, feed.drain) for name, feed in self._feeds.items()]
             as_of = first_refresh + timedelta(seconds=cycle * interval_seconds) if first_refresh else datetime.now(UTC)
-            failures += self._attempt({name: partial(refresh, as_of) for name, refresh in self._refreshes.items()})
+            refreshes = [partial(self._attempt, name, step, as_of) for name, step in self._refreshes.items()]
+            failures = [failure for failure in outcomes + side_by_side(self._spark, refreshes) if failure]
         if failures:
             raise failures[0]
 
@@ -69,14 +81,11 @@ class LiveMarketJob:
         """Let the step in hand finish, then end ``run``. Safe to call from another thread or a signal handler."""
         self._stopping.set()
 
-    def _attempt(self, steps: dict[str, Callable[[], object]]) -> list[StageFailed]:
-        failures = []
-        for name, step in steps.items():
-            if self._stopping.is_set():
-                break
-            try:
-                step()
-            except Exception as error:
-                log.exception("the %s failed", name)
-                failures.append(StageFailed(name, error))
-        return failures
+    def _attempt(self, name: str, step: Callable[..., object], *arguments: object) -> StageFailed | None:
+        try:
+            if not self._stopping.is_set():
+                step(*arguments)
+        except Exception as error:
+            log.exception("the %s failed", name)
+            return StageFailed(name, error)
+        return None

@@ -57,7 +57,7 @@ def build_all_pairs_dataset(
 
 
 def backfill_stock_history(history: DataFrame, table: TickTable, report: str) -> DataFrame:
-    """Fill holes in the tick table from pulled history. The usable rows per symbol go to ``report`` and are returned."""
+    """Fill holes in the tick table from pulled history; write the usable rows per symbol to ``report``."""
     ticks = history_ticks(history)
     table.insert_absent(ticks)
     usable = write_parquet(ticks.groupBy("symbol").agg(F.count("*").alias("usable_rows")), report)

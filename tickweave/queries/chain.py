@@ -50,7 +50,7 @@ def daily_summary_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, fees, sizes and moved value by the transactions' own date; undated rows form one row."""
-    return chain.summarise_dates(coin_transactions(spark, data_dir), scratch_folder(spark, "daily-summary"))
+    return chain.summarise_dates(spark, transaction_source(data_dir), scratch_folder(spark, "daily-summary"))
 
 
 def date_hour_summary(spark: SparkSession, data_dir: str) -> DataFrame:

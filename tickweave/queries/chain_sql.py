@@ -140,7 +140,9 @@ WITH days AS (
            {exact_total("input_value")} AS total_input_value
     FROM {COIN} GROUP BY s3_date
 ),
-fees AS (SELECT *, {_weekly_zscore("total_fee")} AS total_fee_7d_zscore FROM (SELECT *, {_rolling("total_fee")} FROM days))
+fees AS (
+    SELECT *, {_weekly_zscore("total_fee")} AS total_fee_7d_zscore FROM (SELECT *, {_rolling("total_fee")} FROM days)
+)
 SELECT *, {_weekly_zscore("total_input_value")} AS total_input_value_7d_zscore
 FROM (SELECT *, {_rolling("total_input_value")} FROM fees)
 """
@@ -177,7 +179,8 @@ FROM numbered
 
 HOURLY_GRID_ANOMALIES = f"""
 WITH hours AS (
-    SELECT chain, date_trunc('hour', block_timestamp) AS hour_bucket, count(*) AS transactions, {exact_total("fee")} AS fees
+    SELECT chain, date_trunc('hour', block_timestamp) AS hour_bucket, count(*) AS transactions,
+           {exact_total("fee")} AS fees
     FROM chain_transactions WHERE block_timestamp::DATE - DATE '2023-04-20' BETWEEN 0 AND 1094 GROUP BY 1, 2
 ),
 clock AS (

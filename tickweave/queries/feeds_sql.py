@@ -87,7 +87,9 @@ TRADE_FEED_INGEST = f"SELECT * FROM {_with_absent('price_ticks', _TRADES)}"
 
 STOCK_HISTORY_BACKFILL = f"SELECT * FROM {_with_absent('price_ticks', _HISTORY)}"
 
-SUMMARIES_AFTER_ALL_FEEDS = live_summaries(_with_absent(_with_absent(f"({QUOTE_TOPIC_INGEST})", _MINI_TICKERS), _TRADES))
+SUMMARIES_AFTER_ALL_FEEDS = live_summaries(
+    _with_absent(_with_absent(f"({QUOTE_TOPIC_INGEST})", _MINI_TICKERS), _TRADES)
+)
 
 QUOTE_FEED_AUDIT = f"""
 WITH outcomes AS (

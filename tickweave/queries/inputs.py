@@ -23,6 +23,8 @@ from tickweave.workspace import scratch_folder
 # The moment at which the queries refresh live summaries unless given another, fixed so that they repeat.
 REFRESH_TIME = datetime(2026, 1, 15, 20, tzinfo=UTC)
 
+_TINY_TABLE_BYTES = 4 << 20
+
 
 def transaction_source(data_dir: str) -> str:
     """Where the raw transactions lie."""
@@ -37,7 +39,9 @@ def coin_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_tree(spark: SparkSession, data_dir: str) -> str:
     """Lay the transactions out as folders by chain and day, and return the root."""
     root = scratch_folder(spark, "transactions")
-    write_transaction_tree(read_table(spark, data_dir, "chain_transactions"), root)
+    is_tiny = size_in_bytes(spark, transaction_source(data_dir)) < _TINY_TABLE_BYTES
+    tasks = spark.sparkContext.defaultParallelism if is_tiny else None
+    write_transaction_tree(read_table(spark, data_dir, "chain_transactions"), root, tasks)
     return root
 
 

@@ -35,7 +35,8 @@ SELECT run_id, 'market_close' AS series, hour_bucket AS time, market_close AS po
 UNION ALL SELECT run_id, 'actual_volatility_spike', hour_bucket, actual_volatility_spike FROM hours
 UNION ALL SELECT run_id, 'predicted_volatility_spike', hour_bucket, predicted_volatility_spike FROM hours
 UNION ALL SELECT run_id, 'spike_probability', hour_bucket, spike_probability FROM hours
-UNION ALL SELECT run_id, 'predicted_high_risk', hour_bucket, market_close FROM hours WHERE predicted_volatility_spike = 1
+UNION ALL
+SELECT run_id, 'predicted_high_risk', hour_bucket, market_close FROM hours WHERE predicted_volatility_spike = 1
 """
 
 VOLATILITY_PANELS = f"""

@@ -34,7 +34,8 @@ JOIN (
 """
 
 FIVE_MINUTE_BARS = f"""
-SELECT symbol, type, time_bucket(INTERVAL 5 MINUTE, window_start) AS bar_start, bar_start + INTERVAL 5 MINUTE AS bar_end,
+SELECT symbol, type, time_bucket(INTERVAL 5 MINUTE, window_start) AS bar_start,
+       bar_start + INTERVAL 5 MINUTE AS bar_end,
        arg_min(avg_price, window_start) AS open, max(avg_price) AS high, min(avg_price) AS low,
        arg_max(avg_price, window_start) AS close, count(*) AS tick_count
 FROM {PRICED} GROUP BY 1, 2, 3

@@ -36,7 +36,8 @@ def live_summaries(ticks: str) -> str:
         SELECT type || '_summary', symbol, name, value
         FROM (UNPIVOT symbols ON avg_price, max_price, min_price, latest_price, price_range, momentum)
         UNION ALL SELECT 'crypto_group_summary', category, 'avg_price_by_category', avg(avg_price) FROM hour GROUP BY 2
-        UNION ALL SELECT 'crypto_group_summary', category, 'avg_momentum_by_category', avg(momentum) FROM symbols GROUP BY 2
+        UNION ALL
+        SELECT 'crypto_group_summary', category, 'avg_momentum_by_category', avg(momentum) FROM symbols GROUP BY 2
         UNION ALL SELECT 'crypto_group_summary', quote, 'symbol_count_by_quote', count(*) FROM symbols GROUP BY 2
         UNION ALL SELECT 'us_sector_summary', sector, 'avg_price_by_sector', avg(avg_price) FROM hour GROUP BY 2
         UNION ALL SELECT 'us_sector_summary', sector, 'avg_momentum_by_sector', avg(momentum) FROM symbols GROUP BY 2
@@ -74,7 +75,8 @@ metrics(type, symbol, metric_type, metric_value, exact) AS (
     SELECT type, symbol, 'momentum', momentum, exact_momentum FROM symbols
     UNION ALL SELECT type, symbol, 'price_range', price_range, exact_range FROM symbols
 )
-SELECT type, metric_type, (row_number() OVER (PARTITION BY type, metric_type ORDER BY exact DESC, symbol))::INT AS place,
+SELECT type, metric_type,
+       (row_number() OVER (PARTITION BY type, metric_type ORDER BY exact DESC, symbol))::INT AS place,
        symbol, metric_value
 FROM metrics QUALIFY place <= 10
 """

@@ -52,9 +52,15 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def partitioned_writer(rows: DataFrame, columns: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer of folders by ``columns``. Small folders get one file and a hot one is split over many tasks."""
-    balanced = rows.hint("rebalance", *columns)
+def partitioned_writer(
+    rows: DataFrame, columns: Sequence[str], sort_by: Sequence[str] = (), tasks: int | None = None
+) -> DataFrameWriter:
+    """A writer of folders by ``columns``. Small folders get one file and a hot one is split over many tasks.
+
+    Spark sizes those tasks by bytes. For a table that is known to be small, whose time goes into opening
+    files instead, ``tasks`` fixes their number.
+    """
+    balanced = rows.repartition(tasks, *columns) if tasks else rows.hint("rebalance", *columns)
     return balanced.sortWithinPartitions(*columns, *sort_by).write.partitionBy(*columns)
 
 

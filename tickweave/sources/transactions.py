@@ -11,9 +11,9 @@ from tickweave.sources.files import as_struct, partitioned_writer, read_folders
 from tickweave.sources.filesystem import partition_values
 
 
-def write_transaction_tree(transactions: DataFrame, root: str) -> None:
-    """Lay transactions out as folders by chain and folder day."""
-    partitioned_writer(transactions, ["chain", "s3_date"]).mode("overwrite").parquet(root)
+def write_transaction_tree(transactions: DataFrame, root: str, tasks: int | None = None) -> None:
+    """Lay transactions out as folders by chain and folder day; ``tasks`` is that of ``partitioned_writer``."""
+    partitioned_writer(transactions, ["chain", "s3_date"], tasks=tasks).mode("overwrite").parquet(root)
 
 
 def read_transactions(spark: SparkSession, source: str, chain: str, folders: DayRange | None = None) -> DataFrame:

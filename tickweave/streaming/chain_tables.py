@@ -36,8 +36,10 @@ class ChainAlerts(RollupTable):
 
     def __init__(self, transactions: DataFrame, path: str, period_days: int = 1) -> None:
         source = transactions.select("chain", "block_timestamp", "fee", "input_value")
-        super().__init__(source, Rollup(hourly_traffic, "hour_bucket", add_up_traffic, "hour_bucket"), path, period_days)
-        self._scores = PeriodTable(source.sparkSession, f"{path}/scores", self._score().schema, "hour_bucket", period_days)
+        totals = Rollup(hourly_traffic, "hour_bucket", add_up_traffic, "hour_bucket")
+        super().__init__(source, totals, path, period_days)
+        schema = self._score().schema
+        self._scores = PeriodTable(source.sparkSession, f"{path}/scores", schema, "hour_bucket", period_days)
 
     def merge(self, rows: DataFrame, batch: int) -> list[date]:
         touched = super().merge(rows, batch)

@@ -52,6 +52,7 @@ class RiskScorer:
             rows = scored.select("symbol", "hour_bucket", "market_close", *_SCORE_COLUMNS)
             self._scores.put(stamp(rows, self._model.name), batch)
             age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("hour_bucket")))
-            self._tails.leave(bars.withColumn("age", age).where(F.col("age") <= HORIZON).select(*arrived.columns), batch)
+            tails = bars.withColumn("age", age).where(F.col("age") <= HORIZON)
+            self._tails.leave(tails.select(*arrived.columns), batch)
         finally:
             bars.unpersist()
