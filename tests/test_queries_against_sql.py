@@ -50,6 +50,7 @@ STATED = {
     bars.direction_baseline: bars_sql.DIRECTION_BASELINE,
     bars.anomaly_volatility_lift: bars_sql.ANOMALY_VOLATILITY_LIFT,
     bars.hourly_ml_dataset: bars_sql.HOURLY_ML_DATASET,
+    bars.hourly_holdout_dataset: bars_sql.HOURLY_HOLDOUT_DATASET,
     bars.all_pairs_ml_dataset: bars_sql.ALL_PAIRS_ML_DATASET,
     ticks.crypto_live_summary: ticks_sql.CRYPTO_LIVE_SUMMARY,
     ticks.us_stock_live_summary: ticks_sql.US_STOCK_LIVE_SUMMARY,

@@ -19,10 +19,10 @@ from tickweave.sources import topics
 from tickweave.sources.archives import ArchiveSelection, read_archives, write_archive_tree
 from tickweave.sources.blocks import read_blocks
 from tickweave.sources.files import local_table, read_table
-from tickweave.sources.filesystem import make_temporary_folder
+from tickweave.sources.filesystem import child_names
 from tickweave.sources.periods import PeriodTable
 from tickweave.sources.transactions import read_transactions, write_transaction_tree
-from tickweave.workspace import materialize, shared_folder
+from tickweave.workspace import materialize, scratch_folder, shared_folder
 
 EVENTS = "time timestamp, value int"
 
@@ -124,6 +124,7 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
-def test_an_existing_folder_is_never_taken_for_a_temporary_one(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        make_temporary_folder(spark, str(tmp_path))
+def test_every_scratch_folder_is_new_and_empty(spark):
+    first, second = (scratch_folder(spark, "test") for _ in range(2))
+    assert first != second
+    assert child_names(spark, first, "*") == []

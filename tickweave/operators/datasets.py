@@ -18,14 +18,17 @@ from tickweave.operators.daily_features import basic_count_features
 from tickweave.operators.market_features import (
     BAR_HISTORY,
     DIRECTION,
+    MOVE,
     SPIKE,
     SPIKE_QUANTILE,
     TIE_SLACK,
+    is_spike,
     per_pair,
     with_features_and_moves,
     with_spikes,
 )
-from tickweave.operators.series import Series
+from tickweave.operators.series import Series, per_series
+from tickweave.operators.splits import split_in_time
 from tickweave.operators.tick_summaries import daily_metric_maxima, daily_prices
 from tickweave.operators.ticks import CRYPTO
 
@@ -72,6 +75,23 @@ def labelled_hours(
     return chain_hours.join(per_pair(bars, label).dropna(subset=list(BAR_HISTORY)), "hour_bucket")
 
 
+def hold_out_hours(dataset: DataFrame, quantile: float = SPIKE_QUANTILE) -> DataFrame:
+    """``labelled_hours`` split in time (``is_test``), with the spike threshold of each pair's training hours.
+
+    The plain dataset takes its threshold over all hours and labels an unknown future 0, which both colour a
+    test. Here the hours without a known move are dropped, and the test hours' moves do not set the threshold.
+    """
+
+    def relabel(hours: DataFrame, series: Series) -> DataFrame:
+        split = split_in_time(hours, ["hour_bucket"], series).select(*hours.columns, "is_test")
+        seen = split.withColumn("_seen", F.when(~F.col("is_test"), F.col(MOVE)))
+        cut = series.attach_quantile(seen, "_seen", quantile, "volatility_threshold", row_key=["hour_bucket"])
+        return cut.drop("_seen").withColumn(SPIKE, is_spike())
+
+    known = dataset.where(F.col(MOVE).isNotNull()).drop("volatility_threshold", SPIKE)
+    return per_series(known, ["symbol"], relabel)
+
+
 def dataset_profile(dataset: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Rows, time span, anomalous hours, label rates and spike threshold of ``labelled_hours``."""
     rates = {"direction_positive_rate": F.avg(DIRECTION), "volatility_spike_rate": F.avg(SPIKE)}

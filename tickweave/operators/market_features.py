@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import indicator, log_return
@@ -109,4 +109,9 @@ def with_spikes(
 ) -> DataFrame:
     """Add the pair's exact ``quantile`` of move sizes, and the label of moves that reach it less ``slack``."""
     rows = series.attach_quantile(moves, MOVE, quantile, "volatility_threshold", row_key=["hour_bucket"])
-    return rows.withColumn(SPIKE, indicator(F.col(MOVE) >= F.col("volatility_threshold") - slack))
+    return rows.withColumn(SPIKE, is_spike(slack))
+
+
+def is_spike(slack: float = TIE_SLACK) -> Column:
+    """1 where the next day's move reaches ``volatility_threshold`` less ``slack``, else 0."""
+    return indicator(F.col(MOVE) >= F.col("volatility_threshold") - slack)

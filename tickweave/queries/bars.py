@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickweave.models.pooled import scale_features
 from tickweave.operators import market_features, pair_statistics
 from tickweave.operators.bars import archive_profile
+from tickweave.operators.datasets import hold_out_hours
 from tickweave.operators.market_features import DIRECTION, MARKET_FEATURES, MOVE, SPIKE, VOLATILITY, per_pair
 from tickweave.operators.series import Series
 from tickweave.operators.splits import SEED, TRAIN_SHARE, split_at_random
@@ -93,6 +94,11 @@ def hourly_ml_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.build_hourly_dataset(chain_hours, _bars(spark, data_dir), scratch_folder(spark, "dataset"))
 
 
+def hourly_holdout_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coin's hours with a known future, split in time and labelled by the training hours' spike threshold."""
+    return hold_out_hours(hourly_ml_dataset(spark, data_dir))
+
+
 def all_pairs_ml_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile per pair of the hourly dataset, built for all pairs at once."""
     chain_hours = hourly_chain_features(spark, data_dir)

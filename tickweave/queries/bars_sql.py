@@ -170,6 +170,19 @@ WHERE next_24h_realized_volatility IS NOT NULL GROUP BY symbol
 
 HOURLY_ML_DATASET = f"SELECT * FROM {dataset('hourly_bars', slack=0)} WHERE symbol = 'BTCUSDT'"
 
+HOURLY_HOLDOUT_DATASET = f"""
+WITH known AS (
+    SELECT * EXCLUDE (volatility_threshold, next_24h_volatility_spike)
+    FROM ({HOURLY_ML_DATASET}) WHERE next_24h_abs_return IS NOT NULL
+),
+cut AS (
+    SELECT *, quantile_disc(next_24h_abs_return, 0.75) FILTER (NOT is_test) OVER () AS volatility_threshold
+    FROM {time_split("known")}
+)
+SELECT *, coalesce(next_24h_abs_return >= volatility_threshold - 1e-12, false)::DOUBLE AS next_24h_volatility_spike
+FROM cut
+"""
+
 ALL_PAIRS_ML_DATASET = f"""
 SELECT symbol, count(*) AS row_count, min(hour_bucket) AS min_hour, max(hour_bucket) AS max_hour,
        count(*) FILTER (is_anomaly) AS anomaly_hours, avg(next_24h_direction) AS direction_positive_rate,

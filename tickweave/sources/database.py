@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tickweave.operators.columns import conform
@@ -85,7 +85,15 @@ class Database:
 
     def row_count(self, table: str) -> int:
         """The number of rows, counted by the database."""
-        return int(self._reader().option("query", f"SELECT COUNT(*) AS row_count FROM {table}").load().first()[0])
+        return int(self._ask(f"SELECT COUNT(*) AS row_count FROM {table}")[0])
+
+    def even_split(self, table: str, column: str) -> ReadSplit | None:
+        """A split over the whole range of a number or time column; None if the column has no values."""
+        lowest, highest = self._ask(f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table}')
+        return None if lowest is None else ReadSplit(column, str(lowest), str(highest))
+
+    def _ask(self, query: str) -> Row:
+        return self._reader().option("query", query).load().first()
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.options)

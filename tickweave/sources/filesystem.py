@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,12 +16,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.exists(location)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
     filesystem, location = _locate(spark, path)
@@ -53,10 +49,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet and that goes away with the application."""
+def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a unique name inside ``parent``. That folder alone goes away with the application."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     filesystem, location = _locate(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    return path

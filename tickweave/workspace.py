@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.settings import MissingSettings
 from tickweave.sources.files import write_parquet
-from tickweave.sources.filesystem import make_temporary_folder
+from tickweave.sources.filesystem import new_temporary_folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,9 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared folder. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, folder)
-    return folder
+    return new_temporary_folder(spark, shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
