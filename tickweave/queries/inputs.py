@@ -23,7 +23,8 @@ from tickweave.workspace import scratch_folder
 # The moment at which the queries refresh live summaries unless given another, fixed so that they repeat.
 REFRESH_TIME = datetime(2026, 1, 15, 20, tzinfo=UTC)
 
-_TINY_TABLE_BYTES = 4 << 20
+# Spark does not divide files into splits smaller than this.
+_SPLIT_BYTES = 4 << 20
 
 
 def transaction_source(data_dir: str) -> str:
@@ -39,7 +40,7 @@ def coin_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_tree(spark: SparkSession, data_dir: str) -> str:
     """Lay the transactions out as folders by chain and day, and return the root."""
     root = scratch_folder(spark, "transactions")
-    is_tiny = size_in_bytes(spark, transaction_source(data_dir)) < _TINY_TABLE_BYTES
+    is_tiny = size_in_bytes(spark, transaction_source(data_dir)) < _SPLIT_BYTES
     tasks = spark.sparkContext.defaultParallelism if is_tiny else None
     write_transaction_tree(read_table(spark, data_dir, "chain_transactions"), root, tasks)
     return root
@@ -57,6 +58,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, in_order: bool =
     return stream_parquet(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name], in_order)
 
 
+def message_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A log of messages as an ordered stream. Decoding is costly, so a log of few splits is dealt to all cores."""
+    stream, cores = stream_table(spark, data_dir, name, in_order=True), spark.sparkContext.defaultParallelism
+    has_few_splits = size_in_bytes(spark, table_path(data_dir, name)) < cores * _SPLIT_BYTES
+    return stream.repartition(cores, stream.columns[0]) if has_few_splits else stream
+
+
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, order: str, consume: Callable[[DataFrame], object]
 ) -> None:

@@ -14,9 +14,9 @@ from tickweave.plans.refresh import MARKETS, refreshed_rows
 from tickweave.queries.inputs import (
     REFRESH_TIME,
     archive_tree,
+    message_stream,
     scratch_store,
     scratch_tick_table,
-    stream_table,
     transaction_source,
 )
 from tickweave.sources.files import read_table
@@ -45,8 +45,8 @@ def live_market_run(spark: SparkSession, data_dir: str, as_of: datetime = REFRES
     """The summary rows that the live job appends once it has worked off all three feeds."""
     store = scratch_store(spark)
     job = LiveMarketJob(
-        quotes=stream_table(spark, data_dir, "quote_messages", in_order=True),
-        frames=stream_table(spark, data_dir, "socket_frames", in_order=True),
+        quotes=message_stream(spark, data_dir, "quote_messages"),
+        frames=message_stream(spark, data_dir, "socket_frames"),
         assets=read_table(spark, data_dir, "asset_meta"),
         ticks=scratch_tick_table(spark, data_dir),
         store=store,

@@ -17,6 +17,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One cycle of the live job generates more classes than the default 100, and the next cycle needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression triples the time to declare a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
