@@ -17,6 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tickweave.schemas import BLOCK_FIELDS, INPUT_TABLES, KLINE_FIELDS
 from tickweave.sources.files import as_struct, table_path
 
+# Settings under which small tables take the paths of large ones: series are split, nothing is merged or broadcast.
+AS_IF_LARGE = {
+    "spark.tickweave.series.maxRows": "150",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 END = datetime(2026, 1, 15, 20, tzinfo=UTC)
 PAIRS = ["BTCUSDT", "btcusdt", "BTCUSDT ", "USDT", "ÄÖETH", "雲BTC", "", 'a,"b"', "x/y=z", "L" * 300]
 STOCKS = ["AAA", "BBB", "BTCUSDT", *(f"FLAT{number}" for number in range(11))]

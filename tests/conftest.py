@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.awkward import AS_IF_LARGE, write_awkward_tables, write_empty_tables
 from tickweave.session import build_session
 
 
@@ -81,7 +81,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Make small tables take the paths of large ones: series are split, and nothing is merged or broadcast."""
-    configure("spark.tickweave.series.maxRows", 150)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    """Make small tables take the paths of large ones."""
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)

@@ -260,6 +260,15 @@ def test_the_command_line_backfills_and_refreshes_one_tick_table(spark, tiny_dat
     assert store.read_refresh(serving.US_STOCK_SUMMARY, at("20:00")).count() > 0
 
 
+def test_the_command_line_loads_selected_archives(spark, small_data, tmp_path):
+    selection = ["--symbols", "BTCUSDT", "--first-month", "2025-12", "--last-month", "2026-06"]
+    archives = archive_tree(spark, small_data)
+    assert cli.main(["load-bars", "--archives", archives, "--output", str(tmp_path), *selection]) == 0
+    selected = "WITH kline_rows AS (FROM main.kline_rows WHERE symbol = 'BTCUSDT' AND archive_month >= '2025-12')"
+    expected = run_sql(small_data, selected + bars_sql.KLINE_ARCHIVE_LOAD)
+    assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
+
+
 def test_the_command_line_publishes_quotes(spark, tiny_data, tmp_path):
     polled, assets = table_path(tiny_data, "price_ticks"), table_path(tiny_data, "asset_meta")
     publish = ["publish-quotes", "--polled", polled, "--assets", assets]

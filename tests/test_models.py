@@ -8,7 +8,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -123,6 +123,13 @@ def test_classifiers_cope_with_a_single_training_class(spark, tiny_data, name):
         pooled.logistic_coefficients(examples)
 
 
+def test_a_forest_scores_in_a_session_that_has_observed_metrics(spark, tiny_data):
+    session, seen = spark.newSession(), Observation()
+    session.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    assert models.pooled_direction_classifier(session, tiny_data).collect()
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize(
     ("query", "target", "column", "train_floor", "test_floor"),

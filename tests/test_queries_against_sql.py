@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests.awkward import AS_IF_LARGE
 from tests.compare import assert_same_rows, run_sql
 from tickweave.queries import (
     bars,
@@ -91,19 +94,53 @@ STATED = {
 every_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
 
-@every_query
-def test_on_the_sample_tables(spark, small_data, query):
-    assert_same_rows(query(spark, small_data), run_sql(small_data, STATED[query]))
+@pytest.fixture(scope="class")
+def results(request, session, data):
+    """The queries selected in the class, started together: each alone would leave most cores idle."""
+
+    def run(query):
+        return query(session, data).toArrow()
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def session(request, spark):
+    own = spark.newSession()
+    for name, value in request.cls.settings.items():
+        own.conf.set(name, value)
+    return own
+
+
+@pytest.fixture(scope="class")
+def data(request):
+    return request.getfixturevalue(request.cls.tables)
+
+
+class TestSampleTables:
+    tables, settings = "small_data", {}
+
+    @every_query
+    def test_equals_its_sql(self, results, data, query):
+        assert_same_rows(results[query].result(), run_sql(data, STATED[query]))
+
+
+class TestAwkwardRowsWithThePlansOfLargeTables:
+    tables, settings = "awkward_data", AS_IF_LARGE
 
+    @every_query
+    def test_equals_its_sql(self, results, data, query):
+        expected = run_sql(data, STATED[query])
+        assert expected.num_rows > 0
+        assert_same_rows(results[query].result(), expected)
 
-@every_query
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_rows_with_the_plans_of_large_tables(spark, awkward_data, query):
-    expected = run_sql(awkward_data, STATED[query])
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, awkward_data), expected)
 
+class TestEmptyTables:
+    tables, settings = "empty_data", {}
 
-@pytest.mark.parametrize("name", all_queries())
-def test_empty_tables_give_no_rows(spark, empty_data, name):
-    assert all_queries()[name](spark, empty_data).collect() == []
+    @pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
+    def test_gives_no_rows(self, results, query):
+        assert results[query].result().num_rows == 0

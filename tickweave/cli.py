@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import signal
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from tickweave.plans.stages import StageFailed
 from tickweave.queries.catalog import all_queries
 from tickweave.session import build_session
 from tickweave.settings import MissingSettings, require_settings, session_settings
+from tickweave.sources.archives import ArchiveSelection
 from tickweave.sources.database import Database
 from tickweave.sources.files import write_parquet
 from tickweave.sources.serving import open_store
@@ -93,6 +94,11 @@ def _run_live(spark: SparkSession, arguments: argparse.Namespace, settings: Mapp
         signal.signal(signal.SIGTERM, previous)
 
 
+def _run_load_bars(spark: SparkSession, arguments: argparse.Namespace, settings: Mapping[str, str]) -> None:
+    selection = ArchiveSelection(arguments.symbols, arguments.first_month, arguments.last_month)
+    market.load_hourly_bars(spark, arguments.archives, arguments.output, selection)
+
+
 def _run_backfill(spark: SparkSession, arguments: argparse.Namespace, settings: Mapping[str, str]) -> None:
     history = spark.read.schema(schemas.STOCK_HISTORY).parquet(arguments.history)
     market.backfill_stock_history(history, _tick_table(spark, settings), arguments.report)
@@ -131,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickweave", description="Chain, market and volatility risk jobs on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def add_job(name: str, run, summary: str) -> argparse.ArgumentParser:
+    def add_job(name: str, run: Callable[..., None], summary: str) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=summary, description=summary)
         job.set_defaults(run=run)
         job.add_argument("--set", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a setting")
@@ -159,6 +165,13 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--refresh-time", type=datetime.fromisoformat, help="time of the first refresh; default now")
     live.add_argument("--cycles", type=int, help="stop after so many refreshes; default never")
 
+    bars = add_job("load-bars", _run_load_bars, "type the hourly bars of monthly archives")
+    bars.add_argument("--archives", required=True, help="folder of monthly bar archives")
+    bars.add_argument("--output", required=True, help="Parquet folder to overwrite with the bars")
+    bars.add_argument("--symbols", nargs="+", default=(), help="pairs to load; default all")
+    bars.add_argument("--first-month", metavar="YYYY-MM", help="default the earliest")
+    bars.add_argument("--last-month", metavar="YYYY-MM", help="default the latest")
+
     backfill = add_job("backfill", _run_backfill, "fill holes in the tick table from pulled stock history")
     backfill.add_argument("--history", required=True, help="table of pulled five-minute closes")
     backfill.add_argument("--report", required=True, help="folder for the usable rows per symbol")

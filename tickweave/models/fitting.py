@@ -70,7 +70,11 @@ def lay_out(rows: DataFrame, key: Sequence[str], estimator: Estimator) -> DataFr
 
 def fit(estimator: Estimator, rows: DataFrame, key: Sequence[str] = ("row_num",)) -> Model:
     """Fit on rows that have ``features``, ``label`` and a unique ``key``."""
-    return estimator.fit(lay_out(rows.select(*key, "features", "label"), key, estimator))
+    model = estimator.fit(lay_out(rows.select(*key, "features", "label"), key, estimator))
+    if getattr(model, "hasSummary", False):
+        # A training summary takes the session into every scoring task, which fails once it has used an Observation.
+        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def training_side(split: DataFrame) -> DataFrame:

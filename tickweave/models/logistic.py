@@ -38,11 +38,7 @@ class ScaledLogistic(Estimator):
 
 
 class ScaledLogisticModel(Model):
-    """Scores with a plain column expression.
-
-    Spark's own fitted model would take its training summary, and with it the session, into every task.
-    That fails in any session that has ever used an ``Observation``.
-    """
+    """The fitted scale and coefficients. It scores with one column expression that folds the two together."""
 
     def __init__(self, deviations: Sequence[float], coefficients: Sequence[float], intercept: float) -> None:
         super().__init__()
