@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import write_empty_tables, write_table
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.rows import at, quote, tick_rows
+from tests.rows import at, quote, tick_rows, transaction
 from tickweave import cli
 from tickweave.functions.clock import DayRange
 from tickweave.operators.columns import MissingColumns
@@ -24,6 +24,7 @@ from tickweave.plans.refresh import CRYPTO_MARKET, MARKETS, RefreshReport, refre
 from tickweave.plans.stages import StageFailed
 from tickweave.queries import bars_sql, chain_sql, feeds_sql, runs, scores
 from tickweave.queries.inputs import archive_tree, scratch_tick_table, stream_table, transaction_source
+from tickweave.schemas import TRANSACTIONS
 from tickweave.sources import serving
 from tickweave.sources.files import local_table, read_table, table_path, write_parquet
 from tickweave.sources.serving import FolderStore
@@ -56,10 +57,10 @@ def test_loading_a_range_twice_leaves_one_copy(spark, tiny_data, tmp_path):
 
 def test_inputs_without_their_columns_are_refused_and_nothing_is_written(spark, store, tmp_path):
     source, output = str(tmp_path / "source"), str(tmp_path / "out")
-    columns = "chain string, size bigint, fee double, input_value double"
-    rows = write_parquet(local_table(spark, [("btc", 1, 1.0, 1.0)], columns), source)
-    with pytest.raises(MissingColumns, match="transactions: date$"):
-        chain.summarise_dates(spark, source, output)
+    rows = write_parquet(local_table(spark, [transaction("10:00")], TRANSACTIONS).drop("date"), source)
+    for job in (chain.load_raw_range, chain.summarise_dates):
+        with pytest.raises(MissingColumns, match="transactions: date$"):
+            job(spark, source, output)
     for build in (chain.build_basic_features, chain.build_rich_features):
         with pytest.raises(MissingColumns, match="daily summary: date, tx_count$"):
             build(rows, output)

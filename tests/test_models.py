@@ -95,13 +95,11 @@ def test_the_pooled_logistic_model_reaches_the_minimum(spark, request, tables):
 
 
 @pytest.mark.parametrize("block_rows", [100_000, 150], ids=["one block per pair", "many blocks per pair"])
-def test_each_pair_gets_the_minimum_of_its_own_model(spark, awkward_data, configure, block_rows):
+def test_each_pair_gets_the_minimum_of_its_own_model(spark, awkward_data, configure, tmp_path, block_rows):
     configure("spark.tickweave.series.maxRows", block_rows)
-    result = fit_pair_models(read_table(spark, awkward_data, "hourly_bars"))
-    scores = in_time_order(result.scores)
-    assert dict(tuples(result.skipped)) == {"FLAT": "one label", "FEW": "too few examples"} | dict.fromkeys(
-        ["TWO", "ONE", ""], "no examples"
-    )
+    scores = in_time_order(fit_pair_models(read_table(spark, awkward_data, "hourly_bars"), str(tmp_path)))
+    reasons = {"FLAT": "one label", "FEW": "too few examples"} | dict.fromkeys(["TWO", "ONE", ""], "no examples")
+    assert dict(tuples(spark.read.parquet(str(tmp_path)))) == reasons
     assert set(scores["symbol"]) == {"BTCUSDT", "雲BTC", "btcusdt"}
     examples = expected_examples(awkward_data, *SPIKES, partition="symbol")
     for symbol, found in scores.groupby("symbol"):

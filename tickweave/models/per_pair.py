@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,6 +27,7 @@ from tickweave.models.logistic import L2_PENALTY, sigmoid
 from tickweave.operators.market_features import MARKET_FEATURES, per_pair
 from tickweave.operators.series import Series, max_whole_rows
 from tickweave.operators.splits import split_in_time
+from tickweave.sources.files import write_parquet
 from tickweave.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -39,16 +39,11 @@ MIN_EXAMPLES = 10
 _FEATURES = list(MARKET_FEATURES)
 
 
-@dataclass(frozen=True)
-class PairScores:
-    """The scored examples of the fitted pairs, and the ``skipped`` pairs with the reason for each."""
+def fit_pair_models(bars: DataFrame, report: str) -> DataFrame:
+    """Fit each pair's model on its first 80 percent of examples, and return all its examples with their scores.
 
-    scores: DataFrame
-    skipped: DataFrame
-
-
-def fit_pair_models(bars: DataFrame) -> PairScores:
-    """Fit each pair's model on its first 80 percent of examples, and score all its examples."""
+    The pairs that cannot be fitted are written to the folder ``report``, each with the reason.
+    """
 
     def split_examples(rows: DataFrame, series: Series) -> DataFrame:
         return split_in_time(spike_examples(rows, series), ["hour_bucket"], series)
@@ -56,16 +51,15 @@ def fit_pair_models(bars: DataFrame) -> PairScores:
     blocks = F.ceil(F.col("row_count") / max_whole_rows(bars.sparkSession))
     examples = materialize(per_pair(bars, split_examples).withColumn("blocks", blocks), "pair-examples")
     pairs = materialize(_describe_pairs(examples), "pairs")
-    trainable = pairs.where(F.col("reason").isNull())
-    skipped = (
-        bars.select("symbol")
-        .distinct()
-        .join(pairs, "symbol", "left")
-        .select("symbol", F.when(F.col("blocks").isNull(), "no examples").otherwise(F.col("reason")).alias("reason"))
-        .dropna()
-    )
-    log.info("pairs skipped as untrainable: %s", dict(skipped.groupBy("reason").count().collect()))
-    return PairScores(_score(examples, _fit(training_side(examples), _first_guess(trainable))), skipped)
+    _report_skipped(bars, pairs, report)
+    return _score(examples, _fit(training_side(examples), _first_guess(pairs.where(F.col("reason").isNull()))))
+
+
+def _report_skipped(bars: DataFrame, pairs: DataFrame, report: str) -> None:
+    reason = F.when(F.col("blocks").isNull(), "no examples").otherwise(F.col("reason"))
+    all_pairs = bars.select("symbol").distinct().join(pairs, "symbol", "left")
+    skipped = write_parquet(all_pairs.select("symbol", reason.alias("reason")).dropna(), report)
+    log.info("%d pairs were skipped as untrainable; they are listed in %s", skipped.count(), report)
 
 
 def _describe_pairs(examples: DataFrame) -> DataFrame:

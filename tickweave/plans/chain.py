@@ -9,12 +9,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickweave.functions.clock import DayRange
 from tickweave.operators import chain_summaries
 from tickweave.operators.anomalies import score_hours
-from tickweave.operators.columns import require_columns
 from tickweave.operators.daily_features import amount_features, basic_count_features, rich_count_features
 from tickweave.operators.datasets import DEFAULT_CHAIN
 from tickweave.sources.blocks import read_blocks
@@ -43,13 +41,8 @@ def summarise_folders(
 
 
 def summarise_dates(spark: SparkSession, source: str, output: str, chain: str = DEFAULT_CHAIN) -> DataFrame:
-    """Summarise transactions by their own date, the first step towards the daily features.
-
-    The files' own columns are checked, since under a declared schema a missing one would read as nulls.
-    """
-    transactions = spark.read.parquet(source)
-    require_columns(transactions, ["chain", "date", "fee", "size", "input_value"], "transactions")
-    return write_parquet(chain_summaries.daily_summary(transactions.where(F.col("chain") == chain)), output)
+    """Summarise transactions by their own date, the first step towards the daily features."""
+    return write_parquet(chain_summaries.daily_summary(read_transactions(spark, source, chain)), output)
 
 
 def summarise_hours(spark: SparkSession, source: str, output: str, chain: str = DEFAULT_CHAIN) -> DataFrame:

@@ -91,7 +91,7 @@ def pooled_volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_pair_spike_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled bar's chance of a spike, by a logistic model of its own pair."""
-    return fit_pair_models(_bars(spark, data_dir)).scores
+    return fit_pair_models(_bars(spark, data_dir), scratch_folder(spark, "skipped-pairs"))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

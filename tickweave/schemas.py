@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. Nothing is inferred from data."""
+"""Declared schemas of the input tables."""
 
 from __future__ import annotations
 

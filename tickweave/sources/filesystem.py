@@ -22,13 +22,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
-def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names directly inside a folder that match a glob pattern; none if the folder is missing."""
+def _children(spark: SparkSession, folder: str, pattern: str):
     filesystem, location = _locate(spark, folder)
     if not filesystem.isDirectory(location):
         return []
-    children = filesystem.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
-    return sorted(child.getPath().getName() for child in children)
+    return filesystem.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
+
+
+def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a name directly inside a folder matches a glob pattern."""
+    return len(_children(spark, folder, pattern)) > 0
+
+
+def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names directly inside a folder that match a glob pattern; none if the folder is missing."""
+    return sorted(child.getPath().getName() for child in _children(spark, folder, pattern))
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:

@@ -15,7 +15,7 @@ from tickweave.operators.columns import conform
 from tickweave.settings import PREFIX, MissingSettings, section
 from tickweave.sources.database import Database
 from tickweave.sources.files import as_struct, local_table, write_parquet
-from tickweave.sources.filesystem import child_names
+from tickweave.sources.filesystem import has_child
 from tickweave.sources.periods import PeriodTable
 
 
@@ -147,7 +147,7 @@ class FolderStore(ServingStore):
         return f"{self._root}/{self._name(table)}"
 
     def _is_written(self, table: SnapshotTable) -> bool:
-        return bool(child_names(self._spark, self._path(table), "*.parquet"))
+        return has_child(self._spark, self._path(table), "*.parquet")
 
     def _days(self, table: SummaryTable) -> PeriodTable:
         return PeriodTable(self._spark, self._path(table), table.schema, "summary_time")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave import schemas
 from tickweave.functions.clock import DayRange
-from tickweave.sources.files import as_struct, partitioned_writer, read_folders
+from tickweave.operators.columns import conform, present_columns, require_columns
+from tickweave.sources.files import as_struct, local_table, partitioned_writer
 from tickweave.sources.filesystem import partition_values
 
 
@@ -20,19 +22,32 @@ def read_transactions(spark: SparkSession, source: str, chain: str, folders: Day
     """One chain's transactions from all day folders, or from those in a range; missing days add nothing.
 
     ``source`` is a folder tree, whose names become the ``chain`` and ``s3_date`` columns, or a flat table
-    that has these columns. In a tree, folders of other chains and days are not even listed.
+    that has these columns. In a tree, folders of other chains and days are not even listed. A source that
+    lacks a column is refused, where a declared schema would quietly read nulls; further columns are ignored.
     """
     schema = as_struct(schemas.TRANSACTIONS)
-    branch = f"chain={chain}"
-    days = partition_values(spark, f"{source}/{branch}", "s3_date")
-    if days:
-        wanted = [day for day in days if not folders or folders.start.isoformat() <= day <= folders.last.isoformat()]
-        names = [branch] if wanted == days else [f"{branch}/s3_date={day}" for day in wanted]
-        return read_folders(spark, source, names, schema)
-    rows = spark.read.schema(schema).parquet(source).where(F.col("chain") == chain).select(*schema.names)
-    return rows.where(folders.holds(F.col("s3_date"))) if folders else rows
+    stored = _open(spark, source, chain, folders)
+    if stored is None:
+        return local_table(spark, [], schema)
+    require_columns(stored, [name for name in schema.names if name != "tx_id"], "transactions")
+    rows = conform(stored.select(*present_columns(stored, schema.names)), schema, "transactions")
+    return rows.where((F.col("chain") == chain) & (folders.holds(F.col("s3_date")) if folders else F.lit(True)))
 
 
 def with_file_position(transactions: DataFrame, name: str) -> DataFrame:
     """Add a number that tells copies of a row apart by where they are stored, and is the same on every retry."""
     return transactions.withColumn(name, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+def _open(spark: SparkSession, source: str, chain: str, folders: DayRange | None) -> DataFrame | None:
+    """The files that may hold the wanted rows; None if there are no such files."""
+    branch = f"{source}/chain={chain}"
+    days = partition_values(spark, branch, "s3_date")
+    wanted = [day for day in days if not folders or folders.start.isoformat() <= day <= folders.last.isoformat()]
+    paths = [branch] if wanted == days else [f"{branch}/s3_date={day}" for day in wanted]
+    try:
+        return spark.read.option("basePath", source).parquet(*paths) if days else spark.read.parquet(source)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
