@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, records, run_sql, tuples
 from tickweave.operators.chain_summaries import daily_fee_quantiles
 from tickweave.operators.pair_statistics import spike_thresholds
 from tickweave.operators.splits import split_at_random
-from tickweave.queries import bars, bars_sql, chain, feeds, feeds_sql
+from tickweave.queries import bars, bars_sql, chain, chain_sql, feeds, feeds_sql
 from tickweave.sources.files import read_table
 
 FEE_LEVELS = {"fee_p50": 0.5, "fee_p75": 0.75, "fee_p99": 0.99}
@@ -35,14 +35,8 @@ def assert_near_quantile(value: float, values: Iterable[float], quantile: float,
     assert first - allowed <= quantile * len(ordered) <= last + allowed
 
 
-def series_of(data: str, column: str) -> dict[str, list[float]]:
-    sql = f"SELECT symbol, list({column} ORDER BY hour_bucket) FROM {bars_sql.PAIR_OUTCOMES} WHERE {column} IS NOT NULL"
-    return dict(tuples(run_sql(data, f"{sql} GROUP BY symbol")))
-
-
 def test_fee_quantiles(spark, data):
-    sql = "SELECT chain, date, list(fee) FROM chain_transactions WHERE date NOTNULL AND fee NOTNULL GROUP BY 1, 2"
-    days = {(name, day): fees for name, day, fees in tuples(run_sql(data, sql))}
+    days = {(name, day): fees for name, day, fees in tuples(run_sql(data, chain_sql.DAILY_FEES))}
     for row in records(chain.daily_fee_quantiles_approx(spark, data)):
         fees = days.pop((row["chain"], row["date"]))
         assert (row["fee_count"], row["max_fee"]) == (len(fees), max(fees))
@@ -60,7 +54,7 @@ def test_fee_quantiles_of_a_burst_day_merged_from_many_tasks(spark):
 
 
 def test_spike_thresholds(spark, data):
-    pairs = series_of(data, "next_24h_abs_return")
+    pairs = dict(tuples(run_sql(data, bars_sql.PAIR_MOVES)))
     for symbol, count, threshold, spikes in tuples(bars.spike_threshold_approx(spark, data)):
         moves = pairs.pop(symbol)
         assert count == len(moves)
@@ -71,13 +65,13 @@ def test_spike_thresholds(spark, data):
 
 
 def test_spike_thresholds_take_the_quantile_and_its_error(spark, small_data):
-    pairs = series_of(small_data, "next_24h_abs_return")
+    pairs = dict(tuples(run_sql(small_data, bars_sql.PAIR_MOVES)))
     for row in spike_thresholds(read_table(spark, small_data, "hourly_bars"), quantile=0.3, rank_error=0.02).collect():
         assert_near_quantile(row.volatility_threshold, pairs[row.symbol], 0.3, error=0.02)
 
 
 def test_risk_thresholds_come_from_the_training_hours(spark, data):
-    series = series_of(data, "next_24h_realized_volatility")
+    series = dict(tuples(run_sql(data, bars_sql.PAIR_VOLATILITIES)))
     pairs = {symbol: targets for symbol, targets in series.items() if len(targets) >= 2}
     for symbol, train_rows, test_rows, threshold, rate in tuples(bars.risk_threshold_approx(spark, data)):
         targets = pairs.pop(symbol)
@@ -89,8 +83,7 @@ def test_risk_thresholds_come_from_the_training_hours(spark, data):
 
 def test_a_seeded_split_is_fair_overall_per_pair_and_per_month(spark, data):
     split = bars.seeded_split(spark, data)
-    timed = run_sql(data, "SELECT symbol, hour_bucket FROM hourly_bars WHERE hour_bucket IS NOT NULL")
-    assert_same_rows(split.drop("is_test"), timed)
+    assert_same_rows(split.drop("is_test"), run_sql(data, bars_sql.TIMED_BARS))
     for group in (F.lit("all"), F.col("symbol"), F.date_trunc("month", "hour_bucket")):
         for _, rows, tested in split.groupBy(group).agg(F.count("is_test"), F.count_if("is_test")).collect():
             assert abs(tested - 0.2 * rows) <= 2 * math.sqrt(rows) + 1

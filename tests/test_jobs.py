@@ -22,7 +22,7 @@ from tickweave.plans import chain, daily_chain, hourly_risk, market, publishing
 from tickweave.plans.live_market import LiveMarketJob
 from tickweave.plans.refresh import CRYPTO_MARKET, MARKETS, RefreshReport, refresh_market, refreshed_rows
 from tickweave.plans.stages import StageFailed
-from tickweave.queries import bars_sql, chain_sql, feeds_sql, runs, scores
+from tickweave.queries import bars_sql, chain_sql, feeds_sql, runs, runs_sql, scores
 from tickweave.queries.inputs import archive_tree, scratch_tick_table, stream_table, transaction_source
 from tickweave.schemas import TRANSACTIONS
 from tickweave.sources import serving
@@ -146,8 +146,7 @@ def test_a_refresh_reports_what_it_saw_and_an_unpriced_hour_appends_nothing(spar
 
 def test_the_daily_run_lists_every_day_and_predicts_some(spark, small_data):
     days = runs.daily_chain_run(spark, small_data)
-    prices = f"(SELECT time_bucket, btc_avg_price FROM ({chain_sql.DAILY_CHAIN_PRICE_FUSION}))"
-    stated = run_sql(small_data, f"FROM ({chain_sql.CHAIN_METRICS_PUBLISH}) LEFT JOIN {prices} USING (time_bucket)")
+    stated = run_sql(small_data, runs_sql.PUBLISHED_DAYS)
     assert_same_rows(days.drop("predicted_price", "error_usd"), stated)
     tested = days.dropna(subset="predicted_price").collect()
     assert 0 < len(tested) < stated.num_rows / 2
@@ -181,21 +180,13 @@ def test_the_hourly_job_resumes_and_publishes_the_test_hours_of_both_targets(spa
     job.run(skip=hourly_risk.STAGES[1:], rebuild_chain=True)
     job.run(skip=["bars"])
 
-    hours = f"(FROM {bars_sql.dataset(f'({bars_sql.KLINE_ARCHIVE_LOAD})', slack=0)} WHERE symbol = 'BTCUSDT')"
-    complete = "COLUMNS('^(avg_|max_|total_|market_(volume|quote|trade))') IS NOT NULL"
-    spikes = bars_sql.time_split(f"(FROM {hours} WHERE {complete})")
-    known = f"(FROM {bars_sql.with_volatility(hours)} WHERE {complete} AND next_24h_realized_volatility >= 0)"
-    targets = bars_sql.time_split(known)
-    flag, actual = "next_24h_volatility_spike AS actual_flag", "next_24h_realized_volatility AS actual_volatility"
     published = job.overview()
-    assert_same_rows(
-        published.where("target = 'next_24h_volatility_spike'").select("hour_bucket", "market_close", "actual_flag"),
-        run_sql(small_data, f"SELECT hour_bucket, market_close, {flag} FROM {spikes} WHERE is_test"),
-    )
-    assert_same_rows(
-        published.where("target = 'next_24h_realized_volatility'").select("hour_bucket", "actual_volatility"),
-        run_sql(small_data, f"SELECT hour_bucket, {actual} FROM {targets} WHERE is_test"),
-    )
+    for target, sql in (
+        ("next_24h_volatility_spike", runs_sql.SPIKE_TEST_HOURS),
+        ("next_24h_realized_volatility", runs_sql.VOLATILITY_TEST_HOURS),
+    ):
+        hours = run_sql(small_data, sql)
+        assert_same_rows(published.where(F.col("target") == target).select(hours.column_names), hours)
     flagged = F.coalesce(F.col("spike_probability") > 0.5, F.col("predicted_volatility") >= F.col("risk_threshold"))
     consistent = flagged == (F.col("predicted_flag") == 1)
     assert set(tuples(published.select("model_name", consistent))) == {("boosted_trees", True)}
@@ -206,7 +197,7 @@ def test_the_hourly_job_resumes_and_publishes_the_test_hours_of_both_targets(spa
 def test_restarting_the_live_job_changes_no_row(spark, tiny_data, store, tmp_path):
     for _ in range(2):
         live_job(spark, tiny_data, store, tmp_path).run(cycles=1, first_refresh=at("20:00"))
-    expected = run_sql(tiny_data, feeds_sql.SUMMARIES_AFTER_ALL_FEEDS)
+    expected = run_sql(tiny_data, runs_sql.SUMMARIES_AFTER_ALL_FEEDS)
     assert_same_rows(refreshed_rows(MARKETS, store, at("20:00")), expected)
 
 

@@ -22,21 +22,16 @@ from tickweave.models.per_pair import fit_pair_models
 from tickweave.models.price import PriceDays, search_spaces, tune_price_models
 from tickweave.models.risk import RiskModel
 from tickweave.operators.market_features import per_pair, with_features
-from tickweave.queries import bars, bars_sql, chain_sql, models
+from tickweave.queries import bars, bars_sql, models, models_sql
 from tickweave.sources.files import local_table, read_table
 from tickweave.streaming.jobs import replay_in_order
 from tickweave.streaming.scoring import RiskScorer
 
 FEATURES = list(bars_sql.FEATURES)
-SPIKES = ("next_24h_volatility_spike", "next_24h_abs_return")
-DIRECTIONS = ("next_24h_direction", "next_24h_close")
-VOLATILITIES = ("next_24h_realized_volatility", "next_24h_realized_volatility")
 
 
-def expected_examples(data: str, label: str, known: str, partition: str = "") -> pd.DataFrame:
-    usable = f"{known} IS NOT NULL AND {bars_sql.FEATURES_FINITE}"
-    taken = f"(SELECT *, {label} AS label FROM {bars_sql.PAIR_OUTCOMES} WHERE {usable})"
-    return run_sql(data, f"FROM {bars_sql.time_split(taken, partition)} ORDER BY hour_bucket, symbol").to_pandas()
+def stated(data: str, sql: str) -> pd.DataFrame:
+    return run_sql(data, sql).to_pandas()
 
 
 def in_time_order(rows: DataFrame) -> pd.DataFrame:
@@ -81,7 +76,7 @@ def descend(train: pd.DataFrame) -> tuple[np.ndarray, float]:
 @pytest.mark.parametrize("tables", ["small_data", "awkward_data"])
 def test_the_pooled_logistic_model_reaches_the_minimum(spark, request, tables):
     data = request.getfixturevalue(tables)
-    train = expected_examples(data, *SPIKES).query("not is_test")
+    train = stated(data, models_sql.SPIKE_EXAMPLES).query("not is_test")
     terms = models.pooled_logistic_fit(spark, data).toArrow().to_pandas().set_index("term")
     assert list(terms.index) == [*FEATURES, "intercept"]
     assert set(terms["train_rows"]) == {len(train)}
@@ -101,7 +96,7 @@ def test_each_pair_gets_the_minimum_of_its_own_model(spark, awkward_data, config
     reasons = {"FLAT": "one label", "FEW": "too few examples"} | dict.fromkeys(["TWO", "ONE", ""], "no examples")
     assert dict(tuples(spark.read.parquet(str(tmp_path)))) == reasons
     assert set(scores["symbol"]) == {"BTCUSDT", "雲BTC", "btcusdt"}
-    examples = expected_examples(awkward_data, *SPIKES, partition="symbol")
+    examples = stated(awkward_data, models_sql.SPIKE_EXAMPLES_SPLIT_PER_PAIR)
     for symbol, found in scores.groupby("symbol"):
         rows = examples[examples["symbol"] == symbol]
         assert_same_examples(found, rows)
@@ -112,6 +107,16 @@ def test_each_pair_gets_the_minimum_of_its_own_model(spark, awkward_data, config
         assert list(found["prediction"]) == list(found["spike_probability"] > 0.5)
 
 
+def test_an_absurd_value_in_one_pair_leaves_the_others_as_they_were(spark, awkward_data, tmp_path):
+    sound = read_table(spark, awkward_data, "hourly_bars")
+    victim = F.col("symbol") == "btcusdt"
+    absurd = F.when(victim & (F.hour("hour_bucket") == 3), 1e308).otherwise(F.col("quote_volume"))
+    before = fit_pair_models(sound, str(tmp_path))
+    after = fit_pair_models(sound.withColumn("quote_volume", absurd), str(tmp_path))
+    assert_same_rows(after.where(~victim), before.where(~victim))
+    assert after.where(victim & F.col("spike_probability").between(0, 1)).count() == before.where(victim).count()
+
+
 @pytest.mark.parametrize("name", ["logistic_regression", "random_forest", "boosted_trees"])
 def test_classifiers_cope_with_a_single_training_class(spark, tiny_data, name):
     examples = per_pair(read_table(spark, tiny_data, "hourly_bars"), spike_examples).withColumn("label", F.lit(0.0))
@@ -130,16 +135,16 @@ def test_a_forest_scores_in_a_session_that_has_observed_metrics(spark, tiny_data
 
 @pytest.mark.slow
 @pytest.mark.parametrize(
-    ("query", "target", "column", "train_floor", "test_floor"),
+    ("query", "examples", "column", "train_floor", "test_floor"),
     [
-        (models.pooled_spike_classifier, SPIKES, "spike_probability", 0.65, 0.55),
-        (models.pooled_direction_classifier, DIRECTIONS, "up_probability", 0.5, 0.0),
+        (models.pooled_spike_classifier, models_sql.SPIKE_EXAMPLES, "spike_probability", 0.65, 0.55),
+        (models.pooled_direction_classifier, models_sql.DIRECTION_EXAMPLES, "up_probability", 0.5, 0.0),
     ],
     ids=["spikes", "direction"],
 )
-def test_pooled_classifiers(spark, medium_data, query, target, column, train_floor, test_floor):
+def test_pooled_classifiers(spark, medium_data, query, examples, column, train_floor, test_floor):
     found = in_time_order(query(spark, medium_data))
-    assert_same_examples(found, expected_examples(medium_data, *target))
+    assert_same_examples(found, stated(medium_data, examples))
     assert found[column].between(0, 1).all()
     assert list(found["prediction"]) == list(found[column] > 0.5)
     train, test = found.query("not is_test"), found.query("is_test")
@@ -151,7 +156,7 @@ def test_pooled_classifiers(spark, medium_data, query, target, column, train_flo
 def test_the_pooled_forecast_beats_the_training_mean(spark, medium_data):
     forecasts = models.pooled_volatility_forecast(spark, medium_data)
     found = in_time_order(forecasts.withColumnRenamed("actual_volatility", "label"))
-    assert_same_examples(found, expected_examples(medium_data, *VOLATILITIES))
+    assert_same_examples(found, stated(medium_data, models_sql.VOLATILITY_EXAMPLES))
     targets = found.query("not is_test")["label"]
     assert set(found["risk_threshold"]) == {np.quantile(targets, 0.75, method="inverted_cdf")}
     assert list(found["predicted_high_risk"]) == list(found["predicted_volatility"] >= found["risk_threshold"])
@@ -164,7 +169,7 @@ def test_the_pooled_forecast_beats_the_training_mean(spark, medium_data):
 def test_the_backtest_tests_each_period_on_the_ones_before(spark, medium_data, tmp_path):
     examples = per_pair(read_table(spark, medium_data, "hourly_bars"), volatility_examples)
     folds = pooled.walk_forward(examples, str(tmp_path)).toArrow().to_pandas()
-    rows = expected_examples(medium_data, *VOLATILITIES)
+    rows = stated(medium_data, models_sql.VOLATILITY_EXAMPLES)
     assert sorted(folds["fold"]) == [1, 2, 3, 4]
     for fold in folds.itertuples():
         start, end = (period * len(rows) // 5 for period in (fold.fold, fold.fold + 1))
@@ -203,10 +208,8 @@ def test_the_classifier_summary_describes_the_written_predictions(spark, medium_
 @pytest.mark.slow
 def test_the_regressor_summary_describes_the_written_predictions(spark, medium_data, tmp_path):
     summary = comparison.compare_regressors(bars.hourly_ml_dataset(spark, medium_data), str(tmp_path)).collect()
-    target = VOLATILITIES[0]
-    with_target = bars_sql.with_volatility(f"({bars_sql.HOURLY_ML_DATASET})")
-    rows = run_sql(medium_data, f"FROM {with_target} ORDER BY hour_bucket")
-    targets = rows.to_pandas().dropna(subset=[target, *set(comparison.FEATURES) - {"is_anomaly"}])[target]
+    target, rows = "next_24h_realized_volatility", stated(medium_data, models_sql.DATASET_WITH_VOLATILITY)
+    targets = rows.dropna(subset=[target, *set(comparison.FEATURES) - {"is_anomaly"}])[target]
     train, test = targets[: len(targets) * 4 // 5], targets[len(targets) * 4 // 5 :]
     for row in summary:
         folder = comparison.prediction_folder(str(tmp_path), target, row.model)
@@ -244,21 +247,13 @@ def test_streamed_scores_equal_those_of_one_batch(spark, awkward_data, tmp_path)
 @pytest.mark.slow
 def test_the_streamed_model_knows_only_the_bars_before_it_goes_live(spark, small_data):
     found = models.stream_risk_scoring(spark, small_data)
-    complete = f"FROM {bars_sql.PAIR_OUTCOMES} WHERE {bars_sql.FEATURES_FINITE}"
-    live = f"SELECT symbol, hour_bucket, market_close, market_return_24h {complete} AND hour_bucket >= '2026-01-12'"
-    assert_same_rows(found.select(found.columns[:4]), run_sql(small_data, live))
-    earlier = "WITH hourly_bars AS (FROM main.hourly_bars WHERE hour_bucket < '2026-01-12')"
-    threshold = f"{earlier} SELECT quantile_disc(next_24h_realized_volatility, 0.75) AS risk_threshold {complete}"
-    assert_same_rows(found.select("risk_threshold").distinct(), run_sql(small_data, threshold))
+    assert_same_rows(found.select(found.columns[:4]), run_sql(small_data, models_sql.BARS_SCORED_LIVE))
+    assert_same_rows(found.select("risk_threshold").distinct(), run_sql(small_data, models_sql.LIVE_RISK_THRESHOLD))
 
 
 def test_the_price_model_predicts_only_its_test_days(spark, small_data):
     found = models.daily_price_model(spark, small_data)
-    fused = f"""
-        SELECT time_bucket AS event_time, btc_avg_price AS actual_price FROM ({chain_sql.DAILY_CHAIN_PRICE_FUSION})
-        WHERE btc_avg_price + tx_count_daily_change_pct IS NOT NULL
-    """
-    assert_same_rows(found.select("event_time", "actual_price"), run_sql(small_data, fused))
+    assert_same_rows(found.select("event_time", "actual_price"), run_sql(small_data, models_sql.COMPLETE_PRICE_DAYS))
     days = found.toArrow().to_pandas()
     train, test = days.query("not is_test"), days.query("is_test")
     assert 0.05 < len(test) / len(days) < 0.35

@@ -16,6 +16,7 @@ from tickweave.queries import (
     feeds,
     feeds_sql,
     runs,
+    runs_sql,
     scores,
     scores_sql,
     streams,
@@ -26,7 +27,7 @@ from tickweave.queries import (
 from tickweave.queries.catalog import all_queries
 
 STATED = {
-    runs.live_market_run: feeds_sql.SUMMARIES_AFTER_ALL_FEEDS,
+    runs.live_market_run: runs_sql.SUMMARIES_AFTER_ALL_FEEDS,
     chain.transactions_range_load: chain_sql.TRANSACTIONS_RANGE_LOAD,
     chain.daily_summary_by_folder: chain_sql.DAILY_SUMMARY_BY_FOLDER,
     chain.daily_summary_by_date: chain_sql.DAILY_SUMMARY_BY_DATE,

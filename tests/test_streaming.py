@@ -196,15 +196,7 @@ def test_the_deduplicator_keeps_first_messages_forgets_old_keys_and_counts_late_
 
 
 def test_the_deduplicator_passes_every_timely_key_of_the_topic(spark, small_data):
-    firsts = run_sql(
-        small_data,
-        f"""
-        SELECT symbol, type, window_start, message_id, avg_price, window_start + INTERVAL 1 HOUR <= max(window_start)
-               OVER (ORDER BY message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS may_be_missing
-        FROM {feeds_sql.VALID_QUOTES}
-        QUALIFY message_id = min(message_id) OVER (PARTITION BY symbol, type, window_start)
-        """,
-    )
+    firsts = run_sql(small_data, feeds_sql.FIRST_QUOTES)
     passed = tuples(feeds.stream_quote_dedupe(spark, small_data))
     assert len(passed) == len(set(passed))
     assert {row[:-1] for row in tuples(firsts) if not row[-1]} <= set(passed) <= {row[:-1] for row in tuples(firsts)}

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickweave.functions.numbers import indicator, ratio_or_zero
+from tickweave.functions.numbers import indicator, is_finite
 from tickweave.models import newton
 from tickweave.models.examples import spike_examples
 from tickweave.models.fitting import training_side
@@ -68,12 +68,17 @@ def _describe_pairs(examples: DataFrame) -> DataFrame:
     reason = F.when(F.count("*") < MIN_EXAMPLES, "too few examples").when(F.min(label) == F.max(label), "one label")
     return examples.groupBy("symbol", "blocks").agg(
         F.count(label).alias("train_rows"),
-        F.array(*map(F.avg, features)).alias("mean"),
-        F.array(*(ratio_or_zero(F.lit(1.0), F.stddev_samp(feature)) for feature in features)).alias("scale"),
+        F.array(*(_finite_or_zero(F.avg(feature)) for feature in features)).alias("mean"),
+        F.array(*(_finite_or_zero(F.pow(F.stddev_samp(feature), -1)) for feature in features)).alias("scale"),
         reason.alias("reason"),
     )
 
 
+def _finite_or_zero(statistic: Column) -> Column:
+    """A feature without a usable deviation gets the scale 0, which leaves it out of the model."""
+    return F.when(is_finite(statistic), statistic).otherwise(0.0)
+
+
 def _first_guess(pairs: DataFrame) -> DataFrame:
     zeros = F.array_repeat(F.lit(0.0), len(_FEATURES) + 1)
     start = {"weights": zeros, "objective": F.lit(math.inf), "trial": zeros, "done": F.lit(False)}

@@ -31,7 +31,10 @@ class RiskModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, name: str, quantile: float = RISK_QUANTILE) -> RiskModel:
-        """Fit the named regressor on ``volatility_examples``; the threshold is the exact quantile of their labels."""
+        """Fit the named regressor on ``volatility_examples``; the threshold is the exact quantile of their labels.
+
+        The examples are read several times, so they should be a stored table.
+        """
         regressor, threshold = side_by_side(
             examples.sparkSession,
             [

@@ -159,6 +159,19 @@ FROM {time_split(f"(FROM {PAIR_OUTCOMES} WHERE market_close + next_24h_close IS
 GROUP BY symbol HAVING count(*) >= 2
 """
 
+TIMED_BARS = "SELECT symbol, hour_bucket FROM hourly_bars WHERE hour_bucket IS NOT NULL"
+
+# The values, in time order, of which each pair's thresholds are estimated.
+PAIR_MOVES = f"""
+SELECT symbol, list(next_24h_abs_return ORDER BY hour_bucket) AS moves
+FROM {PAIR_OUTCOMES} WHERE next_24h_abs_return IS NOT NULL GROUP BY symbol
+"""
+
+PAIR_VOLATILITIES = f"""
+SELECT symbol, list(next_24h_realized_volatility ORDER BY hour_bucket) AS volatilities
+FROM {PAIR_OUTCOMES} WHERE next_24h_realized_volatility IS NOT NULL GROUP BY symbol
+"""
+
 ANOMALY_VOLATILITY_LIFT = f"""
 SELECT symbol, count(*) FILTER (is_anomaly) AS anomaly_hours, count(*) FILTER (is_anomaly IS NOT TRUE) AS normal_hours,
        avg(next_24h_realized_volatility) FILTER (is_anomaly) AS anomaly_volatility,

@@ -198,6 +198,11 @@ SELECT *, {zscore("tx_count", frame(24, "hour_bucket", "chain"))} AS tx_count_24
 FROM grid
 """
 
+# The values of which the daily quantiles are estimated.
+DAILY_FEES = """
+SELECT chain, date, list(fee) AS fees FROM chain_transactions WHERE date IS NOT NULL AND fee IS NOT NULL GROUP BY 1, 2
+"""
+
 LATE_FOLDER_REFRESH = f"""
 SELECT date, count(*) AS tx_count, count(*) FILTER (s3_date > date) AS late_rows, max(s3_date) AS last_folder,
        avg(fee) AS avg_fee, max(fee) AS max_fee, sum(fee) AS total_fee, sum(input_value) AS total_input_value

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tickweave.queries.bars_sql import finite_number
 from tickweave.queries.chain_sql import rounded, units
-from tickweave.queries.ticks_sql import PRICE_METRICS, at_refreshes, live_summaries
+from tickweave.queries.ticks_sql import PRICE_METRICS, at_refreshes
 
 
 def _text(document: str, field: str) -> str:
@@ -87,9 +87,16 @@ TRADE_FEED_INGEST = f"SELECT * FROM {_with_absent('price_ticks', _TRADES)}"
 
 STOCK_HISTORY_BACKFILL = f"SELECT * FROM {_with_absent('price_ticks', _HISTORY)}"
 
-SUMMARIES_AFTER_ALL_FEEDS = live_summaries(
-    _with_absent(_with_absent(f"({QUOTE_TOPIC_INGEST})", _MINI_TICKERS), _TRADES)
-)
+TICKS_AFTER_ALL_FEEDS = _with_absent(_with_absent(f"({QUOTE_TOPIC_INGEST})", _MINI_TICKERS), _TRADES)
+
+# Each key's first message, and whether it came so late that the deduplicator may drop it.
+FIRST_QUOTES = f"""
+SELECT symbol, type, window_start, message_id, avg_price,
+       window_start + INTERVAL 1 HOUR <= max(window_start) OVER earlier AS may_be_missing
+FROM {VALID_QUOTES}
+WINDOW earlier AS (ORDER BY message_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+QUALIFY message_id = min(message_id) OVER (PARTITION BY symbol, type, window_start)
+"""
 
 QUOTE_FEED_AUDIT = f"""
 WITH outcomes AS (
