@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows, physical_plan, tuples
 from tests.rows import at, tick_rows
 from tickweave import schemas
 from tickweave.operators.columns import MissingColumns
+from tickweave.operators.ticks import TimeSpans
 from tickweave.settings import MissingSettings, session_settings
 from tickweave.sources.database import Database, embedded_settings
 from tickweave.sources.files import local_table
@@ -130,6 +131,16 @@ def test_the_first_write_of_a_key_wins(spark, tick_table):
     assert tuples(tick_table.read_recent("crypto", at("20:00"))) == [("A", "crypto", 4.0, at("19:30"), None)]
 
 
+def test_stray_times_are_inserted_once_and_do_not_widen_the_look_up(spark, tick_table):
+    times = ["1969-12-31 23:59", "19:30", "19:40", "9500-01-01 00:00"]
+    batch = tick_rows(spark, *(("A", "crypto", 1.0, time) for time in times))
+    for _ in range(2):
+        tick_table.insert_absent(batch.withColumn("arrival", F.lit(0)))
+    assert_same_rows(tick_table.read(), batch)
+    others = tick_rows(spark, *(("B", "crypto", 1.0, time) for time in ("2020-01-01 00:00", "19:29", "19:35")))
+    assert tuples(others.where(TimeSpans.of(batch).cover()).select("window_start")) == [(at("19:35"),)]
+
+
 @pytest.mark.usefixtures("machine_in_new_york")
 @pytest.mark.parametrize("readers", [1, 5])
 def test_ticks_come_back_from_the_database_unchanged(spark, database_settings, readers):

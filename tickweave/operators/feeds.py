@@ -15,7 +15,7 @@ from tickweave.functions.messages import decode_json, json_text
 from tickweave.functions.numbers import holds, is_finite
 from tickweave.operators.assets import on_watchlist
 from tickweave.operators.columns import computed_once, named
-from tickweave.operators.ticks import CRYPTO, HK_STOCK, INDEX, US_STOCK, mark_stored, priced, time_span, within
+from tickweave.operators.ticks import CRYPTO, HK_STOCK, INDEX, US_STOCK, TimeSpans, mark_stored, priced
 from tickweave.schemas import TICK_COLUMNS, TICK_KEY
 from tickweave.workspace import materialize
 
@@ -113,7 +113,7 @@ def audit_quotes(messages: DataFrame, ticks: DataFrame) -> DataFrame:
         )
     )
     groups = materialize(counted, "quote-audit")
-    return _count_outcomes(mark_stored(groups, within(ticks, *groups.agg(*time_span()).first())))
+    return _count_outcomes(mark_stored(groups, ticks.where(TimeSpans.of(groups).cover())))
 
 
 def _count_outcomes(groups: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.clock import as_utc
+from tickweave.functions.clock import as_utc, utc_date
 from tickweave.schemas import TICK_KEY
 
 CRYPTO = "crypto"
@@ -20,6 +23,9 @@ SUMMARISED = (CRYPTO, US_STOCK)
 
 LOOKBACK = timedelta(hours=1)
 
+# Beyond this many days a filter names one span that holds them all.
+_MAX_SPANS = 16
+
 
 def priced(ticks: DataFrame, types: Sequence[str] = ()) -> DataFrame:
     """The ticks with a symbol and a price, of the given types or of all. Zero is a price."""
@@ -37,15 +43,33 @@ def recent(ticks: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK) ->
     return ticks.where(F.col("window_start") >= lookback_start(as_of, lookback))
 
 
-def time_span() -> list[Column]:
-    """Aggregates: the first and the last tick time in epoch microseconds, which no local time zone can alter."""
-    return [F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_start"))]
+@dataclass(frozen=True)
+class TimeSpans:
+    """When some ticks lie: per UTC day, their first and last time in epoch microseconds.
 
+    Keeping the days apart means that one stray time in a batch does not drag years of ticks into a look-up.
+    """
 
-def within(ticks: DataFrame, first: int | None, last: int | None) -> DataFrame:
-    """The ticks inside a ``time_span``, by a filter that reaches the scan; none if the span is empty."""
-    bounds = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in (first, last))
-    return ticks.where(F.col("window_start").between(*bounds))
+    by_day: Mapping[int, tuple[int, int]]
+
+    @classmethod
+    def of(cls, ticks: DataFrame) -> TimeSpans:
+        """Measure the ticks that have a time. Days are counted from the epoch."""
+        micros = F.unix_micros("window_start")
+        days = ticks.groupBy(F.unix_date(utc_date("window_start"))).agg(F.min(micros), F.max(micros)).collect()
+        return cls({day: (first, last) for day, first, last in days if day is not None})
+
+    @property
+    def overall(self) -> tuple[int, int]:
+        """The first and the last time of all."""
+        times = [time for span in self.by_day.values() for time in span]
+        return min(times, default=0), max(times, default=0)
+
+    def cover(self, as_stored: Callable[[Column], Column] = lambda instant: instant) -> Column:
+        """A filter on ``window_start`` that keeps at least these times and that a scan can use."""
+        spans = self.by_day.values() if len(self.by_day) <= _MAX_SPANS else [self.overall]
+        bounds = ([as_stored(F.timestamp_micros(F.lit(end))) for end in span] for span in spans)
+        return reduce(operator.or_, (F.col("window_start").between(*ends) for ends in bounds), F.lit(False))
 
 
 def mark_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -61,6 +61,11 @@ class PeriodTable:
         stored = StructType([*self.schema, StructField(self._column, DateType())])
         return read_folders(self.spark, self.path, folders, stored).drop(self._column)
 
+    def read_days(self, epoch_days: Iterable[int]) -> DataFrame:
+        """The rows of the periods that hold any of the days, which are counted from the epoch."""
+        numbers = {min(max(day, 0), (_LAST_PERIOD - _EPOCH).days) // self.period_days for day in epoch_days}
+        return self.read(lambda period: (period - _EPOCH).days // self.period_days in numbers)
+
     def read_from(self, day: date) -> DataFrame:
         """The rows of the period that holds ``day`` and of all later ones."""
         return self.read(lambda period: period > min(day, _LAST_PERIOD) - timedelta(days=self.period_days))
