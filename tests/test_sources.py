@@ -86,7 +86,7 @@ def test_an_archive_tree_gives_back_the_selected_lines(spark, awkward_data, tmp_
 def test_a_period_table_rewrites_only_the_folders_it_is_given(spark, tmp_path):
     table = PeriodTable(spark, str(tmp_path), EVENTS, "time")
     assert table.read().collect() == []
-    table.append(local_table(spark, [(at("2026-01-14 23:59"), 1), (at("00:00"), 2)], EVENTS))
+    table.replace_folders(local_table(spark, [(at("2026-01-14 23:59"), 1), (at("00:00"), 2)], EVENTS))
     untouched = set(tmp_path.glob("period_1d=2026-01-14/*"))
     table.replace_folders(local_table(spark, [(at("12:00"), 3)], EVENTS))
     assert untouched and set(tmp_path.glob("period_1d=2026-01-14/*")) == untouched

@@ -131,6 +131,15 @@ def test_the_first_write_of_a_key_wins(spark, tick_table):
     assert tuples(tick_table.read_recent("crypto", at("20:00"))) == [("A", "crypto", 4.0, at("19:30"), None)]
 
 
+def test_files_left_by_a_killed_insert_are_not_published_by_the_next(spark, tmp_path):
+    batch = tick_rows(spark, ("A", "crypto", 1.0, "19:30"))
+    # What a finished task leaves behind when its application is killed before the job commits.
+    batch.write.parquet(str(tmp_path / "_temporary/0/task_202601151930_0001_m_000000/period_1d=2026-01-15"))
+    table = FolderTickTable(spark, str(tmp_path))
+    table.insert_absent(batch.withColumn("arrival", F.lit(0)))
+    assert_same_rows(table.read(), batch)
+
+
 def test_stray_times_are_inserted_once_and_do_not_widen_the_look_up(spark, tick_table):
     times = ["1969-12-31 23:59", "19:30", "19:40", "9500-01-01 00:00"]
     batch = tick_rows(spark, *(("A", "crypto", 1.0, time) for time in times))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -27,7 +29,7 @@ def fitting_period_days(spark: SparkSession, source: str) -> int:
 
 
 class PeriodTable:
-    """A table in folders ``period_<n>d=<first day>`` by the UTC day of its date or timestamp column ``time``.
+    """A table in folders ``period_<n>d=<first day>`` by the UTC day of its date or timestamp ``time_column``.
 
     ``period_days`` applies to a new table; an existing one keeps the length that its folders name.
     ``subfolders`` are further columns by which each period is divided.
@@ -38,19 +40,19 @@ class PeriodTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        time: str,
+        time_column: str,
         period_days: int = 1,
         subfolders: Sequence[str] = (),
     ) -> None:
-        self.spark, self.path, self.schema, self.time = spark, path, as_struct(schema), time
+        self.spark, self.path, self.schema, self.time_column = spark, path, as_struct(schema), time_column
         existing = child_names(spark, path, "period_*d=*")
         self.period_days = int(existing[0].removeprefix("period_").partition("d=")[0]) if existing else period_days
         self._column = f"period_{self.period_days}d"
         self._subfolders = subfolders
 
-    def period_of(self, time: Column) -> Column:
-        """The first day of the period that holds ``time``. Absurd times share the outermost periods."""
-        day = time if isinstance(self.schema[self.time].dataType, DateType) else utc_date(time)
+    def period_of(self, value: Column) -> Column:
+        """The first day of the period that holds a date or time. Absurd ones share the outermost periods."""
+        day = value if isinstance(self.schema[self.time_column].dataType, DateType) else utc_date(value)
         number = F.unix_date(F.least(F.greatest(day, F.lit(_EPOCH)), F.lit(_LAST_PERIOD)))
         return F.date_from_unix_date(number - number % self.period_days)
 
@@ -71,13 +73,19 @@ class PeriodTable:
         return self.read(lambda period: period > min(day, _LAST_PERIOD) - timedelta(days=self.period_days))
 
     def append(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
-        """Add rows; stored files are left alone."""
-        self._writer(rows, sort_by).mode("append").parquet(self.path)
+        """Add rows, in a new folder ``load=<id>`` of each period; stored files are left alone.
+
+        A plain append shares its staging folder with all earlier ones, and would publish whatever a killed
+        application had left there along with the same rows written again.
+        """
+        load = F.lit(f"{time.time_ns()}-{uuid.uuid4().hex[:8]}").alias("load")
+        self._overwrite(rows.select(*self.schema.names, load), [*self._subfolders, "load"], sort_by)
 
     def replace_folders(self, rows: DataFrame) -> None:
-        """Replace the folders that ``rows`` fall into and keep all the others."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        """Replace the folders that ``rows`` fall into and keep all the others. Not for tables that take appends."""
+        self._overwrite(rows.select(*self.schema.names), self._subfolders)
 
-    def _writer(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrameWriter:
-        filed = rows.select(*self.schema.names, self.period_of(F.col(self.time)).alias(self._column))
-        return partitioned_writer(filed, [self._column, *self._subfolders], sort_by)
+    def _overwrite(self, rows: DataFrame, subfolders: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+        filed = rows.withColumn(self._column, self.period_of(F.col(self.time_column)))
+        writer = partitioned_writer(filed, [self._column, *subfolders], sort_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
