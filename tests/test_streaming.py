@@ -68,10 +68,10 @@ def test_a_running_summary_joins_hours_across_midnight_and_leaves_other_days_alo
 
 def test_closed_hours_are_emitted_once_and_count_ticks_within_the_delay(spark, tmp_path):
     inbox = Inbox(tick_rows(spark), tmp_path / "inbox")
-    summary = ClosedHourSummary(inbox.stream, str(tmp_path), delay="10 minutes")
+    summary = ClosedHourSummary(spark, str(tmp_path), delay="10 minutes")
     arrivals = [["10:01", "10:12"], ["10:04", "10:16"], ["10:02", "10:26"]]
     parts = [tick_rows(spark, *(("A", "crypto", 1.0, time) for time in times)) for times in arrivals]
-    feed_with_a_crash(inbox, parts, summary.job)
+    feed_with_a_crash(inbox, parts, lambda: summary.job(inbox.stream))
     counts = tuples(summary.read().select("summary_time", "tick_count"))
     assert sorted(counts) == [(at("10:05"), 2), (at("10:10"), 2), (at("10:15"), 3)]
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.operators.datasets import DEFAULT_CHAIN
-from tickweave.queries.inputs import period_days_for, stream_table
+from tickweave.queries.inputs import period_days_for, replay_table, stream_table
 from tickweave.sources.files import read_table
 from tickweave.streaming import tick_tables
 from tickweave.streaming.chain_tables import ChainAlerts, chain_bar_table
@@ -24,9 +24,8 @@ def stream_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_hour_summary(spark: SparkSession, data_dir: str, delay: str = "10 minutes") -> DataFrame:
     """The trailing-hour price metrics of the refreshes that lie at least ``delay`` before the newest tick."""
-    ticks = stream_table(spark, data_dir, "price_ticks", in_order=True)
-    summary = ClosedHourSummary(ticks, scratch_folder(spark, "closed-hours"), delay)
-    summary.job().drain()
+    summary = ClosedHourSummary(spark, scratch_folder(spark, "closed-hours"), delay)
+    replay_table(spark, data_dir, "price_ticks", "window_start", lambda ticks: summary.job(ticks).drain())
     return summary.read()
 
 

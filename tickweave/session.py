@@ -17,6 +17,11 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keeps the state of watermarked streams off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One cycle of the live job generates more classes than the default 100, and the next cycle needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression triples the time to declare a wide plan.

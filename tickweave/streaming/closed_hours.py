@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.operators.price_digests import PRICE_METRICS, SYMBOL, digest, merge_digests, with_price_metrics
@@ -10,6 +10,9 @@ from tickweave.operators.ticks import SUMMARISED, priced
 from tickweave.streaming.batches import BatchOutput
 from tickweave.streaming.jobs import StreamJob
 
+_METRICS = ", ".join(f"{metric} double" for metric in PRICE_METRICS)
+_SUMMARY = f"summary_time timestamp, type string, symbol string, tick_count bigint, {_METRICS}"
+
 
 class ClosedHourSummary:
     """Emits each symbol's summary for a five-minute refresh once, when tick time has moved ``delay`` past it.
@@ -19,18 +22,18 @@ class ClosedHourSummary:
     windows go on into the twelve hours that cover them.
     """
 
-    def __init__(self, ticks: DataFrame, folder: str, delay: str = "10 minutes") -> None:
-        timely = priced(ticks, SUMMARISED).withWatermark("window_start", delay)
+    def __init__(self, spark: SparkSession, folder: str, delay: str = "10 minutes") -> None:
+        self._output = BatchOutput(spark, f"{folder}/summaries", _SUMMARY)
+        self._progress, self._delay = f"{folder}/progress", delay
+
+    def job(self, ticks: DataFrame) -> StreamJob:
+        """The job that consumes a stream of ticks and stores every summary as it closes."""
+        timely = priced(ticks, SUMMARISED).withWatermark("window_start", self._delay)
         slots = digest(timely, [*SYMBOL, F.window("window_start", "5 minutes")])
         hours = merge_digests(slots, [*SYMBOL, F.window(F.window_time("window"), "1 hour", "5 minutes")])
         refresh = F.col("window.end").alias("summary_time")
-        self._summaries = with_price_metrics(hours).select(refresh, *SYMBOL, "tick_count", *PRICE_METRICS)
-        self._output = BatchOutput(ticks.sparkSession, f"{folder}/summaries", self._summaries.schema)
-        self._progress = f"{folder}/progress"
-
-    def job(self) -> StreamJob:
-        """The job that stores every summary as it closes."""
-        return StreamJob(self._summaries, self._output.put, self._progress)
+        summaries = with_price_metrics(hours).select(refresh, *SYMBOL, "tick_count", *PRICE_METRICS)
+        return StreamJob(summaries, self._output.put, self._progress)
 
     def read(self) -> DataFrame:
         """The summaries that have closed so far."""
