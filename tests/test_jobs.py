@@ -210,15 +210,30 @@ def test_the_earlier_feed_wins_a_shared_key_and_refreshes_follow_the_interval(sp
     assert dict(tuples(latest.select("summary_time", "metric_value"))) == {at("20:00"): 1.0, at("20:00:01"): 1.0}
 
 
-def test_a_failing_feed_is_named_while_the_others_go_on(spark, store, tmp_path):
+@pytest.fixture
+def broken_quote_feed(spark, tmp_path):
     write_empty_tables(str(tmp_path))
-    write_table(str(tmp_path), "socket_frames", [(1, "trade", at("19:30"), '[{"T": "t", "S": "A", "p": 2.0}]')])
+    trade = (1, "trade", at("2999-01-01 00:00"), '[{"T": "t", "S": "A", "p": 2.0}]')
+    write_table(str(tmp_path), "socket_frames", [trade])
     (tmp_path / "quote_messages.parquet").write_text("corrupted on purpose")
+    return str(tmp_path)
+
+
+def test_a_failing_feed_is_named_while_the_others_go_on(spark, broken_quote_feed, store, tmp_path):
     with pytest.raises(StageFailed, match="'quote feed' failed"):
-        live_job(spark, str(tmp_path), store, tmp_path).run(cycles=1, first_refresh=at("20:00"))
+        live_job(spark, broken_quote_feed, store, tmp_path).run(cycles=1)
     assert store.read_summary(serving.US_STOCK_SUMMARY).count() == 6
 
 
+def test_a_refresh_for_a_fixed_time_waits_until_a_failed_feed_has_caught_up(spark, broken_quote_feed, store, tmp_path):
+    with pytest.raises(StageFailed, match="'quote feed' failed"):
+        live_job(spark, broken_quote_feed, store, tmp_path).run(cycles=1, first_refresh=at("20:00"))
+    write_table(broken_quote_feed, "quote_messages", [quote(1, "19:31", "A", 4.0, "19:30", kind="us_stock")])
+    live_job(spark, broken_quote_feed, store, tmp_path).run(cycles=1, first_refresh=at("20:00"))
+    means = store.read_summary(serving.US_STOCK_SUMMARY).where("metric_type = 'avg_price'")
+    assert tuples(means.select("metric_value")) == [(3.0,)]
+
+
 def test_the_live_job_stops_cleanly_when_asked(spark, empty_data, store, tmp_path):
     job = live_job(spark, empty_data, store, tmp_path)
     threading.Timer(1, job.stop).start()

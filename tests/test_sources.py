@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples
@@ -48,6 +49,11 @@ def test_missing_folders_and_chains_give_no_rows(spark, tree):
     assert read_transactions(spark, tree, "btc").count() == 5
 
 
+def test_a_folder_that_holds_no_table_is_refused(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        read_transactions(spark, str(tmp_path), "btc")
+
+
 def test_a_block_export_is_typed_field_by_field(spark, tmp_path):
     # The second and third blocks are corrupted on purpose.
     lines = ["event_time,day,height,n_tx,size", "2026-01-15 10:00:00, 2026-01-15 ,7,+8,9"]

@@ -70,10 +70,8 @@ class LiveMarketJob:
             if self._stopping.wait(max(0.0, next_start - time.monotonic())):
                 break
             next_start = time.monotonic() + interval_seconds
-            outcomes = [self._attempt(name, feed.drain) for name, feed in self._feeds.items()]
-            as_of = first_refresh + timedelta(seconds=cycle * interval_seconds) if first_refresh else datetime.now(UTC)
-            refreshes = [partial(self._attempt, name, step, as_of) for name, step in self._refreshes.items()]
-            failures = [failure for failure in outcomes + side_by_side(self._spark, refreshes) if failure]
+            fixed_time = first_refresh + timedelta(seconds=cycle * interval_seconds) if first_refresh else None
+            failures = self._run_cycle(fixed_time)
         if failures:
             raise failures[0]
 
@@ -81,6 +79,15 @@ class LiveMarketJob:
         """Let the step in hand finish, then end ``run``. Safe to call from another thread or a signal handler."""
         self._stopping.set()
 
+    def _run_cycle(self, fixed_time: datetime | None) -> list[StageFailed]:
+        """A refresh for a fixed time stands for good, so it needs all feeds; one for now takes what there is."""
+        outcomes = [self._attempt(name, feed.drain) for name, feed in self._feeds.items()]
+        if not (fixed_time and any(outcomes)):
+            as_of = fixed_time or datetime.now(UTC)
+            refreshes = [partial(self._attempt, name, refresh, as_of) for name, refresh in self._refreshes.items()]
+            outcomes += side_by_side(self._spark, refreshes)
+        return [failure for failure in outcomes if failure]
+
     def _attempt(self, name: str, step: Callable[..., object], *arguments: object) -> StageFailed | None:
         try:
             if not self._stopping.is_set():

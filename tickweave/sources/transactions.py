@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from tickweave import schemas
 from tickweave.functions.clock import DayRange
 from tickweave.operators.columns import conform, present_columns, require_columns
 from tickweave.sources.files import as_struct, local_table, partitioned_writer
-from tickweave.sources.filesystem import partition_values
+from tickweave.sources.filesystem import has_child, partition_values
 
 
 def write_transaction_tree(transactions: DataFrame, root: str, tasks: int | None = None) -> None:
@@ -43,11 +42,9 @@ def _open(spark: SparkSession, source: str, chain: str, folders: DayRange | None
     """The files that may hold the wanted rows; None if there are no such files."""
     branch = f"{source}/chain={chain}"
     days = partition_values(spark, branch, "s3_date")
+    if not days:
+        was_written_empty = has_child(spark, source, "_SUCCESS") and not has_child(spark, source, "[!_.]*")
+        return None if was_written_empty else spark.read.parquet(source)
     wanted = [day for day in days if not folders or folders.start.isoformat() <= day <= folders.last.isoformat()]
     paths = [branch] if wanted == days else [f"{branch}/s3_date={day}" for day in wanted]
-    try:
-        return spark.read.option("basePath", source).parquet(*paths) if days else spark.read.parquet(source)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None
-        raise
+    return spark.read.option("basePath", source).parquet(*paths) if paths else None
