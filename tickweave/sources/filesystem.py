@@ -50,6 +50,17 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file and return its full address."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return filesystem.makeQualified(location).toString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new path within its file system."""
     filesystem, location = _locate(spark, source)
