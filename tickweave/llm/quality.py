@@ -36,7 +36,7 @@ class QualityRules:
     min_words: int = 50
     max_repeated_percent: int = 50
     max_char_distance: float = 0.30
-    max_word_distance: float = 0.33
+    max_word_distance: float = 0.27
     min_chars_to_compare: int = 200
     min_words_to_compare: int = 50
     common_words: int = 24
