@@ -27,7 +27,7 @@ _GOLDEN = 0x9E3779B97F4A7C15
 
 # The gate: the bit's place in its byte, and whether a letter, a space, a byte beyond ASCII or anything else came last.
 _BYTE_KINDS = 4
-_BYTE_KIND = np.array([2 if byte > 127 else 0 if chr(byte).isalpha() else 1 if byte <= 32 else 3 for byte in range(256)])
+_BYTE_KIND = np.array([0 if chr(byte).isalpha() else 1 if byte <= 32 else 3 for byte in range(128)] + [2] * 128)
 
 
 @dataclass(frozen=True)
@@ -120,7 +120,7 @@ class BitModel:
         return bits
 
     def _read(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Read texts, longest first, side by side: predict a stride of each, pay for it, and only then learn from it."""
+        """Read texts, longest first, side by side: predict a stride of each, pay for it, and then learn from it."""
         lengths = np.array([len(text) for text in texts])
         padded = -(-lengths[0] // _STRIDE) * _STRIDE
         rows = np.frombuffer(b"".join(b"\xff" * _HISTORY + text.ljust(padded) for text in texts), np.uint8)

@@ -36,17 +36,17 @@ def rotate_perspectives(
 ) -> DataFrame:
     """One row per ``conv_id``, ``part`` and ``perspective``, from messages with ``conv_id``, ``turn`` and ``text``.
 
-    ``messages`` lists the dialogue with the perspective's own messages as ``assistant``, those of the others as ``user``
-    with their ``name``, and instructions as ``system``. ``text`` is its ChatML rendering. ``loss_spans`` mask what is to
-    be learned: the code points, end exclusive, of each assistant message with its closing marker. ``loss_mask`` says
-    the same per message. A marker inside a message is broken by a space, so that no one can forge a turn.
+    ``messages`` lists the dialogue with the perspective's own messages as ``assistant``, those of the others as
+    ``user`` with their ``name``, and instructions as ``system``. ``text`` is its ChatML rendering. ``loss_spans`` mask
+    what is to be learned: the code points, end exclusive, of each assistant message with its closing marker.
+    ``loss_mask`` says the same per message. A marker inside a message is broken by a space, so no one can forge a turn.
 
     A conversation of more than ``messages_per_part`` messages is numbered in parallel and cut into parts, each rendered
     for those who speak in it. So no row grows with a hot conversation, and every message is learned exactly once.
 
-    Messages go by turn, nulls last, then by speaker and a hash of their text. A row that is repeated counts once. A null
-    text is empty, a null or blank speaker is ``unknown``, and null ids form one conversation. A part that has only
-    instructions gets one row, with a null perspective and nothing to learn.
+    Messages go by turn, nulls last, then by speaker and a hash of their text. A row that is repeated counts once. A
+    null text is empty and a long one stays whole. A null or blank speaker is ``unknown``, and null ids form one
+    conversation. A part that has only instructions gets one row, with a null perspective and nothing to learn.
     """
     name = F.coalesce(F.nullif(F.trim(F.col(speakers.column).cast("string")), F.lit("")), F.lit(speakers.unknown))
     place = F.struct(F.isnull("turn").alias("last"), "turn", name.alias("speaker"), text_key().alias("tie"))

@@ -83,7 +83,8 @@ def _draw(documents: DataFrame, mix: Mix) -> DataFrame:
     sources = _targets(units, mix)
     groups = units.groupBy("origin", "importance").agg(F.sum("words").alias("cap"), F.sum("rate").alias("rate"))
     needs = sources.select("origin", F.col("remainder").alias("budget"), "total_rate")
-    sources = materialize(sources.join(_fill_level(groups.join(needs, "origin"), ["origin"]), "origin", "left"), "sources")
+    levels = _fill_level(groups.join(needs, "origin"), ["origin"])
+    sources = materialize(sources.join(levels, "origin", "left"), "sources")
 
     chance = F.least(F.lit(1.0), F.coalesce("level", F.lit(0.0)) * F.col("importance"))
     lot = (F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "unit"), 12) + 0.5) / 2**52
@@ -104,7 +105,8 @@ def _units(documents: DataFrame, mix: Mix) -> DataFrame:
     )
     units = sized.groupBy("unit", "origin", "size").agg(F.count("*").alias("rows"))
     words, importance = F.col("size") * F.col("rows"), F.pow(F.greatest("size", F.lit(1)), mix.size_exponent)
-    return materialize(units.withColumns({"words": words, "importance": importance, "rate": importance * words}), "sizes")
+    measures = {"words": words, "importance": importance, "rate": importance * words}
+    return materialize(units.withColumns(measures), "sizes")
 
 
 def _targets(units: DataFrame, mix: Mix) -> DataFrame:

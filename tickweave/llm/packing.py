@@ -53,7 +53,8 @@ def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(sequence_length)
     padded = F.rpad(ids, (4 * padded_length).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.select("sequence_id", "n_tokens", padded.alias("ids"), F.col("pieces.boundary").alias("boundaries"))
+    boundaries = F.col("pieces.boundary").alias("boundaries")
+    return sequences.select("sequence_id", "n_tokens", padded.alias("ids"), boundaries)
 
 
 def _tokenize(batches: Batches, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:

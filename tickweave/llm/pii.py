@@ -12,6 +12,7 @@ from tickweave.llm.documents import boxed, whole_text
 from tickweave.llm.pii_candidates import ANY_SIGN, GENERATORS, KINDS, STRICT, features
 from tickweave.llm.pii_model import PiiModel
 from tickweave.llm.spans import find_all, outermost, replace_spans, sorted_by
+from tickweave.operators.columns import named
 
 
 def find_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
@@ -26,10 +27,11 @@ def find_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def redact_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
-    """All rows and columns, with ``[EMAIL]``, ``[PHONE]`` and so on in place of the spans. Other texts are untouched."""
+    """All rows and columns, with ``[EMAIL]``, ``[PHONE]`` and so on in place of the spans. A null text stays null."""
     redacted = replace_spans(F.make_valid_utf8("document.text"), F.col("spans"))
     found = _with_spans(boxed(documents), model)
-    return found.select(*((redacted if name == "text" else F.col("document")[name]).alias(name) for name in documents.columns))
+    columns = {name: F.col("document")[name] for name in documents.columns} | {"text": redacted}
+    return found.select(*named(columns))
 
 
 def _with_spans(rows: DataFrame, model: PiiModel) -> DataFrame:

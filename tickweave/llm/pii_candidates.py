@@ -34,7 +34,7 @@ def account_remainder(value: Column) -> Column:
     """The ISO 7064 remainder of a bank account number, which is 1 for a valid IBAN."""
     rotated = F.regexp_replace(F.regexp_replace(value, "[^A-Z0-9]", ""), "^(.{4})(.*)", "$2$1")
     numbers = F.transform(F.split(rotated, ""), lambda character: F.conv(character, 36, 10).try_cast("int"))
-    return F.aggregate(numbers, F.lit(0), lambda rest, number: (rest * F.when(number > 9, 100).otherwise(10) + number) % 97)
+    return F.aggregate(numbers, F.lit(0), lambda rest, more: (rest * F.when(more > 9, 100).otherwise(10) + more) % 97)
 
 
 def _has_digits(value: Column, least: int, most: int) -> Column:

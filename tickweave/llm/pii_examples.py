@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.llm.pii_candidates import CUES, OTHER_CUES, account_remainder, passes_luhn
 
-# In a format, each of these signs stands for one of its characters; '!' is a Luhn digit and '==' an IBAN's check digits.
+# In a format, each of these signs stands for one of its characters, '!' for a Luhn digit and '==' for an IBAN's check.
 _SIGNS = {"#": string.digits, "%": "23456789", "?": string.ascii_lowercase, "^": "0123456789abcdef"}
 
 # Formats that are personal data with or without a word that announces them.
@@ -38,8 +39,8 @@ _AMBIGUOUS = {
 _LOOK_ALIKES = (
     *("??????@%.#.#", "???? @ ?????", "????@??????", "%.#.%##.%##", "1#:3#:4#", "??::^^^", "%##.%##.%##.###"),
     *("1%###########", "978##########", "9###############", "%###############", "19## 19## 20## 20##", "%.##########"),
-    *("1%########", "0.####", "0%.##", "0#-##-20##", "%####-####", "AB##############", "??-%##-%##-####", "^^?%########?^"),
-    *("0.4##############!", "%## %## %### %##", "??/%##%######"),
+    *("1%########", "0.####", "0%.##", "0#-##-20##", "%####-####", "AB##############", "??-%##-%##-####"),
+    *("^^?%########?^", "0.4##############!", "%## %## %### %##", "??/%##%######"),
 )
 _OPENINGS = ("", "please see ", "as noted, ", "und hier ", "voir aussi ", "line one.\n", "(")
 _LINKS = (" ", ": ", " is ", " number ", " no. ")
@@ -57,8 +58,8 @@ def synthetic_examples(spark: SparkSession, count: int = 8000, seed: int = 42) -
         return F.get(options, draw(purpose, F.size(options)))
 
     def filled(sign: Column, place: Column) -> Column:
-        drawn = (F.when(sign == name, F.substring(F.lit(pool), draw(place, len(pool)) + 1, 1)) for name, pool in _SIGNS.items())
-        return F.coalesce(*drawn, sign)
+        pool = F.coalesce(*(F.when(sign == name, characters) for name, characters in _SIGNS.items()), sign)
+        return F.substring(pool, draw(place, F.length(pool)) + 1, 1)
 
     recipe = F.split(one_of("recipe", _recipes()), "\t")
     kind, cue, value = F.col("kind"), F.col("cue"), F.col("value")
@@ -83,7 +84,7 @@ def _recipes() -> list[str]:
 
     recipes = [(kind, shape, sometimes(CUES[kind])) for kind, shapes in _TELLING.items() for shape in shapes]
     recipes += [(kind, shape, CUES[kind]) for kind, shapes in _AMBIGUOUS.items() for shape in shapes]
-    recipes += [("", shape, sometimes(OTHER_CUES)) for shapes in (_LOOK_ALIKES, *_AMBIGUOUS.values()) for shape in shapes]
+    recipes += [("", shape, sometimes(OTHER_CUES)) for shape in chain(_LOOK_ALIKES, *_AMBIGUOUS.values())]
     recipes += [("", shape, OTHER_CUES) for shape in ("%##-%##-####", "1##-%#-###%")]
     return ["\t".join((kind, shape, ",".join(cues))) for kind, shape, cues in recipes]
 

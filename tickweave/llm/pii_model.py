@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.functions.numbers import indicator
 from tickweave.llm.documents import text_key, whole_text
 from tickweave.llm.pii_candidates import GENERATORS, KINDS, features
 from tickweave.llm.pii_examples import synthetic_examples
@@ -40,32 +41,27 @@ class PiiModel:
 
     def chance_sql(self, feature_array: str) -> str:
         """SQL for the chance that a candidate is personal data, given SQL for its features."""
-        return f"1 / (1 + exp(-({self.slope!r}D * ({self.margin.format(features=feature_array)}) + {self.intercept!r}D)))"
+        margin = self.margin.format(features=feature_array)
+        return f"1 / (1 + exp(-({self.slope!r}D * ({margin}) + {self.intercept!r}D)))"
 
 
-def fit_pii_model(labelled: DataFrame, max_candidates: int = MAX_TRAINING_CANDIDATES, miss_cost: float = 2.0) -> PiiModel:
+def fit_pii_model(
+    labelled: DataFrame, max_candidates: int = MAX_TRAINING_CANDIDATES, miss_cost: float = 2.0
+) -> PiiModel:
     """Fit on rows of ``text`` and its true ``spans``, using at most ``max_candidates`` candidates, drawn by hash.
 
     A candidate is true if a true span has its kind and ends. The trees learn from three quarters of the texts. The last
     quarter calibrates them and sets each kind's threshold where mistakes cost least, a miss counting as ``miss_cost``
     false alarms. Labels without both true and false candidates on either side are refused with ``NotTrainable``.
     """
-    texts = labelled.select(whole_text().alias("text"), "spans")
-    proposed = texts.select(text_key().alias("key"), "spans", F.explode(find_all(GENERATORS, F.col("text"))).alias("found"))
-    found = F.col("found")
-    drawn = proposed.orderBy(F.xxhash64("key", found)).limit(max_candidates)
-    is_true = F.exists(
-        "spans", lambda span: (span["kind"] == found["kind"]) & (span["start"] == found["start"]) & (span["end"] == found["end"])
-    )
-    label, calibrates = F.coalesce(is_true.cast("double"), F.lit(0.0)), F.col("key") % 4 == 0
-    sample = drawn.select("found.kind", features(found).alias("numbers"), label.alias("label"), calibrates.alias("calibrates"))
-    sample = materialize(sample, "pii-candidates").coalesce(1)
+    sample = materialize(_labelled_candidates(labelled, max_candidates), "pii-candidates").coalesce(1)
     if sample.select("calibrates", "label").distinct().count() < 4:
         raise NotTrainable("true and false candidates are needed, both for the trees and for their calibration")
 
-    training = sample.where(~F.col("calibrates")).select(array_to_vector(F.col("numbers")).alias("features"), class_label("label"))
+    vector = array_to_vector(F.col("numbers")).alias("features")
+    training = sample.where(~F.col("calibrates")).select(vector, class_label("label"))
     margin = _margin_sql(GBTClassifier(**_TREES).fit(training))
-    held_out = sample.where("calibrates").select("kind", "label", F.expr(margin.format(features="numbers")).alias("margin"))
+    held_out = sample.where("calibrates").withColumn("margin", F.expr(margin.format(features="numbers")))
     held_out = materialize(held_out, "pii-margins").coalesce(1)
     margins = held_out.select(array_to_vector(F.array("margin")).alias("features"), "label")
     platt = LogisticRegression(regParam=0.001, maxIter=20).fit(margins)
@@ -80,6 +76,22 @@ def built_in_model(spark: SparkSession) -> PiiModel:
     return fit_pii_model(synthetic_examples(spark))
 
 
+def _labelled_candidates(labelled: DataFrame, most: int) -> DataFrame:
+    def place(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    texts = labelled.select(whole_text().alias("text"), text_key().alias("key"), "spans")
+    proposed = texts.select("key", "spans", F.explode(find_all(GENERATORS, F.col("text"))).alias("found"))
+    found = F.col("found")
+    drawn = proposed.orderBy(F.xxhash64("key", found)).limit(most)
+    return drawn.select(
+        "found.kind",
+        features(found).alias("numbers"),
+        indicator(F.exists("spans", lambda span: place(span) == place(found))).alias("label"),
+        (F.col("key") % 4 == 0).alias("calibrates"),
+    )
+
+
 def _cheapest_thresholds(chances: DataFrame, miss_cost: float) -> dict[str, float]:
     """Among thresholds of equal cost, and for kinds without examples, the one that exact chances would call for."""
     ideal, threshold, label = 1 / (1 + miss_cost), F.col("threshold"), F.col("label")

@@ -131,7 +131,8 @@ def _shares(amounts: Sequence[float]) -> tuple[float, ...]:
 
 def _notable(rows: DataFrame, rules: QualityRules) -> tuple[list[str], dict[int, int]]:
     """The languages that get a reference, and for each text that floods the corpus the one id that stands for it."""
-    groups = rows.groupBy("lang", text_key().alias("key")).agg(F.count("*").alias("copies"), F.min("doc_id").alias("id"))
+    copies = rows.groupBy("lang", text_key().alias("key"))
+    groups = copies.agg(F.count("*").alias("copies"), F.min("doc_id").alias("id"))
     groups = materialize(groups, "distinct-texts")
     distinct, total = groups.agg(F.count("*"), F.sum("copies")).fillna(0).first()
     enough = F.col("count") >= max(rules.min_reference_texts, _NOTABLE_SHARE * distinct)
@@ -175,7 +176,7 @@ def _verdict(documents: DataFrame, references: Sequence[LanguageReference], rule
 
 def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageReference], rules: QualityRules) -> pa.Array:
     statistics, size = TextStatistics(texts), len(texts)
-    term, spellings = statistics.terms
+    (term, spellings), class_counts = statistics.terms, statistics.class_counts
     vocabulary = pa.array(sorted({word for reference in references for word in reference.words}), pa.string())
     place = pc.index_in(spellings, vocabulary).fill_null(-1).to_numpy()[term]
     owner, place = statistics.word_owner[place >= 0], place[place >= 0]
@@ -188,7 +189,7 @@ def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageRefere
         own_place = pc.index_in(vocabulary, pa.array(reference.words, pa.string())).fill_null(bins - 1).to_numpy()
         word_counts = np.bincount(owner * bins + own_place[place], minlength=size * bins).reshape(size, bins)
         word_counts[:, -1] = statistics.n_words - word_counts[:, :-1].sum(axis=1)
-        chars = _compare(statistics.class_counts, reference.class_shares, rules.max_char_distance, rules.min_chars_to_compare)
+        chars = _compare(class_counts, reference.class_shares, rules.max_char_distance, rules.min_chars_to_compare)
         words = _compare(word_counts, reference.word_shares, rules.max_word_distance, rules.min_words_to_compare)
         found, strains = np.stack([chars, words], axis=1)
         closer = strains.max(axis=0) < strain

@@ -92,7 +92,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's spans of secrets, and how many are live or widely copied. Each source is one repository."""
     scanned = secret_scan.scan_secrets(read_documents(spark, data_dir))
     reported = F.filter("findings", lambda finding: finding["reported"])
-    verdicts = (_count(F.col("findings"), "verdict", verdict) for verdict in ("live", "shared", "example", "placeholder"))
+    verdicts = (_count(F.col("findings"), "verdict", name) for name in ("live", "shared", "example", "placeholder"))
     listed = F.array_join(reported["verdict"], ",").alias("verdicts")
     return scanned.select("doc_id", *_span_report(reported, secret_scan.STRICT), *verdicts, listed)
 

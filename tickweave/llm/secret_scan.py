@@ -43,8 +43,8 @@ class Ownership:
     """Where documents come from, and what makes a candidate an example or live.
 
     ``repository`` names a column. So does ``owner``; without it the owner is the repository's name up to its first
-    slash. From ``example_owners`` owners on a candidate is an ``example``. Below that it is a ``placeholder`` if it says
-    so or has less than ``min_entropy`` bits per character, else ``live`` with one owner and ``shared`` with more.
+    slash. From ``example_owners`` owners on a candidate is an ``example``. Below that it is a ``placeholder`` if it
+    says so or has less than ``min_entropy`` bits per character, else ``live`` with one owner and ``shared`` with more.
     """
 
     repository: str = "source"
@@ -68,7 +68,8 @@ def scan_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
     # Each step shrinks a hot hash before its shuffle: to its repositories, to its owners, to one row.
     repositories = found.select("secret_sha256", "owner", "repository").distinct()
     owners = repositories.groupBy("secret_sha256", "owner").count()
-    holders = owners.groupBy("secret_sha256").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
+    counts = (F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
+    holders = owners.groupBy("secret_sha256").agg(*counts)
 
     verdict = (
         F.when(F.col("n_owners") >= ownership.example_owners, "example")

@@ -73,7 +73,8 @@ def close_pairs(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFrame
         entries = materialize(entries.join(shared, bucket), "bucket-entries")
 
         is_crowded = (F.col("count") > settings.bucket_size) & (F.bit_count("mask") < _BITS - settings.max_distance)
-        high, low = (entries.where(~is_crowded).select(*bucket, F.col("fingerprint").alias(end)) for end in ("high", "low"))
+        roomy = entries.where(~is_crowded)
+        high, low = (roomy.select(*bucket, F.col("fingerprint").alias(end)) for end in ("high", "low"))
         close = F.bit_count(F.col("high").bitwiseXOR(F.col("low"))) <= settings.max_distance
         found.append(high.join(low, bucket).where((F.col("high") > F.col("low")) & close).select("high", "low"))
         crowded = entries.where(is_crowded)
@@ -88,7 +89,8 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
     rows each keep their row. Rows with a null id link like others; a group of only such rows has a null id.
     """
     printed, leaders = _leaders(documents, settings)
-    return printed.join(leaders, "fingerprint").select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    component_id = F.col("leader.doc_id").alias("component_id")
+    return printed.join(leaders, "fingerprint").select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:

@@ -30,7 +30,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
             so_far, lambda own, index: F.when(index >= reach, combine(F.get(so_far, index - reach), own)).otherwise(own)
         )
 
-    return let(values, lambda items: F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(items))) - 1), items, widened))
+    def scanned(items: Column) -> Column:
+        levels = F.sequence(F.lit(0), F.length(F.bin(F.size(items))) - 1)
+        return F.aggregate(levels, items, widened)
+
+    return let(values, scanned)
 
 
 @dataclass(frozen=True)
@@ -119,4 +123,5 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
 def describe_spans(spans: Column) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    described = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(described, ",")

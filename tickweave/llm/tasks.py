@@ -33,7 +33,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
                 archive.write(module, module.relative_to(_PACKAGE.parent))
-        context.addPyFile(write_bytes(spark, f"{scratch_folder(spark, 'code')}/tickweave-tasks.zip", content.getvalue()))
+        path = f"{scratch_folder(spark, 'code')}/tickweave-tasks.zip"
+        context.addPyFile(write_bytes(spark, path, content.getvalue()))
         _supplied_applications.add(context.applicationId)
 
 

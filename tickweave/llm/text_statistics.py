@@ -100,7 +100,11 @@ def _pair_numbers(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 @cache
 def _classes() -> np.ndarray:
     """The class of every code point."""
-    class_of = cache(lambda kind: CHARACTER_CLASSES.index(_CATEGORY_CLASS.get(kind, _CATEGORY_CLASS.get(kind[0], "other"))))
+
+    @cache
+    def class_of(category: str) -> int:
+        return CHARACTER_CLASSES.index(_CATEGORY_CLASS.get(category, _CATEGORY_CLASS.get(category[0], "other")))
+
     table = np.fromiter(map(class_of, map(unicodedata.category, map(chr, range(sys.maxunicode + 1)))), np.uint8)
     for name, members in _CLASS_MEMBERS.items():
         table[list(members.encode())] = CHARACTER_CLASSES.index(name)

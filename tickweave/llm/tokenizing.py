@@ -57,7 +57,7 @@ class TokenRun(NamedTuple):
 
 
 def in_id_order(documents: DataFrame) -> DataFrame:
-    """Ids and texts, ascending within and across partitions. Null ids come first; equal ids go by a hash of the text."""
+    """Ids and texts, ascending within and across partitions. Null ids come first; equal ids go by their text's hash."""
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     order = (F.col("doc_id"), text_key())
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", whole_text().alias("text"))
