@@ -36,7 +36,7 @@ class QualityRules:
     min_words: int = 50
     max_repeated_percent: int = 50
     max_char_distance: float = 0.30
-    max_word_distance: float = 0.27
+    max_word_distance: float = 0.30
     min_chars_to_compare: int = 200
     min_words_to_compare: int = 50
     common_words: int = 24
@@ -96,10 +96,11 @@ def assess_documents(
 ) -> DataFrame:
     """For every row: ``doc_id``, the ``BASE_COUNTS``, ``base_failed``, ``kept``, both distances and ``nearest_lang``.
 
-    A text is kept if it passes the base rules and lies within both limits of some reference, so a wrong language label
-    costs no text. Limits widen by the divergence that chance gives a text of its length. Below the minimum lengths a
-    distance is null and rejects nothing; so are both for a language without a reference. A null or empty text fails
-    the base rules, a long one is counted whole, and repeated rows get the same verdict.
+    A text is kept if it passes the base rules and is close enough to some reference, so a wrong language label costs no
+    text. Each histogram's divergence, less what chance gives a text of that length, uses up a share of its squared
+    limit, and the two shares together must not exceed one. Below the minimum lengths a distance is null and rejects
+    nothing; so are both for a language without a reference. A null or empty text fails the base rules, a long one is
+    counted whole, and repeated rows get the same verdict.
     """
     return documents.select("doc_id", _verdict(documents, references, rules).alias("of")).select("doc_id", "of.*")
 
@@ -191,9 +192,9 @@ def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageRefere
         word_counts[:, -1] = statistics.n_words - word_counts[:, :-1].sum(axis=1)
         chars = _compare(class_counts, reference.class_shares, rules.max_char_distance, rules.min_chars_to_compare)
         words = _compare(word_counts, reference.word_shares, rules.max_word_distance, rules.min_words_to_compare)
-        found, strains = np.stack([chars, words], axis=1)
-        closer = strains.max(axis=0) < strain
-        nearest[closer], distances[:, closer], strain[closer] = number, found[:, closer], strains.max(axis=0)[closer]
+        found, both = np.stack([chars[0], words[0]]), chars[1] + words[1]
+        closer = both < strain
+        nearest[closer], distances[:, closer], strain[closer] = number, found[:, closer], both[closer]
 
     base_failed = rules.base_failed(statistics)
     verdict = {name: getattr(statistics, name) for name in BASE_COUNTS} | {
@@ -206,10 +207,10 @@ def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageRefere
     return pa.record_batch(verdict).to_struct_array()
 
 
-def _compare(counts: np.ndarray, shares: Sequence[float], limit: float, min_length: int) -> np.ndarray:
-    """Each text's distance, NaN if it is too short to tell, and its strain: that distance over what it is allowed."""
+def _compare(counts: np.ndarray, shares: Sequence[float], limit: float, min_length: int) -> tuple[np.ndarray, ...]:
+    """Each text's distance, NaN if it is too short to tell, and its strain: the share of the limit that it uses."""
     length = counts.sum(axis=1)
     distance = np.where(length >= max(min_length, 1), jensen_shannon_distance(counts, shares), np.nan)
     # The divergence to expect between a distribution over k values and n draws from it is (k - 1) / (8 n ln 2).
     by_chance = (len(shares) - 1) / (8 * math.log(2) * np.maximum(length, 1))
-    return np.stack([distance, np.nan_to_num(distance / np.sqrt(limit**2 + by_chance))])
+    return distance, np.fmax(distance**2 - by_chance, 0) / limit**2
