@@ -65,6 +65,10 @@ def rounded_mean(value: Column, digits: int) -> Column:
 
 
 def rounded_quotient(dividend: Column, divisor: Column, digits: int) -> Column:
-    """The decimal quotient by a divisor with two decimals, rounded with halves away from zero; null by 0."""
+    """The decimal quotient by a divisor with two decimals, rounded with halves away from zero; null by 0.
+
+    Numbers without a decimal form are divided in floating point.
+    """
     quotient = F.try_divide(dividend.try_cast("decimal(28, 10)"), divisor.try_cast("decimal(20, 2)"))
-    return F.round(quotient, digits).cast("double")
+    approximate = F.try_divide(dividend.cast("double"), divisor.cast("double"))
+    return F.coalesce(F.round(quotient, digits).cast("double"), F.round(approximate, digits))

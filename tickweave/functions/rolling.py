@@ -33,9 +33,13 @@ def trailing(window: WindowSpec, size: int) -> WindowSpec:
 
 
 def rounded_rolling_mean(value: Column, frame: WindowSpec, digits: int) -> Column:
-    """The decimal mean of the frame's non-null values, rounded with halves away from zero."""
-    exact = as_decimal(value)
-    return F.round(F.try_divide(F.sum(exact).over(frame), F.count(exact).over(frame)), digits).cast("double")
+    """The decimal mean of the frame's non-null values, rounded with halves away from zero.
+
+    A frame with a value that has no decimal form, being huge or not finite, is averaged in floating point.
+    """
+    exact, count = as_decimal(value), F.count(value).over(frame)
+    in_decimal = F.round(F.try_divide(F.sum(exact).over(frame), count), digits).cast("double")
+    return F.when(F.count(exact).over(frame) == count, in_decimal).otherwise(F.round(F.avg(value).over(frame), digits))
 
 
 def zscore(value: Column, mean: Column, deviation: Column, noise: float = 0.0) -> Column:

@@ -82,6 +82,11 @@ def amount_features(
     return days.withColumns(statistics).withColumns(scores).select(*days.columns, *added)
 
 
+def fee_value_columns(features: DataFrame) -> DataFrame:
+    """Of the analyst's feature table, the date, the count, and the totals with their rolling statistics."""
+    return features.select("date", "tx_count", *(name for name in features.columns if name.startswith("total_")))
+
+
 def wide_features(measures: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add unrounded lags, weekly means, changes, per-transaction ratios and surge flags to ``daily_measures``."""
     window = calendar_window("date", keys)
@@ -114,5 +119,6 @@ def _rolling_statistics(measure: str, window: WindowSpec) -> dict[str, Column]:
 
 
 def _weekly_zscore(measure: str) -> Column:
-    distance = as_decimal(F.col(measure)) - as_decimal(F.col(f"{measure}_7d_avg"))
-    return rounded_quotient(distance, F.col(f"{measure}_7d_std"), 2)
+    value, mean, deviation = (F.col(f"{measure}{ending}") for ending in ("", "_7d_avg", "_7d_std"))
+    in_decimal = rounded_quotient(as_decimal(value) - as_decimal(mean), deviation, 2)
+    return F.coalesce(in_decimal, F.round(F.try_divide(value - mean, deviation), 2))
