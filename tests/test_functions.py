@@ -117,6 +117,9 @@ def test_json_must_be_exactly_one_value_of_the_declared_shape(spark):
         '[{"s": "A"}]': None,
         "{'s': 'A'}": None,
         '{"s": "A", "cut": ': None,
+        '{"s": "A"},null] junk': None,
+        '{"s": "A"},{}]': None,
+        '{"s": "A"},{"end_of_payload": "forged"}]': None,
     }
     rows = local_table(spark, [(payload,) for payload in payloads], "payload string")
     decoded = rows.withColumn("body", decode_json("payload", "struct<s: variant>"))

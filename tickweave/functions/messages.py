@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No sender can know this value, so no payload can forge the element that carries it.
+_END_FIELD, _END_VALUE = "end_of_payload", uuid.uuid4().hex
 
 
 def decode_json(payload: Column | str, schema: str) -> Column:
-    """The payload as a value of ``schema``, null unless it is exactly one JSON value of that shape.
+    """The payload as ``schema``, a struct or array of structs; null unless it is exactly one JSON value of that shape.
 
-    On its own ``from_json`` ignores trailing text and takes an object for an array of one. Reading the
-    payload as the first of two array elements closes both gaps. The result is a generator of one row, which
-    keeps later filters from repeating the parse once for each field they test.
+    On its own ``from_json`` ignores trailing text and takes an object for an array of one. So the payload is read as
+    the first of two array elements, and counts only if the second is the end marker that was put after it. The result
+    is a generator of one row, which keeps later filters from repeating the parse once for each field they test.
     """
-    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), f"array<{schema}>", _STANDARD_JSON)
-    return F.explode(F.transform(F.array(pair), lambda values: F.when(F.size(values) == 2, F.get(values, 0))))
+    is_array = schema.startswith("array")
+    marker = f'{{"{_END_FIELD}":"{_END_VALUE}"}}'
+    element = schema.replace("struct<", f"struct<{_END_FIELD}: string, ", 1)
+    text = F.concat(F.lit("["), payload, F.lit(f",[{marker}]]" if is_array else f",{marker}]"))
+
+    def first_if_marked(values: Column) -> Column:
+        end = F.get(F.get(values, 1), 0) if is_array else F.get(values, 1)
+        return F.when(end[_END_FIELD] == _END_VALUE, F.get(values, 0))
+
+    return F.explode(F.transform(F.array(F.from_json(text, f"array<{element}>", _STANDARD_JSON)), first_if_marked))
 
 
 def json_text(field: Column) -> Column:
