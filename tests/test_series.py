@@ -99,6 +99,18 @@ def test_only_long_series_are_split(rows):
     assert paths.count() == sum(LENGTHS.values())
 
 
+def test_long_series_cost_three_passes_over_their_source(spark, rows):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    per_series(rows.mapInArrow(counted, rows.schema), ["key"], lambda part, by: by.number(part, ["time"])).collect()
+    assert seen.value == 3 * sum(LENGTHS.values())
+
+
 def test_a_hot_series_is_shared_among_tasks(spark):
     hot = spark.range(120_000).select(F.lit("hot").alias("key"), F.col("id").alias("time"), F.rand(1).alias("value"))
     framed = per_series(hot, ["key"], lambda part, series: series.slide(part, ["time"], frames, before=9, after=5))

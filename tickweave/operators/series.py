@@ -15,10 +15,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickweave.functions.numbers import ceil_share, whole_quotient
+from tickweave.functions.numbers import ceil_share, holds, whole_quotient
 from tickweave.operators.columns import named
 from tickweave.settings import int_setting
 from tickweave.sources.files import local_table
@@ -171,23 +171,34 @@ def max_whole_rows(spark: SparkSession) -> int:
 
 
 def per_series(rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Series], DataFrame]) -> DataFrame:
-    """Run ``job`` over every series: whole where one task can hold the series, split where it cannot."""
-    fingerprint = F.xxhash64(*keys)
-    long_series = _long_series(rows, fingerprint)
+    """Run ``job`` over every series: whole where one task can hold the series, split where it cannot.
+
+    ``rows`` is read once to measure the series, once for the ordinary ones, and once, filtered by their keys, to store
+    the long ones.
+    """
+    long_series = _long_series(rows, keys)
     if not long_series:
         return job(rows, WholeSeries(keys))
-    is_long = fingerprint.isin(long_series)
-    return job(rows.where(~is_long), WholeSeries(keys)).unionByName(job(rows.where(is_long), SplitSeries(keys)))
+    # A hash tells the combinations of keys apart. The keys themselves are what a scan can skip by.
+    is_long = F.xxhash64(*keys).isin([series["_hash"] for series in long_series])
+    for key in keys:
+        values = {series[key] for series in long_series}
+        is_long &= F.col(key).isin(list(values - {None})) | (F.col(key).isNull() & F.lit(None in values))
+    long_rows = materialize(rows.where(is_long), "long-series")
+    return job(rows.where(~holds(is_long)), WholeSeries(keys)).unionByName(job(long_rows, SplitSeries(keys)))
 
 
-def _long_series(rows: DataFrame, fingerprint: Column) -> list[int]:
+def _long_series(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
     """The series above both the length limit and one partition's fair share; fewer than there are partitions."""
-    spark = rows.sparkSession
+    spark, length = rows.sparkSession, F.col("_length")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lengths = rows.groupBy(fingerprint.alias("series")).agg(F.count("*").alias("length"))
-    longest, total = lengths.agg(F.max("length"), F.sum("length")).fillna(0).first()
-    limit = max(max_whole_rows(spark), total // partitions)
-    return [row["series"] for row in lengths.where(F.col("length") > limit).collect()] if longest > limit else []
+    lengths = rows.groupBy(*keys).agg(F.count("*").alias("_length"))
+    # Every series also counts towards a row without keys. That is the total, which sorts first.
+    entries = F.array(F.lit(None), F.struct(*keys, F.xxhash64(*keys).alias("_hash")))
+    counted = F.explode(F.slice(entries, 1, F.when(length > max_whole_rows(spark), 2).otherwise(1)))
+    sums = lengths.select(counted.alias("series"), length).groupBy("series").agg(F.sum(length).alias("_length"))
+    longest = sums.orderBy(length.desc(), F.asc_nulls_first("series")).take(partitions + 1)
+    return [series for series, size in longest[1:] if size > longest[0]["_length"] // partitions]
 
 
 def exact_quantile(rows: DataFrame, column: str, quantile: float, row_key: Sequence[str]) -> float | None:
