@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import indicator, is_finite
 from tickweave.operators.predictions import positive_probability
-from tickweave.workspace import checkpoint
+from tickweave.workspace import checkpoint, scratch_folder
 
 # Every pass of a fit runs a task per partition, so partitions should be neither tiny nor huge. A forest grows
 # all its trees in each pass, which makes a task worthwhile for far fewer rows.
 _MIN_FOREST_ROWS = 2_000
 _MIN_PARTITION_ROWS = 15_000
 _MAX_PARTITION_ROWS = 500_000
+# Partitions stay at their least size up to this many. It is fixed, since a seeded fit must not vary with the cluster.
+_SMALL_PARTITIONS = 8
 
 
 class NotTrainable(Exception):
@@ -58,23 +60,25 @@ def lay_out(rows: DataFrame, key: Sequence[str], estimator: Estimator) -> DataFr
     checkpoint lets a lost partition be read back as it was, and keeps the plan that made the rows out of
     the hundreds of tasks that each partition goes through.
     """
-    spark = rows.sparkSession
     count = rows.count()
     if not count:
         raise NotTrainable("there are no training rows")
     is_forest = isinstance(estimator, RandomForestClassifier | RandomForestRegressor)
     worthwhile = math.ceil(count / (_MIN_FOREST_ROWS if is_forest else _MIN_PARTITION_ROWS))
-    partitions = max(min(worthwhile, spark.sparkContext.defaultParallelism), math.ceil(count / _MAX_PARTITION_ROWS))
+    partitions = max(min(worthwhile, _SMALL_PARTITIONS), math.ceil(count / _MAX_PARTITION_ROWS))
     return checkpoint(rows.repartition(partitions, *key).sortWithinPartitions(*key))
 
 
 def fit(estimator: Estimator, rows: DataFrame, key: Sequence[str] = ("row_num",)) -> Model:
     """Fit on rows that have ``features``, ``label`` and a unique ``key``."""
     model = estimator.fit(lay_out(rows.select(*key, "features", "label"), key, estimator))
-    if getattr(model, "hasSummary", False):
-        # A training summary takes the session into every scoring task, which fails once it has used an Observation.
-        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
-    return model
+    if not getattr(model, "hasSummary", False):
+        return model
+    # A training summary takes the session into every scoring task, which fails once it has used an Observation.
+    # A saved model has none.
+    path = f"{scratch_folder(rows.sparkSession, 'model')}/saved"
+    model.write().session(rows.sparkSession).save(path)
+    return model.read().session(rows.sparkSession).load(path)
 
 
 def training_side(split: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ _FEATURES = list(MARKET_FEATURES)
 def fit_pair_models(bars: DataFrame, report: str) -> DataFrame:
     """Fit each pair's model on its first 80 percent of examples, and return all its examples with their scores.
 
-    The pairs that cannot be fitted are written to the folder ``report``, each with the reason.
+    The pairs that cannot be fitted, or whose fit does not converge, get no scores. They are
+    written to the folder ``report``, each with the reason.
     """
 
     def split_examples(rows: DataFrame, series: Series) -> DataFrame:
@@ -51,12 +52,14 @@ def fit_pair_models(bars: DataFrame, report: str) -> DataFrame:
     blocks = F.ceil(F.col("row_count") / max_whole_rows(bars.sparkSession))
     examples = materialize(per_pair(bars, split_examples).withColumn("blocks", blocks), "pair-examples")
     pairs = materialize(_describe_pairs(examples), "pairs")
-    _report_skipped(bars, pairs, report)
-    return _score(examples, _fit(training_side(examples), _first_guess(pairs.where(F.col("reason").isNull()))))
+    fits = _fit(training_side(examples), _first_guess(pairs.where(F.col("reason").isNull())))
+    _report_skipped(bars, pairs.join(fits.select("symbol", "done"), "symbol", "left"), report)
+    return _score(examples, fits.where("done"))
 
 
 def _report_skipped(bars: DataFrame, pairs: DataFrame, report: str) -> None:
-    reason = F.when(F.col("blocks").isNull(), "no examples").otherwise(F.col("reason"))
+    unfitted = F.when(F.col("blocks").isNull(), "no examples").when(~F.col("done"), "did not converge")
+    reason = unfitted.otherwise(F.col("reason"))
     all_pairs = bars.select("symbol").distinct().join(pairs, "symbol", "left")
     skipped = write_parquet(all_pairs.select("symbol", reason.alias("reason")).dropna(), report)
     log.info("%d pairs were skipped as untrainable; they are listed in %s", skipped.count(), report)

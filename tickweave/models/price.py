@@ -25,7 +25,7 @@ from tickweave.parallel import side_by_side
 
 # Columns that may hold the day, the price and the features of a fused table; earlier names are preferred.
 TIME_CANDIDATES = ("time_bucket", "date", "join_date")
-TARGET_CANDIDATES = ("btc_avg_price", "close", "adj_close")
+TARGET_CANDIDATES = ("btc_avg_price", "close", "Close", "adj_close", "Adj Close")
 FEATURE_CANDIDATES = ("tx_count", "tx_count_7d_avg", "tx_count_lag_1", "tx_count_daily_change_pct", "is_anomaly")
 
 MIN_FEATURES = 2
