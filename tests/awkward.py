@@ -47,6 +47,7 @@ def write_awkward_tables(folder: str, seed: int = 7) -> None:
     """Write every input table, with its rows shuffled."""
     makers = {
         "price_ticks": _ticks,
+        "tick_arrivals": _tick_arrivals,
         "quote_messages": _quotes,
         "socket_frames": _frames,
         "stock_history": _stock_history,
@@ -98,6 +99,12 @@ def _ticks(rng: random.Random) -> Iterator[tuple]:
         yield symbol, kind, price, time, _mostly(rng, None, [time + timedelta(minutes=5)])
 
 
+def _tick_arrivals(rng: random.Random) -> Iterator[tuple]:
+    for number, tick in enumerate(_ticks(rng)):
+        lag = _mostly(rng, 1, [600, 601, 7200, -60, -61, -365 * 86_400], 0.8)
+        yield number, tick[3].replace(microsecond=0) + timedelta(seconds=lag), *tick
+
+
 def _quotes(rng: random.Random) -> Iterator[tuple]:
     bad_times = [None, "", "2026-02-30 10:00:00", "2026-01-15T19:00:00", "2026-01-15 24:00:00", "2026-1-15 19:00:00", 5]
     for number in range(600):
@@ -114,6 +121,7 @@ def _quotes(rng: random.Random) -> Iterator[tuple]:
         }
         text = json.dumps(message)
         broken = [None, "", "null", "{}", text[:-1], f"[{text}]", f"{text} junk", text + text, text.replace('"', "'")]
+        broken += [f"{text},null] junk", f"{text},{{}}]"]
         yield 5_000_000_000 + 3 * number, received, _mostly(rng, text, broken, 0.88)
 
 
@@ -134,6 +142,7 @@ def _frames(rng: random.Random) -> Iterator[tuple]:
                 items.append({"T": _mostly(rng, "t", ["T", "q", None], 0.8), "S": symbol, "s": 5, "p": price, "t": 1})
         text = json.dumps(items)
         broken = [None, "ping", text[:-1], f"{text}]", json.dumps([*items, 1]), json.dumps([None, *items]), text[1:-1]]
+        broken += [f"{text},null]", f"{text},[{{}}]]"]
         yield number, feed, received, _mostly(rng, text, broken, 0.85)
 
 

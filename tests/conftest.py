@@ -18,6 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     overrides = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny plans once each, which the optimizing compiler would only slow down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -30,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,6 +52,13 @@ def medium_data(data_root: Path) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_data(data_root: Path) -> str:
+    if not (data_root / "odd").is_dir():
+        pytest.skip("the data folder has no copy of the tables with nulls and repeats")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = str(tmp_path_factory.mktemp("awkward"))

@@ -1,4 +1,4 @@
-"""What the jobs store, report and refuse, and how the three entry points stop and resume."""
+"""What the jobs store, report and refuse, and how the entry points stop and resume."""
 
 from __future__ import annotations
 
@@ -18,7 +18,9 @@ from tests.rows import at, quote, tick_rows, transaction
 from tickweave import cli
 from tickweave.functions.clock import DayRange
 from tickweave.operators.columns import MissingColumns
-from tickweave.plans import chain, daily_chain, hourly_risk, market, publishing
+from tickweave.operators.feeds import QUOTE_FEED
+from tickweave.plans import chain, daily_chain, hourly_risk, market, publishing, research
+from tickweave.plans.dashboards import Dashboard, MissingTable
 from tickweave.plans.live_market import LiveMarketJob
 from tickweave.plans.refresh import CRYPTO_MARKET, MARKETS, RefreshReport, refresh_market, refreshed_rows
 from tickweave.plans.stages import StageFailed
@@ -43,9 +45,11 @@ def daily_job(spark, small_data, store, tmp_path):
 
 
 def live_job(spark, data, store, folder) -> LiveMarketJob:
-    streams = (stream_table(spark, data, name, in_order=True) for name in ("quote_messages", "socket_frames"))
+    def waiting(feed: str) -> list:
+        return [stream_table(spark, data, "quote_messages" if feed == QUOTE_FEED else "socket_frames")]
+
     ticks = FolderTickTable(spark, str(folder / "ticks"), table_path(data, "price_ticks"))
-    return LiveMarketJob(*streams, read_table(spark, data, "asset_meta"), ticks, store, str(folder / "feeds"))
+    return LiveMarketJob(waiting, read_table(spark, data, "asset_meta"), ticks, store, str(folder / "feeds"))
 
 
 def test_loading_a_range_twice_leaves_one_copy(spark, tiny_data, tmp_path):
@@ -127,6 +131,32 @@ def test_a_dashboard_series_can_be_asked_for_alone(spark, small_data):
             panels(spark, small_data, "no such series")
 
 
+def test_views_show_what_the_store_holds_and_name_a_missing_table(spark, tiny_data, store, tmp_path, caplog):
+    dashboard, stored = Dashboard(store), read_table(spark, tiny_data, "classifier_scores")
+    publishing.publish_spike_predictions(stored, store)
+    publishing.publish_spike_predictions(stored.where("prediction = 1"), store)
+    assert dashboard.view("spike_dashboard_panels").count() == 5 * stored.where("prediction = 1").count()
+    for view, table in (("fusion_dashboard_view", "chain_metrics"), ("crypto_daily_prices", "price_ticks")):
+        with pytest.raises(MissingTable, match=table):
+            dashboard.view(view)
+
+    options = [f"--set=serving.folder={tmp_path}/serving", "--series", "market_close", "--csv", f"{tmp_path}/csv"]
+    assert cli.main(["view", "volatility_dashboard_panels", *options]) == 1 and "volatility_predictions" in caplog.text
+    assert cli.main(["view", "spike_dashboard_panels", *options]) == 0
+    exported = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("csv/*.csv"))))
+    assert len(exported) == stored.where("prediction = 1").count() and exported["time"].dropna().is_monotonic_increasing
+
+
+def test_the_research_job_names_a_failed_stage_resumes_and_exports_three_tables(spark, tiny_data, tmp_path, caplog):
+    job = ["research", "--source", transaction_source(tiny_data), "--output", str(tmp_path), "--archives"]
+    assert cli.main([*job, f"{tmp_path}/nowhere"]) == 1 and "stage 'returns' failed" in caplog.text
+    finished = [f"--skip-{stage}" for stage in research.STAGES[:3]]
+    assert cli.main([*job, archive_tree(spark, tiny_data, "1d"), *finished]) == 0
+    expected = run_sql(tiny_data, runs_sql.FEATURE_RETURN_CORRELATIONS)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/correlations"), expected)
+    assert {file.parent.name for file in tmp_path.glob("csv/*/*.csv")} == {"summary", "features", "returns"}
+
+
 def test_a_refresh_reports_what_it_saw_and_an_unpriced_hour_appends_nothing(spark, awkward_data, store, tmp_path):
     prices = [("BTCUSDT", 1.0, "18:59:59"), ("BTCUSDT", 2.0, "19:00"), ("BTCUSDT", 4.0, "20:01"), ("NEW", 9.0, "19:10")]
     prices += [("NEW", 3.0, "19:20"), ("NEW", None, "23:00"), (None, 5.0, "19:30")]
@@ -177,10 +207,11 @@ def test_the_hourly_job_resumes_and_publishes_the_test_hours_of_both_targets(spa
     job = hourly_risk.HourlyRiskJob(spark, source, archives, str(tmp_path / "job"), store)
     with pytest.raises(StageFailed, match="'dataset' failed"):
         job.run()
-    job.run(skip=hourly_risk.STAGES[1:], rebuild_chain=True)
-    job.run(skip=["bars"])
+    unbroken = runs.hourly_volatility_run(spark, small_data, job.output)
+    job.run(skip=hourly_risk.STAGES[:-2])
 
     published = job.overview()
+    assert_same_rows(published, unbroken)
     for target, sql in (
         ("next_24h_volatility_spike", runs_sql.SPIKE_TEST_HOURS),
         ("next_24h_realized_volatility", runs_sql.VOLATILITY_TEST_HOURS),

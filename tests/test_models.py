@@ -8,23 +8,26 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.rows import at
 from tests.streams import crash_before_commit
-from tickweave.models import comparison, pooled
+from tickweave.models import comparison, newton, pooled
 from tickweave.models.estimators import classifiers
 from tickweave.models.examples import spike_examples, volatility_examples
-from tickweave.models.fitting import NotTrainable
+from tickweave.models.fitting import NotTrainable, lay_out
 from tickweave.models.per_pair import fit_pair_models
 from tickweave.models.price import PriceDays, search_spaces, tune_price_models
 from tickweave.models.risk import RiskModel
 from tickweave.operators.market_features import per_pair, with_features
 from tickweave.queries import bars, bars_sql, models, models_sql
+from tickweave.queries.inputs import table_log
 from tickweave.sources.files import local_table, read_table
-from tickweave.streaming.jobs import replay_in_order
+from tickweave.streaming.replay import replay
 from tickweave.streaming.scoring import RiskScorer
 
 FEATURES = list(bars_sql.FEATURES)
@@ -92,7 +95,7 @@ def test_the_pooled_logistic_model_reaches_the_minimum(spark, request, tables):
 @pytest.mark.parametrize("block_rows", [100_000, 150], ids=["one block per pair", "many blocks per pair"])
 def test_each_pair_gets_the_minimum_of_its_own_model(spark, awkward_data, configure, tmp_path, block_rows):
     configure("spark.tickweave.series.maxRows", block_rows)
-    scores = in_time_order(fit_pair_models(read_table(spark, awkward_data, "hourly_bars"), str(tmp_path)))
+    scores = in_time_order(models.per_pair_spike_models(spark, awkward_data, str(tmp_path)))
     reasons = {"FLAT": "one label", "FEW": "too few examples"} | dict.fromkeys(["TWO", "ONE", ""], "no examples")
     assert dict(tuples(spark.read.parquet(str(tmp_path)))) == reasons
     assert set(scores["symbol"]) == {"BTCUSDT", "雲BTC", "btcusdt"}
@@ -107,6 +110,21 @@ def test_each_pair_gets_the_minimum_of_its_own_model(spark, awkward_data, config
         assert list(found["prediction"]) == list(found["spike_probability"] > 0.5)
 
 
+def test_a_fit_that_does_not_converge_is_reported_and_not_scored(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_STEPS", 1)
+    assert fit_pair_models(read_table(spark, awkward_data, "hourly_bars"), str(tmp_path)).collect() == []
+    assert dict(tuples(spark.read.parquet(str(tmp_path))))["BTCUSDT"] == "did not converge"
+
+
+def test_the_training_layout_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    def layout(cores: int) -> list[tuple]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        rows = lay_out(spark.range(20_000, numPartitions=cores), ["id"], RandomForestRegressor())
+        return tuples(rows.select("id", F.monotonically_increasing_id()))
+
+    assert layout(2) == layout(16)
+
+
 def test_an_absurd_value_in_one_pair_leaves_the_others_as_they_were(spark, awkward_data, tmp_path):
     sound = read_table(spark, awkward_data, "hourly_bars")
     victim = F.col("symbol") == "btcusdt"
@@ -167,8 +185,7 @@ def test_the_pooled_forecast_beats_the_training_mean(spark, medium_data):
 
 @pytest.mark.slow
 def test_the_backtest_tests_each_period_on_the_ones_before(spark, medium_data, tmp_path):
-    examples = per_pair(read_table(spark, medium_data, "hourly_bars"), volatility_examples)
-    folds = pooled.walk_forward(examples, str(tmp_path)).toArrow().to_pandas()
+    folds = models.walk_forward_backtest(spark, medium_data, str(tmp_path)).toArrow().to_pandas()
     rows = stated(medium_data, models_sql.VOLATILITY_EXAMPLES)
     assert sorted(folds["fold"]) == [1, 2, 3, 4]
     for fold in folds.itertuples():
@@ -186,7 +203,7 @@ def test_the_backtest_tests_each_period_on_the_ones_before(spark, medium_data, t
 @pytest.mark.slow
 def test_the_classifier_summary_describes_the_written_predictions(spark, medium_data, tmp_path):
     dataset = bars.hourly_ml_dataset(spark, medium_data)
-    summary = comparison.compare_classifiers(dataset, str(tmp_path)).toArrow().to_pandas()
+    summary = models.hourly_classifier_comparison(spark, medium_data, str(tmp_path)).toArrow().to_pandas()
     rows = in_time_order(dataset).dropna(subset=[name for name in comparison.FEATURES if name != "is_anomaly"])
     train, test = rows[: len(rows) * 4 // 5], rows[len(rows) * 4 // 5 :]
     assert len(summary) == 2 * len(classifiers())
@@ -207,7 +224,7 @@ def test_the_classifier_summary_describes_the_written_predictions(spark, medium_
 
 @pytest.mark.slow
 def test_the_regressor_summary_describes_the_written_predictions(spark, medium_data, tmp_path):
-    summary = comparison.compare_regressors(bars.hourly_ml_dataset(spark, medium_data), str(tmp_path)).collect()
+    summary = models.volatility_regressor_comparison(spark, medium_data, str(tmp_path)).collect()
     target, rows = "next_24h_realized_volatility", stated(medium_data, models_sql.DATASET_WITH_VOLATILITY)
     targets = rows.dropna(subset=[target, *set(comparison.FEATURES) - {"is_anomaly"}])[target]
     train, test = targets[: len(targets) * 4 // 5], targets[len(targets) * 4 // 5 :]
@@ -232,12 +249,9 @@ def test_streamed_scores_equal_those_of_one_batch(spark, awkward_data, tmp_path)
     model = RiskModel.fit(per_pair(all_bars.where(F.col("hour_bucket") < start), volatility_examples), "random_forest")
     model.save(spark, str(tmp_path / "model"))
     scorer = RiskScorer(spark, str(tmp_path / "model"), str(tmp_path / "stream"), start)
-
-    def consume_twice(stream: DataFrame) -> None:
+    for stream in replay(spark, [table_log(awkward_data, "hourly_bars")], "hour_bucket", batch_rows=400):
         crash_before_commit(scorer.job(stream))
         scorer.job(stream).drain()
-
-    replay_in_order(all_bars, "hour_bucket", consume_twice, parts=4)
     stamped = scorer.read().where("model_name = 'random_forest' AND created_at IS NOT NULL")
     streamed = stamped.drop("model_name", "created_at")
     at_once = model.score(per_pair(all_bars, with_features)).where(F.col("hour_bucket") >= start)

@@ -28,6 +28,10 @@ from tickweave.queries.catalog import all_queries
 
 STATED = {
     runs.live_market_run: runs_sql.SUMMARIES_AFTER_ALL_FEEDS,
+    runs.continuous_market_run: runs_sql.SUMMARIES_OF_EVERY_REFRESH,
+    runs.date_folder_chain_run: runs_sql.DAYS_AND_HOURS_OF_DATE_FOLDERS,
+    runs.chain_research_run: runs_sql.FEATURE_RETURN_CORRELATIONS,
+    runs.dashboard_serving_run: runs_sql.DASHBOARD_POINTS,
     chain.transactions_range_load: chain_sql.TRANSACTIONS_RANGE_LOAD,
     chain.daily_summary_by_folder: chain_sql.DAILY_SUMMARY_BY_FOLDER,
     chain.daily_summary_by_date: chain_sql.DAILY_SUMMARY_BY_DATE,
@@ -82,6 +86,7 @@ STATED = {
     streams.stream_daily_prices: streams_sql.DAILY_PRICES,
     streams.stream_chain_anomalies: streams_sql.CHAIN_ANOMALIES,
     streams.stream_chain_bar_join: streams_sql.CHAIN_BAR_JOIN,
+    streams.stream_forecast_ledger: streams_sql.FORECAST_LEDGER,
     scores.spike_predictions_publish: scores_sql.SPIKE_PREDICTIONS,
     scores.volatility_predictions_publish: scores_sql.VOLATILITY_PREDICTIONS,
     scores.price_prediction_series: scores_sql.PRICE_PREDICTION_SERIES,
@@ -129,6 +134,17 @@ class TestSampleTables:
         assert_same_rows(results[query].result(), run_sql(data, STATED[query]))
 
 
+class TestTablesWithNullsAndRepeats:
+    """The entry points, which between them read most tables, and the evaluation of stored scores."""
+
+    tables, settings = "odd_data", {}
+    queries = [query for query in STATED if query.__module__ in (runs.__name__, scores.__name__)]
+
+    @pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+    def test_equals_its_sql(self, results, data, query):
+        assert_same_rows(results[query].result(), run_sql(data, STATED[query]))
+
+
 class TestAwkwardRowsWithThePlansOfLargeTables:
     tables, settings = "awkward_data", AS_IF_LARGE
 

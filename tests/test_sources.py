@@ -11,18 +11,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, tuples
-from tests.rows import at, transaction
+from tests.rows import at, quote, transaction
 from tickweave import schemas
-from tickweave.functions.clock import DayRange
+from tickweave.functions.clock import HOUR, DayRange
 from tickweave.operators.bars import typed_bars
+from tickweave.operators.columns import first_per_key
+from tickweave.operators.feeds import decode_quotes
 from tickweave.settings import MissingSettings
-from tickweave.sources import topics
+from tickweave.sources import periods, topics
 from tickweave.sources.archives import ArchiveSelection, read_archives, write_archive_tree
 from tickweave.sources.blocks import read_blocks
 from tickweave.sources.files import local_table, read_table
 from tickweave.sources.filesystem import child_names
 from tickweave.sources.periods import PeriodTable
-from tickweave.sources.transactions import read_transactions, write_transaction_tree
+from tickweave.sources.transactions import read_transactions, write_date_folders, write_transaction_tree
 from tickweave.workspace import materialize, scratch_folder, shared_folder
 
 EVENTS = "time timestamp, value int"
@@ -43,6 +45,18 @@ def test_only_the_day_folders_in_range_are_opened(spark, tree):
     assert tuples(days) == [("btc", 2, 2), ("btc", 4, 1), ("btc", 4, 4)]
 
 
+def test_date_folders_name_the_delivery_and_never_override_a_rows_own_date(spark, tmp_path):
+    late, undated = transaction("2026-01-01 10:00", folder="2026-01-03 00:00"), list(transaction("2026-01-02 10:00"))
+    undated[3] = None
+    rows = local_table(spark, [transaction("2026-01-01 10:00"), late, undated], schemas.TRANSACTIONS)
+    write_date_folders(rows, f"{tmp_path}/source")
+    # A folder out of range is corrupted on purpose, to show that it is not opened.
+    next(tmp_path.glob("source/date=2026-01-01/*.parquet")).write_text("not Parquet")
+    found = read_transactions(spark, f"{tmp_path}/source", "btc", DayRange(date(2026, 1, 2), 30))
+    assert tuples(found.select("chain", F.day("s3_date"), F.day("date"))) == [("btc", 2, None), ("btc", 3, 1)]
+    assert read_transactions(spark, f"{tmp_path}/source", "btc", DayRange(date(2025, 1, 1), 3)).collect() == []
+
+
 def test_missing_folders_and_chains_give_no_rows(spark, tree):
     assert read_transactions(spark, tree, "btc", DayRange(date(2025, 1, 1), 9)).collect() == []
     assert read_transactions(spark, tree, "ltc").collect() == []
@@ -80,6 +94,16 @@ def test_downloaded_archives_are_told_apart_by_their_names(spark, tmp_path):
     assert closes(ArchiveSelection(["AAAUSDT"], "2025-11", "2026-03")) == [("AAAUSDT", 1.0)]
 
 
+@pytest.mark.parametrize("larger", ["2025-12", "2026-01"])
+def test_the_earlier_month_wins_whatever_its_size_and_other_downloads_stay_shut(spark, tmp_path, larger):
+    for month, close in (("2025-12", 111), ("2026-01", 222)):
+        line = f"{int(at('2026-01-01 00:00').timestamp()) * 1000},1,2,0.5,{close},10,0,20,3,4,5,0\n"
+        (tmp_path / f"AAAUSDT-1h-{month}.csv").write_text(line * (500 if month == larger else 1))
+    (tmp_path / "BBBUSDT-1h-2026-01.csv.gz").write_text("corrupted on purpose")
+    bars = typed_bars(read_archives(spark, str(tmp_path), "1h", ArchiveSelection(["AAAUSDT"])))
+    assert tuples(bars.select("close")) == [(111.0,)]
+
+
 def test_an_archive_tree_gives_back_the_selected_lines(spark, awkward_data, tmp_path):
     lines = read_table(spark, awkward_data, "kline_rows")
     write_archive_tree(lines, str(tmp_path))
@@ -97,22 +121,47 @@ def test_a_period_table_rewrites_only_the_folders_it_is_given(spark, tmp_path):
     table.replace_folders(local_table(spark, [(at("12:00"), 3)], EVENTS))
     assert untouched and set(tmp_path.glob("period_1d=2026-01-14/*")) == untouched
     assert tuples(table.read().select("value")) == [(1,), (3,)]
-    assert tuples(table.read_from(date(2026, 1, 15)).select("value")) == [(3,)]
+    assert tuples(table.read_from(at("13:00")).select("value")) == [(3,)]
+
 
+def test_an_hourly_table_takes_any_time(spark, tmp_path):
+    times = [at("0001-01-01 00:00"), at("11:59"), at("12:00"), at("9999-12-31 23:59")]
+    table = PeriodTable(spark, str(tmp_path), EVENTS, "time", HOUR)
+    table.append(local_table(spark, zip(times, range(4)), EVENTS))
+    assert table.read().count() == len(table.periods()) == 4
+    assert tuples(table.read_from(at("12:30")).select("value")) == [(2,), (3,)]
 
-def test_a_period_table_keeps_its_period_length_and_takes_any_time(spark, tmp_path):
-    times = [at("0001-01-01 00:00"), at("12:00"), at("9999-12-31 23:59")]
-    PeriodTable(spark, str(tmp_path), EVENTS, "time", 64).append(local_table(spark, zip(times, range(3)), EVENTS))
-    reopened = PeriodTable(spark, str(tmp_path), EVENTS, "time", period_days=1)
-    assert reopened.period_days == 64
-    assert reopened.read().count() == 3
-    assert tuples(reopened.read_from(date(2026, 1, 15)).select("value")) == [(1,), (2,)]
+
+def test_compaction_merges_the_loads_of_past_days_and_may_stop_halfway(spark, tmp_path, monkeypatch):
+    table = PeriodTable(spark, str(tmp_path), EVENTS, "time")
+
+    def loads_after(value: int) -> list[int]:
+        table.append(local_table(spark, [(at("2026-01-14 10:00"), value), (at("10:00"), -value)], EVENTS))
+        table.compact(before=at("10:00"))
+        assert sorted(row.value for row in table.read().collect()) == [*range(-value, 0), *range(1, value + 1)]
+        return [len(list(day.glob("load=*"))) for day in sorted(tmp_path.glob("period_*"))]
+
+    assert loads_after(1) == [1, 1]
+    with monkeypatch.context() as stopped:
+        stopped.setattr(periods, "remove_folder", lambda *_: None)
+        assert loads_after(2) == [3, 2]
+    assert loads_after(3) == [1, 3]
+    monkeypatch.setattr(periods, "_RUN", "another-process")
+    assert loads_after(4) == [2, 4]
 
 
 def test_messages_survive_the_record_format_of_a_topic(spark):
     messages = local_table(spark, [("港", '{"symbol":"港"}')], "symbol string, payload string")
-    delivered = topics.to_records(messages).withColumns({"offset": F.lit(4), "timestamp": F.lit(at("10:00"))})
-    assert tuples(topics.from_records(delivered)) == [(4, at("10:00"), '{"symbol":"港"}')]
+    place = {"partition": F.lit(0), "offset": F.lit(4), "timestamp": F.lit(at("10:00"))}
+    delivered = topics.from_records(topics.to_records(messages).withColumns(place))
+    assert tuples(delivered.drop("arrival")) == [(4, at("10:00"), '{"symbol":"港"}')]
+
+
+def test_the_earlier_record_wins_across_partitions_whatever_its_offset(spark):
+    sent = [(0, *quote(7, "10:01", "A", 2.0, "10:00")), (1, *quote(900, "10:00", "A", 1.0, "10:00"))]
+    records = local_table(spark, sent, "partition int, offset long, timestamp timestamp, value string")
+    messages = topics.from_records(records)
+    assert first_per_key(decode_quotes(messages), schemas.TICK_KEY, "arrival").first()["avg_price"] == 1.0
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -6,6 +6,8 @@ import math
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, physical_plan, tuples
@@ -15,7 +17,7 @@ from tickweave.operators.columns import MissingColumns
 from tickweave.operators.ticks import TimeSpans
 from tickweave.settings import MissingSettings, session_settings
 from tickweave.sources.database import Database, embedded_settings
-from tickweave.sources.files import local_table
+from tickweave.sources.files import local_table, read_table
 from tickweave.sources.serving import CRYPTO_SUMMARY, SnapshotTable, open_store
 from tickweave.sources.tick_table import DatabaseTickTable, FolderTickTable
 
@@ -74,6 +76,19 @@ def test_rows_that_do_not_fit_are_refused_before_any_is_removed(spark, settings)
     assert tuples(store.read(NUMBERS)) == [(1.0, "old")]
 
 
+def test_a_failing_replace_leaves_the_old_rows_and_an_empty_one_the_definition(spark, settings):
+    store = open_store(spark, settings)
+    assert not store.exists(NUMBERS)
+    store.replace(NUMBERS, local_table(spark, [(1.0, "old")], NUMBERS.schema))
+    amount = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("failed on purpose")).alias("amount")
+    with pytest.raises(Exception, match="failed on purpose"):
+        store.replace(NUMBERS, spark.range(4, numPartitions=4).select(amount))
+    assert tuples(store.read(NUMBERS)) == [(1.0, "old")]
+    assert tuples(store.replace(NUMBERS, store.read(NUMBERS).withColumn("amount", F.lit(2)))) == [(2.0, "old")]
+    assert store.replace(NUMBERS, local_table(spark, [], "amount int")).collect() == []
+    assert store.exists(NUMBERS) and store.read(NUMBERS).columns == ["amount", "note"]
+
+
 def test_a_table_can_be_renamed_by_a_setting(spark, settings):
     renaming = open_store(spark, settings | {"table.numbers": "figures"})
     renaming.replace(NUMBERS, local_table(spark, [(1,)], "amount int"))
@@ -105,19 +120,37 @@ def test_settings_come_from_the_session(spark, configure):
     assert session_settings(spark)["table.numbers"] == "figures"
 
 
-def test_a_write_doubled_by_a_retried_task_is_repeated(spark, database, monkeypatch):
-    rows = local_table(spark, [(1.0, "once")], NUMBERS.schema)
+@pytest.mark.parametrize("write", [Database.append, Database.replace])
+def test_a_task_that_runs_twice_adds_its_rows_once(spark, database, monkeypatch, write):
     database.define("numbers", NUMBERS.schema)
-    count, retries = Database.row_count, [rows]
-
-    def count_after_retry(self: Database, table: str) -> int:
-        if retries:
-            self.append(retries.pop(), table)
-        return count(self, table)
-
-    monkeypatch.setattr(Database, "row_count", count_after_retry)
-    database.replace(rows, "numbers")
-    assert tuples(database.read("numbers")) == [(1.0, "once")]
+    save, retries = DataFrameWriter.save, [1]
+
+    def save_with_a_retry(writer: DataFrameWriter) -> None:
+        for _ in range(1 + len(retries)):
+            save(writer)
+        retries.clear()
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_with_a_retry)
+    write(database, local_table(spark, [(1.0, "twin"), (1.0, "twin")], NUMBERS.schema), "numbers")
+    assert tuples(database.read("numbers")) == [(1.0, "twin")] * 2
+    assert tuples(database.read("sys.systables").where("tabletype = 'T'").select("tablename")) == [("NUMBERS",)]
+
+
+def test_the_database_refuses_a_second_tick_with_one_key_and_keeps_its_rows(spark, database):
+    table = DatabaseTickTable(database)
+    ticks = tick_rows(spark, ("A", "crypto", 1.0, "10:00"), ("A ", "crypto", 2.0, "10:00"))
+    table.replace(ticks)
+    with pytest.raises(Py4JJavaError, match="PRICE_TICKS_KEY"):
+        table.replace(ticks.union(ticks))
+    assert_same_rows(table.read(), ticks)
+
+
+def test_a_look_up_over_many_days_pushes_its_type_and_skips_the_longest_gaps(spark, tiny_data):
+    times = ["2020-01-01 00:00", *(f"2026-01-{day:02} 10:00" for day in range(1, 30))]
+    cover = TimeSpans.of(tick_rows(spark, *(("A", "index", 1.0, time) for time in times))).cover()
+    assert "GreaterThanOrEqual(type,index)" in physical_plan(read_table(spark, tiny_data, "price_ticks").where(cover))
+    others = tick_rows(spark, *(("B", "index", 1.0, time) for time in ["2023-01-01 00:00", *times]))
+    assert others.where(cover).count() == len(times)
 
 
 def test_the_first_write_of_a_key_wins(spark, tick_table):

@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.awkward import write_table
 from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.rows import at, quote, tick_rows, transaction
 from tests.streams import Inbox, consecutive, feed_with_a_crash, scattered
 from tickweave import schemas
 from tickweave.functions.clock import DayRange
-from tickweave.queries import chain_sql, feeds, feeds_sql, streams_sql
+from tickweave.queries import chain, chain_sql, feeds, feeds_sql, streams_sql
 from tickweave.queries.inputs import coin_transactions
 from tickweave.sources.files import local_table, read_table, table_path
 from tickweave.sources.tick_table import FolderTickTable
 from tickweave.streaming import ingest, tick_tables
 from tickweave.streaming.chain_tables import ChainAlerts, DailySummaryTable, chain_bar_table
 from tickweave.streaming.closed_hours import ClosedHourSummary
-from tickweave.streaming.jobs import StreamJob, replay_in_order
+from tickweave.streaming.jobs import StreamJob, drain_each
+from tickweave.streaming.ledger import forecast_ledger
 from tickweave.streaming.quotes import AsReceivedSummary, QuoteDeduplicator
+from tickweave.streaming.replay import Log, replay
 
 TICK_TABLES = {
     "symbols": (lambda ticks, assets, path: tick_tables.symbol_summary_table(ticks, path), streams_sql.SYMBOL_SUMMARY),
     "groups": (tick_tables.group_summary_table, streams_sql.GROUP_SUMMARY),
-    "bars": (lambda ticks, assets, path: tick_tables.bar_table(ticks, path, 8), streams_sql.FIVE_MINUTE_BARS),
-    "days": (lambda ticks, assets, path: tick_tables.daily_price_table(ticks, path, 8), streams_sql.DAILY_PRICES),
+    "bars": (lambda ticks, assets, path: tick_tables.bar_table(ticks, path), streams_sql.FIVE_MINUTE_BARS),
+    "days": (lambda ticks, assets, path: tick_tables.daily_price_table(ticks, path), streams_sql.DAILY_PRICES),
 }
 
 
@@ -56,24 +60,73 @@ def test_a_running_summary_joins_hours_across_midnight_and_leaves_other_days_alo
 
     try:
         counts_after("2026-01-10 12:00", "2026-01-14 23:50")
-        old_files = set(tmp_path.glob("table/current/*2026-01-10/*"))
+        old_files = set(tmp_path.glob("table/current/*2026-01-10*/*"))
         assert counts_after("00:10")[at("00:15")] == 2
         counts = counts_after("2026-01-14 23:55")
     finally:
         query.stop()
     assert [counts[at(time)] for time in ("2026-01-14 23:55", "00:00", "00:15", "00:55", "01:10")] == [1, 2, 3, 2, 1]
     assert sum(counts.values()) == 4 * 12
-    assert old_files and set(tmp_path.glob("table/current/*2026-01-10/*")) == old_files
-
-
-def test_closed_hours_are_emitted_once_and_count_ticks_within_the_delay(spark, tmp_path):
-    inbox = Inbox(tick_rows(spark), tmp_path / "inbox")
-    summary = ClosedHourSummary(spark, str(tmp_path), delay="10 minutes")
-    arrivals = [["10:01", "10:12"], ["10:04", "10:16"], ["10:02", "10:26"]]
-    parts = [tick_rows(spark, *(("A", "crypto", 1.0, time) for time in times)) for times in arrivals]
+    assert old_files and set(tmp_path.glob("table/current/*2026-01-10*/*")) == old_files
+
+
+def test_the_work_of_a_batch_does_not_grow_through_a_day(spark, tmp_path):
+    table = tick_tables.symbol_summary_table(tick_rows(spark), str(tmp_path))
+    written = []
+    for hour in range(8):
+        before = set(tmp_path.rglob("*.parquet"))
+        # Hours out of reach are corrupted on purpose, so that a merge that read them would fail.
+        for file in tmp_path.glob(f"*/*_{hour - 2:02}/**/*.parquet"):
+            file.write_text("not Parquet")
+        table.merge(tick_rows(spark, *(("A", "crypto", 1.0, f"{hour:02}:{minute}") for minute in (10, 30, 50))), hour)
+        written.append(sum(pq.read_metadata(file).num_rows for file in set(tmp_path.rglob("*.parquet")) - before))
+    assert len(set(written[1:])) == 1
+
+
+def test_the_partials_of_an_hour_are_folded_into_two_files(spark, tmp_path):
+    table = tick_tables.bar_table(tick_rows(spark), str(tmp_path))
+    for batch in (0, 1, 2, 2, 3):
+        table.merge(tick_rows(spark, ("A", "crypto", 5.0 - batch, f"10:0{batch}")), batch)
+    assert tuples(table.read().select("open", "high", "low", "close", "tick_count")) == [(5, 5, 2, 2, 4)]
+    assert [pq.read_metadata(file).num_rows for file in tmp_path.glob("partials/**/*.parquet")] == [1, 1]
+
+
+def test_closed_hours_are_emitted_once_and_no_wrong_clock_costs_another_tick(spark, tmp_path):
+    def batch(*ticks: tuple[str, str]) -> DataFrame:
+        rows = [(0, at(received), "A", "crypto", 1.0, at(time), None) for time, received in ticks]
+        return local_table(spark, rows, schemas.TICK_ARRIVALS)
+
+    inbox, summary = Inbox(batch(), tmp_path / "inbox"), ClosedHourSummary(spark, str(tmp_path))
+    parts = [
+        batch(("10:01", "10:01"), ("2027-01-15 10:00", "10:02"), ("10:12", "10:12")),
+        batch(("10:04", "10:14"), ("10:17", "10:16")),
+        batch(("10:02", "10:20"), ("10:26", "10:26")),
+    ]
     feed_with_a_crash(inbox, parts, lambda: summary.job(inbox.stream))
+    summary.drain(inbox.stream)
     counts = tuples(summary.read().select("summary_time", "tick_count"))
     assert sorted(counts) == [(at("10:05"), 2), (at("10:10"), 2), (at("10:15"), 3)]
+    assert summary.report() == {"ahead": 1, "late": 1}
+
+
+def test_settling_a_forecast_changes_neither_its_id_nor_its_load_time(spark, tmp_path):
+    def batch(*scores: tuple) -> DataFrame:
+        rows = [(run, label, "m", at(time), close, 0.0, up, odds) for run, label, time, close, up, odds in scores]
+        return local_table(spark, rows, schemas.INPUT_TABLES["classifier_scores"])
+
+    direction, day_before = "next_24h_direction", "2026-01-14 10:00"
+    inbox = Inbox(batch(), tmp_path / "inbox")
+    ledger = forecast_ledger(inbox.stream, str(tmp_path / "ledger"))
+    feed_with_a_crash(inbox, [batch((1, direction, day_before, 5.0, 1.0, [0.4, 0.6]))], ledger.job)
+    [opened] = records(ledger.read())
+    assert (opened["forecast_time"], opened["actual_price_at_forecast"]) == (at("10:00"), None)
+
+    closes = [(1, "10:00", 7.0), (1, "10:00", 6.0), (2, "10:00", 9.0), (1, "11:00", 8.0)]
+    prices = [(run, "another label", time, close) for run, time, close in closes]
+    surer = batch((1, direction, day_before, 5.0, 0.0, [0.7, 0.3]), (1, direction, day_before, 5.0, 1.0, None))
+    feed_with_a_crash(inbox, [surer, batch(*((*price, 1.0, None) for price in prices))], ledger.job)
+    changes = {"is_up_predicted": False, "confidence_score": 0.7, "actual_price_at_forecast": 7.0}
+    assert records(ledger.read()) == [opened | changes]
 
 
 def test_chain_alerts_take_transactions_in_any_order(spark, awkward_data, tmp_path):
@@ -81,7 +134,7 @@ def test_chain_alerts_take_transactions_in_any_order(spark, awkward_data, tmp_pa
     inbox = Inbox(transactions, tmp_path / "inbox")
 
     def table() -> ChainAlerts:
-        return ChainAlerts(inbox.stream, str(tmp_path / "table"), period_days=8)
+        return ChainAlerts(inbox.stream, str(tmp_path / "table"))
 
     feed_with_a_crash(inbox, scattered(transactions), lambda: table().job())
     assert_same_rows(table().alerts(), run_sql(awkward_data, streams_sql.CHAIN_ANOMALIES))
@@ -103,7 +156,7 @@ def test_late_rows_of_an_earlier_day_withdraw_an_alert(spark, tmp_path):
 def test_bars_meet_chain_hours_whichever_stream_runs_ahead(spark, awkward_data, tmp_path):
     transactions, bars = coin_transactions(spark, awkward_data), read_table(spark, awkward_data, "hourly_bars")
     chain_inbox, bar_inbox = Inbox(transactions, tmp_path / "chain"), Inbox(bars, tmp_path / "bars")
-    table = chain_bar_table(chain_inbox.stream, bar_inbox.stream, str(tmp_path / "table"), period_days=8)
+    table = chain_bar_table(chain_inbox.stream, bar_inbox.stream, str(tmp_path / "table"))
     early_bars, late_bars = scattered(bars, 2)
     feed_with_a_crash(bar_inbox, [early_bars], table.job)
     assert table.read().collect() == []
@@ -115,7 +168,7 @@ def test_bars_meet_chain_hours_whichever_stream_runs_ahead(spark, awkward_data,
 def test_folder_merges_may_repeat_overlap_and_come_out_of_order(spark, awkward_data, tmp_path):
     recent, older = DayRange.between(date(2026, 1, 5), date.max), DayRange.between(date.min, date(2026, 1, 9))
     for folders in (recent, older, older):
-        table = DailySummaryTable(spark, str(tmp_path), period_days=8)
+        table = DailySummaryTable(spark, str(tmp_path))
         table.merge_folders(coin_transactions(spark, awkward_data).where(folders.holds(F.col("s3_date"))))
     assert_same_rows(table.read(), run_sql(awkward_data, chain_sql.LATE_FOLDER_REFRESH))
 
@@ -130,6 +183,15 @@ def test_a_folder_merge_touches_only_the_dates_it_holds(spark, tmp_path):
     assert tuples(days) == [(1, 2, 1, 2.0), (2, 1, 0, 1.0)]
 
 
+def test_the_refresh_query_leaves_the_files_of_other_dates_alone(spark, tmp_path):
+    days = [transaction(f"2026-01-0{day} 10:00") for day in (1, 2, 3)]
+    late = transaction("2026-01-02 11:00", folder="2026-01-14 00:00")
+    write_table(str(tmp_path), "chain_transactions", [*days, late])
+    files = sorted(chain.late_folder_refresh(spark, str(tmp_path)).inputFiles())
+    first, second, third = (file.rpartition("part-")[2].partition("-")[2] for file in files)
+    assert first == third != second
+
+
 FEEDS = {
     "quotes": ("quote_messages", "message_id", feeds_sql.QUOTE_TOPIC_INGEST),
     "mini-tickers": ("socket_frames", "frame_id", feeds_sql.MINI_TICKER_INGEST),
@@ -182,37 +244,58 @@ def test_the_deduplicator_keeps_first_messages_forgets_old_keys_and_counts_late_
     def batch(*rows: tuple) -> DataFrame:
         return local_table(spark, rows, schemas.QUOTE_MESSAGES)
 
-    inbox, quotes = Inbox(batch(), tmp_path / "inbox"), QuoteDeduplicator(spark, str(tmp_path), delay="30 minutes")
+    inbox, quotes = Inbox(batch(), tmp_path / "inbox"), QuoteDeduplicator(spark, str(tmp_path), timedelta(minutes=30))
     first = batch(quote(2, "10:00", "A", 2, "10:00"), quote(1, "10:00", "A", 1, "10:00"))
     second = batch(quote(3, "10:01", "A", 3, "10:00"), quote(4, "12:00", "B", 4, "12:00"))
     feed_with_a_crash(inbox, [first, second], lambda: quotes.job(inbox.stream))
 
     inbox.deliver(batch(*(quote(n, "12:01", "A", n, "10:00") for n in (5, 6)), quote(7, "12:01", "C", 7, "11:30:01")))
-    assert quotes.drain(inbox.stream) == 2
+    quotes.job(inbox.stream).drain()
     assert tuples(quotes.read().select("symbol", "message_id", "avg_price")) == [("A", 1, 1), ("B", 4, 4), ("C", 7, 7)]
 
     inbox.deliver(batch(quote(8, "15:00", "D", 8, "15:00")))
-    assert {state.numRowsTotal for state in quotes.job(inbox.stream).drain().lastProgress.stateOperators} == {1}
+    quotes.job(inbox.stream).drain()
+    assert tuples(quotes.remembered_keys().select("symbol")) == [("D",)]
+    assert QuoteDeduplicator(spark, str(tmp_path)).report() == 2
 
 
-def test_the_deduplicator_passes_every_timely_key_of_the_topic(spark, small_data):
+def test_the_deduplicator_passes_every_timely_key_however_the_topic_is_cut(spark, small_data):
     firsts = run_sql(small_data, feeds_sql.FIRST_QUOTES)
     passed = tuples(feeds.stream_quote_dedupe(spark, small_data))
+    assert passed == tuples(feeds.stream_quote_dedupe(spark, small_data, batch_rows=500))
     assert len(passed) == len(set(passed))
     assert {row[:-1] for row in tuples(firsts) if not row[-1]} <= set(passed) <= {row[:-1] for row in tuples(firsts)}
 
 
-def test_a_replay_delivers_every_row_once_and_in_order(spark, tmp_path):
-    positions = [None, *range(30), *range(2**62, 2**62 + 10)]
-    log = local_table(spark, [(position,) for position in positions], "position bigint").repartition(3)
-    batches = []
+def replayed(spark, folder, batch_rows: int) -> tuple[list[list], set[str]]:
+    """The batches of positions that a replay of the log in a folder delivers, and the files that they came from."""
+    batches, files = [], set()
 
     def note(rows: DataFrame, batch: int) -> None:
-        batches.append([row["position"] for row in records(rows.orderBy("position"))])
+        found = rows.orderBy("position").collect()
+        batches.append([row.position for row in found])
+        files.update(row.file_path for row in found)
+
+    log = Log(f"{folder}/log", "position bigint, note string", lambda rows: rows.where("note = 'used'").drop("note"))
+    streams = (stream.select("*", "_metadata.file_path") for stream in replay(spark, [log], "position", batch_rows))
+    drain_each(streams, lambda stream: StreamJob(stream, note, f"{folder}/progress"))
+    return batches, files
 
-    def consume(stream: DataFrame) -> None:
-        StreamJob(stream, note, str(tmp_path / "progress")).drain()
 
-    replay_in_order(log, "position", consume, parts=4)
-    assert len(batches) == 4
-    assert [position for batch in batches for position in batch] == positions
+def test_a_replay_of_mixed_files_copies_only_what_is_used_and_delivers_it_in_order(spark, tmp_path):
+    positions = [None, *range(30), *range(2**62, 2**62 + 10)]
+    rows = [(position, note) for position in positions for note in ("used", "other")]
+    local_table(spark, rows, "position bigint, note string").repartition(3).write.parquet(f"{tmp_path}/log")
+    batches, files = replayed(spark, tmp_path, batch_rows=11)
+    assert len(batches) == 4 and [position for batch in batches for position in batch] == positions
+    copy = spark.read.parquet(*files)
+    assert copy.columns == ["position"] and copy.count() == len(positions)
+
+
+def test_a_replay_of_consecutive_files_reads_them_where_they_lie(spark, tmp_path):
+    for first in (20, 0, 30, 10):
+        rows = spark.range(first, first + 10, numPartitions=1).toDF("position").withColumn("note", F.lit("used"))
+        rows.write.mode("append").parquet(f"{tmp_path}/log")
+    batches, files = replayed(spark, tmp_path, batch_rows=25)
+    assert batches == [list(range(20)), list(range(20, 40))]
+    assert all(f"{tmp_path}/log/" in file for file in files)

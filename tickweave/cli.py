@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import logging
 import signal
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tickweave import schemas
 from tickweave.functions.clock import DayRange
 from tickweave.operators.datasets import DEFAULT_CHAIN, DEFAULT_SYMBOL
-from tickweave.operators.feeds import encode_quotes
+from tickweave.operators.feeds import QUOTE_FEED, encode_quotes, feed_messages
 from tickweave.operators.market_features import SPIKE_QUANTILE
 from tickweave.operators.pair_statistics import RISK_QUANTILE
 from tickweave.operators.predictions import BOOSTED_TREES, RANDOM_FOREST
-from tickweave.plans import chain, daily_chain, hourly_risk, live_market, market
+from tickweave.plans import chain, daily_chain, dashboards, hourly_risk, live_market, market, research
+from tickweave.plans.market_service import MarketService
 from tickweave.plans.stages import StageFailed
 from tickweave.queries.catalog import all_queries
 from tickweave.session import build_session
-from tickweave.settings import MissingSettings, require_settings, session_settings
+from tickweave.settings import MissingSettings, require_settings, section, session_settings
 from tickweave.sources.archives import ArchiveSelection
 from tickweave.sources.database import Database
-from tickweave.sources.files import write_parquet
+from tickweave.sources.files import export_csv, write_parquet
 from tickweave.sources.serving import open_store
 from tickweave.sources.tick_table import DatabaseTickTable, FolderTickTable, TickTable
 from tickweave.sources.topics import stream_topic, write_lines, write_topic
@@ -34,14 +36,14 @@ log = logging.getLogger(__name__)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status: 1 if a stage failed or a setting is missing."""
+    """Run one job and return the exit status: 1 if a stage failed or a setting or table is missing."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickweave").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"tickweave-{arguments.job}")
     try:
         arguments.run(spark, arguments, session_settings(spark) | dict(arguments.set))
-    except (StageFailed, MissingSettings) as error:
+    except (StageFailed, MissingSettings, dashboards.MissingTable) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -78,20 +80,59 @@ def _run_hourly(spark: SparkSession, arguments: argparse.Namespace, settings: Ma
     job.run(arguments.skip, arguments.rebuild_chain)
 
 
+def _run_research(spark: SparkSession, arguments: argparse.Namespace, settings: Mapping[str, str]) -> None:
+    job = research.ResearchJob(spark, arguments.source, arguments.archives, arguments.output, arguments.chain)
+    job.run(arguments.skip)
+
+
 def _run_live(spark: SparkSession, arguments: argparse.Namespace, settings: Mapping[str, str]) -> None:
+    quotes = _quote_stream(spark, arguments, settings)
+    frames = stream_parquet(spark, arguments.frames, schemas.SOCKET_FRAMES)
     job = live_market.LiveMarketJob(
-        quotes=_quote_stream(spark, arguments, settings),
-        frames=stream_parquet(spark, arguments.frames, schemas.SOCKET_FRAMES, in_order=True),
+        waiting=lambda feed: [quotes if feed == QUOTE_FEED else frames],
         assets=spark.read.schema(schemas.ASSETS).parquet(arguments.assets),
         ticks=_tick_table(spark, settings),
         store=open_store(spark, settings),
         folder=arguments.output,
     )
-    previous = signal.signal(signal.SIGTERM, lambda number, frame: job.stop())
+    with _on_termination(job.stop):
+        job.run(arguments.cycles, arguments.refresh_time, arguments.interval, arguments.retry)
+
+
+def _run_service(spark: SparkSession, arguments: argparse.Namespace, settings: Mapping[str, str]) -> None:
+    quotes = _quote_stream(spark, arguments, settings)
+    frames = stream_parquet(spark, arguments.frames, schemas.SOCKET_FRAMES)
+    service = MarketService(
+        assets=spark.read.schema(schemas.ASSETS).parquet(arguments.assets),
+        ticks=_tick_table(spark, settings),
+        store=open_store(spark, settings),
+        folder=arguments.output,
+        interval_seconds=arguments.interval,
+        retry_seconds=arguments.retry,
+        settle_seconds=arguments.settle,
+    )
+    with _on_termination(service.stop):
+        service.serve(feed_messages(quotes).union(feed_messages(frames)))
+
+
+def _run_view(spark: SparkSession, arguments: argparse.Namespace, settings: Mapping[str, str]) -> None:
+    ticks = _tick_table(spark, settings) if section(settings, "ticks.") else None
+    dashboard = dashboards.Dashboard(open_store(spark, settings), ticks, arguments.symbol)
+    rows = dashboard.view(arguments.name, arguments.series)
+    if arguments.csv:
+        export_csv(rows, arguments.csv, ["time"])
+    else:
+        rows.show(truncate=False)
+
+
+@contextmanager
+def _on_termination(stop: Callable[[], None]) -> Iterator[None]:
+    previous = {number: signal.signal(number, lambda *_: stop()) for number in (signal.SIGTERM, signal.SIGINT)}
     try:
-        job.run(arguments.cycles, arguments.refresh_time, arguments.interval)
+        yield
     finally:
-        signal.signal(signal.SIGTERM, previous)
+        for number, handler in previous.items():
+            signal.signal(number, handler)
 
 
 def _run_load_bars(spark: SparkSession, arguments: argparse.Namespace, settings: Mapping[str, str]) -> None:
@@ -154,17 +195,25 @@ def _parser() -> argparse.ArgumentParser:
     hourly.add_argument("--risk-quantile", type=float, default=RISK_QUANTILE, help="volatility from here on is high")
     hourly.add_argument("--model", choices=[BOOSTED_TREES, RANDOM_FOREST], default=BOOSTED_TREES, help="to publish")
 
-    live = add_job("live", _run_live, "three feeds into the tick table, and the trailing-hour summaries")
-    quotes = live.add_mutually_exclusive_group(required=True)
-    quotes.add_argument("--quotes", help="folder in which quote messages arrive")
-    quotes.add_argument("--quote-topic", help="Kafka topic of the quote messages")
-    live.add_argument("--frames", required=True, help="folder in which socket frames arrive")
-    live.add_argument("--assets", required=True, help="table of asset descriptions and watchlists")
-    live.add_argument("--output", required=True, help="folder for the feeds' progress and rejected messages")
-    live.add_argument("--interval", type=float, default=live_market.REFRESH_SECONDS, help="seconds between refreshes")
+    study = add_job("research", _run_research, "chain features, daily returns and their correlations, with CSV exports")
+    _add_stage_options(study, research.STAGES)
+    study.add_argument("--archives", required=True, help="folder of monthly archives of daily bars")
+
+    live = add_job("live", _run_live, "in cycles: three feeds into the tick table, then the trailing-hour summaries")
+    _add_feed_options(live)
     live.add_argument("--refresh-time", type=datetime.fromisoformat, help="time of the first refresh; default now")
     live.add_argument("--cycles", type=int, help="stop after so many refreshes; default never")
 
+    service = add_job("service", _run_service, "the live job with feeds that run between and during refreshes")
+    _add_feed_options(service)
+    service.add_argument("--settle", type=int, default=30, help="seconds to wait for messages in flight (%(default)s)")
+
+    view = add_job("view", _run_view, "a dashboard view, or one series of it, from the serving tables")
+    view.add_argument("name", choices=dashboards.VIEWS, metavar="NAME", help="one of: %(choices)s")
+    view.add_argument("--series", help="one series of the view; default all")
+    view.add_argument("--symbol", default=DEFAULT_SYMBOL, help="pair that prices the coin (%(default)s)")
+    view.add_argument("--csv", help="folder to overwrite with all rows in time order; default show the first")
+
     bars = add_job("load-bars", _run_load_bars, "type the hourly bars of monthly archives")
     bars.add_argument("--archives", required=True, help="folder of monthly bar archives")
     bars.add_argument("--output", required=True, help="Parquet folder to overwrite with the bars")
@@ -190,13 +239,28 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_feed_options(job: argparse.ArgumentParser) -> None:
+    quotes = job.add_mutually_exclusive_group(required=True)
+    quotes.add_argument("--quotes", help="folder in which quote messages arrive")
+    quotes.add_argument("--quote-topic", help="Kafka topic of the quote messages")
+    job.add_argument("--frames", required=True, help="folder in which socket frames arrive")
+    job.add_argument("--assets", required=True, help="table of asset descriptions and watchlists")
+    job.add_argument("--output", required=True, help="folder for the job's progress")
+    job.add_argument("--interval", type=int, default=live_market.REFRESH_SECONDS, help="seconds between refreshes")
+    job.add_argument("--retry", type=float, default=live_market.RETRY_SECONDS, help="seconds to wait after a failure")
+
+
 def _add_chain_options(job: argparse.ArgumentParser, folders: DayRange, stages: Sequence[str]) -> None:
-    job.add_argument("--source", required=True, help="tree of raw transaction folders")
-    job.add_argument("--output", required=True, help="folder for the results of the stages")
+    _add_stage_options(job, stages)
     job.add_argument("--start", type=date.fromisoformat, default=folders.start, help="first day folder (%(default)s)")
     job.add_argument("--days", type=int, default=folders.days, help="number of day folders (%(default)s)")
-    job.add_argument("--chain", default=DEFAULT_CHAIN, help="chain to follow (%(default)s)")
     job.add_argument("--symbol", default=DEFAULT_SYMBOL, help="pair that prices its coin (%(default)s)")
+
+
+def _add_stage_options(job: argparse.ArgumentParser, stages: Sequence[str]) -> None:
+    job.add_argument("--source", required=True, help="raw transactions: chain=/s3_date= folders, or date= folders")
+    job.add_argument("--output", required=True, help="folder for the results of the stages")
+    job.add_argument("--chain", default=DEFAULT_CHAIN, help="chain to follow (%(default)s)")
     job.set_defaults(skip=[])
     for stage in stages:
         job.add_argument(f"--skip-{stage}", dest="skip", action="append_const", const=stage, help="keep what it stored")

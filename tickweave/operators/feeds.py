@@ -6,6 +6,8 @@ by which the first of several ticks with one key is chosen.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tickweave.functions.fields import epoch_milliseconds, finite_number, offset
 from tickweave.functions.messages import decode_json, json_text
 from tickweave.functions.numbers import holds, is_finite
 from tickweave.operators.assets import on_watchlist
-from tickweave.operators.columns import computed_once, named
+from tickweave.operators.columns import computed_once, named, present_columns
 from tickweave.operators.ticks import CRYPTO, HK_STOCK, INDEX, US_STOCK, TimeSpans, mark_stored, priced
 from tickweave.schemas import TICK_COLUMNS, TICK_KEY
 from tickweave.workspace import materialize
@@ -24,6 +26,8 @@ QUOTE = "struct<symbol: variant, price: string, timestamp: string, type: variant
 MINI_TICKER = "struct<s: variant, c: string, E: string>"
 TRADE = "struct<T: string, S: variant, p: string>"
 
+QUOTE_FEED, MINI_TICKER_FEED, TRADE_FEED = "quote", "mini_ticker", "trade"
+
 _PUBLISHED_QUOTE = "symbol string, price double, timestamp string, type string"
 _QUOTE_TIME = {"timestampFormat": "yyyy-MM-dd HH:mm:ss", "timeZone": "UTC"}
 _QUOTE_DIGITS = 3
@@ -62,7 +66,8 @@ def decode_quotes(messages: DataFrame) -> DataFrame:
         .when(~holds(F.col("avg_price") != 0), "no price")
         .when(F.col("window_start").isNull(), "no time")
     )
-    return decoded.withColumns({"arrival": F.col("message_id"), "rejection": rejection}).drop("malformed")
+    arrival = F.col("arrival" if "arrival" in messages.columns else "message_id")
+    return decoded.withColumns({"arrival": arrival, "rejection": rejection}).drop("malformed")
 
 
 def accepted(quotes: DataFrame) -> DataFrame:
@@ -74,14 +79,38 @@ def mini_ticker_ticks(frames: DataFrame, assets: DataFrame) -> DataFrame:
     """Ticks of the watched crypto pairs in the frames of the mini-ticker feed, at their event times."""
     item = F.col("item")
     tick = _tick(json_text(item["s"]), F.lit(CRYPTO), finite_number(item["c"]), epoch_milliseconds(item["E"]))
-    return on_watchlist(_complete(_frame_items(frames, "mini_ticker", MINI_TICKER), tick), assets, CRYPTO)
+    return on_watchlist(_complete(_frame_items(frames, MINI_TICKER_FEED, MINI_TICKER), tick), assets, CRYPTO)
 
 
 def trade_ticks(frames: DataFrame) -> DataFrame:
     """Ticks of the trades in the frames of the US stock feed, at the time their frame arrived."""
     item = F.col("item")
     tick = _tick(json_text(item["S"]), F.lit(US_STOCK), finite_number(item["p"]), F.col("received_at"))
-    return _complete(_frame_items(frames, "trade", TRADE).where(item["T"] == "t"), tick)
+    return _complete(_frame_items(frames, TRADE_FEED, TRADE).where(item["T"] == "t"), tick)
+
+
+def feed_messages(log: DataFrame) -> DataFrame:
+    """Quote messages or socket frames in one shape, so that one stream can carry all feeds.
+
+    A frame of an unknown feed has no feed and no payload here, but still tells the time.
+    """
+    if "frame_id" not in log.columns:
+        return log.select(F.lit(QUOTE_FEED).alias("feed"), "message_id", "received_at", "payload")
+    known = F.col("feed").isin(MINI_TICKER_FEED, TRADE_FEED)
+    feed, payload = (F.when(known, F.col(name)).alias(name) for name in ("feed", "payload"))
+    return log.select(feed, F.col("frame_id").alias("message_id"), "received_at", payload)
+
+
+def received_ticks(messages: DataFrame, assets: DataFrame) -> DataFrame:
+    """The ticks of ``feed_messages``. They arrive by ``received_at``; in a tie quotes come first and trades last."""
+    frames = messages.withColumnRenamed("message_id", "frame_id")
+    quotes = accepted(decode_quotes(messages.where(F.col("feed") == QUOTE_FEED)))
+    quotes = quotes.withColumn("arrival", F.struct(F.col("message_id").alias("frame_id"), F.lit(0).alias("position")))
+    ranked = (
+        ticks.select(*TICK_COLUMNS, "received_at", F.struct("received_at", F.lit(rank), "arrival").alias("arrival"))
+        for rank, ticks in enumerate([quotes, mini_ticker_ticks(frames, assets), trade_ticks(frames)])
+    )
+    return reduce(DataFrame.union, ranked)
 
 
 def history_ticks(history: DataFrame) -> DataFrame:
@@ -144,7 +173,8 @@ def _tick(symbol: Column, asset_type: Column, price: Column, start: Column, end:
 
 
 def _complete(rows: DataFrame, tick: list[Column]) -> DataFrame:
-    return priced(computed_once(rows.select(*tick, "arrival"))).where(F.col("window_start").isNotNull())
+    ticks = computed_once(rows.select(*tick, *present_columns(rows, ["arrival", "received_at"])))
+    return priced(ticks).where(F.col("window_start").isNotNull())
 
 
 def _frame_items(frames: DataFrame, feed: str, schema: str) -> DataFrame:

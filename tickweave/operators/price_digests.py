@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.clock import FIVE_MINUTES, HOUR, floor_time, shift_time
+from tickweave.functions.clock import FIVE_MINUTES, HOUR, floor_time, shift_time, utc_date
 from tickweave.functions.exact import SUM_PARTS, join_parts, sum_parts
 from tickweave.operators.columns import named, present_columns
 
@@ -66,17 +66,38 @@ def slot_digests(ticks: DataFrame, exact: bool = False, seconds: int = FIVE_MINU
 def spread_over_refreshes(slots: DataFrame) -> DataFrame:
     """Each five-minute digest once for each of the twelve refreshes (``summary_time``) whose hour covers it.
 
-    The digests are gathered by symbol first, so that the copies are merged where they are made and never
-    shuffled. However hot a symbol is, it has only 288 slots a day.
+    The digests are first gathered by symbol and by the ``refresh_day`` of those refreshes, so that the copies are
+    merged where they are made and never shuffled. However hot a symbol is, a day of it has only 300 slots.
     """
+    days = F.array_distinct(F.array(*(utc_date(shift_time("slot", delay)) for delay in (FIVE_MINUTES, HOUR))))
+    gathered = slots.withColumn("refresh_day", F.explode(days)).repartition(*SYMBOL, "refresh_day")
     delays = F.sequence(F.lit(FIVE_MINUTES), F.lit(HOUR), F.lit(FIVE_MINUTES))
-    spread = slots.repartition(*SYMBOL).sortWithinPartitions(*SYMBOL, "slot").withColumn("_delay", F.explode(delays))
-    return spread.withColumn("summary_time", shift_time("slot", F.col("_delay"))).drop("_delay")
+    spread = gathered.sortWithinPartitions(*SYMBOL, "slot").withColumn("_delay", F.explode(delays))
+    refreshes = spread.withColumn("summary_time", shift_time("slot", F.col("_delay"))).drop("_delay")
+    return refreshes.where(utc_date("summary_time") == F.col("refresh_day"))
+
+
+def merge_refreshes(spread: DataFrame) -> DataFrame:
+    """One digest per refresh and symbol from the output of ``spread_over_refreshes``, without another shuffle."""
+    return merge_digests(spread, ["summary_time", *SYMBOL, "refresh_day"]).drop("refresh_day")
 
 
 def trailing_hour_digests(slots: DataFrame) -> DataFrame:
     """One digest per five-minute refresh and symbol, of the hour that ends at the refresh."""
-    return merge_digests(spread_over_refreshes(slots), ["summary_time", *SYMBOL])
+    return merge_refreshes(spread_over_refreshes(slots))
+
+
+def digests_as_received(ticks: DataFrame, times: range) -> DataFrame:
+    """One digest per symbol and ``summary_time`` among ``times``, epoch seconds that are multiples of their step.
+
+    A refresh sees the ticks that were received before it and whose own time is at most an hour before it. Ticks that
+    the same run of refreshes sees are merged before they are copied to each.
+    """
+    first = F.greatest(F.unix_seconds(floor_time("received_at", times.step)) + times.step, F.lit(times[0]))
+    last = F.least(F.unix_seconds(floor_time(shift_time("window_start", HOUR), times.step)), F.lit(times[-1]))
+    runs = digest(ticks.where(first <= last), [*SYMBOL, first.alias("_first"), last.alias("_last")])
+    seen = runs.withColumn("_time", F.explode(F.sequence("_first", "_last", F.lit(times.step).cast("long"))))
+    return merge_digests(seen, [F.timestamp_seconds("_time").alias("summary_time"), *SYMBOL])
 
 
 def mean_price() -> Column:

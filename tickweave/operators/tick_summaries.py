@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickweave.functions.clock import utc_date, utc_hour
 from tickweave.functions.exact import as_decimal
 from tickweave.operators.assets import describe_assets
-from tickweave.operators.columns import named
+from tickweave.operators.columns import named, present_columns
 from tickweave.operators.price_digests import SYMBOL, digest, exact_mean_price, mean_price, with_price_metrics
 from tickweave.operators.ticks import SUMMARISED, priced
 
@@ -37,7 +37,7 @@ def asset_group_metrics(digests: DataFrame, assets: DataFrame, keys: Sequence[st
 def metric_rows(summary: DataFrame, key: str, metrics: Mapping[str, str]) -> DataFrame:
     """A wide summary as long rows; ``metrics`` maps each ``metric_type`` to the column with its value."""
     values = [F.col(column).cast("double").alias(metric) for metric, column in metrics.items()]
-    return summary.unpivot(key, values, "metric_type", "metric_value")
+    return summary.unpivot(present_columns(summary, ["summary_time", key]), values, "metric_type", "metric_value")
 
 
 def daily_metric_maxima(history: DataFrame, metrics: Sequence[str]) -> DataFrame:

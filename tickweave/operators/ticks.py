@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ SUMMARISED = (CRYPTO, US_STOCK)
 
 LOOKBACK = timedelta(hours=1)
 
-# Beyond this many days a filter names one span that holds them all.
+# A filter names at most this many spans; the closest neighbours among more are merged.
 _MAX_SPANS = 16
 
 
@@ -45,19 +46,22 @@ def recent(ticks: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK) ->
 
 @dataclass(frozen=True)
 class TimeSpans:
-    """When some ticks lie: per UTC day, their first and last time in epoch microseconds.
+    """When some ticks lie: per UTC day, their first and last time in epoch microseconds; and their types.
 
     Keeping the days apart means that one stray time in a batch does not drag years of ticks into a look-up.
     """
 
     by_day: Mapping[int, tuple[int, int]]
+    types: tuple[str, str]
 
     @classmethod
     def of(cls, ticks: DataFrame) -> TimeSpans:
-        """Measure the ticks that have a time. Days are counted from the epoch."""
-        micros = F.unix_micros("window_start")
-        days = ticks.groupBy(F.unix_date(utc_date("window_start"))).agg(F.min(micros), F.max(micros)).collect()
-        return cls({day: (first, last) for day, first, last in days if day is not None})
+        """Measure the ticks that have a time. Days count from the epoch; of the types, least and greatest are kept."""
+        micros, timed = F.unix_micros("window_start"), ticks.where(F.col("window_start").isNotNull())
+        extremes = (F.min(micros), F.max(micros), F.min("type"), F.max("type"))
+        days = timed.groupBy(F.unix_date(utc_date("window_start"))).agg(*extremes).collect()
+        types = [name for day in days for name in day[3:]] or [""]
+        return cls({day: (first, last) for day, first, last, *_ in days}, (min(types), max(types)))
 
     @property
     def overall(self) -> tuple[int, int]:
@@ -66,10 +70,13 @@ class TimeSpans:
         return min(times, default=0), max(times, default=0)
 
     def cover(self, as_stored: Callable[[Column], Column] = lambda instant: instant) -> Column:
-        """A filter on ``window_start`` that keeps at least these times and that a scan can use."""
-        spans = self.by_day.values() if len(self.by_day) <= _MAX_SPANS else [self.overall]
-        bounds = ([as_stored(F.timestamp_micros(F.lit(end))) for end in span] for span in spans)
-        return reduce(operator.or_, (F.col("window_start").between(*ends) for ends in bounds), F.lit(False))
+        """A filter on ``type`` and ``window_start`` that keeps at least these ticks and that a scan can use."""
+        days = sorted(self.by_day.values())
+        gaps = sorted(((before[1], after[0]) for before, after in pairwise(days)), key=lambda gap: gap[0] - gap[1])
+        ends = sorted([*self.overall, *chain.from_iterable(gaps[: _MAX_SPANS - 1])]) if days else []
+        bounds = batched((as_stored(F.timestamp_micros(F.lit(end))) for end in ends), 2)
+        in_time = reduce(operator.or_, (F.col("window_start").between(*span) for span in bounds), F.lit(False))
+        return F.col("type").between(*self.types) & in_time
 
 
 def mark_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:

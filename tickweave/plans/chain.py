@@ -32,10 +32,10 @@ def load_raw_range(
 
 
 def summarise_folders(
-    spark: SparkSession, source: str, output: str, csv_output: str, chain: str = DEFAULT_CHAIN
+    spark: SparkSession, source: str, output: str, csv_output: str, chain: str = DEFAULT_CHAIN, exact: bool = False
 ) -> DataFrame:
-    """Summarise each day folder, and export the summary as one CSV file for analysts."""
-    summary = write_parquet(chain_summaries.folder_day_summary(read_transactions(spark, source, chain)), output)
+    """Summarise each day folder, with ``exact`` decimal totals if asked, and export one CSV file for analysts."""
+    summary = write_parquet(chain_summaries.folder_day_summary(read_transactions(spark, source, chain), exact), output)
     export_csv(summary, csv_output, ["date"], single_file=True)
     return summary
 
@@ -70,6 +70,11 @@ def build_analyst_features(
 ) -> DataFrame:
     """Store count, fee and value features per folder day, and export them as one CSV file."""
     summary = chain_summaries.folder_day_summary(read_transactions(spark, source, chain), exact=True)
+    return store_analyst_features(summary, output, csv_output)
+
+
+def store_analyst_features(summary: DataFrame, output: str, csv_output: str) -> DataFrame:
+    """``build_analyst_features`` from a summary of day folders with exact totals."""
     features = write_parquet(amount_features(rich_count_features(summary)), output)
     export_csv(features, csv_output, ["date"], single_file=True)
     return features

@@ -44,6 +44,10 @@ class DailyChainJob:
         steps = (self._load, self._summarise, self._build_features, self._publish, self._fuse, self._learn_price)
         run_stages(dict(zip(STAGES, steps, strict=True)), skip)
 
+    def stored(self, folder: str) -> DataFrame:
+        """What a stage stored in one of the job's own folders."""
+        return self.spark.read.parquet(f"{self.output}/{folder}")
+
     def overview(self) -> DataFrame:
         """Every published day, with its price where one was fused and its prediction if it was a test day."""
         prices = self.store.read(serving.CHAIN_PRICE_FUSION).select("time_bucket", "btc_avg_price")
@@ -61,10 +65,10 @@ class DailyChainJob:
         chain.summarise_dates(self.spark, f"{self.output}/raw", f"{self.output}/summary", self.chain_name)
 
     def _build_features(self) -> None:
-        chain.build_rich_features(self._stored("summary"), f"{self.output}/features")
+        chain.build_rich_features(self.stored("summary"), f"{self.output}/features")
 
     def _publish(self) -> None:
-        publishing.publish_chain_metrics(self._stored("features"), self.store)
+        publishing.publish_chain_metrics(self.stored("features"), self.store)
 
     def _fuse(self) -> None:
         require_columns(self.ticks, [*TICK_KEY, "avg_price"], "ticks")
@@ -75,6 +79,3 @@ class DailyChainJob:
             publishing.publish_price_predictions(self.store)
         except NotTrainable as reason:
             log.warning("no price model was fitted: %s", reason)
-
-    def _stored(self, folder: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.output}/{folder}")

@@ -58,6 +58,10 @@ class HourlyRiskJob:
         )
         run_stages(dict(zip(STAGES, steps, strict=True)), skip if rebuild_chain else {"chain", *skip})
 
+    def stored(self, folder: str) -> DataFrame:
+        """What a stage stored in one of the job's own folders."""
+        return self.spark.read.parquet(f"{self.output}/{folder}")
+
     def overview(self) -> DataFrame:
         """Both published tables in one list, told apart by ``target``."""
         hour = ["hour_bucket", "model_name", "market_close"]
@@ -87,22 +91,19 @@ class HourlyRiskJob:
 
     def _build_dataset(self) -> None:
         output = f"{self.output}/dataset"
-        hours, bars = self._stored("chain"), self._stored("bars")
+        hours, bars = self.stored("chain"), self.stored("bars")
         market.build_hourly_dataset(hours, bars, output, self.symbol, self.spike_quantile)
 
     def _compare_classifiers(self) -> None:
-        compare_classifiers(self._stored("dataset"), f"{self.output}/classifiers")
+        compare_classifiers(self.stored("dataset"), f"{self.output}/classifiers")
 
     def _compare_regressors(self) -> None:
-        compare_regressors(self._stored("dataset"), f"{self.output}/regressors", self.risk_quantile)
+        compare_regressors(self.stored("dataset"), f"{self.output}/regressors", self.risk_quantile)
 
     def _publish_spikes(self) -> None:
-        scores = self._stored(prediction_folder("classifiers", SPIKE, self.published_model))
+        scores = self.stored(prediction_folder("classifiers", SPIKE, self.published_model))
         publishing.publish_spike_predictions(scores, self.store, self.published_model)
 
     def _publish_volatility(self) -> None:
-        predictions = self._stored(prediction_folder("regressors", VOLATILITY, self.published_model))
+        predictions = self.stored(prediction_folder("regressors", VOLATILITY, self.published_model))
         publishing.publish_volatility_predictions(predictions, self.store, self.published_model)
-
-    def _stored(self, folder: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.output}/{folder}")

@@ -6,46 +6,54 @@ import itertools
 import logging
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tickweave.operators.feeds import MINI_TICKER_FEED, QUOTE_FEED, TRADE_FEED
 from tickweave.parallel import side_by_side
 from tickweave.plans.refresh import MARKETS, refresh_market
 from tickweave.plans.stages import StageFailed
 from tickweave.sources.serving import ServingStore
 from tickweave.sources.tick_table import TickTable
 from tickweave.streaming.ingest import mini_ticker_feed, quote_feed, trade_feed
+from tickweave.streaming.jobs import drain_each
 
 log = logging.getLogger(__name__)
 
 REFRESH_SECONDS = 300
+RETRY_SECONDS = 60
 
 
 class LiveMarketJob:
     """Works in cycles: each feed takes in what has arrived, then both markets are refreshed.
 
+    ``waiting`` gives, for a feed's name, the streams to drain in a cycle: one for a live source, or a replay's batches.
+
     The feeds take turns, quotes before mini-tickers before trades. That gives the tick table the single
     writer it needs and settles which feed wins a key that several offer. Their progress is saved below
-    ``folder``, so a new job on the same folder goes on where the last one stopped.
+    ``folder``, so a new job on the same folder goes on where the last one stopped. ``MarketService`` keeps the
+    feeds running between and during refreshes instead.
     """
 
     def __init__(
         self,
-        quotes: DataFrame,
-        frames: DataFrame,
+        waiting: Callable[[str], Iterable[DataFrame]],
         assets: DataFrame,
         ticks: TickTable,
         store: ServingStore,
         folder: str,
     ) -> None:
         self._spark = assets.sparkSession
+        quotes = partial(quote_feed, table=ticks, folder=f"{folder}/quotes")
+        mini_tickers = partial(mini_ticker_feed, assets=assets, table=ticks, folder=f"{folder}/mini_tickers")
+        trades = partial(trade_feed, table=ticks, folder=f"{folder}/trades")
         self._feeds = {
-            "quote feed": quote_feed(quotes, ticks, f"{folder}/quotes"),
-            "mini-ticker feed": mini_ticker_feed(frames, assets, ticks, f"{folder}/mini_tickers"),
-            "trade feed": trade_feed(frames, ticks, f"{folder}/trades"),
+            "quote feed": lambda: drain_each(waiting(QUOTE_FEED), quotes),
+            "mini-ticker feed": lambda: drain_each(waiting(MINI_TICKER_FEED), mini_tickers),
+            "trade feed": lambda: drain_each(waiting(TRADE_FEED), trades),
         }
         self._refreshes = {
             f"{market.asset_type} refresh": partial(refresh_market, market, ticks, assets, store) for market in MARKETS
@@ -57,12 +65,14 @@ class LiveMarketJob:
         cycles: int | None = None,
         first_refresh: datetime | None = None,
         interval_seconds: float = REFRESH_SECONDS,
+        retry_seconds: float = RETRY_SECONDS,
     ) -> None:
         """Run so many cycles, or until ``stop``, one every ``interval_seconds``.
 
         Refresh times count on from ``first_refresh`` by the interval; without it they follow the clock.
-        A feed or refresh that fails is logged and tried again in the next cycle while the others go on.
-        If the last cycle had a failure, it is raised as ``StageFailed``.
+        A feed or refresh that fails is logged and tried again in the next cycle while the others go on; that
+        cycle starts after ``retry_seconds`` at the latest. If the last cycle had a failure, it is raised
+        as ``StageFailed``.
         """
         failures: list[StageFailed] = []
         next_start = time.monotonic()
@@ -72,6 +82,8 @@ class LiveMarketJob:
             next_start = time.monotonic() + interval_seconds
             fixed_time = first_refresh + timedelta(seconds=cycle * interval_seconds) if first_refresh else None
             failures = self._run_cycle(fixed_time)
+            if failures:
+                next_start = min(next_start, time.monotonic() + retry_seconds)
         if failures:
             raise failures[0]
 
@@ -81,7 +93,7 @@ class LiveMarketJob:
 
     def _run_cycle(self, fixed_time: datetime | None) -> list[StageFailed]:
         """A refresh for a fixed time stands for good, so it needs all feeds; one for now takes what there is."""
-        outcomes = [self._attempt(name, feed.drain) for name, feed in self._feeds.items()]
+        outcomes = [self._attempt(name, feed) for name, feed in self._feeds.items()]
         if not (fixed_time and any(outcomes)):
             as_of = fixed_time or datetime.now(UTC)
             refreshes = [partial(self._attempt, name, refresh, as_of) for name, refresh in self._refreshes.items()]

@@ -16,7 +16,7 @@ from tickweave.operators.datasets import (
     fuse_features_with_prices,
     fuse_metrics_with_prices,
 )
-from tickweave.operators.predictions import BOOSTED_TREES, spike_predictions, stamp
+from tickweave.operators.predictions import BOOSTED_TREES, price_predictions, spike_predictions, stamp
 from tickweave.sources import serving
 from tickweave.sources.serving import ServingStore, SnapshotTable
 
@@ -53,6 +53,11 @@ def publish_price_predictions(store: ServingStore) -> DataFrame:
     return days
 
 
+def publish_price_scores(scores: DataFrame, store: ServingStore) -> DataFrame:
+    """Publish the daily price predictions among the stored scores of past runs."""
+    return store.replace(serving.PRICE_PREDICTIONS, price_predictions(scores))
+
+
 def publish_price_tuning(store: ServingStore, folds: int = 3) -> DataFrame:
     """Tune the price regressors on the fusion table and publish their errors and best parameters."""
     days = PriceDays.split(store.read(serving.CHAIN_PRICE_FUSION))

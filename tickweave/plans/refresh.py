@@ -8,16 +8,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.operators.assets import describe_assets
-from tickweave.operators.price_digests import PRICE_METRICS, SYMBOL, digest, with_price_metrics
+from tickweave.operators.columns import present_columns
+from tickweave.operators.price_digests import PRICE_METRICS, SYMBOL, digest, digests_as_received, with_price_metrics
 from tickweave.operators.tick_summaries import group_metrics, metric_rows, quality_measures, rank_movers
-from tickweave.operators.ticks import CRYPTO, US_STOCK
+from tickweave.operators.ticks import CRYPTO, US_STOCK, priced
 from tickweave.parallel import side_by_side
 from tickweave.sources import serving
 from tickweave.sources.serving import ServingStore, SummaryTable
@@ -70,12 +71,11 @@ def refresh_market(
     try:
         counts = scanned.agg(*quality_measures()).first().asDict()
         symbols = with_price_metrics(scanned.where(F.col("symbol").isNotNull() & (F.col("priced_count") > 0)))
-        symbol_rows = metric_rows(symbols, "symbol", {metric: metric for metric in PRICE_METRICS})
         movers, *_ = side_by_side(
             assets.sparkSession,
             [
                 rank_movers(symbols, keys=()).collect,
-                lambda: store.append_refresh(market.symbol_table, symbol_rows, as_of),
+                lambda: store.append_refresh(market.symbol_table, _symbol_rows(symbols), as_of),
                 lambda: store.append_refresh(market.group_table, _group_rows(symbols, market), as_of),
             ],
         )
@@ -89,11 +89,24 @@ def refresh_market(
     return report
 
 
-def refreshed_rows(markets: Sequence[Market], store: ServingStore, as_of: datetime) -> DataFrame:
-    """The rows that the refresh at ``as_of`` appended to the markets' tables, in one list."""
+def refresh_as_received(market: Market, ticks: TickTable, assets: DataFrame, store: ServingStore, times: range) -> None:
+    """Append the refreshes at some epoch seconds in one pass, each from just the ticks received before it."""
+    since = datetime.fromtimestamp(times[0], UTC)
+    digests = digests_as_received(priced(ticks.read_received(market.asset_type, since)), times)
+    symbols = with_price_metrics(describe_assets(digests, assets)).persist()
+    try:
+        store.append_refreshes(market.symbol_table, _symbol_rows(symbols), since)
+        store.append_refreshes(market.group_table, _group_rows(symbols, market), since)
+    finally:
+        symbols.unpersist()
+    log.info("%d %s refreshes from %s on", len(times), market.asset_type, since)
+
+
+def refreshed_rows(markets: Sequence[Market], store: ServingStore, as_of: datetime | None = None) -> DataFrame:
+    """The rows that the refresh at ``as_of``, or all refreshes, appended to the markets' tables, in one list."""
     tables = [table for market in markets for table in (market.symbol_table, market.group_table)]
     parts = [
-        store.read_refresh(table, as_of).select(
+        (store.read_refresh(table, as_of) if as_of else store.read_summary(table)).select(
             F.lit(table.name).alias("table_name"),
             "summary_time",
             F.col(table.key).alias("summary_key"),
@@ -105,9 +118,13 @@ def refreshed_rows(markets: Sequence[Market], store: ServingStore, as_of: dateti
     return reduce(DataFrame.unionByName, parts)
 
 
+def _symbol_rows(symbols: DataFrame) -> DataFrame:
+    return metric_rows(symbols, "symbol", {metric: metric for metric in PRICE_METRICS})
+
+
 def _group_rows(symbols: DataFrame, market: Market) -> DataFrame:
     parts = []
     for column, metrics in market.metrics_by.items():
-        groups = group_metrics(symbols, [F.col(column).alias("group_key")])
+        groups = group_metrics(symbols, [*present_columns(symbols, ["summary_time"]), F.col(column).alias("group_key")])
         parts.append(metric_rows(groups, "group_key", {f"{metric}_by_{column}": metric for metric in metrics}))
     return reduce(DataFrame.unionByName, parts)

@@ -9,16 +9,10 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.clock import DayRange
 from tickweave.operators import anomalies, chain_summaries
-from tickweave.operators.daily_features import rich_count_features
+from tickweave.operators.daily_features import fee_value_columns, rich_count_features
 from tickweave.operators.datasets import DEFAULT_CHAIN, activity_beside_price
 from tickweave.plans import chain, publishing
-from tickweave.queries.inputs import (
-    coin_transactions,
-    period_days_for,
-    scratch_store,
-    transaction_source,
-    transaction_tree,
-)
+from tickweave.queries.inputs import coin_transactions, scratch_store, transaction_source, transaction_tree
 from tickweave.sources.blocks import write_block_export
 from tickweave.sources.files import read_table
 from tickweave.sources.serving import ServingStore
@@ -81,7 +75,7 @@ def daily_fee_value_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling means, deviations and z-scores of each folder day's fees and moved value."""
     folder = scratch_folder(spark, "analyst-features")
     features = chain.build_analyst_features(spark, transaction_source(data_dir), f"{folder}/parquet", f"{folder}/csv")
-    return features.select("date", "tx_count", *(name for name in features.columns if name.startswith("total_")))
+    return fee_value_columns(features)
 
 
 def hourly_chain_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +105,7 @@ def daily_fee_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_folder_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary after three deliveries of day folders, some of which correct earlier dates."""
-    period_days = period_days_for(spark, data_dir, "chain_transactions")
-    table = DailySummaryTable(spark, scratch_folder(spark, "daily-summary"), period_days)
+    table = DailySummaryTable(spark, scratch_folder(spark, "daily-summary"))
     for folders in _DELIVERIES:
         table.merge_folders(read_transactions(spark, transaction_source(data_dir), DEFAULT_CHAIN, folders))
     return table.read()

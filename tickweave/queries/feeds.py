@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickweave.operators.feeds import audit_quotes, encode_quotes, quote_fields
+from tickweave.operators.feeds import MINI_TICKER_FEED, TRADE_FEED, audit_quotes, encode_quotes, quote_fields
 from tickweave.plans.market import backfill_stock_history
-from tickweave.queries.inputs import replay_table, scratch_tick_table
+from tickweave.queries.inputs import frame_batches, quote_batches, scratch_tick_table, table_log
 from tickweave.sources.files import read_table
 from tickweave.sources.tick_table import TickTable
 from tickweave.sources.topics import write_lines
 from tickweave.streaming import ingest
-from tickweave.streaming.jobs import StreamJob
-from tickweave.streaming.quotes import AsReceivedSummary, QuoteDeduplicator
+from tickweave.streaming.jobs import StreamJob, drain_each
+from tickweave.streaming.quotes import KEY_MEMORY, AsReceivedSummary, QuoteDeduplicator
+from tickweave.streaming.replay import BATCH_ROWS, replay
 from tickweave.workspace import scratch_folder
 
 Feed = Callable[[DataFrame, TickTable, str], StreamJob]
@@ -26,23 +28,23 @@ def quote_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return quote_fields(write_lines(messages, scratch_folder(spark, "quote-topic")))
 
 
-def quote_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_topic_ingest(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """The tick table after the quote topic has been consumed."""
-    return _ingest(spark, data_dir, "quote_messages", "message_id", ingest.quote_feed)
+    return _ingest(spark, data_dir, quote_batches(spark, data_dir, batch_rows), ingest.quote_feed)
 
 
-def mini_ticker_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def mini_ticker_ingest(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """The tick table after the watched pairs of the crypto mini-ticker feed have been added."""
 
     def feed(frames: DataFrame, table: TickTable, folder: str) -> StreamJob:
         return ingest.mini_ticker_feed(frames, read_table(spark, data_dir, "asset_meta"), table, folder)
 
-    return _ingest(spark, data_dir, "socket_frames", "frame_id", feed)
+    return _ingest(spark, data_dir, frame_batches(spark, data_dir, MINI_TICKER_FEED, batch_rows), feed)
 
 
-def trade_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_feed_ingest(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """The tick table after the trades of the US stock feed have been added."""
-    return _ingest(spark, data_dir, "socket_frames", "frame_id", ingest.trade_feed)
+    return _ingest(spark, data_dir, frame_batches(spark, data_dir, TRADE_FEED, batch_rows), ingest.trade_feed)
 
 
 def stock_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,22 +59,25 @@ def quote_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_quotes(read_table(spark, data_dir, "quote_messages"), read_table(spark, data_dir, "price_ticks"))
 
 
-def stream_quote_dedupe(spark: SparkSession, data_dir: str, delay: str = "1 hour") -> DataFrame:
+def stream_quote_dedupe(
+    spark: SparkSession, data_dir: str, delay: timedelta = KEY_MEMORY, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Each quote once, from a consumer that remembers keys only for ``delay``."""
     quotes = QuoteDeduplicator(spark, scratch_folder(spark, "quote-dedupe"), delay)
-    replay_table(spark, data_dir, "quote_messages", "message_id", quotes.drain)
+    drain_each(quote_batches(spark, data_dir, batch_rows), quotes.job)
+    quotes.report()
     return quotes.read()
 
 
-def stream_summary_as_received(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_summary_as_received(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """Every five-minute quote summary as it stood at its refresh."""
     summary = AsReceivedSummary(spark, scratch_folder(spark, "as-received"))
-    replay_table(spark, data_dir, "quote_messages", "received_at", lambda stream: summary.job(stream).drain())
+    drain_each(replay(spark, [table_log(data_dir, "quote_messages")], "received_at", batch_rows), summary.job)
     summary.close()
     return summary.read()
 
 
-def _ingest(spark: SparkSession, data_dir: str, log: str, order: str, feed: Feed) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, batches: Iterable[DataFrame], feed: Feed) -> DataFrame:
     table, folder = scratch_tick_table(spark, data_dir), scratch_folder(spark, "feed")
-    replay_table(spark, data_dir, log, order, lambda stream: feed(stream, table, folder).drain())
+    drain_each(batches, lambda stream: feed(stream, table, folder))
     return table.read()

@@ -48,7 +48,7 @@ _QUOTES = f"""(
 VALID_QUOTES = f"(FROM {_QUOTES} WHERE is_valid)"
 
 _MINI_TICKERS = f"""(
-    SELECT [frame_id, position] AS arrival, {_text("item", "s")} AS symbol, 'crypto' AS type,
+    SELECT [frame_id, position] AS arrival, received_at, {_text("item", "s")} AS symbol, 'crypto' AS type,
            {finite_number("(item ->> '$.c')")} AS avg_price,
            if(regexp_full_match(item ->> '$.E', '[0-9]+'), try_cast(item ->> '$.E' AS BIGINT), NULL) AS millis,
            epoch_ms(if(millis < 253402300800000, millis, NULL))::TIMESTAMPTZ AS window_start,
@@ -58,7 +58,7 @@ _MINI_TICKERS = f"""(
 )"""
 
 _TRADES = f"""(
-    SELECT [frame_id, position] AS arrival, {_text("item", "S")} AS symbol, 'us_stock' AS type,
+    SELECT [frame_id, position] AS arrival, received_at, {_text("item", "S")} AS symbol, 'us_stock' AS type,
            {finite_number("(item ->> '$.p')")} AS avg_price, received_at AS window_start,
            NULL::TIMESTAMPTZ AS window_end
     FROM {_frame_items("trade")} WHERE (item ->> '$.T') = 't'
@@ -89,6 +89,16 @@ STOCK_HISTORY_BACKFILL = f"SELECT * FROM {_with_absent('price_ticks', _HISTORY)}
 
 TICKS_AFTER_ALL_FEEDS = _with_absent(_with_absent(f"({QUOTE_TOPIC_INGEST})", _MINI_TICKERS), _TRADES)
 
+EARLIEST_RECEIVED_TICKS = f"""(
+    FROM (
+        SELECT symbol, type, window_start, avg_price, received_at, [0, message_id, 0] AS arrival FROM {VALID_QUOTES}
+        UNION ALL SELECT symbol, type, window_start, avg_price, received_at, [1] || arrival FROM {_MINI_TICKERS}
+        UNION ALL SELECT symbol, type, window_start, avg_price, received_at, [2] || arrival FROM {_TRADES}
+    )
+    WHERE avg_price IS NOT NULL AND window_start IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY symbol, type, window_start ORDER BY received_at, arrival) = 1
+)"""
+
 # Each key's first message, and whether it came so late that the deduplicator may drop it.
 FIRST_QUOTES = f"""
 SELECT symbol, type, window_start, message_id, avg_price,

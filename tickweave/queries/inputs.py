@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave import schemas
 from tickweave.operators.datasets import DEFAULT_CHAIN
-from tickweave.sources.archives import write_archive_tree
+from tickweave.sources.archives import ALL_ARCHIVES, ArchiveSelection, write_archive_tree
 from tickweave.sources.files import read_table, table_path
-from tickweave.sources.filesystem import size_in_bytes
-from tickweave.sources.periods import fitting_period_days
 from tickweave.sources.serving import ServingStore, open_store
 from tickweave.sources.tick_table import FolderTickTable
 from tickweave.sources.transactions import read_transactions, write_transaction_tree
-from tickweave.streaming.jobs import BATCH_BYTES, replay_in_order, stream_parquet
+from tickweave.streaming.jobs import stream_parquet
+from tickweave.streaming.replay import BATCH_ROWS, Log, replay
 from tickweave.workspace import scratch_folder
 
 # The moment at which the queries refresh live summaries unless given another, fixed so that they repeat.
 REFRESH_TIME = datetime(2026, 1, 15, 20, tzinfo=UTC)
 
-# Spark does not divide files into splits smaller than this.
-_SPLIT_BYTES = 4 << 20
-
 
 def transaction_source(data_dir: str) -> str:
     """Where the raw transactions lie."""
@@ -40,42 +35,38 @@ def coin_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_tree(spark: SparkSession, data_dir: str) -> str:
     """Lay the transactions out as folders by chain and day, and return the root."""
     root = scratch_folder(spark, "transactions")
-    is_tiny = size_in_bytes(spark, transaction_source(data_dir)) < _SPLIT_BYTES
-    tasks = spark.sparkContext.defaultParallelism if is_tiny else None
-    write_transaction_tree(read_table(spark, data_dir, "chain_transactions"), root, tasks)
+    write_transaction_tree(read_table(spark, data_dir, "chain_transactions"), root)
     return root
 
 
-def archive_tree(spark: SparkSession, data_dir: str) -> str:
-    """Lay the archive lines out as headerless CSV files, and return the root."""
+def archive_tree(
+    spark: SparkSession, data_dir: str, interval: str = "1h", selection: ArchiveSelection = ALL_ARCHIVES
+) -> str:
+    """Lay the lines of the selected archives out as headerless CSV files, and return the root."""
     root = scratch_folder(spark, "archives")
-    write_archive_tree(read_table(spark, data_dir, "kline_rows"), root)
+    write_archive_tree(read_table(spark, data_dir, "kline_rows").where(selection.holds(interval)), root)
     return root
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream, read where it lies."""
-    return stream_parquet(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name], in_order)
+    return stream_parquet(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
 
 
-def message_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A log of messages as an ordered stream. Decoding is costly, so a log of few splits is dealt to all cores."""
-    stream, cores = stream_table(spark, data_dir, name, in_order=True), spark.sparkContext.defaultParallelism
-    has_few_splits = size_in_bytes(spark, table_path(data_dir, name)) < cores * _SPLIT_BYTES
-    return stream.repartition(cores, stream.columns[0]) if has_few_splits else stream
+def table_log(data_dir: str, name: str, used: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Log:
+    """An input table as a log to replay."""
+    return Log(table_path(data_dir, name), schemas.INPUT_TABLES[name], used)
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, order: str, consume: Callable[[DataFrame], object]
-) -> None:
-    """Feed an input table to a stream consumer that depends on the order of column ``order``."""
-    parts = max(2, math.ceil(size_in_bytes(spark, table_path(data_dir, name)) / BATCH_BYTES))
-    replay_in_order(read_table(spark, data_dir, name), order, consume, parts)
+def quote_batches(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> Iterator[DataFrame]:
+    """The quote topic, batch by batch in the order of its messages."""
+    return replay(spark, [table_log(data_dir, "quote_messages")], "message_id", batch_rows)
 
 
-def period_days_for(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The period length that suits tables derived from an input table."""
-    return fitting_period_days(spark, table_path(data_dir, name))
+def frame_batches(spark: SparkSession, data_dir: str, feed: str, batch_rows: int = BATCH_ROWS) -> Iterator[DataFrame]:
+    """The frames of one socket feed, batch by batch in their order."""
+    log = table_log(data_dir, "socket_frames", lambda frames: frames.where(frames["feed"] == feed))
+    return replay(spark, [log], "frame_id", batch_rows)
 
 
 def scratch_store(spark: SparkSession) -> ServingStore:
@@ -85,5 +76,4 @@ def scratch_store(spark: SparkSession) -> ServingStore:
 
 def scratch_tick_table(spark: SparkSession, data_dir: str) -> FolderTickTable:
     """A tick table that starts from the stored ticks and leaves their files untouched."""
-    period_days = period_days_for(spark, data_dir, "price_ticks")
-    return FolderTickTable(spark, scratch_folder(spark, "ticks"), table_path(data_dir, "price_ticks"), period_days)
+    return FolderTickTable(spark, scratch_folder(spark, "ticks"), table_path(data_dir, "price_ticks"))

@@ -18,10 +18,12 @@ from tickweave.operators.predictions import BOOSTED_TREES, RANDOM_FOREST
 from tickweave.plans import publishing
 from tickweave.queries.bars import hourly_ml_dataset
 from tickweave.queries.chain import daily_chain_price_fusion
-from tickweave.queries.inputs import replay_table, scratch_store
+from tickweave.queries.inputs import scratch_store, table_log
 from tickweave.sources.files import local_table, read_table
 from tickweave.sources.serving import PRICE_MODEL_METRICS
-from tickweave.streaming.scoring import RISK_SCORES, RiskScorer
+from tickweave.streaming.jobs import drain_each
+from tickweave.streaming.replay import replay
+from tickweave.streaming.scoring import BAR_COLUMNS, RISK_SCORES, RiskScorer
 from tickweave.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -57,14 +59,14 @@ def price_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return _if_trainable(spark, PRICE_MODEL_METRICS.schema, lambda: publishing.publish_price_tuning(store))
 
 
-def hourly_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_classifier_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Three classifiers each for direction and spikes, measured on later hours against a majority guess."""
-    return comparison.compare_classifiers(hourly_ml_dataset(spark, data_dir), scratch_folder(spark, "classifiers"))
+    return comparison.compare_classifiers(hourly_ml_dataset(spark, data_dir), output or scratch_folder(spark, "classifiers"))
 
 
-def volatility_regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def volatility_regressor_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Two tree regressors for next-day realized volatility, measured on later hours."""
-    return comparison.compare_regressors(hourly_ml_dataset(spark, data_dir), scratch_folder(spark, "regressors"))
+    return comparison.compare_regressors(hourly_ml_dataset(spark, data_dir), output or scratch_folder(spark, "regressors"))
 
 
 def pooled_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,15 +91,15 @@ def pooled_volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _if_trainable(spark, _FORECASTS, lambda: pooled.forecast_volatility(rows))
 
 
-def per_pair_spike_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_pair_spike_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every labelled bar's chance of a spike, by a logistic model of its own pair."""
-    return fit_pair_models(_bars(spark, data_dir), scratch_folder(spark, "skipped-pairs"))
+    return fit_pair_models(_bars(spark, data_dir), output or scratch_folder(spark, "skipped-pairs"))
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The errors of the volatility regressor on four periods, refitted each time on all earlier bars."""
     rows = per_pair(_bars(spark, data_dir), examples.volatility_examples)
-    return _if_trainable(spark, _FOLDS, lambda: pooled.walk_forward(rows, scratch_folder(spark, "backtest")))
+    return _if_trainable(spark, _FOLDS, lambda: pooled.walk_forward(rows, output or scratch_folder(spark, "backtest")))
 
 
 def stream_risk_scoring(spark: SparkSession, data_dir: str, start: datetime = SCORING_START) -> DataFrame:
@@ -108,7 +110,8 @@ def stream_risk_scoring(spark: SparkSession, data_dir: str, start: datetime = SC
         history = per_pair(_bars(spark, data_dir).where(F.col("hour_bucket") < start), examples.volatility_examples)
         RiskModel.fit(materialize(history, "risk-examples"), BOOSTED_TREES).save(spark, f"{folder}/model")
         scorer = RiskScorer(spark, f"{folder}/model", f"{folder}/stream", start)
-        replay_table(spark, data_dir, "hourly_bars", "hour_bucket", lambda bars: scorer.job(bars).drain())
+        bars = table_log(data_dir, "hourly_bars", lambda rows: rows.select(*BAR_COLUMNS))
+        drain_each(replay(spark, [bars], "hour_bucket"), scorer.job)
         return scorer.read().drop("model_name", "created_at")
 
     return _if_trainable(spark, RISK_SCORES, fit_and_score)

@@ -1,25 +1,48 @@
-"""The three entry points, each run from end to end."""
+"""The entry points, each run from end to end."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickweave.functions.clock import DayRange
+from tickweave.functions.clock import DayRange, utc_midnight
+from tickweave.operators.datasets import DEFAULT_SYMBOL
+from tickweave.operators.feeds import QUOTE_FEED, feed_messages
+from tickweave.operators.market_features import SPIKE, VOLATILITY
+from tickweave.operators.predictions import BOOSTED_TREES, scores_of, volatility_predictions
+from tickweave.parallel import side_by_side
+from tickweave.plans import hourly_risk, publishing
+from tickweave.plans.chain import DEFAULT_HISTORY
 from tickweave.plans.daily_chain import DailyChainJob
+from tickweave.plans.dashboards import Dashboard
 from tickweave.plans.hourly_risk import HourlyRiskJob
 from tickweave.plans.live_market import LiveMarketJob
+from tickweave.plans.market_service import MarketService
 from tickweave.plans.refresh import MARKETS, refreshed_rows
+from tickweave.plans.research import ResearchJob
+from tickweave.queries.chain import chain_metrics_publish
 from tickweave.queries.inputs import (
     REFRESH_TIME,
     archive_tree,
-    message_stream,
+    coin_transactions,
+    frame_batches,
+    quote_batches,
     scratch_store,
     scratch_tick_table,
+    table_log,
     transaction_source,
+    transaction_tree,
 )
-from tickweave.sources.files import read_table
+from tickweave.schemas import TICKS
+from tickweave.sources import serving
+from tickweave.sources.archives import ArchiveSelection
+from tickweave.sources.files import local_table, read_table
+from tickweave.sources.tick_table import FolderTickTable
+from tickweave.sources.transactions import write_date_folders
+from tickweave.streaming.replay import BATCH_ROWS, replay
 from tickweave.workspace import scratch_folder
 
 ALL_DAYS = DayRange.between(date.min, date.max)
@@ -33,9 +56,10 @@ def daily_chain_run(spark: SparkSession, data_dir: str, folders: DayRange = ALL_
     return job.overview()
 
 
-def hourly_volatility_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_volatility_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The published spike and volatility predictions after a full run of the hourly risk job."""
-    archives, output = archive_tree(spark, data_dir), scratch_folder(spark, "hourly-job")
+    archives = archive_tree(spark, data_dir, selection=ArchiveSelection([DEFAULT_SYMBOL]))
+    output = output or scratch_folder(spark, "hourly-job")
     job = HourlyRiskJob(spark, transaction_source(data_dir), archives, output, scratch_store(spark))
     job.run(rebuild_chain=True)
     return job.overview()
@@ -43,14 +67,65 @@ def hourly_volatility_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_market_run(spark: SparkSession, data_dir: str, as_of: datetime = REFRESH_TIME) -> DataFrame:
     """The summary rows that the live job appends once it has worked off all three feeds."""
-    store = scratch_store(spark)
-    job = LiveMarketJob(
-        quotes=message_stream(spark, data_dir, "quote_messages"),
-        frames=message_stream(spark, data_dir, "socket_frames"),
-        assets=read_table(spark, data_dir, "asset_meta"),
-        ticks=scratch_tick_table(spark, data_dir),
-        store=store,
-        folder=scratch_folder(spark, "live-job"),
-    )
+
+    def waiting(feed: str) -> Iterator[DataFrame]:
+        return quote_batches(spark, data_dir) if feed == QUOTE_FEED else frame_batches(spark, data_dir, feed)
+
+    store, assets = scratch_store(spark), read_table(spark, data_dir, "asset_meta")
+    job = LiveMarketJob(waiting, assets, scratch_tick_table(spark, data_dir), store, scratch_folder(spark, "live-job"))
     job.run(cycles=1, first_refresh=as_of)
     return refreshed_rows(MARKETS, store, as_of)
+
+
+def continuous_market_run(spark: SparkSession, data_dir: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """The four summary tables after the live service has followed all feeds, refreshing every five minutes."""
+    store, ticks = scratch_store(spark), FolderTickTable(spark, scratch_folder(spark, "ticks"))
+    service = MarketService(read_table(spark, data_dir, "asset_meta"), ticks, store, scratch_folder(spark, "service"))
+    logs = [table_log(data_dir, name, feed_messages) for name in ("quote_messages", "socket_frames")]
+    service.work_off(replay(spark, logs, "received_at", batch_rows))
+    return refreshed_rows(MARKETS, store)
+
+
+def date_folder_chain_run(spark: SparkSession, data_dir: str, folders: DayRange = DEFAULT_HISTORY) -> DataFrame:
+    """The published days and the stored hours, after both chain jobs have read the source's own ``date=`` folders."""
+    root, store = scratch_folder(spark, "date-folder-jobs"), scratch_store(spark)
+    write_date_folders(coin_transactions(spark, data_dir), f"{root}/source")
+    daily = DailyChainJob(spark, f"{root}/source", local_table(spark, [], TICKS), f"{root}/daily", store, folders)
+    hourly = HourlyRiskJob(spark, f"{root}/source", f"{root}/archives", f"{root}/hourly", store, folders)
+    daily.run(skip=["fusion", "model"])
+    hourly.run(skip=hourly_risk.STAGES[1:], rebuild_chain=True)
+
+    def at_grain(grain: str, rows: DataFrame, mean: str) -> DataFrame:
+        measures = ("tx_count", "max_fee", "total_input_value", F.col(mean).alias("tx_count_avg"), "is_anomaly")
+        return rows.select(F.lit(grain).alias("grain"), "time_bucket", *measures)
+
+    amounts = daily.stored("summary").select(utc_midnight("date").alias("time_bucket"), "max_fee", "total_input_value")
+    days = at_grain("day", store.read(serving.CHAIN_METRICS).join(amounts, "time_bucket"), "tx_count_7d_avg")
+    hours = hourly.stored("chain").withColumnRenamed("hour_bucket", "time_bucket")
+    return days.union(at_grain("hour", hours, "tx_count_24h_avg"))
+
+
+def chain_research_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chain feature's correlation with each pair's returns, after a run of the analyst's job."""
+    source, archives = transaction_tree(spark, data_dir), archive_tree(spark, data_dir, "1d")
+    job = ResearchJob(spark, source, archives, scratch_folder(spark, "research-job"))
+    job.run()
+    return job.stored("correlations")
+
+
+def dashboard_serving_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of the five dashboard views, read from a store to which all their tables have been published."""
+    store, ticks = scratch_store(spark), FolderTickTable(spark, scratch_folder(spark, "ticks"))
+    names = ("price_ticks", "metric_history", "classifier_scores", "regressor_scores")
+    stored_ticks, summaries, classified, regressed = (read_table(spark, data_dir, name) for name in names)
+    volatility = volatility_predictions(scores_of(regressed, VOLATILITY, BOOSTED_TREES))
+    publications = [
+        lambda: ticks.insert_absent(stored_ticks.withColumn("arrival", F.lit(0))),
+        lambda: store.append_refreshes(serving.CRYPTO_SUMMARY, summaries),
+        lambda: chain_metrics_publish(spark, data_dir, store),
+        lambda: publishing.publish_spike_predictions(scores_of(classified, SPIKE, BOOSTED_TREES), store),
+        lambda: publishing.publish_volatility_predictions(volatility, store),
+        lambda: publishing.publish_price_scores(regressed, store),
+    ]
+    side_by_side(spark, publications)
+    return Dashboard(store, ticks).points()

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.operators.datasets import DEFAULT_CHAIN
-from tickweave.queries.inputs import period_days_for, replay_table, stream_table
+from tickweave.operators.ticks import SUMMARISED, priced
+from tickweave.queries.inputs import stream_table, table_log
 from tickweave.sources.files import read_table
 from tickweave.streaming import tick_tables
 from tickweave.streaming.chain_tables import ChainAlerts, chain_bar_table
-from tickweave.streaming.closed_hours import ClosedHourSummary
+from tickweave.streaming.closed_hours import DELAY, ClosedHourSummary
+from tickweave.streaming.ledger import forecast_ledger
+from tickweave.streaming.replay import BATCH_ROWS, replay
 from tickweave.streaming.rollups import RollupTable
 from tickweave.workspace import scratch_folder
 
@@ -22,18 +26,23 @@ def stream_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _from_ticks(spark, data_dir, tick_tables.symbol_summary_table)
 
 
-def stream_closed_hour_summary(spark: SparkSession, data_dir: str, delay: str = "10 minutes") -> DataFrame:
-    """The trailing-hour price metrics of the refreshes that lie at least ``delay`` before the newest tick."""
+def stream_closed_hour_summary(
+    spark: SparkSession, data_dir: str, delay: timedelta = DELAY, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
+    """Each closed refresh's trailing-hour price metrics, from the ticks that arrived at most ``delay`` late."""
     summary = ClosedHourSummary(spark, scratch_folder(spark, "closed-hours"), delay)
-    replay_table(spark, data_dir, "price_ticks", "window_start", lambda ticks: summary.job(ticks).drain())
+    log = table_log(data_dir, "tick_arrivals", lambda ticks: priced(ticks, SUMMARISED))
+    for arrivals in replay(spark, [log], "received_at", batch_rows):
+        summary.drain(arrivals)
+    summary.report()
     return summary.read()
 
 
 def stream_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crypto category's and stock sector's trailing-hour metrics at each five-minute refresh."""
 
-    def table(ticks: DataFrame, path: str, period_days: int) -> RollupTable:
-        return tick_tables.group_summary_table(ticks, read_table(spark, data_dir, "asset_meta"), path, period_days)
+    def table(ticks: DataFrame, path: str) -> RollupTable:
+        return tick_tables.group_summary_table(ticks, read_table(spark, data_dir, "asset_meta"), path)
 
     return _from_ticks(spark, data_dir, table)
 
@@ -51,8 +60,7 @@ def stream_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_chain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of each chain whose count, fees or moved value stand out."""
     transactions = stream_table(spark, data_dir, "chain_transactions")
-    period_days = period_days_for(spark, data_dir, "chain_transactions")
-    table = ChainAlerts(transactions, scratch_folder(spark, "chain-alerts"), period_days)
+    table = ChainAlerts(transactions, scratch_folder(spark, "chain-alerts"))
     table.job().drain()
     return table.alerts()
 
@@ -61,14 +69,19 @@ def stream_chain_bar_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hourly bar beside the chain's activity in that hour."""
     transactions = stream_table(spark, data_dir, "chain_transactions").where(F.col("chain") == DEFAULT_CHAIN)
     bars = stream_table(spark, data_dir, "hourly_bars")
-    period_days = period_days_for(spark, data_dir, "hourly_bars")
-    table = chain_bar_table(transactions, bars, scratch_folder(spark, "chain-bars"), period_days)
+    table = chain_bar_table(transactions, bars, scratch_folder(spark, "chain-bars"))
     table.job().drain()
     return table.read()
 
 
-def _from_ticks(spark: SparkSession, data_dir: str, define: Callable[[DataFrame, str, int], RollupTable]) -> DataFrame:
-    period_days = period_days_for(spark, data_dir, "price_ticks")
-    table = define(stream_table(spark, data_dir, "price_ticks"), scratch_folder(spark, "tick-rollup"), period_days)
+def stream_forecast_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every direction forecast with its confidence and, once it is known, the price a day later."""
+    ledger = forecast_ledger(stream_table(spark, data_dir, "classifier_scores"), scratch_folder(spark, "ledger"))
+    ledger.job().drain()
+    return ledger.read().drop("entry_id", "created_at")
+
+
+def _from_ticks(spark: SparkSession, data_dir: str, define: Callable[[DataFrame, str], RollupTable]) -> DataFrame:
+    table = define(stream_table(spark, data_dir, "price_ticks"), scratch_folder(spark, "tick-rollup"))
     table.job().drain()
     return table.read()

@@ -17,9 +17,34 @@ SELECT summary_time, type, symbol, count(*) AS tick_count, {PRICE_METRICS}
 FROM {at_refreshes(DESCRIBED)} t GROUP BY 1, 2, 3
 """
 
+_TIMELY = """(
+    FROM tick_arrivals
+    WHERE type IN ('crypto', 'us_stock') AND symbol IS NOT NULL AND avg_price IS NOT NULL
+      AND window_start BETWEEN received_at - INTERVAL 10 MINUTE AND received_at + INTERVAL 1 MINUTE
+)"""
+
 CLOSED_HOUR_SUMMARY = f"""
-SELECT * FROM ({SYMBOL_SUMMARY})
-WHERE summary_time + INTERVAL 10 MINUTE <= (SELECT max(window_start) FROM {DESCRIBED})
+SELECT summary_time, type, symbol, count(*) AS tick_count, {PRICE_METRICS}
+FROM {at_refreshes(_TIMELY)} t
+WHERE summary_time + INTERVAL 11 MINUTE <= (SELECT max(window_start) FROM {_TIMELY})
+GROUP BY 1, 2, 3
+"""
+
+FORECAST_LEDGER = """
+WITH forecasts AS (
+    SELECT run_id, model_name, hour_bucket AS prediction_time, 'BTCUSDT' AS target_symbol,
+           hour_bucket + INTERVAL 24 HOUR AS forecast_time, prediction = 1 AS is_up_predicted,
+           probability[if(prediction = 1, 2, 1)] AS confidence_score
+    FROM classifier_scores
+    WHERE label_name = 'next_24h_direction' AND hour_bucket IS NOT NULL AND prediction IN (0, 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, model_name, hour_bucket ORDER BY confidence_score DESC NULLS LAST, prediction DESC
+    ) = 1
+)
+SELECT *, (
+    SELECT max(market_close) FROM classifier_scores s WHERE s.run_id = f.run_id AND s.hour_bucket = f.forecast_time
+) AS actual_price_at_forecast
+FROM forecasts f
 """
 
 GROUP_SUMMARY = f"""

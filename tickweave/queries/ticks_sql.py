@@ -5,10 +5,10 @@ from __future__ import annotations
 from tickweave.queries.chain_sql import deviation, frame, rounded, rounded_mean, units, zscore
 
 
-def enriched(ticks: str) -> str:
+def enriched(ticks: str, kept: str = "window_start, avg_price") -> str:
     """The priced crypto and US stock ticks of a table, with their descriptions."""
     return f"""(
-    SELECT symbol, t.type, window_start, avg_price,
+    SELECT symbol, t.type, {kept},
            if(crypto, coalesce(base, regexp_replace(symbol, '(USDT|BTC|ETH)$', '')), NULL) AS base,
            if(crypto, coalesce(quote, nullif(ending, ''), 'UNKNOWN'), NULL) AS quote,
            if(crypto, coalesce(category, if(ending = '', 'unknown', 'other')), NULL) AS category,
@@ -29,25 +29,33 @@ def at_refreshes(ticks: str) -> str:
 
 def live_summaries(ticks: str) -> str:
     """The rows that one refresh over a tick table appends to the four summary tables."""
+    time = "TIMESTAMPTZ '2026-01-15 20:00:00+00' AS summary_time"
+    return summaries_of(f"(SELECT *, {time} FROM {enriched(ticks)} WHERE {_IN_LAST_HOUR})")
+
+
+def summaries_of(seen: str) -> str:
+    """The rows of the four summary tables, from described ticks with the ``summary_time`` that sees them."""
     return f"""
-    WITH hour AS (FROM {enriched(ticks)} WHERE {_IN_LAST_HOUR}),
-    symbols AS (SELECT type, symbol, category, quote, sector, {PRICE_METRICS} FROM hour t GROUP BY ALL),
-    metrics(table_name, summary_key, metric_type, metric_value) AS (
-        SELECT type || '_summary', symbol, name, value
+    WITH hour AS (FROM {seen}),
+    symbols AS (SELECT summary_time, type, symbol, category, quote, sector, {PRICE_METRICS} FROM hour t GROUP BY ALL),
+    metrics(table_name, summary_time, summary_key, metric_type, metric_value) AS (
+        SELECT type || '_summary', summary_time, symbol, name, value
         FROM (UNPIVOT symbols ON avg_price, max_price, min_price, latest_price, price_range, momentum)
-        UNION ALL SELECT 'crypto_group_summary', category, 'avg_price_by_category', avg(avg_price) FROM hour GROUP BY 2
-        UNION ALL
-        SELECT 'crypto_group_summary', category, 'avg_momentum_by_category', avg(momentum) FROM symbols GROUP BY 2
-        UNION ALL SELECT 'crypto_group_summary', quote, 'symbol_count_by_quote', count(*) FROM symbols GROUP BY 2
-        UNION ALL SELECT 'us_sector_summary', sector, 'avg_price_by_sector', avg(avg_price) FROM hour GROUP BY 2
-        UNION ALL SELECT 'us_sector_summary', sector, 'avg_momentum_by_sector', avg(momentum) FROM symbols GROUP BY 2
-        UNION ALL SELECT 'us_sector_summary', sector, 'symbol_count_by_sector', count(*) FROM symbols GROUP BY 2
+        UNION ALL {_by_group("crypto_group_summary", "category", "avg_price", "avg(avg_price) FROM hour")}
+        UNION ALL {_by_group("crypto_group_summary", "category", "avg_momentum", "avg(momentum) FROM symbols")}
+        UNION ALL {_by_group("crypto_group_summary", "quote", "symbol_count", "count(*) FROM symbols")}
+        UNION ALL {_by_group("us_sector_summary", "sector", "avg_price", "avg(avg_price) FROM hour")}
+        UNION ALL {_by_group("us_sector_summary", "sector", "avg_momentum", "avg(momentum) FROM symbols")}
+        UNION ALL {_by_group("us_sector_summary", "sector", "symbol_count", "count(*) FROM symbols")}
     )
-    SELECT table_name, TIMESTAMPTZ '2026-01-15 20:00:00+00' AS summary_time, summary_key, metric_type, metric_value
     FROM metrics WHERE summary_key IS NOT NULL
     """
 
 
+def _by_group(table: str, group: str, metric: str, aggregate: str) -> str:
+    return f"SELECT '{table}', summary_time, {group}, '{metric}_by_{group}', {aggregate} GROUP BY 2, 3"
+
+
 _IN_LAST_HOUR = "window_start >= TIMESTAMPTZ '2026-01-15 19:00:00+00'"
 PRICED = "(FROM price_ticks WHERE symbol IS NOT NULL AND avg_price IS NOT NULL)"
 DESCRIBED = enriched("price_ticks")

@@ -5,6 +5,7 @@ from __future__ import annotations
 TICKS = "symbol string, type string, avg_price double, window_start timestamp, window_end timestamp"
 TICK_KEY = ("symbol", "type", "window_start")
 TICK_COLUMNS = ("symbol", "type", "avg_price", "window_start", "window_end")
+TICK_ARRIVALS = f"arrival_id bigint, received_at timestamp, {TICKS}"
 
 QUOTE_MESSAGES = "message_id bigint, received_at timestamp, payload string"
 SOCKET_FRAMES = "frame_id bigint, feed string, received_at timestamp, payload string"
@@ -51,6 +52,7 @@ _SCORES = (
 
 INPUT_TABLES = {
     "price_ticks": TICKS,
+    "tick_arrivals": TICK_ARRIVALS,
     "quote_messages": QUOTE_MESSAGES,
     "socket_frames": SOCKET_FRAMES,
     "stock_history": STOCK_HISTORY,

@@ -15,6 +15,10 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A write to many small folders spends its time on opening files, which several cores should share.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing a folder is far quicker than starting a task for it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keeps the state of watermarked streams off the heap.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave import schemas
@@ -31,6 +31,17 @@ class ArchiveSelection:
     first_month: str | None = None
     last_month: str | None = None
 
+    def holds(self, interval: str) -> Column:
+        """Whether a line, by its archive's symbol, interval and month, is selected."""
+        wanted = F.col("bar_interval") == interval
+        if self.symbols:
+            wanted &= F.col("symbol").isin(*self.symbols)
+        if self.first_month:
+            wanted &= F.col("archive_month") >= self.first_month
+        if self.last_month:
+            wanted &= F.col("archive_month") <= self.last_month
+        return wanted
+
 
 ALL_ARCHIVES = ArchiveSelection()
 
@@ -44,16 +55,16 @@ def write_archive_tree(lines: DataFrame, root: str) -> None:
 def read_archives(
     spark: SparkSession, root: str, interval: str, selection: ArchiveSelection = ALL_ARCHIVES
 ) -> DataFrame:
-    """The lines of the selected archives, each with its symbol and ``line_id``. Missing months add nothing."""
-    lines = _read_tree(spark, root) if partition_values(spark, root, "bar_interval") else _read_downloads(spark, root)
-    wanted = F.col("bar_interval") == interval
-    if selection.symbols:
-        wanted &= F.col("symbol").isin(*selection.symbols)
-    if selection.first_month:
-        wanted &= F.col("archive_month") >= selection.first_month
-    if selection.last_month:
-        wanted &= F.col("archive_month") <= selection.last_month
-    return lines.where(wanted)
+    """The lines of the selected archives, each with its symbol and ``line_id``. Missing months add nothing.
+
+    Downloads that are not selected are never opened. Their lines count as delivered by month, then by file name, then
+    by their place in the file.
+    """
+    if partition_values(spark, root, "bar_interval"):
+        return _read_tree(spark, root).where(selection.holds(interval))
+    place = ("archive_month", "_metadata.file_name", "_metadata.file_path", "_metadata.file_block_start")
+    lines = _read_downloads(spark, root).where(selection.holds(interval))
+    return lines.withColumn("line_id", F.struct(*place, F.monotonically_increasing_id().alias("line")))
 
 
 def _read_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -68,4 +79,4 @@ def _read_downloads(spark: SparkSession, root: str) -> DataFrame:
         column: F.regexp_extract("_metadata.file_name", _DOWNLOAD_NAME, group)
         for group, column in enumerate(("symbol", "bar_interval", "archive_month"), start=1)
     }
-    return reader.csv(root).withColumns({**from_name, "line_id": F.monotonically_increasing_id()})
+    return reader.csv(root).withColumns(from_name)

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickweave.operators.columns import conform
@@ -17,7 +21,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_CONNECTIONS = 8
 _EMBEDDED = "jdbc:derby:memory:"
-_REPLACE_ATTEMPTS = 3
+_STAGING_ATTEMPTS = 3
+_STAGED_ROW = "staged_row"
 
 
 @dataclass(frozen=True)
@@ -29,6 +34,15 @@ class ReadSplit:
     upper: int | str
 
 
+@dataclass(frozen=True)
+class Index:
+    """An index of a table, whose name ends in ``suffix``."""
+
+    suffix: str
+    columns: Sequence[str]
+    unique: bool = False
+
+
 def embedded_settings(spark: SparkSession, name: str = "tickweave") -> dict[str, str]:
     """Settings for a database in the memory of the session's own process, which only local executors can reach."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
@@ -50,10 +64,23 @@ class Database:
         defaults = {"numPartitions": str(DEFAULT_CONNECTIONS), "fetchsize": "10000", "batchsize": "10000"}
         return cls(spark, defaults | section(settings, "jdbc."))
 
-    def define(self, table: str, schema: StructType | str, column_types: str | None = None) -> StructType:
-        """Create the table unless it exists, and return the definition that it has in the database."""
-        writer = self._writer(local_table(self.spark, [], schema), table).mode("ignore")
-        (writer.option("createTableColumnTypes", column_types) if column_types else writer).save()
+    def exists(self, table: str) -> bool:
+        """Whether the table can be queried. A database that cannot be reached is an error."""
+        with self._connection() as connection, closing(connection.createStatement()) as runner:
+            try:
+                runner.executeQuery(self._dialect().getTableExistsQuery(table))
+            except Py4JJavaError:
+                return False
+        return True
+
+    def define(
+        self, table: str, schema: StructType | str, column_types: str | None = None, indexes: Sequence[Index] = ()
+    ) -> StructType:
+        """Create the table and its indexes unless it exists, and return the definition that it has in the database."""
+        if not self.exists(table):
+            writer = self._writer(local_table(self.spark, [], schema), table).mode("ignore")
+            (writer.option("createTableColumnTypes", column_types) if column_types else writer).save()
+            self._execute(*(self._create_index(table, index) for index in indexes))
         return self.read(table).schema
 
     def read(self, table: str, split: ReadSplit | None = None) -> DataFrame:
@@ -61,27 +88,21 @@ class Database:
         reader = self._reader().option("dbtable", table)
         if split:
             reader = reader.options(partitionColumn=split.column, lowerBound=split.lower, upperBound=split.upper)
-        return reader.load()
+        rows = reader.load()
+        # A database cannot compare large objects. Behind an expression, filters on them stay with Spark.
+        large = [field.name for field in rows.schema if field.metadata.get("jdbcClientType") == "CLOB"]
+        return rows.withColumns({name: F.concat(name, F.lit("")) for name in large})
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to an existing table."""
-        self._writer(conform(rows, self.read(table).schema, table), table).mode("append").save()
+    def append(self, rows: DataFrame, table: str, key: Sequence[str] = ()) -> None:
+        """Add all of the rows to an existing table, or none. Those whose ``key``, if given, it holds are left out."""
+        with self._staged(rows, table) as insert:
+            same_key = " AND ".join(f"held.{name} = staged.{name}" for name in map(self._quoted, key))
+            self._execute(f"{insert} WHERE NOT EXISTS (SELECT 1 FROM {table} held WHERE {same_key})" if key else insert)
 
     def replace(self, rows: DataFrame, table: str) -> None:
-        """Replace the rows of an existing table, keeping its columns, indexes and grants.
-
-        A task that is retried after it has committed writes its rows twice, so the stored rows are counted
-        and the write is repeated if there are too many.
-        """
-        conformed = conform(rows, self.read(table).schema, table)
-        sent = conformed.count()
-        for _ in range(_REPLACE_ATTEMPTS):
-            self._writer(conformed, table).option("truncate", True).mode("overwrite").save()
-            stored = self.row_count(table)
-            if stored == sent:
-                return
-            log.warning("%s holds %d rows after %d were sent", table, stored, sent)
-        raise RuntimeError(f"{table} does not hold the rows that were written to it")
+        """Replace the rows of an existing table in one transaction, keeping its columns, indexes and grants."""
+        with self._staged(rows, table) as insert:
+            self._execute(f"DELETE FROM {table}", insert)
 
     def row_count(self, table: str) -> int:
         """The number of rows, counted by the database."""
@@ -92,6 +113,64 @@ class Database:
         lowest, highest = self._ask(f'SELECT MIN("{column}") AS lowest, MAX("{column}") AS highest FROM {table}')
         return None if lowest is None else ReadSplit(column, str(lowest), str(highest))
 
+    @contextmanager
+    def _staged(self, rows: DataFrame, table: str) -> Iterator[str]:
+        """Let the executors write the rows to a new table like ``table``, and give the statement that copies them.
+
+        A task that is retried after it has committed writes its rows twice. The rows are numbered, so that the database
+        can tell, and then they are written anew. Columns that the rows do not fill keep their defaults.
+        """
+        filled = conform(rows, self.read(table).schema, table).select(*rows.columns)
+        numbered = filled.withColumn(_STAGED_ROW, F.monotonically_increasing_id())
+        staging, number = f"{table}_{uuid.uuid4().hex[:12]}", self._quoted(_STAGED_ROW)
+        columns = ", ".join(map(self._quoted, filled.columns))
+        self._execute(
+            f"CREATE TABLE {staging} AS SELECT {columns} FROM {table} WITH NO DATA",
+            f"ALTER TABLE {staging} ADD COLUMN {number} BIGINT",
+        )
+        try:
+            for _ in range(_STAGING_ATTEMPTS):
+                self._writer(numbered, staging).mode("append").save()
+                if self.row_count(staging) == self._ask(f"SELECT COUNT(DISTINCT {number}) AS sent FROM {staging}")[0]:
+                    break
+                log.warning("a retried task doubled rows on their way to %s", table)
+                self._execute(f"DELETE FROM {staging}")
+            else:
+                raise RuntimeError(f"the rows for {table} could not be written exactly once")
+            yield f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} staged"
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
+    def _create_index(self, table: str, index: Index) -> str:
+        name, columns = f"{table.rpartition('.')[2]}_{index.suffix}", ", ".join(map(self._quoted, index.columns))
+        return f"CREATE {'UNIQUE ' * index.unique}INDEX {name} ON {table} ({columns})"
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements in the database, as one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as runner:
+                    for statement in statements:
+                        runner.executeLargeUpdate(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _connection(self) -> closing:
+        """A connection of the kind that Spark's own JDBC source opens."""
+        jvm = self.spark._jvm
+        options = jvm.PythonUtils.toScalaMap({**self.options, "dbtable": "none"})
+        described = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(options)
+        return closing(self._dialect().createConnectionFactory(described).apply(-1))
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(column)
+
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+
     def _ask(self, query: str) -> Row:
         return self._reader().option("query", query).load().first()
 

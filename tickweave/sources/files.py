@@ -6,14 +6,19 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickweave import schemas
+from tickweave.sources.filesystem import child_names
 
 # RFC 4180 quoting, with fields kept exactly as they are.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timeZone": "UTC"}
 
+# The folder, within its own, in which a table that is replaced as a whole keeps its files.
+SNAPSHOT = "snapshot=current"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table ``name`` lies in a data folder."""
@@ -52,16 +57,26 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def partitioned_writer(
-    rows: DataFrame, columns: Sequence[str], sort_by: Sequence[str] = (), tasks: int | None = None
-) -> DataFrameWriter:
-    """A writer of folders by ``columns``. Small folders get one file and a hot one is split over many tasks.
+def replace_snapshot(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the rows in ``<path>/snapshot=current`` and return them; a write that fails leaves the old ones.
 
-    Spark sizes those tasks by bytes. For a table that is known to be small, whose time goes into opening
-    files instead, ``tasks`` fixes their number.
+    A plain overwrite empties its folder before it computes anything. Overwriting a partition dynamically makes Spark
+    stage the new files and swap them in once all are written. Without rows it swaps nothing, so an empty table is then
+    written in the plain way.
     """
-    balanced = rows.repartition(tasks, *columns) if tasks else rows.hint("rebalance", *columns)
-    return balanced.sortWithinPartitions(*columns, *sort_by).write.partitionBy(*columns)
+    spark, folder = rows.sparkSession, f"{path}/{SNAPSHOT}"
+    column, value = SNAPSHOT.split("=")
+    before = child_names(spark, folder, "*.parquet")
+    writer = rows.withColumn(column, F.lit(value)).write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+    if child_names(spark, folder, "*.parquet") == before:
+        return write_parquet(local_table(spark, [], rows.schema), folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def partitioned_writer(rows: DataFrame, columns: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer of folders by ``columns``. Small folders get one file and a hot one is split over many tasks."""
+    return rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *sort_by).write.partitionBy(*columns)
 
 
 def export_csv(rows: DataFrame, path: str, order: Sequence[Column | str], single_file: bool = False) -> None:

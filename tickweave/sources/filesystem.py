@@ -44,10 +44,28 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.partition("=")[2] for name in child_names(spark, folder, f"{column}=*")]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    return filesystem.exists(location)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    filesystem, location = _locate(spark, pattern)
+    return sorted(found.getPath().toString() for found in filesystem.globStatus(location) or [])
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process has made, with all that is in it."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:

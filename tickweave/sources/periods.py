@@ -4,35 +4,33 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date, timedelta
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import UTC, datetime, timedelta
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructType
 
-from tickweave.functions.clock import utc_date
+from tickweave.functions.clock import DAY, HOUR, as_utc
+from tickweave.functions.numbers import whole_quotient
 from tickweave.sources.files import as_struct, partitioned_writer, read_folders
-from tickweave.sources.filesystem import child_names, partition_values, size_in_bytes
+from tickweave.sources.filesystem import child_names, matching_paths, partition_values, remove_folder
 
-_EPOCH = date(1970, 1, 1)
-_LAST_PERIOD = date(9000, 1, 1)
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_LAST_SECOND = int(datetime(9000, 1, 1, tzinfo=UTC).timestamp())
+# For each period length, the column that names the folders and the format of its values.
+_FOLDERS = {DAY: ("period_1d", "%Y-%m-%d"), HOUR: ("period_1h", "%Y-%m-%d_%H")}
 
-# A source below this size would scatter into tiny files if its tables had a folder for every day.
-_SMALL_SOURCE_BYTES = 1 << 30
-_SMALL_SOURCE_PERIOD_DAYS = 64
-
-
-def fitting_period_days(spark: SparkSession, source: str) -> int:
-    """The period length for tables derived from ``source``: a day, unless the source is small."""
-    return 1 if size_in_bytes(spark, source) >= _SMALL_SOURCE_BYTES else _SMALL_SOURCE_PERIOD_DAYS
+# Loads carry the mark of the process that wrote them. One ending in _WHOLE stands for all earlier ones of its period.
+_RUN = uuid.uuid4().hex[:12]
+_WHOLE = "-whole"
 
 
 class PeriodTable:
-    """A table in folders ``period_<n>d=<first day>`` by the UTC day of its date or timestamp ``time_column``.
+    """A table in folders by the UTC day, or hour, of its date or timestamp ``time_column``.
 
-    ``period_days`` applies to a new table; an existing one keeps the length that its folders name.
-    ``subfolders`` are further columns by which each period is divided.
+    A period is known by its first epoch second. ``subfolders`` are further columns by which each period is divided.
     """
 
     def __init__(
@@ -41,36 +39,45 @@ class PeriodTable:
         path: str,
         schema: StructType | str,
         time_column: str,
-        period_days: int = 1,
+        period_seconds: int = DAY,
         subfolders: Sequence[str] = (),
     ) -> None:
         self.spark, self.path, self.schema, self.time_column = spark, path, as_struct(schema), time_column
-        existing = child_names(spark, path, "period_*d=*")
-        self.period_days = int(existing[0].removeprefix("period_").partition("d=")[0]) if existing else period_days
-        self._column = f"period_{self.period_days}d"
+        self.period_seconds = period_seconds
+        self._column, self._format = _FOLDERS[period_seconds]
         self._subfolders = subfolders
 
-    def period_of(self, value: Column) -> Column:
-        """The first day of the period that holds a date or time. Absurd ones share the outermost periods."""
-        day = value if isinstance(self.schema[self.time_column].dataType, DateType) else utc_date(value)
-        number = F.unix_date(F.least(F.greatest(day, F.lit(_EPOCH)), F.lit(_LAST_PERIOD)))
-        return F.date_from_unix_date(number - number % self.period_days)
-
-    def read(self, wanted: Callable[[date], bool] = lambda period: True) -> DataFrame:
-        """The rows of the periods whose first day is ``wanted``; other folders are not listed."""
-        periods = partition_values(self.spark, self.path, self._column)
-        folders = [f"{self._column}={period}" for period in periods if wanted(date.fromisoformat(period))]
-        stored = StructType([*self.schema, StructField(self._column, DateType())])
-        return read_folders(self.spark, self.path, folders, stored).drop(self._column)
-
-    def read_days(self, epoch_days: Iterable[int]) -> DataFrame:
-        """The rows of the periods that hold any of the days, which are counted from the epoch."""
-        numbers = {min(max(day, 0), (_LAST_PERIOD - _EPOCH).days) // self.period_days for day in epoch_days}
-        return self.read(lambda period: (period - _EPOCH).days // self.period_days in numbers)
-
-    def read_from(self, day: date) -> DataFrame:
-        """The rows of the period that holds ``day`` and of all later ones."""
-        return self.read(lambda period: period > min(day, _LAST_PERIOD) - timedelta(days=self.period_days))
+    def period_of(self, value: Column | None = None) -> Column:
+        """The period that holds a row, or another date or time. Absurd ones share the outermost periods."""
+        value = F.col(self.time_column) if value is None else value
+        is_date = isinstance(self.schema[self.time_column].dataType, DateType)
+        second = F.unix_date(value).cast("long") * DAY if is_date else F.unix_seconds(value)
+        second = F.least(F.greatest(second, F.lit(0)), F.lit(_LAST_SECOND))
+        return second - second % self.period_seconds
+
+    def periods(self) -> list[int]:
+        """The periods that have a folder, in order."""
+        names = partition_values(self.spark, self.path, self._column)
+        return [int(as_utc(datetime.strptime(name, self._format)).timestamp()) for name in names]
+
+    def read(self, wanted: Callable[[int], bool] = lambda period: True) -> DataFrame:
+        """The rows of the periods that are ``wanted``; the files of the others are not listed."""
+        return self._read([self._folder(period) for period in self.periods() if wanted(period)])
+
+    def read_periods(self, seconds: Iterable[int]) -> DataFrame:
+        """The rows of the periods that hold some epoch seconds, found without going through all the others."""
+        wanted = {self._folder(min(max(second, 0), _LAST_SECOND)) for second in seconds}
+        nearby = child_names(self.spark, self.path, f"{commonprefix(list(wanted))}*") if wanted else []
+        return self._read([folder for folder in nearby if folder in wanted])
+
+    def read_subfolders(self, chosen: Mapping[int, object]) -> DataFrame:
+        """Of each of some periods, the rows with one value of the first of the ``subfolders``."""
+        folders = [f"{self._folder(period)}/{self._subfolders[0]}={value}" for period, value in chosen.items()]
+        return read_folders(self.spark, self.path, folders, self.schema)
+
+    def read_from(self, moment: datetime) -> DataFrame:
+        """The rows of the period that holds ``moment`` and of all later ones."""
+        return self.read(lambda period: period + self.period_seconds > min(as_utc(moment).timestamp(), _LAST_SECOND))
 
     def append(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Add rows, in a new folder ``load=<id>`` of each period; stored files are left alone.
@@ -78,14 +85,50 @@ class PeriodTable:
         A plain append shares its staging folder with all earlier ones, and would publish whatever a killed
         application had left there along with the same rows written again.
         """
-        load = F.lit(f"{time.time_ns()}-{uuid.uuid4().hex[:8]}").alias("load")
-        self._overwrite(rows.select(*self.schema.names, load), [*self._subfolders, "load"], sort_by)
+        self._load(rows, sort_by)
+
+    def compact(self, before: datetime, sort_by: Sequence[str] = ()) -> None:
+        """Merge the loads of each period that ended by ``before`` into one, if this process wrote them all.
+
+        The merged load is valid from the moment it appears, so a stop before the old ones are removed doubles nothing.
+        """
+        ended = (period for period in self.periods() if period + self.period_seconds <= as_utc(before).timestamp())
+        loads = ((folder, self._loads(folder)) for folder in map(self._folder, ended))
+        own = {folder: names for folder, names in loads if len(names) > 1 and all(_RUN in name for name in names)}
+        if own:
+            self._load(self._read(list(own)), sort_by, _WHOLE)
+        for folder, names in own.items():
+            for name in names:
+                remove_folder(self.spark, f"{self.path}/{folder}/{name}")
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` fall into and keep all the others. Not for tables that take appends."""
         self._overwrite(rows.select(*self.schema.names), self._subfolders)
 
+    def _folder(self, second: int) -> str:
+        return f"{self._column}={(_EPOCH + timedelta(seconds=second)).strftime(self._format)}"
+
+    def _loads(self, folder: str) -> list[str]:
+        return child_names(self.spark, f"{self.path}/{folder}", "load=*")
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of existing period folders, without the loads that a merged one stands for."""
+        may_be_merged = folders and not self._subfolders
+        pattern = f"{self.path}/{commonprefix(folders)}*/load=*{_WHOLE}"
+        merged = dict(path.split("/")[-2:] for path in matching_paths(self.spark, pattern)) if may_be_merged else {}
+        valid = [folder for folder in folders if folder not in merged]
+        for folder in merged.keys() & set(folders):
+            valid += [f"{folder}/{name}" for name in self._loads(folder) if name >= merged[folder]]
+        return read_folders(self.spark, self.path, valid, self.schema)
+
+    def _load(self, rows: DataFrame, sort_by: Sequence[str], ending: str = "") -> None:
+        load = F.lit(f"{time.time_ns()}-{_RUN}{ending}").alias("load")
+        self._overwrite(rows.select(*self.schema.names, load), ["load"], sort_by)
+
     def _overwrite(self, rows: DataFrame, subfolders: Sequence[str], sort_by: Sequence[str] = ()) -> None:
-        filed = rows.withColumn(self._column, self.period_of(F.col(self.time_column)))
-        writer = partitioned_writer(filed, [self._column, *subfolders], sort_by)
+        period = self.period_of()
+        name = F.date_from_unix_date(whole_quotient(period, DAY).cast("int")).cast("string")
+        if self.period_seconds == HOUR:
+            name = F.concat_ws("_", name, F.lpad(whole_quotient(period % DAY, HOUR).cast("string"), 2, "0"))
+        writer = partitioned_writer(rows.withColumn(self._column, name), [self._column, *subfolders], sort_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

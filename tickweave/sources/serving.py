@@ -14,8 +14,8 @@ from tickweave.functions.clock import as_utc
 from tickweave.operators.columns import conform
 from tickweave.settings import PREFIX, MissingSettings, section
 from tickweave.sources.database import Database
-from tickweave.sources.files import as_struct, local_table, write_parquet
-from tickweave.sources.filesystem import has_child
+from tickweave.sources.files import SNAPSHOT, as_struct, local_table, replace_snapshot
+from tickweave.sources.filesystem import exists, has_child, make_folder
 from tickweave.sources.periods import PeriodTable
 
 
@@ -55,8 +55,8 @@ CHAIN_PRICE_FUSION = SnapshotTable(
 )
 PRICE_PREDICTIONS = SnapshotTable(
     "price_predictions",
-    "event_time timestamp, actual_price double, predicted_price double, model_name string, error_usd double, "
-    "accuracy_pct double",
+    "run_id bigint, event_time timestamp, actual_price double, predicted_price double, model_name string, "
+    "error_usd double, accuracy_pct double",
 )
 PRICE_MODEL_METRICS = SnapshotTable(
     "price_model_metrics",
@@ -88,13 +88,17 @@ class ServingStore(ABC):
     def __init__(self, names: Mapping[str, str] | None = None) -> None:
         self._names = dict(names or {})
 
+    @abstractmethod
+    def exists(self, table: SnapshotTable | SummaryTable) -> bool:
+        """Whether the table has ever been written, if only with no rows."""
+
     @abstractmethod
     def read(self, table: SnapshotTable) -> DataFrame:
         """The table's rows; none if it has never been written."""
 
     @abstractmethod
     def replace(self, table: SnapshotTable, rows: DataFrame) -> DataFrame:
-        """Replace all rows, keeping the definition that the table has, and return the table."""
+        """Replace all rows, keeping the table's definition, and return the table. A failure leaves the old rows."""
 
     @abstractmethod
     def read_summary(self, table: SummaryTable, since: datetime | None = None) -> DataFrame:
@@ -104,16 +108,22 @@ class ServingStore(ABC):
     def _append(self, table: SummaryTable, rows: DataFrame) -> None:
         """Add rows to a summary table."""
 
+    def compact(self, table: SummaryTable, before: datetime) -> None:
+        """Merge the small files of the days that ended by ``before``, in a store that has files."""
+
     def read_refresh(self, table: SummaryTable, summary_time: datetime) -> DataFrame:
         """The rows of one refresh."""
         return self.read_summary(table, summary_time).where(F.col("summary_time") == as_utc(summary_time))
 
     def append_refresh(self, table: SummaryTable, metrics: DataFrame, summary_time: datetime) -> None:
         """Append one refresh's metric rows with a load time. Repeating a refresh adds only what it had missed."""
-        row_key = [table.key, "metric_type"]
-        absent = metrics.join(self.read_refresh(table, summary_time).select(*row_key), row_key, "left_anti")
-        times = {"summary_time": F.lit(as_utc(summary_time)), "created_at": F.current_timestamp()}
-        self._append(table, absent.withColumns(times))
+        self.append_refreshes(table, metrics.withColumn("summary_time", F.lit(as_utc(summary_time))), summary_time)
+
+    def append_refreshes(self, table: SummaryTable, metrics: DataFrame, since: datetime | None = None) -> None:
+        """Like ``append_refresh``, for rows that have their ``summary_time``, none of them before ``since``."""
+        row_key = F.struct("summary_time", table.key, "metric_type").alias("_key")
+        absent = metrics.select("*", row_key).join(self.read_summary(table, since).select(row_key), "_key", "left_anti")
+        self._append(table, absent.drop("_key").withColumn("created_at", F.current_timestamp()))
 
     def _name(self, table: SnapshotTable | SummaryTable) -> str:
         return self._names.get(table.name) or table.name
@@ -126,42 +136,53 @@ class FolderStore(ServingStore):
         super().__init__(names)
         self._spark, self._root = spark, root
 
+    def exists(self, table: SnapshotTable | SummaryTable) -> bool:
+        if isinstance(table, SummaryTable):
+            return exists(self._spark, self._path(table))
+        return has_child(self._spark, f"{self._path(table)}/{SNAPSHOT}", "*.parquet")
+
     def read(self, table: SnapshotTable) -> DataFrame:
-        if self._is_written(table):
-            return self._spark.read.parquet(self._path(table))
+        if self.exists(table):
+            return self._spark.read.parquet(f"{self._path(table)}/{SNAPSHOT}")
         return local_table(self._spark, [], table.schema)
 
     def replace(self, table: SnapshotTable, rows: DataFrame) -> DataFrame:
-        definition = self.read(table).schema if self._is_written(table) else as_struct(table.schema)
-        return write_parquet(conform(rows, definition, table.name), self._path(table))
+        definition = self.read(table).schema if self.exists(table) else as_struct(table.schema)
+        return replace_snapshot(conform(rows, definition, table.name), self._path(table))
 
     def read_summary(self, table: SummaryTable, since: datetime | None = None) -> DataFrame:
         if since is None:
             return self._days(table).read()
-        return self._days(table).read_from(as_utc(since).date()).where(F.col("summary_time") >= as_utc(since))
+        return self._days(table).read_from(since).where(F.col("summary_time") >= as_utc(since))
+
+    def compact(self, table: SummaryTable, before: datetime) -> None:
+        self._days(table).compact(before, sort_by=["summary_time"])
 
     def _append(self, table: SummaryTable, rows: DataFrame) -> None:
+        make_folder(self._spark, self._path(table))
         self._days(table).append(rows)
 
     def _path(self, table: SnapshotTable | SummaryTable) -> str:
         return f"{self._root}/{self._name(table)}"
 
-    def _is_written(self, table: SnapshotTable) -> bool:
-        return has_child(self._spark, self._path(table), "*.parquet")
-
     def _days(self, table: SummaryTable) -> PeriodTable:
         return PeriodTable(self._spark, self._path(table), table.schema, "summary_time")
 
 
 class DatabaseStore(ServingStore):
-    """Each table is a database table, created on first use unless it has been defined already."""
+    """Each table is a database table, created by its first write unless it has been defined already."""
 
     def __init__(self, database: Database, names: Mapping[str, str] | None = None) -> None:
         super().__init__(names)
         self._database = database
 
-    def read(self, table: SnapshotTable) -> DataFrame:
-        return self._database.read(self._defined(table))
+    def exists(self, table: SnapshotTable | SummaryTable) -> bool:
+        return self._database.exists(self._name(table))
+
+    def read(self, table: SnapshotTable | SummaryTable) -> DataFrame:
+        if self.exists(table):
+            return self._database.read(self._name(table))
+        return local_table(self._database.spark, [], table.schema)
 
     def replace(self, table: SnapshotTable, rows: DataFrame) -> DataFrame:
         name = self._defined(table)
@@ -169,7 +190,7 @@ class DatabaseStore(ServingStore):
         return self._database.read(name)
 
     def read_summary(self, table: SummaryTable, since: datetime | None = None) -> DataFrame:
-        rows = self._database.read(self._defined(table))
+        rows = self.read(table)
         return rows if since is None else rows.where(F.col("summary_time") >= as_utc(since))
 
     def _append(self, table: SummaryTable, rows: DataFrame) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_RECORDS = 20_000_000
+
 
 def write_lines(messages: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder with one ``payload`` per line, and return the messages that it now holds."""
@@ -18,11 +20,12 @@ def to_records(messages: DataFrame) -> DataFrame:
 
 
 def from_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages, with the offset as the order of arrival."""
+    """Kafka records as messages. Offsets repeat across partitions, so ``arrival`` goes by time and partition too."""
     return records.select(
         F.col("offset").alias("message_id"),
         F.col("timestamp").alias("received_at"),
         F.col("value").cast("string").alias("payload"),
+        F.struct("timestamp", "partition", "offset").alias("arrival"),
     )
 
 
@@ -31,7 +34,7 @@ def write_topic(messages: DataFrame, servers: str, topic: str) -> None:
     to_records(messages).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
-def stream_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """The messages of a Kafka topic as a stream, from its beginning."""
+def stream_topic(spark: SparkSession, servers: str, topic: str, batch_records: int = BATCH_RECORDS) -> DataFrame:
+    """The messages of a Kafka topic as a stream, from its beginning and at most ``batch_records`` at a time."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_records(spark.readStream.format("kafka").options(**options).load())
+    return from_records(spark.readStream.format("kafka").options(maxOffsetsPerTrigger=batch_records, **options).load())

@@ -1,4 +1,11 @@
-"""Raw transactions, delivered as Parquet folders ``chain=<chain>/s3_date=<day>``."""
+"""Raw transactions, delivered as Parquet folders by day.
+
+Two layouts are understood besides a flat table:
+
+* a tree ``chain=<chain>/s3_date=<day>``;
+* one chain's own folders ``date=<day>``, whose files lack ``chain`` and ``s3_date``. The folder's name becomes
+  ``s3_date`` and never overrides a row's own ``date``.
+"""
 
 from __future__ import annotations
 
@@ -9,28 +16,41 @@ from tickweave import schemas
 from tickweave.functions.clock import DayRange
 from tickweave.operators.columns import conform, present_columns, require_columns
 from tickweave.sources.files import as_struct, local_table, partitioned_writer
-from tickweave.sources.filesystem import has_child, partition_values
+from tickweave.sources.filesystem import has_child, move, partition_values
+
 
+def write_transaction_tree(transactions: DataFrame, root: str) -> None:
+    """Lay transactions out as folders by chain and folder day."""
+    partitioned_writer(transactions, ["chain", "s3_date"]).mode("overwrite").parquet(root)
 
-def write_transaction_tree(transactions: DataFrame, root: str, tasks: int | None = None) -> None:
-    """Lay transactions out as folders by chain and folder day; ``tasks`` is that of ``partitioned_writer``."""
-    partitioned_writer(transactions, ["chain", "s3_date"], tasks=tasks).mode("overwrite").parquet(root)
+
+def write_date_folders(transactions: DataFrame, root: str) -> None:
+    """Lay one chain's transactions out as ``date=<day>`` folders in the new folder ``root``."""
+    spark = transactions.sparkSession
+    # Spark leaves a partition column out of the files, so the folders get the name of one that stays only afterwards.
+    partitioned_writer(transactions.drop("chain"), ["s3_date"]).parquet(root)
+    for day in partition_values(spark, root, "s3_date"):
+        move(spark, f"{root}/s3_date={day}", f"{root}/date={day}")
 
 
 def read_transactions(spark: SparkSession, source: str, chain: str, folders: DayRange | None = None) -> DataFrame:
     """One chain's transactions from all day folders, or from those in a range; missing days add nothing.
 
-    ``source`` is a folder tree, whose names become the ``chain`` and ``s3_date`` columns, or a flat table
-    that has these columns. In a tree, folders of other chains and days are not even listed. A source that
-    lacks a column is refused, where a declared schema would quietly read nulls; further columns are ignored.
+    Folders of other chains and days are not even listed. A source that lacks a column is refused, where a
+    declared schema would quietly read nulls; further columns are ignored.
     """
     schema = as_struct(schemas.TRANSACTIONS)
-    stored = _open(spark, source, chain, folders)
+    own_days = partition_values(spark, source, "date")
+    if own_days:
+        stored = _open_date_folders(spark, source, chain, _in_range(own_days, folders))
+    else:
+        stored = _open(spark, source, chain, folders)
     if stored is None:
         return local_table(spark, [], schema)
     require_columns(stored, [name for name in schema.names if name != "tx_id"], "transactions")
     rows = conform(stored.select(*present_columns(stored, schema.names)), schema, "transactions")
-    return rows.where((F.col("chain") == chain) & (folders.holds(F.col("s3_date")) if folders else F.lit(True)))
+    in_range = folders.holds(F.col("s3_date")) if folders and not own_days else F.lit(True)
+    return rows.where((F.col("chain") == chain) & in_range)
 
 
 def with_file_position(transactions: DataFrame, name: str) -> DataFrame:
@@ -45,6 +65,20 @@ def _open(spark: SparkSession, source: str, chain: str, folders: DayRange | None
     if not days:
         was_written_empty = has_child(spark, source, "_SUCCESS") and not has_child(spark, source, "[!_.]*")
         return None if was_written_empty else spark.read.parquet(source)
-    wanted = [day for day in days if not folders or folders.start.isoformat() <= day <= folders.last.isoformat()]
+    wanted = _in_range(days, folders)
     paths = [branch] if wanted == days else [f"{branch}/s3_date={day}" for day in wanted]
     return spark.read.option("basePath", source).parquet(*paths) if paths else None
+
+
+def _open_date_folders(spark: SparkSession, source: str, chain: str, days: list[str]) -> DataFrame | None:
+    if not days:
+        return None
+    # A recursive look-up takes no columns from folder names.
+    rows = spark.read.option("recursiveFileLookup", True).parquet(*(f"{source}/date={day}" for day in days))
+    folder_day = F.left(F.substring_index("_metadata.file_path", "/date=", -1), F.lit(10)).try_cast("date")
+    from_folder = {"chain": F.lit(chain), "s3_date": folder_day, "date": folder_day}
+    return rows.withColumns({name: value for name, value in from_folder.items() if name not in rows.columns})
+
+
+def _in_range(days: list[str], folders: DayRange | None) -> list[str]:
+    return [day for day in days if not folders or folders.start.isoformat() <= day <= folders.last.isoformat()]

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickweave.sources.files import local_table, read_folders
-from tickweave.sources.filesystem import partition_values
+from tickweave.sources.files import SNAPSHOT, local_table, read_folders, replace_snapshot
+from tickweave.sources.filesystem import has_child, partition_values
 
 
 @dataclass(frozen=True)
@@ -56,3 +56,21 @@ class Carry:
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{'odd' if batch % 2 else 'even'}"
+
+
+class Bookmark:
+    """A whole number that only grows and that outlives the application. ``value`` is None until it is first set."""
+
+    _SCHEMA = "value bigint"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+        self.value: int | None = None
+        if has_child(spark, f"{path}/{SNAPSHOT}", "*.parquet"):
+            self.value = spark.read.schema(self._SCHEMA).parquet(f"{path}/{SNAPSHOT}").first()["value"]
+
+    def advance(self, value: int) -> None:
+        """Save ``value`` if it is beyond the one that is held."""
+        if self.value is None or value > self.value:
+            replace_snapshot(local_table(self._spark, [(value,)], self._SCHEMA), self._path)
+            self.value = value

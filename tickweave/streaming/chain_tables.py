@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import time
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.functions.clock import DAY
 from tickweave.operators.anomalies import TRAFFIC_MEASURES, score_hours
 from tickweave.operators.chain_summaries import (
     add_up_folders,
@@ -23,6 +24,7 @@ from tickweave.sources.files import local_table
 from tickweave.sources.periods import PeriodTable
 from tickweave.streaming.rollups import Rollup, RollupTable
 
+_EARLIER_HOURS = 23
 _BAR_VALUES = ("market_close", "market_volume")
 
 
@@ -34,31 +36,42 @@ class ChainAlerts(RollupTable):
     it touched; that adds, revises and withdraws alerts alike.
     """
 
-    def __init__(self, transactions: DataFrame, path: str, period_days: int = 1) -> None:
+    def __init__(self, transactions: DataFrame, path: str) -> None:
         source = transactions.select("chain", "block_timestamp", "fee", "input_value")
-        totals = Rollup(hourly_traffic, "hour_bucket", add_up_traffic, "hour_bucket")
-        super().__init__(source, totals, path, period_days)
-        schema = self._score().schema
-        self._scores = PeriodTable(source.sparkSession, f"{path}/scores", schema, "hour_bucket", period_days)
+        totals = Rollup(hourly_traffic, add_up_traffic, "hour_bucket", lambda hours: hours, "hour_bucket")
+        super().__init__(source, totals, path)
+        schema = _scored(self._current.read_periods([])).schema
+        self._scores = PeriodTable(source.sparkSession, f"{path}/scores", schema, "hour_bucket")
 
-    def merge(self, rows: DataFrame, batch: int) -> list[date]:
+    def merge(self, rows: DataFrame, batch: int) -> list[int]:
         touched = super().merge(rows, batch)
         if touched:
-            changed = self._scores.period_of(F.col("hour_bucket")) >= min(touched)
-            self._scores.replace_folders(self._score().where(changed))
+            scores = _scored(self._hours_for(touched[0]))
+            self._scores.replace_folders(scores.where(self._scores.period_of() >= touched[0]))
         return touched
 
     def alerts(self) -> DataFrame:
         """The hours that are anomalous as of the last merge."""
         return self._scores.read().where("is_anomaly").drop("is_anomaly")
 
-    def _score(self) -> DataFrame:
-        scores = [f"{measure}_24h_zscore" for measure in TRAFFIC_MEASURES]
-        scored = score_hours(self.read(), keys=["chain"])
-        return scored.select("chain", "hour_bucket", *TRAFFIC_MEASURES, *scores, "is_anomaly")
+    def _hours_for(self, first: int) -> DataFrame:
+        """The hours from a period on, and enough earlier days to fill the frames of their chains."""
+        periods, reach, is_earlier = self._current.periods(), 2 * DAY, self._current.period_of() < first
+        while first - reach > periods[0]:
+            hours = self._current.read_periods(period for period in periods if period >= first - reach)
+            lacks_history = (F.count_if(is_earlier) < _EARLIER_HOURS) & F.bool_or(~is_earlier)
+            if hours.groupBy("chain").agg(lacks_history.alias("lacks")).where("lacks").isEmpty():
+                return hours
+            reach *= 8
+        return self.read()
 
 
-def chain_bar_table(transactions: DataFrame, bars: DataFrame, path: str, period_days: int = 1) -> RollupTable:
+def _scored(hours: DataFrame) -> DataFrame:
+    scores = [f"{measure}_24h_zscore" for measure in TRAFFIC_MEASURES]
+    return score_hours(hours, keys=["chain"]).select("chain", "hour_bucket", *TRAFFIC_MEASURES, *scores, "is_anomaly")
+
+
+def chain_bar_table(transactions: DataFrame, bars: DataFrame, path: str) -> RollupTable:
     """Every bar beside one chain's totals of the same hour, whichever of the two streams runs ahead.
 
     The streams are read as one, so that a single job owns the table. Chain rows are those without a symbol.
@@ -73,12 +86,12 @@ def chain_bar_table(transactions: DataFrame, bars: DataFrame, path: str, period_
 
     def join_sides(partials: DataFrame) -> DataFrame:
         is_bar = F.col("symbol").isNotNull()
-        totals = add_up_traffic(partials.where(~is_bar), keys=())
+        totals = partials.where(~is_bar).select("hour_bucket", *amounts)
         joined = partials.where(is_bar).select(*prices.columns).join(totals, "hour_bucket")
         return joined.select("symbol", "hour_bucket", *amounts, *_BAR_VALUES)
 
     both = traffic.unionByName(prices, allowMissingColumns=True)
-    return RollupTable(both, Rollup(reduce, "hour_bucket", join_sides, "hour_bucket"), path, period_days)
+    return RollupTable(both, Rollup(reduce, reduce, "hour_bucket", join_sides, "hour_bucket"), path)
 
 
 class DailySummaryTable(RollupTable):
@@ -87,13 +100,13 @@ class DailySummaryTable(RollupTable):
     Only the latest merge of each folder counts, so merges may be repeated, overlap or come out of order.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period_days: int = 1) -> None:
-        def add_up_latest(contributions: DataFrame) -> DataFrame:
-            return add_up_folders(first_per_key(contributions, ["date", "s3_date"], -F.col("batch")))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        def latest(contributions: DataFrame) -> DataFrame:
+            return first_per_key(contributions, ["date", "s3_date"], -F.col("batch")).drop("batch")
 
-        rollup = Rollup(folder_contributions, "date", add_up_latest, "date")
-        super().__init__(local_table(spark, [], TRANSACTIONS), rollup, path, period_days)
+        rollup = Rollup(folder_contributions, latest, "date", add_up_folders, "date")
+        super().__init__(local_table(spark, [], TRANSACTIONS), rollup, path)
 
     def merge_folders(self, transactions: DataFrame) -> list[date]:
-        """Merge in all rows of some day folders, and return the periods that changed."""
-        return self.merge(transactions, batch=time.time_ns())
+        """Merge in all rows of some day folders, and return the dates that changed."""
+        return [datetime.fromtimestamp(period, UTC).date() for period in self.merge(transactions, time.time_ns())]

@@ -2,39 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave import schemas
+from tickweave.functions.clock import shift_time
 from tickweave.operators.price_digests import PRICE_METRICS, SYMBOL, digest, merge_digests, with_price_metrics
 from tickweave.operators.ticks import SUMMARISED, priced
+from tickweave.parallel import side_by_side
 from tickweave.streaming.batches import BatchOutput
 from tickweave.streaming.jobs import StreamJob
 
+log = logging.getLogger(__name__)
+
+DELAY = timedelta(minutes=10)
+MAX_LEAD = timedelta(minutes=1)
+
 _METRICS = ", ".join(f"{metric} double" for metric in PRICE_METRICS)
 _SUMMARY = f"summary_time timestamp, type string, symbol string, tick_count bigint, {_METRICS}"
 
 
 class ClosedHourSummary:
-    """Emits each symbol's summary for a five-minute refresh once, when tick time has moved ``delay`` past it.
+    """Emits each symbol's summary for a five-minute refresh once, when no timely tick can change it any more.
 
-    Ticks that are later than ``delay`` are left out; ``tick_tables.symbol_summary_table`` takes any lateness
-    and revises its rows instead. A tick updates one five-minute window in the state store, and only finished
-    windows go on into the twelve hours that cover them.
+    It reads the ticks in the order of their ``received_at``. One that came more than ``delay`` after its own time is
+    late, and one that is dated more than ``max_lead`` after its arrival is ahead. Both are set aside and recorded, so a
+    wrong clock cannot move the watermark, and the watermark, which trails by both spans, never drops a tick.
+    ``tick_tables.symbol_summary_table`` takes any lateness and revises its rows instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, delay: str = "10 minutes") -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, delay: timedelta = DELAY, max_lead: timedelta = MAX_LEAD
+    ) -> None:
         self._output = BatchOutput(spark, f"{folder}/summaries", _SUMMARY)
-        self._progress, self._delay = f"{folder}/progress", delay
+        self._set_aside = BatchOutput(spark, f"{folder}/set_aside", f"{schemas.TICK_ARRIVALS}, reason string")
+        self._folder, self._delay, self._lead = folder, int(delay.total_seconds()), int(max_lead.total_seconds())
+
+    def job(self, arrivals: DataFrame) -> StreamJob:
+        """The job that stores every summary as it closes.
 
-    def job(self, ticks: DataFrame) -> StreamJob:
-        """The job that consumes a stream of ticks and stores every summary as it closes."""
-        timely = priced(ticks, SUMMARISED).withWatermark("window_start", self._delay)
-        slots = digest(timely, [*SYMBOL, F.window("window_start", "5 minutes")])
+        A tick updates one five-minute window in the state store, and only finished windows go on into the twelve
+        hours that cover them.
+        """
+        timely = priced(arrivals, SUMMARISED).where(self._reason().isNull())
+        watched = timely.withWatermark("window_start", f"{self._delay + self._lead} seconds")
+        slots = digest(watched, [*SYMBOL, F.window("window_start", "5 minutes")])
         hours = merge_digests(slots, [*SYMBOL, F.window(F.window_time("window"), "1 hour", "5 minutes")])
         refresh = F.col("window.end").alias("summary_time")
         summaries = with_price_metrics(hours).select(refresh, *SYMBOL, "tick_count", *PRICE_METRICS)
-        return StreamJob(summaries, self._output.put, self._progress)
+        return StreamJob(summaries, self._output.put, f"{self._folder}/progress")
+
+    def drain(self, arrivals: DataFrame) -> None:
+        """Work off the waiting ticks: summarise the timely ones and record the others."""
+        untimely = priced(arrivals, SUMMARISED).withColumn("reason", self._reason()).dropna(subset="reason")
+        recording = StreamJob(untimely, self._set_aside.put, f"{self._folder}/set_aside_progress")
+        side_by_side(arrivals.sparkSession, [self.job(arrivals).drain, recording.drain])
 
     def read(self) -> DataFrame:
         """The summaries that have closed so far."""
         return self._output.read()
+
+    def set_aside(self) -> DataFrame:
+        """The ticks that no summary counts, each with its ``reason``: late or ahead."""
+        return self._set_aside.read()
+
+    def report(self) -> dict[str, int]:
+        """Report and return how many ticks have been set aside for each reason."""
+        counts = dict(self.set_aside().groupBy("reason").count().collect())
+        log.info("ticks left out of the closed hours: %s", counts or "none")
+        return counts
+
+    def _reason(self) -> Column:
+        late = F.col("received_at") > shift_time("window_start", self._delay)
+        return F.when(late, "late").when(F.col("window_start") > shift_time("received_at", self._lead), "ahead")

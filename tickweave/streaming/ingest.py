@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickweave import schemas
 from tickweave.operators.feeds import accepted, decode_quotes, mini_ticker_ticks, trade_ticks
+from tickweave.sources.files import as_struct
 from tickweave.sources.tick_table import TickTable
 from tickweave.streaming.batches import BatchOutput
 from tickweave.streaming.jobs import StreamJob
@@ -29,7 +30,7 @@ def quote_feed(messages: DataFrame, table: TickTable, folder: str) -> StreamJob:
         quotes.persist()
         try:
             table.insert_absent(accepted(quotes))
-            rejected.put(quotes.where(F.col("rejection").isNotNull()).select(*messages.columns, "rejection"), batch)
+            rejected.put(quotes.where(F.col("rejection").isNotNull()).select(*as_struct(rejected.schema).names), batch)
         finally:
             quotes.unpersist()
 

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tickweave.sources.filesystem import is_file, move, partition_values
-from tickweave.workspace import scratch_folder
+from tickweave.sources.filesystem import is_file
 
 # A backlog is worked off in micro-batches of about this size, so that a stop loses little.
-BATCH_BYTES = 256 << 30
-_MIN_FILE_ROWS = 2_000
+BATCH_BYTES = 64 << 30
+# Spark would otherwise skip a file that is a week older than the newest one that it has seen.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -53,34 +52,19 @@ class StreamJob:
         return writer.option("checkpointLocation", self.progress)
 
 
+def drain_each(streams: Iterable[DataFrame], job: Callable[[DataFrame], StreamJob]) -> None:
+    """Work off one stream after the other with the same job."""
+    for stream in streams:
+        job(stream).drain()
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, in_order: bool = False) -> DataFrame:
     """The files at ``path``, and those that are added later, as a stream.
 
-    Files that arrive together have no reliable order. For a consumer that depends on the order of arrival,
-    ``in_order`` takes all waiting files as one batch, within which the rows' own numbering decides.
+    A backlog is worked off in batches of ``BATCH_BYTES``, by the time at which its files were written. ``in_order``
+    takes all the files as one batch, for callers that have bounded and ordered the batches themselves.
     """
-    reader = spark.readStream.schema(schema)
-    if not in_order:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    options = {"maxFileAge": _ANY_AGE} if in_order else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.schema(schema).options(**options)
     # The file source wants a folder or a pattern, so a single file is given as a pattern that matches only it.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)
-
-
-def replay_in_order(log: DataFrame, order: str, consume: Callable[[DataFrame], object], parts: int = 2) -> None:
-    """Feed a stored log to a stream consumer as it once arrived, by the number or time in column ``order``.
-
-    One parallel pass without a shuffle cuts the log at quantiles of that column. The parts then enter a
-    scratch inbox one by one, and after each ``consume`` gets the stream of the inbox and works it off.
-    """
-    spark, position = log.sparkSession, F.col(order).cast("long")
-    folder = scratch_folder(spark, "replay")
-    shares = [part / parts for part in range(1, parts + 1)]
-    rows, ends = log.agg(F.count("*"), F.percentile_approx(position, shares)).first()
-    part_of_row = F.size(F.filter(F.lit((ends or [])[:-1]).cast("array<long>"), lambda end: end < position))
-    # Decoding costs far more than reading, so each part comes in enough files to occupy every core.
-    file_rows = max(_MIN_FILE_ROWS, rows // (parts * spark.sparkContext.defaultParallelism) + 1)
-    writer = log.withColumn("part", part_of_row).write.partitionBy("part").option("maxRecordsPerFile", file_rows)
-    writer.parquet(f"{folder}/waiting")
-    for part in sorted(partition_values(spark, f"{folder}/waiting", "part"), key=int):
-        move(spark, f"{folder}/waiting/part={part}", f"{folder}/inbox-{part}")
-        consume(stream_parquet(spark, f"{folder}/inbox-*", log.schema, in_order=True))

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.clock import FIVE_MINUTES, HOUR, floor_time, shift_time
+from tickweave.functions.numbers import holds
 from tickweave.operators.columns import first_per_key
 from tickweave.operators.feeds import accepted, decode_quotes
-from tickweave.operators.price_digests import SYMBOL, digest, merge_digests, spread_over_refreshes, with_price_metrics
+from tickweave.operators.price_digests import SYMBOL, digest, merge_refreshes, spread_over_refreshes, with_price_metrics
 from tickweave.schemas import TICK_KEY
-from tickweave.sources.files import as_struct
+from tickweave.sources.files import as_struct, local_table, write_parquet
 from tickweave.streaming.batches import BatchOutput, Carry
 from tickweave.streaming.jobs import StreamJob
 
 log = logging.getLogger(__name__)
 
+KEY_MEMORY = timedelta(hours=1)
+
 _QUOTE = "symbol string, type string, window_start timestamp, message_id bigint, avg_price double"
 _SUMMARY = (
     "summary_time timestamp, type string, symbol string, tick_count bigint, avg_price double, max_price double, "
@@ -28,44 +32,66 @@ _SUMMARY = (
 class QuoteDeduplicator:
     """Passes on the first message of each symbol, type and time, and forgets keys older than ``delay``.
 
-    A message that is further behind the newest quote than ``delay`` may be dropped as late.
+    Its clock is the newest quote time so far, where no quote counts as newer than its arrival. A message that is
+    ``delay`` or more behind the clock of the messages before it is dropped as late. Spark's watermark moves only
+    between batches, so it would let their borders decide which messages those are. The state is one ``delay`` of keys.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, delay: str = "1 hour") -> None:
+    def __init__(self, spark: SparkSession, folder: str, delay: timedelta = KEY_MEMORY) -> None:
         self._output = BatchOutput(spark, f"{folder}/quotes", _QUOTE)
-        self._progress, self._delay = f"{folder}/progress", delay
+        self._tallies = BatchOutput(spark, f"{folder}/tallies", "clock bigint, late bigint")
+        self._keys = Carry(spark, f"{folder}/keys", "symbol string, type string, window_start timestamp")
+        self._folder, self._delay_micros = folder, delay // timedelta(microseconds=1)
 
     def job(self, messages: DataFrame) -> StreamJob:
-        """The job that consumes a stream of messages in ``message_id`` order.
-
-        ``dropDuplicates`` on the key would keep any message of a batch, not the first. So it only removes
-        late and redelivered messages, an aggregation finds each key's first, and a key is passed on by the
-        batch that first saw it. The watermark clears the state of both.
-        """
-        quotes = accepted(decode_quotes(messages)).select(*TICK_KEY, "message_id", "avg_price")
-        timely = quotes.withWatermark("window_start", self._delay).dropDuplicates([*TICK_KEY, "message_id"])
-        firsts = (
-            timely.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*TICK_KEY)
-            .agg(
-                F.min("message_id").alias("message_id"),
-                F.min_by("avg_price", "message_id").alias("avg_price"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-        )
-        return StreamJob(firsts.where("is_new").drop("is_new"), self._output.put, self._progress, "update")
-
-    def drain(self, messages: DataFrame) -> int:
-        """Work off the waiting messages, and report and return how many were dropped as late."""
-        batches = self.job(messages).drain().recentProgress
-        late = sum(step.numRowsDroppedByWatermark for batch in batches for step in batch.stateOperators)
-        log.info("%d quote messages were dropped as late", late)
-        return late
+        """The job that consumes a stream of messages in ``message_id`` order."""
+        shown = F.unix_micros(F.least("window_start", "received_at")).alias("clock")
+        quotes = accepted(decode_quotes(messages)).select(*TICK_KEY, "message_id", "avg_price", shown)
+        return StreamJob(quotes, self._pass_on, f"{self._folder}/progress")
 
     def read(self) -> DataFrame:
         """The quotes passed on so far."""
         return self._output.read()
 
+    def remembered_keys(self) -> DataFrame:
+        """The state that the last batch left."""
+        return self._keys.into(len(self._tallies.batches()))
+
+    def report(self) -> int:
+        """Report and return how many messages have been dropped as late, in all batches and across restarts."""
+        late = self._tallies.read().agg(F.sum("late")).first()[0] or 0
+        log.info("%d quote messages were dropped as late", late)
+        return late
+
+    def _pass_on(self, arrived: DataFrame, batch: int) -> None:
+        spark, known = arrived.sparkSession, self._keys.into(batch)
+        earlier = F.lit(self._tallies.read(only=batch - 1).agg(F.max("clock")).first()[0]).cast("long")
+        ranged = arrived.repartitionByRange("message_id").withColumn("range", F.spark_partition_id())
+        judged = _with_clock_before(write_parquet(ranged, f"{self._folder}/batch_in_hand"), earlier)
+        is_late = self._is_behind(F.col("clock_before"))
+        clock, late = judged.agg(F.greatest(F.max("clock"), earlier), F.count_if(is_late)).first()
+
+        firsts = first_per_key(judged.where(~is_late).select(*as_struct(_QUOTE).names), TICK_KEY, "message_id")
+        self._output.put(firsts.join(known, list(TICK_KEY), "left_anti"), batch)
+        keys = known.union(self._output.read(only=batch).select(*TICK_KEY))
+        self._keys.leave(keys.where(~self._is_behind(F.lit(clock).cast("long"))), batch)
+        self._tallies.put(local_table(spark, [(clock, late)], self._tallies.schema), batch)
+
+    def _is_behind(self, clock: Column) -> Column:
+        return holds(F.unix_micros("window_start") + self._delay_micros <= clock)
+
+
+def _with_clock_before(ranged: DataFrame, earlier: Column) -> DataFrame:
+    """Add the greatest ``clock`` of all earlier messages: those of its ``range`` of ids, and a row per range before."""
+
+    def greatest_before(*keys: str, order: str) -> Column:
+        return F.max("clock").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    ends = ranged.groupBy("range").agg(F.max("clock").alias("clock"))
+    carried = F.broadcast(ends.select("range", greatest_before(order="range").alias("carried")))
+    before = F.greatest(greatest_before("range", order="message_id"), "carried", earlier)
+    return ranged.join(carried, "range").withColumn("clock_before", before)
+
 
 class AsReceivedSummary:
     """Five-minute quote summaries as they stood at their refresh; a late quote never revises one.
@@ -115,4 +141,4 @@ def _summaries(quotes: DataFrame, due: Column) -> DataFrame:
     """The ``due`` refreshes; a quote counts only in those after its ``done_through``."""
     slots = digest(quotes, [*SYMBOL, floor_time("window_start", FIVE_MINUTES).alias("slot"), "done_through"])
     visible = spread_over_refreshes(slots).where(due & (F.col("summary_time") > F.col("done_through")))
-    return with_price_metrics(merge_digests(visible, ["summary_time", *SYMBOL])).select(*as_struct(_SUMMARY).names)
+    return with_price_metrics(merge_refreshes(visible)).select(*as_struct(_SUMMARY).names)

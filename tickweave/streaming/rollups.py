@@ -1,23 +1,26 @@
 """Stored aggregates that stay current as batches arrive, however late their rows are.
 
 A streaming aggregation has to choose between dropping late rows and keeping its state for ever. Here the
-state is a table instead. Each batch is reduced to partial aggregates, which are filed by period and batch;
-then only the periods that it touched are put together again. Raw rows are read once, executors hold
-nothing between batches, and both writes can be repeated after a stop.
+state is a table instead. Each batch is reduced to partial aggregates and folded into those of the periods
+that it touches, and only the results of those periods are rewritten. So a batch's work does not depend on
+how many came before it, and executors hold nothing between batches.
+
+Each period has two folders for its partials, which take turns. A merge reads the one and overwrites the
+other, so wherever it is stopped, its repetition finds the same input.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.clock import shift_time
+from tickweave.functions.clock import DAY, shift_time
+from tickweave.parallel import side_by_side
 from tickweave.sources.files import local_table
 from tickweave.sources.periods import PeriodTable
 from tickweave.streaming.jobs import StreamJob
@@ -25,33 +28,33 @@ from tickweave.streaming.jobs import StreamJob
 
 @dataclass(frozen=True)
 class Rollup:
-    """How to compute a table in two steps.
+    """How to compute a table step by step.
 
-    ``reduce`` turns a batch into partial rows, whose date or time is ``partial_time``. ``combine`` turns the
-    partial rows of many batches into result rows, whose date or time is ``result_time``. A partial row
-    may feed results up to ``reach_seconds`` later, which must be less than a day.
+    ``reduce`` turns a batch into partial rows, whose date or time is ``partial_time``. ``fold`` merges partial
+    rows, each with the number of its ``batch``, into fewer of the same kind. ``combine`` turns folded rows into
+    result rows, whose date or time is ``result_time``. A partial row may feed results up to ``reach_seconds``
+    later, which must not exceed ``period_seconds``, the hour or day by which both are filed.
     """
 
     reduce: Callable[[DataFrame], DataFrame]
+    fold: Callable[[DataFrame], DataFrame]
     partial_time: str
     combine: Callable[[DataFrame], DataFrame]
     result_time: str
+    period_seconds: int = DAY
     reach_seconds: int = 0
 
 
 class RollupTable:
     """The result of a rollup over ``source``, a stream or a table, in the Parquet folder ``<path>/current``."""
 
-    def __init__(self, source: DataFrame, rollup: Rollup, path: str, period_days: int = 1) -> None:
-        spark = source.sparkSession
+    def __init__(self, source: DataFrame, rollup: Rollup, path: str) -> None:
+        spark, length = source.sparkSession, rollup.period_seconds
         self._source, self._rollup, self._path = source, rollup, path
-        partials = self._reduce(local_table(spark, [], source.schema), 0)
-        self._partials = PeriodTable(
-            spark, f"{path}/partials", partials.schema, rollup.partial_time, period_days, subfolders=["batch"]
-        )
-        self._current = PeriodTable(
-            spark, f"{path}/current", rollup.combine(partials).schema, rollup.result_time, self._partials.period_days
-        )
+        folded = rollup.fold(_numbered(rollup.reduce(local_table(spark, [], source.schema)), 0))
+        stored = _numbered(folded, 0).withColumn("turn", F.lit(0))
+        self._partials = PeriodTable(spark, f"{path}/partials", stored.schema, rollup.partial_time, length, ["turn"])
+        self._current = PeriodTable(spark, f"{path}/current", rollup.combine(folded).schema, rollup.result_time, length)
 
     def job(self) -> StreamJob:
         """The job that merges every micro-batch of the source stream."""
@@ -61,31 +64,46 @@ class RollupTable:
         """The table as of the last merge."""
         return self._current.read()
 
-    def merge(self, rows: DataFrame, batch: int) -> list[date]:
+    def merge(self, rows: DataFrame, batch: int) -> list[int]:
         """Take in one batch of source rows and return the periods that changed."""
-        partials = self._reduce(rows, batch).persist()
+        arrived = _numbered(self._rollup.reduce(rows), batch).persist()
         try:
-            touched = sorted(set().union(*partials.agg(*map(F.collect_set, self._periods_fed())).first()))
+            own, *reached = map(set, arrived.agg(*map(F.collect_set, self._periods_fed())).first())
+            touched = own.union(*reached)
             if touched:
-                self._partials.replace_folders(partials)
-                self._rebuild(touched)
+                self._fold_in(arrived, batch, own, touched)
         finally:
-            partials.unpersist()
-        return touched
-
-    def _reduce(self, rows: DataFrame, batch: int) -> DataFrame:
-        return self._rollup.reduce(rows).withColumn("batch", F.lit(batch).cast("long"))
+            arrived.unpersist()
+        return sorted(touched)
+
+    def _fold_in(self, arrived: DataFrame, batch: int, own: set[int], touched: set[int]) -> None:
+        reach_back = self._rollup.period_seconds if self._rollup.reach_seconds else 0
+        turns = self._turns_before(batch, touched | {period - reach_back for period in touched})
+        earlier = self._partials.read_subfolders(turns).drop("turn")
+        feeds_them = reduce(operator.or_, (_among(fed, touched) for fed in self._periods_fed()))
+        folded = self._rollup.fold(earlier.where(feeds_them).unionByName(arrived))
+
+        period = self._partials.period_of()
+        next_turn = _among(period, [held for held, turn in turns.items() if turn == 0]).cast("int")
+        partials = _numbered(folded.where(_among(period, own)), batch).withColumn("turn", next_turn)
+        results = self._rollup.combine(folded).where(_among(self._current.period_of(), touched))
+        writes = [lambda: self._partials.replace_folders(partials), lambda: self._current.replace_folders(results)]
+        side_by_side(folded.sparkSession, writes)
+
+    def _turns_before(self, batch: int, periods: set[int]) -> dict[int, int]:
+        """For each period that has partials from before the batch, the folder with the newest of them."""
+        stored = self._partials.read_periods(periods).where(F.col("batch") < batch)
+        return dict(stored.groupBy(self._partials.period_of()).agg(F.max_by("turn", "batch")).collect())
 
     def _periods_fed(self) -> list[Column]:
         time, reach = F.col(self._rollup.partial_time), self._rollup.reach_seconds
         ends = [time, shift_time(time, reach)] if reach else [time]
         return [self._partials.period_of(end) for end in ends]
 
-    def _rebuild(self, periods: list[date]) -> None:
-        feeding = set(periods)
-        if self._rollup.reach_seconds:
-            feeding |= {period - timedelta(days=self._partials.period_days) for period in periods}
-        feeds_them = reduce(operator.or_, (fed.isin(periods) for fed in self._periods_fed()))
-        results = self._rollup.combine(self._partials.read(lambda period: period in feeding).where(feeds_them))
-        in_periods = self._current.period_of(F.col(self._rollup.result_time)).isin(periods)
-        self._current.replace_folders(results.where(in_periods))
+
+def _numbered(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(batch).cast("long"))
+
+
+def _among(period: Column, periods: Collection[int]) -> Column:
+    return period.isin(sorted(periods))

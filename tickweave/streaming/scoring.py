@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.clock import as_utc
 from tickweave.models.risk import RiskModel
-from tickweave.operators.market_features import BAR_ACTIVITY, HORIZON, market_columns, with_features
+from tickweave.operators.market_features import HORIZON, market_columns, with_features
 from tickweave.operators.predictions import stamp
 from tickweave.operators.series import per_series
 from tickweave.streaming.batches import BatchOutput, Carry
 from tickweave.streaming.jobs import StreamJob
 
+# The columns of a bar that scoring reads.
+BAR_COLUMNS = ("symbol", "hour_bucket", "close", "volume", "quote_volume", "trade_count")
+
 _BAR = "symbol string, hour_bucket timestamp, market_close double"
 _TAIL = f"{_BAR}, market_volume double, market_quote_volume double, market_trade_count bigint"
 _SCORE_COLUMNS = ("market_return_24h", "predicted_volatility", "risk_threshold", "predicted_high_risk")
@@ -37,7 +40,7 @@ class RiskScorer:
 
     def job(self, bars: DataFrame) -> StreamJob:
         """The job that scores every new bar whose features are complete."""
-        columns = market_columns(bars).select("symbol", "hour_bucket", "market_close", *BAR_ACTIVITY)
+        columns = market_columns(bars.select(*BAR_COLUMNS))
         return StreamJob(columns, self._score, self._progress)
 
     def read(self) -> DataFrame:
@@ -45,14 +48,19 @@ class RiskScorer:
         return self._scores.read()
 
     def _score(self, arrived: DataFrame, batch: int) -> None:
-        carried = self._tails.into(batch).withColumn("is_due", F.lit(False))
-        bars = carried.unionByName(arrived.withColumn("is_due", self._is_due)).persist()
+        history = _last_of_each_pair(self._tails.into(batch).unionByName(arrived.where(~self._is_due)))
+        due = arrived.where(self._is_due).withColumn("is_due", F.lit(True))
+        bars = history.withColumn("is_due", F.lit(False)).unionByName(due).persist()
         try:
             scored = self._model.score(per_series(bars, ["symbol"], with_features).where("is_due"))
             rows = scored.select("symbol", "hour_bucket", "market_close", *_SCORE_COLUMNS)
             self._scores.put(stamp(rows, self._model.name), batch)
-            age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("hour_bucket")))
-            tails = bars.withColumn("age", age).where(F.col("age") <= HORIZON)
-            self._tails.leave(tails.select(*arrived.columns), batch)
+            self._tails.leave(_last_of_each_pair(bars.drop("is_due")), batch)
         finally:
             bars.unpersist()
+
+
+def _last_of_each_pair(bars: DataFrame) -> DataFrame:
+    """All the history that features need. Each task cuts its own rows down before any are shuffled."""
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("hour_bucket")))
+    return bars.withColumn("age", age).where(F.col("age") <= HORIZON).drop("age")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,44 +23,41 @@ from tickweave.operators.ticks import SUMMARISED, priced
 from tickweave.streaming.rollups import Rollup, RollupTable
 
 
-def symbol_summary_table(ticks: DataFrame, path: str, period_days: int = 1) -> RollupTable:
+def symbol_summary_table(ticks: DataFrame, path: str) -> RollupTable:
     """Every crypto and US stock symbol's trailing-hour price metrics at each five-minute refresh."""
 
     def summarise(slots: DataFrame) -> DataFrame:
         hours = with_price_metrics(trailing_hour_digests(slots))
         return hours.select("summary_time", *SYMBOL, "tick_count", *PRICE_METRICS)
 
-    rollup = Rollup(slot_digests, "slot", summarise, "summary_time", reach_seconds=HOUR)
-    return RollupTable(_prices(priced(ticks, SUMMARISED)), rollup, path, period_days)
+    return RollupTable(_prices(priced(ticks, SUMMARISED)), _from_slots(summarise, "summary_time", HOUR), path)
 
 
-def group_summary_table(ticks: DataFrame, assets: DataFrame, path: str, period_days: int = 1) -> RollupTable:
+def group_summary_table(ticks: DataFrame, assets: DataFrame, path: str) -> RollupTable:
     """Every crypto category's and stock sector's trailing-hour metrics at each five-minute refresh."""
 
     def summarise(slots: DataFrame) -> DataFrame:
         return asset_group_metrics(trailing_hour_digests(slots), assets, ["summary_time", "type"])
 
-    rollup = Rollup(slot_digests, "slot", summarise, "summary_time", reach_seconds=HOUR)
-    return RollupTable(_prices(priced(ticks, SUMMARISED)), rollup, path, period_days)
+    return RollupTable(_prices(priced(ticks, SUMMARISED)), _from_slots(summarise, "summary_time", HOUR), path)
 
 
-def bar_table(ticks: DataFrame, path: str, period_days: int = 1) -> RollupTable:
+def bar_table(ticks: DataFrame, path: str) -> RollupTable:
     """Five-minute bars of every symbol; a late tick revises its bar."""
-
-    def to_bars(slots: DataFrame) -> DataFrame:
-        return slot_bars(merge_digests(slots, [*SYMBOL, "slot"]))
-
-    return RollupTable(_prices(priced(ticks)), Rollup(slot_digests, "slot", to_bars, "bar_start"), path, period_days)
+    return RollupTable(_prices(priced(ticks)), _from_slots(slot_bars, "bar_start"), path)
 
 
-def daily_price_table(ticks: DataFrame, path: str, period_days: int = 1) -> RollupTable:
+def daily_price_table(ticks: DataFrame, path: str) -> RollupTable:
     """Every symbol's daily mean, low and high, with the number and time span of its ticks."""
+    fold = partial(merge_digests, keys=["price_date", *SYMBOL])
+    named_ticks = _prices(ticks.where(F.col("symbol").isNotNull()))
+    return RollupTable(named_ticks, Rollup(day_digests, fold, "price_date", daily_price_rows, "price_date"), path)
 
-    def to_prices(days: DataFrame) -> DataFrame:
-        return daily_price_rows(merge_digests(days, ["price_date", *SYMBOL]))
 
-    named_ticks = _prices(ticks.where(F.col("symbol").isNotNull()))
-    return RollupTable(named_ticks, Rollup(day_digests, "price_date", to_prices, "price_date"), path, period_days)
+def _from_slots(combine: Callable[[DataFrame], DataFrame], result_time: str, reach_seconds: int = 0) -> Rollup:
+    """A rollup of five-minute digests, filed by the hour."""
+    fold = partial(merge_digests, keys=[*SYMBOL, "slot"])
+    return Rollup(slot_digests, fold, "slot", combine, result_time, HOUR, reach_seconds)
 
 
 def _prices(ticks: DataFrame) -> DataFrame:
