@@ -22,10 +22,10 @@ from tickweave.sources import periods, topics
 from tickweave.sources.archives import ArchiveSelection, read_archives, write_archive_tree
 from tickweave.sources.blocks import read_blocks
 from tickweave.sources.files import local_table, read_table
-from tickweave.sources.filesystem import child_names
+from tickweave.sources.filesystem import child_names, exists
 from tickweave.sources.periods import PeriodTable
 from tickweave.sources.transactions import read_transactions, write_date_folders, write_transaction_tree
-from tickweave.workspace import materialize, scratch_folder, shared_folder
+from tickweave.workspace import materialize, scratch_folder, scratch_scope, shared_folder
 
 EVENTS = "time timestamp, value int"
 
@@ -169,6 +169,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope(spark):
+        within = scratch_folder(spark, "test")
+    assert [exists(spark, folder) for folder in (before, within, scratch_folder(spark, "test"))] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -61,12 +61,14 @@ def price_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_classifier_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Three classifiers each for direction and spikes, measured on later hours against a majority guess."""
-    return comparison.compare_classifiers(hourly_ml_dataset(spark, data_dir), output or scratch_folder(spark, "classifiers"))
+    output = output or scratch_folder(spark, "classifiers")
+    return comparison.compare_classifiers(hourly_ml_dataset(spark, data_dir), output)
 
 
 def volatility_regressor_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Two tree regressors for next-day realized volatility, measured on later hours."""
-    return comparison.compare_regressors(hourly_ml_dataset(spark, data_dir), output or scratch_folder(spark, "regressors"))
+    output = output or scratch_folder(spark, "regressors")
+    return comparison.compare_regressors(hourly_ml_dataset(spark, data_dir), output)
 
 
 def pooled_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickweave.sources.filesystem import is_file
+from tickweave.workspace import scratch_scope
 
 # A backlog is worked off in micro-batches of about this size, so that a stop loses little.
 BATCH_BYTES = 64 << 30
@@ -47,8 +48,13 @@ class StreamJob:
             query.stop()
         return query
 
+    def _run_batch(self, rows: DataFrame, batch: int) -> None:
+        """A stream never ends, so each batch's intermediate tables go with it."""
+        with scratch_scope(rows.sparkSession):
+            self.on_batch(rows, batch)
+
     def _writer(self) -> DataStreamWriter:
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.on_batch)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         return writer.option("checkpointLocation", self.progress)
 
 

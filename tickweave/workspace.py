@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.settings import MissingSettings
 from tickweave.sources.files import write_parquet
-from tickweave.sources.filesystem import new_temporary_folder
+from tickweave.sources.filesystem import new_temporary_folder, remove_folder
+
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,13 +24,29 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.split("[")[0] != "local":
         raise MissingSettings("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickweave-"))
+    context.setCheckpointDir(new_temporary_folder(spark, tempfile.gettempdir(), "tickweave"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder inside the shared folder. It is removed when the application ends."""
-    return new_temporary_folder(spark, shared_folder(spark), purpose)
+    """A new, empty folder inside the shared folder. It is removed when the application or ``scratch_scope`` ends."""
+    folder = new_temporary_folder(spark, shared_folder(spark), purpose)
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the scratch folders that this thread made within it."""
+    made: list[str] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            remove_folder(spark, folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
