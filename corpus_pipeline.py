@@ -13,9 +13,10 @@ from tickweave.llm.mixing import mix_documents
 from tickweave.llm.pii import redact_personal_data
 from tickweave.llm.pii_model import built_in_model
 from tickweave.llm.quality import drop_low_quality, fit_references
-from tickweave.llm.queries import TRAINING_MIX, piece_manifest
+from tickweave.llm.queries import TRAINING_MIX, training_pieces
 from tickweave.llm.simhash import SimHash, drop_near_duplicates
-from tickweave.workspace import materialize
+from tickweave.sources.files import write_parquet
+from tickweave.workspace import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, each copy on its own, into pieces of training sequences. A null text is its end id alone."""
-    return piece_manifest(docs)
+    """Cut every row, each copy on its own, into pieces of sequences with their ``ids``. A null text is empty."""
+    return training_pieces(docs)
 
 
 STAGES = [("quality", filter_quality), ("near_dedup", deduplicate), ("pii", redact), ("mix", mix), ("pack", pack)]
@@ -50,5 +51,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder. Each reads what the one before it wrote as Parquet."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        output = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope(spark):
+            docs = write_parquet(stage(spark, docs, sf_dir), output)
     return docs

@@ -7,7 +7,8 @@ from collections import Counter
 import corpus_pipeline
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import ODD_ROWS, document_rows, prose
-from tickweave.llm import queries
+from tickweave.llm.__main__ import main
+from tickweave.llm.queries import QUERIES
 from tickweave.parallel import side_by_side
 from tickweave.sources.files import table_path, write_parquet
 
@@ -47,17 +48,11 @@ def test_each_stage_takes_odd_rows_on_its_own(spark, odd_documents):
 
 
 def test_empty_tables_give_empty_results(spark, empty_folder):
-    everything = (
-        queries.chat_perspectives,
-        queries.quality_verdicts,
-        queries.source_mix,
-        queries.packed_pieces,
-        queries.language_model_scores,
-        queries.token_file_index,
-        queries.personal_data_report,
-        queries.near_duplicates,
-        queries.secret_report,
-        corpus_pipeline.run,
-    )
+    everything = (*QUERIES, corpus_pipeline.run)
     runs = [lambda query=query: query(spark, empty_folder).collect() for query in everything]
     assert side_by_side(spark, runs) == [[]] * len(everything)
+
+
+def test_the_command_line_stores_a_result(spark, corpus_folder, corpus, tmp_path):
+    main(["text_fingerprints", "--data", corpus_folder, "--output", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(corpus)

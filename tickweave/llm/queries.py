@@ -13,6 +13,7 @@ from tickweave.llm.context_mixing import fit_bit_model, score_documents
 from tickweave.llm.documents import read_conversations, read_documents
 from tickweave.llm.mixing import Mix, plan_mix, repeating_weights
 from tickweave.llm.packing import pack_documents
+from tickweave.llm.piecewise_hashing import fingerprint
 from tickweave.llm.pii import find_personal_data
 from tickweave.llm.pii_model import built_in_model
 from tickweave.llm.quality import assess_documents, fit_references
@@ -38,6 +39,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_documents(documents, fit_references(documents))
 
 
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's piecewise fingerprint."""
+    return read_documents(spark, data_dir).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of every document, beside its source's size and target."""
     plan = plan_mix(read_documents(spark, data_dir), TRAINING_MIX)
@@ -46,14 +52,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
-    return piece_manifest(read_documents(spark, data_dir))
+    return training_pieces(read_documents(spark, data_dir)).drop("ids")
 
 
-def piece_manifest(documents: DataFrame) -> DataFrame:
-    """``packed_pieces`` for any documents."""
+def training_pieces(documents: DataFrame) -> DataFrame:
+    """``packed_pieces`` for any documents, with the ``ids`` themselves."""
     pieces = pack_documents(documents, Vocabulary.named(VOCABULARY_FILE, end_id=1))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +103,20 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", *_span_report(reported, secret_scan.STRICT), *verdicts, listed)
 
 
+QUERIES = (
+    chat_perspectives,
+    quality_verdicts,
+    text_fingerprints,
+    source_mix,
+    packed_pieces,
+    language_model_scores,
+    token_file_index,
+    personal_data_report,
+    near_duplicates,
+    secret_report,
+)
+
+
 def _span_report(spans: Column, strict_finders: Iterable[Finder]) -> list[Column]:
     strict = F.filter(spans, lambda span: span["strict"])
     counts = [_count(strict, "kind", finder.kind) for finder in strict_finders]
