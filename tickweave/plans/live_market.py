@@ -7,14 +7,14 @@ import logging
 import threading
 import time
 from collections.abc import Callable, Iterable
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tickweave.operators.feeds import MINI_TICKER_FEED, QUOTE_FEED, TRADE_FEED
 from tickweave.parallel import side_by_side
-from tickweave.plans.refresh import MARKETS, refresh_market
+from tickweave.plans.refresh import MARKETS, compact_past_days, refresh_market
 from tickweave.plans.stages import StageFailed
 from tickweave.sources.serving import ServingStore
 from tickweave.sources.tick_table import TickTable
@@ -58,6 +58,8 @@ class LiveMarketJob:
         self._refreshes = {
             f"{market.asset_type} refresh": partial(refresh_market, market, ticks, assets, store) for market in MARKETS
         }
+        self._compact = partial(compact_past_days, ticks, store)
+        self._compacted_on: date | None = None
         self._stopping = threading.Event()
 
     def run(
@@ -98,6 +100,9 @@ class LiveMarketJob:
             as_of = fixed_time or datetime.now(UTC)
             refreshes = [partial(self._attempt, name, refresh, as_of) for name, refresh in self._refreshes.items()]
             outcomes += side_by_side(self._spark, refreshes)
+            if self._compacted_on != as_of.date():
+                self._compacted_on = as_of.date()
+                outcomes.append(self._attempt("compaction", self._compact, as_of))
         return [failure for failure in outcomes if failure]
 
     def _attempt(self, name: str, step: Callable[..., object], *arguments: object) -> StageFailed | None:

@@ -15,7 +15,7 @@ from tickweave.functions.clock import DAY
 from tickweave.operators.feeds import QUOTE_FEED, received_ticks
 from tickweave.parallel import side_by_side
 from tickweave.plans.live_market import REFRESH_SECONDS, RETRY_SECONDS
-from tickweave.plans.refresh import MARKETS, refresh_as_received
+from tickweave.plans.refresh import MARKETS, compact_past_days, refresh_as_received
 from tickweave.plans.stages import StageFailed
 from tickweave.sources.serving import ServingStore
 from tickweave.sources.tick_table import TickTable
@@ -160,13 +160,6 @@ class MarketService:
             inputs = (self._ticks, self._assets, self._store, times)
             side_by_side(self._spark, [partial(refresh_as_received, market, *inputs) for market in MARKETS])
             if times[-1] // DAY > self._refreshed.value // DAY:
-                self._compact(datetime.fromtimestamp(times[-1] - DAY, UTC))
+                with self._writing_ticks:
+                    compact_past_days(self._ticks, self._store, datetime.fromtimestamp(times[-1], UTC))
             self._refreshed.advance(times[-1])
-
-    def _compact(self, before: datetime) -> None:
-        """Once a day, merge the many small files of the days that feeds and refreshes have left behind."""
-        with self._writing_ticks:
-            self._ticks.compact(before)
-        for market in MARKETS:
-            self._store.compact(market.symbol_table, before)
-            self._store.compact(market.group_table, before)

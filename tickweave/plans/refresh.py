@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -102,6 +102,15 @@ def refresh_as_received(market: Market, ticks: TickTable, assets: DataFrame, sto
     log.info("%d %s refreshes from %s on", len(times), market.asset_type, since)
 
 
+def compact_past_days(ticks: TickTable, store: ServingStore, now: datetime) -> None:
+    """Merge the many small files of the days before yesterday, which no refresh reads any more."""
+    before = now - timedelta(days=1)
+    ticks.compact(before)
+    for market in MARKETS:
+        store.compact(market.symbol_table, before)
+        store.compact(market.group_table, before)
+
+
 def refreshed_rows(markets: Sequence[Market], store: ServingStore, as_of: datetime | None = None) -> DataFrame:
     """The rows that the refresh at ``as_of``, or all refreshes, appended to the markets' tables, in one list."""
     tables = [table for market in markets for table in (market.symbol_table, market.group_table)]

@@ -64,13 +64,13 @@ def drain_each(streams: Iterable[DataFrame], job: Callable[[DataFrame], StreamJo
         job(stream).drain()
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, in_order: bool = False) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, one_batch: bool = False) -> DataFrame:
     """The files at ``path``, and those that are added later, as a stream.
 
-    A backlog is worked off in batches of ``BATCH_BYTES``, by the time at which its files were written. ``in_order``
-    takes all the files as one batch, for callers that have bounded and ordered the batches themselves.
+    A backlog is worked off in batches of ``BATCH_BYTES``, by the time at which its files were written. ``one_batch``
+    takes all the files at once, for callers that have bounded and ordered the batches themselves.
     """
-    options = {"maxFileAge": _ANY_AGE} if in_order else {"maxBytesPerTrigger": BATCH_BYTES}
+    options = {"maxFileAge": _ANY_AGE} if one_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     reader = spark.readStream.schema(schema).options(**options)
     # The file source wants a folder or a pattern, so a single file is given as a pattern that matches only it.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path)

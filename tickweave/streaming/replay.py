@@ -88,7 +88,7 @@ def _stream_files(spark: SparkSession, log: Log, batch: Sequence[_File]) -> Data
     own = [file for file in batch if file.log_path == log.path]
     names = ",".join(re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", file.name) for file in own)
     pattern = f"{own[0].folder}/{{{names}}}" if own else scratch_folder(spark, "no-files")
-    return log.used(stream_parquet(spark, pattern, log.schema, in_order=True))
+    return log.used(stream_parquet(spark, pattern, log.schema, one_batch=True))
 
 
 def _copied_batches(rows: DataFrame, order: str, parts: int) -> Iterator[DataFrame]:
@@ -100,7 +100,7 @@ def _copied_batches(rows: DataFrame, order: str, parts: int) -> Iterator[DataFra
     rows.withColumn("part", part_of_row).write.partitionBy("part").parquet(f"{folder}/waiting")
     for part in sorted(partition_values(spark, f"{folder}/waiting", "part"), key=int):
         move(spark, f"{folder}/waiting/part={part}", f"{folder}/inbox-{part}")
-        yield stream_parquet(spark, f"{folder}/inbox-*", rows.schema, in_order=True)
+        yield stream_parquet(spark, f"{folder}/inbox-*", rows.schema, one_batch=True)
 
 
 def _rows(files: Sequence[_File]) -> int:
