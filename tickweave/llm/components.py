@@ -25,17 +25,22 @@ def component_roots(links: DataFrame) -> DataFrame:
     while True:
         neighbouring = links.hint("rebalance", "high").sortWithinPartitions("high", "low")
         links = materialize(map_batches(neighbouring, _contract, _LINKS), "links")
-        parents = links.groupBy(F.col("high").alias("node")).agg(
-            F.min("low").alias("root"), (F.min("low") < F.max("low")).alias("torn")
-        )
-        parents = materialize(parents, "parents")
-        has_grandparent = parents.select(F.col("root").alias("node")).join(parents, "node", "semi")
-        if parents.where("torn").isEmpty() and has_grandparent.isEmpty():
-            return parents.drop("torn")
+        nodes = materialize(_describe_nodes(links), "nodes")
+        parents = nodes.where(F.col("root").isNotNull()).select("node", "root")
+        if not nodes.where("unsettled").count():
+            return parents
         moved = links.join(parents, F.col("low") == F.col("node"), "left")
         links = moved.select("high", F.coalesce("root", "low").alias("low"))
 
 
+def _describe_nodes(links: DataFrame) -> DataFrame:
+    """Each node's smallest lower neighbour, and whether it has any other neighbour beside that one."""
+    lower = links.select(F.col("high").alias("node"), "low")
+    higher = links.select(F.col("low").alias("node"), F.lit(None).cast("long"))
+    unsettled = (F.min("low") < F.max("low")) | (F.count("low").between(1, F.count("*") - 1))
+    return lower.union(higher).groupBy("node").agg(F.min("low").alias("root"), unsettled.alias("unsettled"))
+
+
 def _contract(batches: Batches) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
     for batch in batches:

@@ -98,7 +98,7 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
     leaders = _leaders(documents, settings)[1].where("is_root").select("leader")
     identity = _identity(F.col("document.doc_id").cast("long"), text_key("document.text"))
     kept = boxed(documents).withColumn("leader", identity).join(leaders, "leader", "semi")
-    repeat = F.row_number().over(Window.partitionBy("leader").orderBy(F.col("document").cast("string")))
+    repeat = F.row_number().over(Window.partitionBy("leader").orderBy(F.xxhash64(F.col("document").cast("string"))))
     return kept.withColumn("repeat", repeat).where(F.col("repeat") == 1).select("document.*")
 
 
