@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import ODD_ROWS, document_rows, prose
+from tests.test_recovery import losing_shuffle_output
 from tickweave.llm.__main__ import main
-from tickweave.llm.queries import QUERIES
+from tickweave.llm.queries import QUERIES, near_duplicates, packed_pieces, token_file_index
 from tickweave.parallel import side_by_side
 from tickweave.sources.files import table_path, write_parquet
 
@@ -56,3 +59,11 @@ def test_empty_tables_give_empty_results(spark, empty_folder):
 def test_the_command_line_stores_a_result(spark, corpus_folder, corpus, tmp_path):
     main(["text_fingerprints", "--data", corpus_folder, "--output", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == len(corpus)
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("query", [packed_pieces, token_file_index, near_duplicates])
+def test_lost_shuffle_output_changes_no_row(spark, corpus_folder, query):
+    undisturbed = query(spark, corpus_folder).toArrow()
+    with losing_shuffle_output(spark):
+        assert_same_rows(query(spark, corpus_folder), undisturbed)
