@@ -18,6 +18,7 @@ SLOT_CELLS = 16
 _HISTORY = 8
 _STRIDE = 256
 _LANES = 24
+_SLOTS_AT_ONCE = 1 << 13
 _LOGIT_STEP = 1 / 12
 _PRIOR_COUNT = 0.4
 _MAX_LOGIT = 12
@@ -79,14 +80,16 @@ class Contexts:
 
 def path_logits(counts: np.ndarray) -> np.ndarray:
     """For each cell, the log-odds of the four bits that lead to it: four signed bytes, as one 32-bit value."""
-    branches = counts.astype(np.float32).reshape(-1, SLOT_CELLS)
-    logits = np.empty((len(branches), SLOT_CELLS, 4), np.int8)
-    for bit in (3, 2, 1, 0):
-        zeros, ones = branches[:, 0::2], branches[:, 1::2]
-        for_one = np.rint(np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / _LOGIT_STEP).clip(-127, 127)
-        both = np.stack([-for_one, for_one], axis=2).astype(np.int8).reshape(branches.shape)
-        logits[:, :, bit] = np.repeat(both, 8 >> bit, axis=1)
-        branches = zeros + ones
+    slots = counts.reshape(-1, SLOT_CELLS)
+    logits = np.empty((len(slots), SLOT_CELLS, 4), np.int8)
+    for some in (slice(first, first + _SLOTS_AT_ONCE) for first in range(0, len(slots), _SLOTS_AT_ONCE)):
+        branches = slots[some].astype(np.float32)
+        for bit in (3, 2, 1, 0):
+            zeros, ones = branches[:, 0::2], branches[:, 1::2]
+            for_one = np.rint(np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT)) / _LOGIT_STEP).clip(-127, 127)
+            both = np.stack([-for_one, for_one], axis=2).astype(np.int8).reshape(branches.shape)
+            logits[some, :, bit] = np.repeat(both, 8 >> bit, axis=1)
+            branches = zeros + ones
     return logits.view(np.uint32).ravel()
 
 

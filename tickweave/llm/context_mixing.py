@@ -8,6 +8,7 @@ score does not depend on which texts a task happened to read before it.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
@@ -15,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,9 @@ WARM_UP_DOCUMENT_BYTES = 32 << 10
 
 _BATCH_BYTES = 4 << 20
 _SHARD_CELLS = 1 << 17
-_COUNTS = "shard int, cells binary, counts binary"
+# The counts of this many tasks are added up first, so that no task has to read a shard of every other.
+_FAN_IN = 64
+_COUNTS = "shard int, tier int, cells binary, counts binary"
 
 
 def fit_bit_model(
@@ -43,9 +46,11 @@ def fit_bit_model(
     """
     texts = training.select(whole_text().alias("text"))
     partial_counts = map_batches(texts, partial(_count, contexts=contexts), _COUNTS)
-    counts = np.zeros(contexts.cell_count, np.int64)
-    for shard, cells, found in map_batches(partial_counts.repartition("shard"), _add_up, _COUNTS).collect():
-        counts[shard * _SHARD_CELLS + np.frombuffer(cells, "<i4")] = np.frombuffer(found, "<i8")
+    subtotals = map_batches(partial_counts.repartition("shard", "tier"), _subtotals, _COUNTS)
+    counts = np.zeros(contexts.cell_count, np.float32)
+    for shard, total in map_batches(subtotals.repartition("shard"), _totals, "shard bigint, total binary").collect():
+        cells = counts[shard * _SHARD_CELLS :][:_SHARD_CELLS]
+        cells[:] = np.frombuffer(total, "<f4", len(cells))
     logits = path_logits(counts)
     sample = _warm_up_sample(training, warm_up_documents)
     if not sample:
@@ -98,20 +103,32 @@ def _shards(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def _sparse(shard: int, counts: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(counts != 0)
-    filled = {"cells": [cells.astype("<i4").tobytes()], "counts": [counts[cells].astype("<i8").tobytes()]}
-    return pa.record_batch({"shard": pa.array([shard], pa.int32())} | filled)
+    """A bitmap of the cells that have a count, and those counts in as few bytes as the greatest needs."""
+    filled = counts != 0
+    found = counts[filled].astype(f"<u{np.min_scalar_type(counts.max()).itemsize}")
+    place = {"shard": np.int32([shard]), "tier": np.int32([TaskContext.get().partitionId() // _FAN_IN])}
+    return pa.record_batch(place | {"cells": [np.packbits(filled).tobytes()], "counts": [found.tobytes()]})
 
 
-def _add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for row in (row for batch in batches for row in batch.to_struct_array()):
-        total = totals.setdefault(row["shard"].as_py(), np.zeros(_SHARD_CELLS, np.int64))
-        total[np.frombuffer(row["cells"].as_py(), "<i4")] += np.frombuffer(row["counts"].as_py(), "<i8")
-    for shard, total in totals.items():
+def _add_up(batches: Batches) -> dict[int, np.ndarray]:
+    totals = defaultdict(lambda: np.zeros(_SHARD_CELLS, np.uint64))
+    for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        if row["counts"]:
+            cells = np.flatnonzero(np.unpackbits(np.frombuffer(row["cells"], np.uint8)))
+            totals[row["shard"]][cells] += np.frombuffer(row["counts"], f"<u{len(row['counts']) // len(cells)}")
+    return totals
+
+
+def _subtotals(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for shard, total in _add_up(batches).items():
         yield _sparse(shard, total)
 
 
+def _totals(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for shard, total in _add_up(batches).items():
+        yield pa.record_batch({"shard": [shard], "total": [total.astype("<f4").tobytes()]})
+
+
 def _score(batches: Batches, model: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, _BATCH_BYTES):
         texts = _as_read(batch["text"])
