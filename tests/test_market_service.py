@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import signal
 import threading
 import time
 
@@ -10,7 +11,7 @@ import pytest
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.rows import at, quote
 from tests.streams import Inbox, crash_before_commit
-from tickweave import schemas
+from tickweave import cli, schemas
 from tickweave.operators.feeds import feed_messages
 from tickweave.plans.market_service import MarketService
 from tickweave.plans.refresh import MARKETS, refreshed_rows
@@ -18,7 +19,7 @@ from tickweave.plans.stages import StageFailed
 from tickweave.queries import runs_sql
 from tickweave.queries.inputs import table_log
 from tickweave.sources.database import Database, embedded_settings
-from tickweave.sources.files import local_table, read_table
+from tickweave.sources.files import local_table, read_table, table_path
 from tickweave.sources.serving import US_SECTOR_SUMMARY, US_STOCK_SUMMARY, DatabaseStore, FolderStore
 from tickweave.sources.tick_table import DatabaseTickTable, FolderTickTable
 from tickweave.streaming.replay import replay
@@ -110,3 +111,26 @@ def test_feeds_that_fail_are_named(spark, tmp_path):
     (tmp_path / "inbox/messages.parquet").write_text("corrupted on purpose")
     with pytest.raises(StageFailed, match="'feeds' failed"):
         service(spark, tmp_path, FolderStore(spark, f"{tmp_path}/serving")).work_off([inbox.stream])
+
+
+def test_the_command_line_serves_until_it_is_terminated(spark, tiny_data, tmp_path):
+    store = FolderStore(spark, f"{tmp_path}/serving")
+
+    def terminate_after_a_refresh() -> None:
+        deadline = time.monotonic() + 120
+        while not any(tmp_path.glob(f"serving/{US_SECTOR_SUMMARY.name}/period_*")) and time.monotonic() < deadline:
+            time.sleep(0.5)
+        signal.pthread_kill(threading.main_thread().ident, signal.SIGTERM)
+
+    tables = {"--quotes": "quote_messages", "--frames": "socket_frames", "--assets": "asset_meta"}
+    inputs = [f"{option}={table_path(tiny_data, name)}" for option, name in tables.items()]
+    settings = [f"--set=serving.folder={tmp_path}/serving", f"--set=ticks.folder={tmp_path}/ticks"]
+    previous = signal.signal(signal.SIGTERM, lambda *_: None)
+    watcher = threading.Thread(target=terminate_after_a_refresh)
+    watcher.start()
+    try:
+        assert cli.main(["service", *inputs, f"--output={tmp_path}/service", *settings]) == 0
+    finally:
+        watcher.join()
+        signal.signal(signal.SIGTERM, previous)
+    assert means(store) and spark.streams.active == []

@@ -169,7 +169,7 @@ def _tick_table(spark: SparkSession, settings: Mapping[str, str]) -> TickTable:
 
 def _quote_stream(spark: SparkSession, arguments: argparse.Namespace, settings: Mapping[str, str]) -> DataFrame:
     if arguments.quotes:
-        return stream_parquet(spark, arguments.quotes, schemas.QUOTE_MESSAGES, in_order=True)
+        return stream_parquet(spark, arguments.quotes, schemas.QUOTE_MESSAGES)
     require_settings(settings, "kafka.servers")
     return stream_topic(spark, settings["kafka.servers"], arguments.quote_topic)
 
