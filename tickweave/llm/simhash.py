@@ -97,7 +97,9 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
     """One row of each group, with all its columns: the one with the smallest id, and only once if it is repeated."""
     leaders = _leaders(documents, settings)[1].where("is_root").select("leader")
     identity = _identity(F.col("document.doc_id").cast("long"), text_key("document.text"))
-    kept = boxed(documents).withColumn("leader", identity).join(leaders, "leader", "semi")
+    # Left to the join, this cast would hide its partitioning from the window, and the texts would be shuffled twice.
+    identity = identity.cast(leaders.schema["leader"].dataType)
+    kept = boxed(documents).withColumn("leader", identity).join(leaders, "leader")
     repeat = F.row_number().over(Window.partitionBy("leader").orderBy(F.xxhash64(F.col("document").cast("string"))))
     return kept.withColumn("repeat", repeat).where(F.col("repeat") == 1).select("document.*")
 
