@@ -1,4 +1,4 @@
-"""Connected components by rounds of star contraction (after Kiveris et al., 2014), kept in the shared folder."""
+"""Connected components by repeated star contraction (after Kiveris et al., 2014), kept in the shared folder."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ _CONTRACTED_LINKS = 500_000
 def component_roots(links: DataFrame) -> DataFrame:
     """For links between whole numbers ``high`` > ``low``: each ``node`` with the smallest ``root`` that it can reach.
 
-    The roots themselves have no row. In each round, tasks contract bounded runs of links to stars, and then every link
+    The roots themselves have no row. In each pass, tasks contract bounded runs of links to stars, and then every link
     moves on to the smallest neighbour of its low end. Neither step adds links or gathers a hub's links in one place.
     """
     while True:

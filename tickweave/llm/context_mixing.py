@@ -40,7 +40,7 @@ def fit_bit_model(
     """Count the contexts of all training texts, and fit the weights from which the mixer starts.
 
     Tasks count into tables of the fixed size that ``contexts`` states (32 MB by default), which are added up shard by
-    shard on the executors. Only the starting weights come from a sample: an eighth of the training texts, at most
+    shard on the executors. Only the starting weights come from a sample: up to an eighth of the training texts, at most
     ``warm_up_documents`` and none above 32 KB. They are read against the counts of the other texts, so that the mixer
     trusts long contexts only as far as they hold for unseen text. Without training texts a byte costs eight bits.
     """
@@ -78,9 +78,9 @@ def _as_read(texts: pa.Array) -> list[bytes]:
 
 
 def _warm_up_sample(training: DataFrame, size: int) -> list[bytes]:
-    lot = F.xxhash64("doc_id")
-    drawn = [row["doc_id"] for row in training.select("doc_id").where(lot % 8 == 0).orderBy(lot).take(size)]
-    chosen = training.where(F.col("doc_id").isin(drawn) & (F.octet_length("text") <= WARM_UP_DOCUMENT_BYTES))
+    """About ``size`` texts are drawn before any is ranked, so that not every partition sends that many."""
+    drawn = F.xxhash64("doc_id") % max(8, training.count() // max(size, 1)) == 0
+    chosen = training.where(drawn & (F.octet_length("text") <= WARM_UP_DOCUMENT_BYTES))
     texts = chosen.select(whole_text().alias("text")).distinct().orderBy(text_key()).take(size)
     return _as_read(pa.array([row["text"] for row in texts], pa.string()))
 
