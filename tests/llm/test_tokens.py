@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.compare import records, tuples
-from tests.llm.corpus import ODD_ROWS, numbered_texts
+from tests.llm.corpus import ODD_ROWS, numbered_texts, prose
+from tickweave.llm import tokenizing
 from tickweave.llm.packing import assemble_sequences, pack_documents
 from tickweave.llm.queries import packed_pieces, token_file_index
 from tickweave.llm.range_coder import MAX_ALPHABET, CorruptBlock, decode_block, encode_block
@@ -52,6 +53,12 @@ def test_remembered_words_give_the_library_ids(texts, vocabulary, tokenizer):
     assert_library_ids(texts, vocabulary, tokenizer)
 
 
+def test_a_full_memo_forgets_words_without_changing_ids(vocabulary, tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 2000)
+    for seed in range(6):
+        assert_library_ids([prose(seed, 300), prose(seed // 2, 300)], vocabulary, tokenizer)
+
+
 def test_a_vocabulary_that_keeps_spaces_gets_whole_texts():
     spaced = Vocabulary.named("byte_bpe_50k.json", end_id=50256)
     assert_library_ids([row[1] or "" for row in ODD_ROWS], spaced, Tokenizer.from_file(spaced.path))
