@@ -14,10 +14,11 @@ from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.rows import at, quote, tick_rows, transaction
 from tests.streams import Inbox, consecutive, feed_with_a_crash, scattered
 from tickweave import schemas
-from tickweave.functions.clock import DayRange
+from tickweave.functions.clock import HOUR, DayRange
 from tickweave.queries import chain, chain_sql, feeds, feeds_sql, streams_sql
 from tickweave.queries.inputs import coin_transactions
 from tickweave.sources.files import local_table, read_table, table_path
+from tickweave.sources.periods import LayeredTable
 from tickweave.sources.tick_table import FolderTickTable
 from tickweave.streaming import ingest, tick_tables
 from tickweave.streaming.chain_tables import ChainAlerts, DailySummaryTable, chain_bar_table
@@ -59,6 +60,7 @@ def test_a_running_summary_joins_hours_across_midnight_and_leaves_other_days_alo
         return dict(tuples(table.read().select("summary_time", "tick_count")))
 
     try:
+        counts_after("2026-01-02 12:00")
         counts_after("2026-01-10 12:00", "2026-01-14 23:50")
         old_files = set(tmp_path.glob("table/current/*2026-01-10*/*"))
         assert counts_after("00:10")[at("00:15")] == 2
@@ -66,7 +68,7 @@ def test_a_running_summary_joins_hours_across_midnight_and_leaves_other_days_alo
     finally:
         query.stop()
     assert [counts[at(time)] for time in ("2026-01-14 23:55", "00:00", "00:15", "00:55", "01:10")] == [1, 2, 3, 2, 1]
-    assert sum(counts.values()) == 4 * 12
+    assert sum(counts.values()) == 5 * 12
     assert old_files and set(tmp_path.glob("table/current/*2026-01-10*/*")) == old_files
 
 
@@ -88,7 +90,52 @@ def test_the_partials_of_an_hour_are_folded_into_two_files(spark, tmp_path):
     for batch in (0, 1, 2, 2, 3):
         table.merge(tick_rows(spark, ("A", "crypto", 5.0 - batch, f"10:0{batch}")), batch)
     assert tuples(table.read().select("open", "high", "low", "close", "tick_count")) == [(5, 5, 2, 2, 4)]
-    assert [pq.read_metadata(file).num_rows for file in tmp_path.glob("partials/**/*.parquet")] == [1, 1]
+    assert [pq.read_metadata(file).num_rows for file in tmp_path.glob("partials/period*/**/*.parquet")] == [1, 1]
+    assert [pq.read_metadata(file).num_rows for file in tmp_path.glob("partials/month*/**/*.parquet")] == [1]
+
+
+def test_a_backlog_is_filed_by_month_and_a_late_tick_revises_only_its_hours(spark, tmp_path):
+    def ticks(*times: str) -> DataFrame:
+        return tick_rows(spark, *(("A", "crypto", 1.0, time) for time in times))
+
+    table = tick_tables.symbol_summary_table(ticks(), str(tmp_path))
+    backlog = [f"2025-{month}-{day} 10:00" for month in (11, 12) for day in range(10, 20)] + ["2025-12-31 23:50"]
+    for _ in range(2):
+        table.merge(ticks(*backlog), 0)
+    opening = set(tmp_path.rglob("*.parquet"))
+    months = {"month=2025-11", "month=2025-12", "month=2026-01"}
+    assert {folder.name for folder in tmp_path.glob("current/*=*")} == months
+
+    # January has results already, but its partials are opened only now.
+    for _ in range(2):
+        table.merge(ticks("2025-11-10 10:20", "2026-01-01 00:05"), 1)
+    hours = {f"period_1h={hour}" for hour in ("2025-11-10_10", "2025-11-10_11", "2026-01-01_00", "2026-01-01_01")}
+    assert {folder.name for folder in tmp_path.glob("current/*=*")} == months | hours
+    assert opening <= set(tmp_path.rglob("*.parquet"))
+    rows = tuples(table.read().select("summary_time", "tick_count"))
+    counts = dict(rows)
+    assert len(counts) == len(rows) and sum(counts.values()) == 12 * (len(backlog) + 2)
+    times = ("2025-11-10 10:20", "2025-11-10 11:00", "2025-11-11 11:00", "2026-01-01 00:05", "2026-01-01 00:10")
+    assert [counts[at(time)] for time in times] == [1, 2, 1, 1, 2]
+
+
+def test_reading_an_hour_of_an_opened_month_pushes_its_range_to_the_files(spark, tmp_path, capsys):
+    table = LayeredTable(spark, str(tmp_path), "t timestamp", "t", HOUR)
+    times = [at("09:59"), at("10:00"), at("11:00")]
+    hours = [int(time.timestamp()) // HOUR * HOUR for time in times]
+    table.store(local_table(spark, [(time,) for time in times], table.schema), hours, 0)
+    wanted = table.read_opening([hours[1]], 1)
+    wanted.explain("formatted")
+    assert "GreaterThanOrEqual(t," in capsys.readouterr().out and tuples(wanted) == [(times[1],)]
+    assert table.read_opening(hours, 0).isEmpty()
+
+
+def test_a_period_that_was_filed_before_its_month_was_opened_still_takes_revisions(spark, tmp_path):
+    layout = (spark, str(tmp_path), "t timestamp, revision int", "t", HOUR)
+    for batch, opens_months in enumerate([False, True]):
+        table = LayeredTable(*layout, opens_months=opens_months)
+        table.store(local_table(spark, [(at("10:00"), batch)], table.schema), [int(at("10:00").timestamp())], batch)
+    assert tuples(table.read_latest()) == [(at("10:00"), 1)]
 
 
 def test_closed_hours_are_emitted_once_and_no_wrong_clock_costs_another_tick(spark, tmp_path):

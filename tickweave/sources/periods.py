@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from os.path import commonprefix
 
@@ -17,6 +17,9 @@ from tickweave.functions.numbers import whole_quotient
 from tickweave.sources.files import as_struct, partitioned_writer, read_folders
 from tickweave.sources.filesystem import child_names, matching_paths, partition_values, remove_folder
 
+# The working column that holds a row's period.
+PERIOD = "_period"
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _LAST_SECOND = int(datetime(9000, 1, 1, tzinfo=UTC).timestamp())
 # For each period length, the column that names the folders and the format of its values.
@@ -127,8 +130,82 @@ class PeriodTable:
 
     def _overwrite(self, rows: DataFrame, subfolders: Sequence[str], sort_by: Sequence[str] = ()) -> None:
         period = self.period_of()
-        name = F.date_from_unix_date(whole_quotient(period, DAY).cast("int")).cast("string")
+        name = _date_of(period).cast("string")
         if self.period_seconds == HOUR:
             name = F.concat_ws("_", name, F.lpad(whole_quotient(period % DAY, HOUR).cast("string"), 2, "0"))
-        writer = partitioned_writer(rows.withColumn(self._column, name), [self._column, *subfolders], sort_by)
+        self._swap_in(rows.withColumn(self._column, name), [self._column, *subfolders], sort_by)
+
+    def _swap_in(self, rows: DataFrame, folder_columns: Sequence[str], sort_by: Sequence[str]) -> None:
+        writer = partitioned_writer(rows, folder_columns, sort_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+
+class LayeredTable(PeriodTable):
+    """A table that numbered batches revise, and in which a backlog costs a folder per month, not one per period.
+
+    The first batch to reach a month opens it: its rows go, in order of time, into ``month=<month>/opened_by=<batch>``,
+    which no other batch rewrites. Later batches write the periods that they touch to the periods' own folders, and each
+    of those stands in for that period of its month. The inherited methods see the periods' own folders only, which are
+    all there is without ``opens_months``.
+    """
+
+    def __init__(self, *layout: object, opens_months: bool = True) -> None:
+        super().__init__(*layout)
+        self._opens_months = opens_months
+
+    def read_latest(self) -> DataFrame:
+        """Every period as the last batch that touched it left it."""
+        revised = self.periods()
+        opening = self._read_months(self._openers()).withColumn(PERIOD, self.period_of())
+        return self._read(list(map(self._folder, revised))).union(opening.where(~among(revised)).drop(PERIOD))
+
+    def read_opening(self, periods: Collection[int], batch: int) -> DataFrame:
+        """What batches other than this one stored for some periods when they opened their months."""
+        months = set(map(_month_of, periods))
+        openers = {month: opener for month, opener in self._openers().items() if month in months and opener != batch}
+        return self._within(self._read_months(openers).where(self._around(periods)), periods)
+
+    def store(self, rows: DataFrame, periods: Collection[int], batch: int) -> None:
+        """Make those of ``rows`` that lie in some periods the latest of those periods. A batch may be stored again."""
+        taken = {month for month, opener in self._openers().items() if opener != batch}
+        opening = {period for period in periods if self._opens_months and _month_of(period) not in taken}
+        # A period that has a folder of its own already would hide what its month's folder holds for it.
+        if opening and (opening := opening - set(self.periods())):
+            folders = {"month": _date_of(self.period_of()).cast("string").substr(1, 7), "opened_by": F.lit(batch)}
+            self._swap_in(self._within(rows, opening).withColumns(folders), list(folders), [self.time_column])
+        if revised := set(periods) - opening:
+            self.replace_folders(self._within(rows, revised))
+
+    def _openers(self) -> dict[str, int]:
+        """The months that have a folder, each with the batch that opened it."""
+        folders = (path.split("/")[-2:] for path in matching_paths(self.spark, f"{self.path}/month=*/opened_by=*"))
+        return {month.partition("=")[2]: int(opener.partition("=")[2]) for month, opener in folders}
+
+    def _read_months(self, openers: Mapping[str, int]) -> DataFrame:
+        folders = [f"month={month}/opened_by={opener}" for month, opener in openers.items()]
+        return read_folders(self.spark, self.path, folders, self.schema)
+
+    def _within(self, rows: DataFrame, periods: Collection[int]) -> DataFrame:
+        return rows.withColumn(PERIOD, self.period_of()).where(among(periods)).select(*self.schema.names)
+
+    def _around(self, periods: Collection[int]) -> Column:
+        """A range of the time column that holds some periods, by which Parquet skips the rest of their months."""
+        first, last = min(periods, default=0), max(periods, default=0)
+        if first == 0 or last == _LAST_SECOND:
+            return F.lit(True)
+        is_date = isinstance(self.schema[self.time_column].dataType, DateType)
+        moment, own = _date_of if is_date else F.timestamp_seconds, F.col(self.time_column)
+        return (own >= moment(F.lit(first))) & (own < moment(F.lit(last + self.period_seconds)))
+
+
+def among(periods: Collection[int]) -> Column:
+    """Whether the column ``PERIOD`` is one of some periods. As SQL text, thousands of them reach Spark in one call."""
+    return F.expr(f"{PERIOD} IN ({', '.join(f'{period}L' for period in sorted(periods))})") if periods else F.lit(False)
+
+
+def _date_of(second: Column) -> Column:
+    return F.date_from_unix_date(whole_quotient(second, DAY).cast("int"))
+
+
+def _month_of(second: int) -> str:
+    return (_EPOCH + timedelta(seconds=second)).strftime("%Y-%m")

@@ -38,7 +38,8 @@ class ChainAlerts(RollupTable):
 
     def __init__(self, transactions: DataFrame, path: str) -> None:
         source = transactions.select("chain", "block_timestamp", "fee", "input_value")
-        totals = Rollup(hourly_traffic, add_up_traffic, "hour_bucket", lambda hours: hours, "hour_bucket")
+        hour = "hour_bucket"
+        totals = Rollup(hourly_traffic, add_up_traffic, hour, lambda hours: hours, hour, opens_months=False)
         super().__init__(source, totals, path)
         schema = _scored(self._current.read_periods([])).schema
         self._scores = PeriodTable(source.sparkSession, f"{path}/scores", schema, "hour_bucket")
@@ -104,7 +105,7 @@ class DailySummaryTable(RollupTable):
         def latest(contributions: DataFrame) -> DataFrame:
             return first_per_key(contributions, ["date", "s3_date"], -F.col("batch")).drop("batch")
 
-        rollup = Rollup(folder_contributions, latest, "date", add_up_folders, "date")
+        rollup = Rollup(folder_contributions, latest, "date", add_up_folders, "date", opens_months=False)
         super().__init__(local_table(spark, [], TRANSACTIONS), rollup, path)
 
     def merge_folders(self, transactions: DataFrame) -> list[date]:

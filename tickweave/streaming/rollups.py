@@ -6,15 +6,14 @@ that it touches, and only the results of those periods are rewritten. So a batch
 how many came before it, and executors hold nothing between batches.
 
 Each period has two folders for its partials, which take turns. A merge reads the one and overwrites the
-other, so wherever it is stopped, its repetition finds the same input.
+other, so wherever it is stopped, its repetition finds the same input. The first batch to reach a month has
+nothing to fold into, and files all that it brings for the month together, so a backlog makes few files.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from tickweave.functions.clock import DAY, shift_time
 from tickweave.parallel import side_by_side
 from tickweave.sources.files import local_table
-from tickweave.sources.periods import PeriodTable
+from tickweave.sources.periods import PERIOD, LayeredTable, among
 from tickweave.streaming.jobs import StreamJob
 
 
@@ -33,7 +32,8 @@ class Rollup:
     ``reduce`` turns a batch into partial rows, whose date or time is ``partial_time``. ``fold`` merges partial
     rows, each with the number of its ``batch``, into fewer of the same kind. ``combine`` turns folded rows into
     result rows, whose date or time is ``result_time``. A partial row may feed results up to ``reach_seconds``
-    later, which must not exceed ``period_seconds``, the hour or day by which both are filed.
+    later, which must not exceed ``period_seconds``, the hour or day by which both are filed. Without
+    ``opens_months`` every period has folders of its own from the start.
     """
 
     reduce: Callable[[DataFrame], DataFrame]
@@ -43,18 +43,24 @@ class Rollup:
     result_time: str
     period_seconds: int = DAY
     reach_seconds: int = 0
+    opens_months: bool = True
 
 
 class RollupTable:
-    """The result of a rollup over ``source``, a stream or a table, in the Parquet folder ``<path>/current``."""
+    """The result of a rollup over ``source``, a stream or a table, kept as Parquet below ``<path>/current``."""
 
     def __init__(self, source: DataFrame, rollup: Rollup, path: str) -> None:
-        spark, length = source.sparkSession, rollup.period_seconds
+        spark = source.sparkSession
+
+        def table(name: str, like: DataFrame, time_column: str, *subfolders: str) -> LayeredTable:
+            layout = (f"{path}/{name}", like.schema, time_column, rollup.period_seconds, subfolders)
+            return LayeredTable(spark, *layout, opens_months=rollup.opens_months)
+
         self._source, self._rollup, self._path = source, rollup, path
         folded = rollup.fold(_numbered(rollup.reduce(local_table(spark, [], source.schema)), 0))
         stored = _numbered(folded, 0).withColumn("turn", F.lit(0))
-        self._partials = PeriodTable(spark, f"{path}/partials", stored.schema, rollup.partial_time, length, ["turn"])
-        self._current = PeriodTable(spark, f"{path}/current", rollup.combine(folded).schema, rollup.result_time, length)
+        self._partials = table("partials", stored, rollup.partial_time, "turn")
+        self._current = table("current", rollup.combine(folded), rollup.result_time)
 
     def job(self) -> StreamJob:
         """The job that merges every micro-batch of the source stream."""
@@ -62,7 +68,7 @@ class RollupTable:
 
     def read(self) -> DataFrame:
         """The table as of the last merge."""
-        return self._current.read()
+        return self._current.read_latest()
 
     def merge(self, rows: DataFrame, batch: int) -> list[int]:
         """Take in one batch of source rows and return the periods that changed."""
@@ -78,16 +84,17 @@ class RollupTable:
 
     def _fold_in(self, arrived: DataFrame, batch: int, own: set[int], touched: set[int]) -> None:
         reach_back = self._rollup.period_seconds if self._rollup.reach_seconds else 0
-        turns = self._turns_before(batch, touched | {period - reach_back for period in touched})
-        earlier = self._partials.read_subfolders(turns).drop("turn")
-        feeds_them = reduce(operator.or_, (_among(fed, touched) for fed in self._periods_fed()))
-        folded = self._rollup.fold(earlier.where(feeds_them).unionByName(arrived))
-
-        period = self._partials.period_of()
-        next_turn = _among(period, [held for held, turn in turns.items() if turn == 0]).cast("int")
-        partials = _numbered(folded.where(_among(period, own)), batch).withColumn("turn", next_turn)
-        results = self._rollup.combine(folded).where(_among(self._current.period_of(), touched))
-        writes = [lambda: self._partials.replace_folders(partials), lambda: self._current.replace_folders(results)]
+        needed = touched | {period - reach_back for period in touched if period >= reach_back}
+        turns = self._turns_before(batch, needed)
+        earlier = self._partials.read_subfolders(turns).union(self._partials.read_opening(needed - turns.keys(), batch))
+        folded = self._rollup.fold(earlier.drop("turn").unionByName(arrived))
+
+        next_turn = among([held for held, turn in turns.items() if turn == 0]).cast("int")
+        partials = _numbered(folded, batch).withColumn(PERIOD, self._partials.period_of()).withColumn("turn", next_turn)
+        writes = [
+            lambda: self._partials.store(partials, own, batch),
+            lambda: self._current.store(self._rollup.combine(folded), touched, batch),
+        ]
         side_by_side(folded.sparkSession, writes)
 
     def _turns_before(self, batch: int, periods: set[int]) -> dict[int, int]:
@@ -103,7 +110,3 @@ class RollupTable:
 
 def _numbered(rows: DataFrame, batch: int) -> DataFrame:
     return rows.withColumn("batch", F.lit(batch).cast("long"))
-
-
-def _among(period: Column, periods: Collection[int]) -> Column:
-    return period.isin(sorted(periods))
