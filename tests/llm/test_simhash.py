@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -10,7 +11,7 @@ import pytest
 import xxhash
 
 from tests.compare import records, tuples
-from tests.llm.corpus import lower_ascii, words_of
+from tests.llm.corpus import document_rows, lower_ascii, prose, words_of
 from tickweave.llm.components import component_roots
 from tickweave.llm.queries import near_duplicates
 from tickweave.llm.simhash import SimHash, close_pairs, drop_near_duplicates
@@ -61,3 +62,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(odd_documents):
     kept = drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
     assert Counter(row["doc_id"] for row in records(kept)) == Counter([-3, 1, 4, 5, 6, 7, 7, 8, 9, None])
+
+
+def test_a_flood_of_one_row_is_thinned_before_the_only_shuffle_of_texts(spark, many_partitions, capsys):
+    flood, others = [(None, prose(1), "en", "a")] * 300, [(number, prose(number), "en", "a") for number in (2, 3)]
+    kept = drop_near_duplicates(document_rows(spark, flood + others))
+    kept.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "row_number(), 1, Partial" in plan and len(re.findall(r"\) Exchange\nInput .*document#", plan)) == 1
+    assert Counter(row["doc_id"] for row in records(kept)) == Counter([None, 2, 3])

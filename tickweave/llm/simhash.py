@@ -94,14 +94,17 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
 
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """One row of each group, with all its columns: the one with the smallest id, and only once if it is repeated."""
+    """One row of each group, with all its columns: the one with the smallest id, and only once if it is repeated.
+
+    Repeats are dropped in each task before the shuffle, so a row that floods the table does not flood a task.
+    """
     leaders = _leaders(documents, settings)[1].where("is_root").select("leader")
     identity = _identity(F.col("document.doc_id").cast("long"), text_key("document.text"))
-    # Left to the join, this cast would hide its partitioning from the window, and the texts would be shuffled twice.
-    identity = identity.cast(leaders.schema["leader"].dataType)
-    kept = boxed(documents).withColumn("leader", identity).join(leaders, "leader")
+    # Left to the join, this cast would hide the window's partitioning from it, and the texts would be shuffled twice.
+    identified = boxed(documents).withColumn("leader", identity.cast(leaders.schema["leader"].dataType))
     repeat = F.row_number().over(Window.partitionBy("leader").orderBy(F.xxhash64(F.col("document").cast("string"))))
-    return kept.withColumn("repeat", repeat).where(F.col("repeat") == 1).select("document.*")
+    once = identified.withColumn("repeat", repeat).where(F.col("repeat") == 1)
+    return once.join(leaders, "leader").select("document.*")
 
 
 def _leaders(documents: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFrame]:
