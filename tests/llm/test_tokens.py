@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.compare import records, tuples
-from tests.llm.corpus import ODD_ROWS, numbered_texts, prose
+from tests.llm.corpus import ODD_ROWS, document_rows, numbered_texts, prose
 from tickweave.llm import tokenizing
 from tickweave.llm.packing import assemble_sequences, pack_documents
 from tickweave.llm.queries import packed_pieces, token_file_index
 from tickweave.llm.range_coder import MAX_ALPHABET, CorruptBlock, decode_block, encode_block
 from tickweave.llm.token_files import decode_documents, read_blocks, write_token_files
-from tickweave.llm.tokenizing import Vocabulary, token_runs
+from tickweave.llm.tokenizing import Vocabulary, in_id_order, token_runs
 
 
 def crc32(ids: list[int]) -> int:
@@ -136,3 +136,12 @@ def test_any_block_decodes_alone_and_a_damaged_index_fails(spark, odd_documents,
     assert records(decode_documents(blocks.where(F.array_contains("doc_ids", 2**40))))[-1]["ids"] == expected[-1][1]
     with pytest.raises(PythonException, match="CorruptBlock"):
         decode_documents(blocks.withColumn("doc_ids", F.reverse("doc_ids"))).collect()
+
+
+def test_a_flood_of_one_row_is_spread_over_the_ranges_and_packed_whole(spark, vocabulary, many_partitions):
+    rows = [(number, None, "en", "a") for number in [*range(10), *[5] * 990]]
+    documents = document_rows(spark, rows).repartition(20)
+    ranges = in_id_order(documents).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in ranges.collect()) <= 300
+    pieces = sorted(tuples(pack_documents(documents, vocabulary).select("offset", "doc_id")))
+    assert pieces == list(enumerate(sorted(row[0] for row in rows)))

@@ -57,10 +57,15 @@ class TokenRun(NamedTuple):
 
 
 def in_id_order(documents: DataFrame) -> DataFrame:
-    """Ids and texts, ascending within and across partitions. Null ids come first; equal ids go by their text's hash."""
+    """Ids and texts, ascending within and across partitions. Null ids come first; equal ids go by their text's hash.
+
+    Repeats of one row are told apart by the partition that they come from, so a flood of them spreads over the ranges.
+    Unlike a row number or a random salt, that is the same when a lost task is run again.
+    """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     order = (F.col("doc_id"), text_key())
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", whole_text().alias("text"))
+    ranged = rows.withColumn("salt", F.spark_partition_id()).repartitionByRange(*order, "salt")
+    return ranged.sortWithinPartitions(*order).select("doc_id", whole_text().alias("text"))
 
 
 def token_runs(batches: Batches, vocabulary: Vocabulary) -> Iterator[TokenRun]:
