@@ -89,3 +89,11 @@ def test_filtering_keeps_all_columns_and_repeated_rows(odd_documents, references
     kept = drop_low_quality(odd_documents, references)
     assert kept.columns == odd_documents.columns
     assert Counter(row["doc_id"] for row in records(kept)) == Counter([-3, 6, 6, 7, 7, 9, 2**40, None])
+
+
+@pytest.mark.parametrize("flood_id", [99, None])
+def test_a_flood_of_one_repeated_row_counts_once_in_the_references(spark, flood_id):
+    clean = [(number, prose(number), "en", "a") for number in range(20)]
+    mislabelled = [(flood_id, prose(99, 400, GERMAN), "en", "a")]
+    once, flooded = (fit_references(document_rows(spark, clean + mislabelled * copies)) for copies in (1, 40))
+    assert flooded == once

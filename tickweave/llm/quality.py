@@ -67,8 +67,7 @@ def fit_references(documents: DataFrame, rules: QualityRules = QualityRules()) -
     """
     rows = documents.select("doc_id", _language().alias("lang"), "text")
     languages, floods = _notable(rows, rules)
-    counted_once = ~text_key().isin(list(floods)) | F.col("doc_id").isin(list(floods.values()))
-    texts = rows.where(F.col("lang").isin(languages) & counted_once).select("lang", whole_text().alias("text"))
+    texts = _floods_once(rows.where(F.col("lang").isin(languages)), floods)
     schema = "lang string, word string, char_class bigint, share bigint, texts bigint, uses bigint"
     tallies = map_batches(texts, partial(_tally, rules=rules), schema).groupBy("lang", "word", "char_class", "share")
     tallies = materialize(tallies.agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses")), "language-tallies")
@@ -130,7 +129,7 @@ def _shares(amounts: Sequence[float]) -> tuple[float, ...]:
     return tuple(amount / sum(amounts) for amount in amounts)
 
 
-def _notable(rows: DataFrame, rules: QualityRules) -> tuple[list[str], dict[int, int]]:
+def _notable(rows: DataFrame, rules: QualityRules) -> tuple[list[str], dict[int, int | None]]:
     """The languages that get a reference, and for each text that floods the corpus the one id that stands for it."""
     copies = rows.groupBy("lang", text_key().alias("key"))
     groups = copies.agg(F.count("*").alias("copies"), F.min("doc_id").alias("id"))
@@ -141,6 +140,14 @@ def _notable(rows: DataFrame, rules: QualityRules) -> tuple[list[str], dict[int,
     return languages, dict(groups.where(F.col("copies") > max(1, _NOTABLE_SHARE * total)).select("key", "id").collect())
 
 
+def _floods_once(rows: DataFrame, floods: dict[int, int | None]) -> DataFrame:
+    """``lang`` and ``text``, with one row for each flooding text even where the id that stands for it repeats."""
+    columns, floods_corpus = ("lang", whole_text().alias("text")), text_key().isin(list(floods))
+    stands_in = F.col("doc_id").isin(list(floods.values())) | F.isnull("doc_id")
+    stand_ins = rows.where(stands_in & floods_corpus).select(*columns).distinct()
+    return rows.where(~floods_corpus).select(*columns).union(stand_ins)
+
+
 def _tally(batches: Batches, rules: QualityRules) -> Iterator[pa.RecordBatch]:
     """Per language, the texts with each share of each class, and the texts and uses of each word."""
 
