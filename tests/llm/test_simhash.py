@@ -16,6 +16,7 @@ from tickweave.llm.components import component_roots
 from tickweave.llm.queries import near_duplicates
 from tickweave.llm.simhash import SimHash, close_pairs, drop_near_duplicates
 from tickweave.sources.files import local_table
+from tickweave.workspace import materialize
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -50,6 +51,19 @@ def test_crowded_buckets_are_split_without_losing_a_pair(spark, settings):
     assert Counter(found) == Counter(close)
 
 
+def test_pairs_are_found_without_a_cross_join(spark, monkeypatch, capsys):
+    def explained(rows, purpose):
+        rows.explain()
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("tickweave.llm.simhash.materialize", explained)
+    values = local_table(spark, [(0b000,), (0b011,), (0b111,)], "fingerprint bigint")
+    pairs = close_pairs(materialize(values, "values"))
+    assert sorted(tuples(pairs)) == [(0b011, 0b000), (0b111, 0b011)]
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and not re.search("NestedLoop|Cartesian", plans)
+
+
 def test_long_chains_and_hubs_join_across_partitions(spark, many_partitions):
     nodes = random.Random(2).sample(range(-5000, 5000), 700)
     chain, hub, spokes = nodes[:200], nodes[200], nodes[201:]

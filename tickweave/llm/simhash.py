@@ -61,14 +61,10 @@ def fingerprints(documents: DataFrame, shingle_words: int = SimHash.shingle_word
 def close_pairs(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """All pairs ``high`` > ``low`` of a stored column of distinct ``fingerprint`` values within the distance."""
     spark, bucket = distinct.sparkSession, ["mask", "key"]
-    crowded, masks, found = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
-    while masks:
-        key_blocks = 1 if found else settings.key_blocks
-        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, settings.max_distance, key_blocks)]
-        # The number of masks follows from the settings alone.
-        split = crowded.join(F.broadcast(local_table(spark, splits, "mask bigint, finer bigint")), "mask")
-        key = F.col("fingerprint").bitwiseAND(F.col("finer"))
-        entries = split.select("fingerprint", F.col("finer").alias("mask"), key.alias("key"))
+    tables = F.lit(_finer_masks(0, settings.max_distance, settings.key_blocks)).cast("array<bigint>")
+    masked, found = distinct.select("fingerprint", F.explode(tables).alias("mask")), []
+    while True:
+        entries = masked.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         shared = materialize(entries.groupBy(*bucket).count().where(F.col("count") > 1), "buckets")
         entries = materialize(entries.join(shared, bucket), "bucket-entries")
 
@@ -77,9 +73,14 @@ def close_pairs(distinct: DataFrame, settings: SimHash = SimHash()) -> DataFrame
         high, low = (roomy.select(*bucket, F.col("fingerprint").alias(end)) for end in ("high", "low"))
         close = F.bit_count(F.col("high").bitwiseXOR(F.col("low"))) <= settings.max_distance
         found.append(high.join(low, bucket).where((F.col("high") > F.col("low")) & close).select("high", "low"))
-        crowded = entries.where(is_crowded)
+
+        # The number of masks follows from the settings alone.
         masks = [row["mask"] for row in shared.where(is_crowded).select("mask").distinct().collect()]
-    return reduce(DataFrame.union, found).distinct()
+        if not masks:
+            return reduce(DataFrame.union, found).distinct()
+        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, settings.max_distance, 1)]
+        finer_masks = F.broadcast(local_table(spark, splits, "mask bigint, finer bigint"))
+        masked = entries.where(is_crowded).join(finer_masks, "mask").select("fingerprint", F.col("finer").alias("mask"))
 
 
 def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
