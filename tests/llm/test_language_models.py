@@ -84,3 +84,18 @@ def test_a_score_does_not_depend_on_other_texts(model):
 def test_without_training_texts_a_byte_costs_eight_bits(spark, odd_documents):
     rows = records(score_documents(odd_documents, fit_bit_model(numbered_texts(spark, []), SMALL)))
     assert [row["bits_per_byte"] for row in rows] == pytest.approx([8] * odd_documents.count())
+
+
+def test_long_contexts_stay_apart_in_a_varied_corpus(spark):
+    # Made-up random letters: only a long context predicts them, and they have half a million such contexts.
+    texts = ["".join(random.Random(seed).choices("abcdefghijklmnop", k=2000)) for seed in range(250)]
+    fitted = fit_bit_model(numbered_texts(spark, texts * 4))
+    rows = records(score_documents(numbered_texts(spark, texts[:20]), fitted))
+    assert len(rows) == 20 and max(row["bits_per_byte"] for row in rows) < 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_500_000])
+def test_looking_cells_up_by_shard_changes_no_score(spark, odd_documents, model, broadcast_bytes):
+    sharded = fit_bit_model(numbered_texts(spark, TRAINING), SMALL, broadcast_bytes=broadcast_bytes)
+    assert sharded.mixer.logits.nbytes == broadcast_bytes
+    assert_same_rows(score_documents(odd_documents, sharded), score_documents(odd_documents, model))

@@ -8,14 +8,19 @@ odd-symmetric in them, the chances of a bit's two values still add up to one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 
 SLOT_CELLS = 16
 
 _HISTORY = 8
+# Slots carry no tag, so a table is kept this many times as large as its contexts need.
+_HEADROOM = 8
+# The cells of all tables are numbered in 63 bits.
+_MAX_SLOT_BITS = 56
 _STRIDE = 256
 _LANES = 24
 _SLOTS_AT_ONCE = 1 << 13
@@ -33,49 +38,114 @@ _BYTE_KIND = np.array([0 if chr(byte).isalpha() else 1 if byte <= 32 else 3 for
 
 @dataclass(frozen=True)
 class Contexts:
-    """The orders of the bit predictors, in bytes, each with a table of ``2 ** slot_bits`` slots of 64 bytes."""
+    """The orders of the bit predictors, in bytes, and their tables of ``2 ** slot_bits`` slots: for all, or for each.
+
+    A window is a byte together with the history that the longest order sees before it.
+    """
 
     orders: tuple[int, ...] = (2, 3, 4, 6)
-    slot_bits: int = 17
+    slot_bits: int | tuple[int, ...] = 17
 
     def __post_init__(self) -> None:
-        if not self.orders or not all(1 <= order <= _HISTORY for order in self.orders) or not 8 <= self.slot_bits <= 22:
-            raise ValueError(f"orders must lie in 1..{_HISTORY} and slot_bits in 8..22")
+        known_orders = self.orders and all(1 <= order <= _HISTORY for order in self.orders)
+        if not known_orders or not all(8 <= bits <= _MAX_SLOT_BITS for bits in self.table_bits):
+            raise ValueError(f"orders must lie in 1..{_HISTORY} and slot_bits in 8..{_MAX_SLOT_BITS}")
+
+    @property
+    def table_bits(self) -> list[int]:
+        """The ``slot_bits`` of each order."""
+        return np.broadcast_to(self.slot_bits, len(self.orders)).tolist()
 
     @property
     def cell_count(self) -> int:
         """The cells of all tables together."""
-        return len(self.orders) * SLOT_CELLS << self.slot_bits
-
-    def cells(self, rows: np.ndarray) -> np.ndarray:
-        """By order, row, byte and half byte, the cells that rows of bytes pass through after their first eight."""
-        rows = np.ascontiguousarray(rows)
-        history = np.ndarray((len(rows), rows.shape[1] - _HISTORY), ">u8", rows, strides=(rows.shape[1], 1))
-        # A factor shifted left keeps only the last bytes of the history in the product.
-        factors = np.array([(_GOLDEN << 64 - 8 * order) % 2**64 for order in self.orders], np.uint64)
-        slots = history.astype(np.uint64) * factors[:, None, None]
-        slots >>= np.uint64(64 - self.slot_bits)
-        first = slots.view(np.int64)
-        first += np.arange(len(self.orders))[:, None, None] << self.slot_bits
-        first <<= 4
-        following = rows[:, _HISTORY:].astype(np.int64)
-        high = following >> 4
-        second_slot = (high + 1) * (_GOLDEN >> 64 - self.slot_bits | 1) & (1 << self.slot_bits) - 1
-        cells = np.empty((*first.shape, 2), np.int64)
-        np.bitwise_xor(first, high, out=cells[..., 0])
-        np.bitwise_xor(first, second_slot << 4 | following & 15, out=cells[..., 1])
-        return cells
+        return sum(SLOT_CELLS << bits for bits in self.table_bits)
+
+    def grown_for(self, slots: Sequence[int]) -> Contexts:
+        """The same orders, with tables in which so many distinct ``slots`` of each seldom meet."""
+        needed = ((_HEADROOM * count).bit_length() for count in slots)
+        return replace(self, slot_bits=tuple(map(max, self.table_bits, needed)))
+
+    def windows(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The history and the byte of each distinct window, and the window at each place of the separated texts."""
+        keys, histories = self._window_keys(texts)
+        coded = pa.array(keys).dictionary_encode()
+        return *_split_keys(coded.dictionary.to_numpy(), histories), coded.indices.to_numpy()
+
+    def window_counts(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The history and the byte of each distinct window, and how often it occurs."""
+        keys, histories = self._window_keys(texts)
+        distinct, counts = np.unique(keys, return_counts=True)
+        return *_split_keys(distinct, histories), counts
+
+    def cells(self, history: np.ndarray, following: np.ndarray) -> Iterator[np.ndarray]:
+        """For each order, the two cells that each window passes through."""
+        high, low, start = following >> 4, following & 15, 0
+        for order, bits in zip(self.orders, self.table_bits, strict=True):
+            first = (_context_hash(history, order) >> np.uint64(64 - bits)).view(np.int64) << 4
+            second_slot = (high + 1) * (_GOLDEN >> 64 - bits | 1) & (1 << bits) - 1
+            yield np.stack([first ^ high, first ^ (second_slot << 4 | low)], axis=1) + start
+            start += SLOT_CELLS << bits
+
+    def slot_hashes(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+        """For each order, an evenly spread hash of every slot that the texts would fill in an endless table."""
+        history, following, _ = self.window_counts(texts)
+        for order in self.orders:
+            first = _scrambled(_context_hash(history, order))
+            yield _scrambled(np.append(first, first + (following >> 4).view(np.uint64) + np.uint64(1)))
+
+    def cell_counts(self, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each order, the cells that the texts pass through, ascending, and how often they do."""
+        history, following, counts = self.window_counts(texts)
+        in_text = following != 255
+        for cells in self.cells(history[in_text], following[in_text]):
+            yield sum_by_cell(cells.ravel(), counts[in_text].repeat(2))
+
+    def cells_from(self, first: int, texts: Sequence[bytes]) -> np.ndarray:
+        """The distinct cells from ``first`` on that are needed to read the texts, ascending."""
+        by_order = self.cells(*self.window_counts(texts)[:2])
+        ordered = (np.sort(cells[cells >= first]) for cells in by_order)
+        return np.concatenate([cells[np.diff(cells, prepend=-1) > 0] for cells in ordered])
 
     def count(self, texts: Sequence[bytes], counts: np.ndarray, step: int = 1) -> None:
         """Add ``step`` to the count of a cell each time that a text passes through it."""
-        # UTF-8 has no byte 255, so it marks the history before each text.
-        stream = np.frombuffer((b"\xff" * _HISTORY).join([b"", *texts]), np.uint8)
-        step = counts.dtype.type(step)
-        for first in range(0, len(stream) - _HISTORY, _LANES * _STRIDE):
-            piece = stream[first : first + _HISTORY + _LANES * _STRIDE]
-            cells = self.cells(piece[None])[:, 0]
-            np.add.at(counts, cells.ravel(), step)
-            np.subtract.at(counts, cells[:, np.flatnonzero(piece[_HISTORY:] == 255)].ravel(), step)
+        for cells, passes in self.cell_counts(texts):
+            counts[cells] += step * passes
+
+    def _window_keys(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray | None]:
+        """A number for the window at each place. Histories too long for it are listed, and numbered by that list."""
+        # UTF-8 has no byte 255, so it separates the texts. With it at both ends, their order changes no window.
+        stream = np.frombuffer((b"\xff" * _HISTORY).join([b"", *texts, b""]), np.uint8)
+        keys, histories = np.ndarray(len(stream) - _HISTORY, ">u8", stream, strides=(1,)).astype(np.uint64), None
+        keys &= np.uint64(256 ** max(self.orders) - 1)
+        if max(self.orders) == _HISTORY:
+            histories, numbers = np.unique(keys, return_inverse=True)
+            keys = numbers.astype(np.uint64)
+        keys <<= np.uint64(8)
+        keys |= stream[_HISTORY:]
+        return keys, histories
+
+
+def sum_by_cell(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells, ascending, and the sum of the counts of each."""
+    ascending = np.argsort(cells)
+    cells = cells[ascending]
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    return cells[starts], np.add.reduceat(counts[ascending], starts)
+
+
+def _split_keys(keys: np.ndarray, histories: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    history = keys >> np.uint64(8)
+    return history if histories is None else histories[history], keys.view(np.int64) & 255
+
+
+def _context_hash(history: np.ndarray, order: int) -> np.ndarray:
+    # A factor shifted left keeps only the last bytes of the history in the product.
+    return history * np.uint64((_GOLDEN << 64 - 8 * order) % 2**64)
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    return (values ^ values >> np.uint64(32)) * np.uint64(_GOLDEN)
 
 
 def path_logits(counts: np.ndarray) -> np.ndarray:
@@ -95,7 +165,11 @@ def path_logits(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class BitModel:
-    """The predictors' log-odds, with the gated weights and the refining map from which every text starts."""
+    """The predictors' log-odds, with the gated weights and the refining map from which every text starts.
+
+    ``logits`` may end before the tables do. Reading then takes ``fetched``: the log-odds of the further cells that
+    ``Contexts.cells_from`` lists for the texts.
+    """
 
     contexts: Contexts
     logits: np.ndarray
@@ -108,33 +182,51 @@ class BitModel:
         weights = np.full((len(contexts.orders), _BYTE_KINDS, 8), 1 / len(contexts.orders), np.float32)
         return cls(contexts, logits, weights, np.zeros(_REFINER_BINS, np.float32))
 
-    def warmed_up(self, text: bytes) -> BitModel:
+    def warmed_up(self, text: bytes, fetched: bytes = b"") -> BitModel:
         """The model that starts where this one stands after reading ``text``."""
-        _, weights, refiners = self._read([text])
+        _, weights, refiners = self._read([text], *self._predictions([text], fetched))
         return replace(self, weights=weights[:, 0], refiner=refiners[0])
 
-    def bits(self, texts: Sequence[bytes]) -> np.ndarray:
+    def bits(self, texts: Sequence[bytes], fetched: bytes = b"") -> np.ndarray:
         """The bits that each text costs. No text affects another."""
+        windows, logits = self._predictions(texts, fetched)
         longest_first = np.argsort([-len(text) for text in texts])
         bits = np.zeros(len(texts))
         for first in range(0, len(texts), _LANES):
             lanes = longest_first[first : first + _LANES]
-            bits[lanes] = self._read([texts[lane] for lane in lanes])[0]
+            bits[lanes] = self._read([texts[lane] for lane in lanes], [windows[lane] for lane in lanes], logits)[0]
         return bits
 
-    def _read(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _predictions(self, texts: Sequence[bytes], fetched: bytes) -> tuple[list[np.ndarray], np.ndarray]:
+        """The window of each byte of each text; and by window and order, the log-odds of the byte's eight bits."""
+        history, following, window = self.contexts.windows(texts)
+        logits, further = np.empty((len(history), len(self.weights)), np.uint64), np.frombuffer(fetched, np.uint32)
+        for order, cells in enumerate(self.contexts.cells(history, following)):
+            found, held = np.empty(cells.shape, np.uint32), cells < len(self.logits)
+            distinct, place = np.unique(cells[~held], return_inverse=True)
+            found[held], found[~held] = self.logits[cells[held]], further[place]
+            logits[:, order], further = found.view(np.uint64)[:, 0], further[len(distinct) :]
+        starts = np.cumsum([0, *(len(text) + _HISTORY for text in texts)])[:-1]
+        return [window[start : start + len(text)] for start, text in zip(starts, texts, strict=True)], logits
+
+    def _read(
+        self, texts: Sequence[bytes], windows: Sequence[np.ndarray], logits: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Read texts, longest first, side by side: predict a stride of each, pay for it, and then learn from it."""
         lengths = np.array([len(text) for text in texts])
         padded = -(-lengths[0] // _STRIDE) * _STRIDE
         rows = np.frombuffer(b"".join(b"\xff" * _HISTORY + text.ljust(padded) for text in texts), np.uint8)
         rows = rows.reshape(len(texts), -1)
+        window = np.zeros((len(texts), padded), np.int32)
+        window[np.arange(padded) < lengths[:, None]] = np.concatenate(windows)
         weights = np.repeat(self.weights[:, None], len(texts), axis=1)
         refiners = np.tile(self.refiner, (len(texts), 1))
         nats = np.zeros(len(texts))
         for first in range(0, padded, _STRIDE):
             live = np.count_nonzero(lengths > first)
             lane, piece = np.arange(live)[:, None], rows[:live, first : first + _HISTORY + _STRIDE]
-            inputs = self.logits.take(self.contexts.cells(piece), mode="wrap").view(np.int8).astype(np.float32)
+            by_order = np.moveaxis(logits.take(window[:live, first : first + _STRIDE], axis=0), 2, 0).copy()
+            inputs = by_order[..., None].view(np.int8).astype(np.float32)
             kind = _BYTE_KIND.take(piece[:, _HISTORY - 1 : -1])
             gated = (weights * _LOGIT_STEP).reshape(len(weights), -1, 8).take(kind + lane * _BYTE_KINDS, axis=1)
             mixed = np.einsum("olsb,olsb->lsb", gated, inputs).reshape(live, -1).clip(-_MAX_LOGIT, _MAX_LOGIT)

@@ -8,73 +8,101 @@ score does not depend on which texts a task happened to read before it.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.llm.bit_mixer import BitModel, Contexts, path_logits
+from tickweave.llm import context_tables
+from tickweave.llm.bit_mixer import BitModel, Contexts
+from tickweave.llm.context_tables import BATCH_BYTES, SHARD_ROWS, as_read
 from tickweave.llm.documents import text_key, whole_text
-from tickweave.llm.tasks import Batches, bounded, map_batches, word_lists
+from tickweave.llm.tasks import Batches, bounded, map_batches
 
 WARM_UP_DOCUMENTS = 256
 WARM_UP_DOCUMENT_BYTES = 32 << 10
+BROADCAST_BYTES = 32 << 20
 
-_BATCH_BYTES = 4 << 20
-_SHARD_CELLS = 1 << 17
-# The counts of this many tasks are added up first, so that no task has to read a shard of every other.
-_FAN_IN = 64
-_COUNTS = "shard int, tier int, cells binary, counts binary"
+_CELL_BYTES = 4
+_ROW_BYTES = 32
+_COSTS = "doc_id bigint, text_key bigint, n_bytes bigint, bits double"
+
+
+@dataclass(frozen=True, eq=False)
+class ShardedModel:
+    """A model too large to broadcast: the ``mixer`` holds its first cells, and the table of ``counts`` holds all."""
+
+    mixer: BitModel
+    counts: DataFrame
 
 
 def fit_bit_model(
-    training: DataFrame, contexts: Contexts = Contexts(), warm_up_documents: int = WARM_UP_DOCUMENTS
-) -> BitModel:
+    training: DataFrame,
+    contexts: Contexts | None = None,
+    warm_up_documents: int = WARM_UP_DOCUMENTS,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> BitModel | ShardedModel:
     """Count the contexts of all training texts, and fit the weights from which the mixer starts.
 
-    Tasks count into tables of the fixed size that ``contexts`` states (32 MB by default), which are added up shard by
-    shard on the executors. Only the starting weights come from a sample: up to an eighth of the training texts, at most
+    Unless ``contexts`` states the sizes, each order's table is sized from its distinct training contexts. Counts are
+    added up shard by shard on the executors. What exceeds ``broadcast_bytes`` stays a table, which changes no score.
+
+    Only the starting weights come from a sample: up to an eighth of the training texts, at most
     ``warm_up_documents`` and none above 32 KB. They are read against the counts of the other texts, so that the mixer
     trusts long contexts only as far as they hold for unseen text. Without training texts a byte costs eight bits.
     """
     texts = training.select(whole_text().alias("text"))
-    partial_counts = map_batches(texts, partial(_count, contexts=contexts), _COUNTS)
-    subtotals = map_batches(partial_counts.repartition("shard", "tier"), _subtotals, _COUNTS)
-    counts = np.zeros(contexts.cell_count, np.float32)
-    for shard, total in map_batches(subtotals.repartition("shard"), _totals, "shard bigint, total binary").collect():
-        cells = counts[shard * _SHARD_CELLS :][:_SHARD_CELLS]
-        cells[:] = np.frombuffer(total, "<f4", len(cells))
-    logits = path_logits(counts)
-    sample = _warm_up_sample(training, warm_up_documents)
-    if not sample:
-        return BitModel.averaging(contexts, logits)
-    contexts.count(sample, counts, step=-1)
-    return replace(BitModel.averaging(contexts, path_logits(counts)).warmed_up(b"".join(sample)), logits=logits)
-
-
-def score_documents(documents: DataFrame, model: BitModel) -> DataFrame:
+    contexts = contexts or context_tables.sized_for(texts)
+    counts = context_tables.count_contexts(texts, contexts)
+    logits = context_tables.first_logits(counts, min(contexts.cell_count, broadcast_bytes // _CELL_BYTES))
+    mixer = BitModel.averaging(contexts, logits[:0])
+    if sample := _warm_up_sample(training, warm_up_documents):
+        text = b"".join(sample)
+        mixer = mixer.warmed_up(text, context_tables.logits_without(text, sample, counts, contexts))
+    mixer = replace(mixer, logits=logits)
+    return mixer if len(logits) == contexts.cell_count else ShardedModel(mixer, counts)
+
+
+def score_documents(documents: DataFrame, model: BitModel | ShardedModel) -> DataFrame:
     """For every row: ``doc_id``, ``text_key``, ``n_bytes``, ``bits``, ``bits_per_byte`` and ``score``, a log10 chance.
 
     The model reads a text's words, with A-Z lower-cased, joined by single spaces and followed by an end byte. A null or
     empty text is that byte alone. A long text is read to its end, and equal texts get equal scores.
     """
     rows = documents.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), whole_text().alias("text"))
-    score = partial(_score, model=documents.sparkSession.sparkContext.broadcast(model))
-    scored = map_batches(rows, score, "doc_id bigint, text_key bigint, n_bytes bigint, bits double")
+    if isinstance(model, ShardedModel):
+        scored = _score_in_bundles(rows, model)
+    else:
+        scored = map_batches(rows, partial(_score, model=rows.sparkSession.sparkContext.broadcast(model)), _COSTS)
     bits = F.col("bits")
     return scored.withColumns({"bits_per_byte": bits / F.col("n_bytes"), "score": -bits * math.log10(2)})
 
 
-def _as_read(texts: pa.Array) -> list[bytes]:
-    spaced = pc.binary_join(word_lists(pc.ascii_lower(texts)), " ")
-    return [text + b"\n" for text in spaced.cast(pa.binary()).to_pylist()]
+def _score_in_bundles(rows: DataFrame, model: ShardedModel) -> DataFrame:
+    """Deal the texts into bundles, each of which asks once for every cell that it needs beyond the broadcast."""
+    spark, contexts, held = rows.sparkSession, model.mixer.contexts, len(model.mixer.logits)
+    mixer = spark.sparkContext.broadcast(model.mixer)
+
+    def ask(bundle: pa.Table) -> pa.Table:
+        cells = contexts.cells_from(held, as_read(bundle["text"].combine_chunks()))
+        return context_tables.requests(bundle["bundle"][0].as_py(), cells)
+
+    def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+        costs = _costs(bundle["text"].combine_chunks(), mixer.value, context_tables.in_cell_order(answers))
+        return pa.table({name: bundle[name] for name in ("copies", "doc_id", "text_key")} | costs)
+
+    size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    count = max(size // BATCH_BYTES + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A bundle follows from a row's content, so asking and scoring agree on it even when a task is run again.
+    dealt = rows.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(count))).repartition("bundle")
+    bundles = dealt.groupBy(*dealt.columns).agg(F.count("*").alias("copies")).groupBy("bundle")
+    answers = context_tables.look_up(model.counts, bundles.applyInArrow(ask, SHARD_ROWS))
+    scored = bundles.cogroup(answers.groupBy("bundle")).applyInArrow(score, f"copies bigint, {_COSTS}")
+    return scored.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
 def _warm_up_sample(training: DataFrame, size: int) -> list[bytes]:
@@ -82,55 +110,15 @@ def _warm_up_sample(training: DataFrame, size: int) -> list[bytes]:
     drawn = F.xxhash64("doc_id") % max(8, training.count() // max(size, 1)) == 0
     chosen = training.where(drawn & (F.octet_length("text") <= WARM_UP_DOCUMENT_BYTES))
     texts = chosen.select(whole_text().alias("text")).distinct().orderBy(text_key()).take(size)
-    return _as_read(pa.array([row["text"] for row in texts], pa.string()))
-
-
-def _count(batches: Batches, contexts: Contexts) -> Iterator[pa.RecordBatch]:
-    counts, counted_bytes = np.zeros(contexts.cell_count, np.int32), 0
-    for batch in bounded(batches, _BATCH_BYTES):
-        contexts.count(_as_read(batch["text"]), counts)
-        counted_bytes += batch.nbytes
-        if counted_bytes > np.iinfo(np.int32).max // 4:
-            yield from _shards(counts)
-            counts[:], counted_bytes = 0, 0
-    if counted_bytes:
-        yield from _shards(counts)
-
-
-def _shards(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for first in range(0, len(counts), _SHARD_CELLS):
-        yield _sparse(first // _SHARD_CELLS, counts[first : first + _SHARD_CELLS])
-
-
-def _sparse(shard: int, counts: np.ndarray) -> pa.RecordBatch:
-    """A bitmap of the cells that have a count, and those counts in as few bytes as the greatest needs."""
-    filled = counts != 0
-    found = counts[filled].astype(f"<u{np.min_scalar_type(counts.max()).itemsize}")
-    place = {"shard": np.int32([shard]), "tier": np.int32([TaskContext.get().partitionId() // _FAN_IN])}
-    return pa.record_batch(place | {"cells": [np.packbits(filled).tobytes()], "counts": [found.tobytes()]})
-
-
-def _add_up(batches: Batches) -> dict[int, np.ndarray]:
-    totals = defaultdict(lambda: np.zeros(_SHARD_CELLS, np.uint64))
-    for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-        if row["counts"]:
-            cells = np.flatnonzero(np.unpackbits(np.frombuffer(row["cells"], np.uint8)))
-            totals[row["shard"]][cells] += np.frombuffer(row["counts"], f"<u{len(row['counts']) // len(cells)}")
-    return totals
-
-
-def _subtotals(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for shard, total in _add_up(batches).items():
-        yield _sparse(shard, total)
-
-
-def _totals(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for shard, total in _add_up(batches).items():
-        yield pa.record_batch({"shard": [shard], "total": [total.astype("<f4").tobytes()]})
+    return as_read(pa.array([row["text"] for row in texts], pa.string()))
 
 
 def _score(batches: Batches, model: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, _BATCH_BYTES):
-        texts = _as_read(batch["text"])
-        costs = {"n_bytes": [len(text) for text in texts], "bits": model.value.bits(texts)}
+    for batch in bounded(batches, BATCH_BYTES):
+        costs = _costs(batch["text"], model.value)
         yield pa.record_batch({"doc_id": batch["doc_id"], "text_key": batch["text_key"]} | costs)
+
+
+def _costs(raw_texts: pa.Array, model: BitModel, fetched: bytes = b"") -> dict:
+    texts = as_read(raw_texts)
+    return {"n_bytes": [len(text) for text in texts], "bits": model.bits(texts, fetched)}
