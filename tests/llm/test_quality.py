@@ -58,11 +58,12 @@ def test_each_histogram_rejects_its_own_kind_of_junk(spark, references):
         "shouted": (prose(102).upper(), "en"),
         "keywords": (" ".join(word for word in words_of(prose(103, 600)) if len(word) > 6), "en"),
         "no reference": (prose(104).upper(), "fi"),
+        "clean without a label": (prose(105), None),
     }
     rows = document_rows(spark, [(number, *text, "a") for number, text in enumerate(texts.values())])
     found = dict(zip(texts, records(assess_documents(rows, references).orderBy("doc_id")), strict=True))
-    assert [name for name, row in found.items() if not row["kept"]] == ["shouted", "keywords"]
-    assert found["mislabelled"]["nearest_lang"] == "de" and found["no reference"]["char_distance"] is None
+    assert [name for name, row in found.items() if not row["kept"]] == ["shouted", "keywords", "no reference"]
+    assert found["mislabelled"]["nearest_lang"] == "de" and found["no reference"]["char_distance"] > 0.3
     assert found["shouted"]["word_distance"] < 0.3 < found["shouted"]["char_distance"]
     assert found["keywords"]["char_distance"] < 0.3 < found["keywords"]["word_distance"]
 
@@ -97,3 +98,24 @@ def test_a_flood_of_one_repeated_row_counts_once_in_the_references(spark, flood_
     mislabelled = [(flood_id, prose(99, 400, GERMAN), "en", "a")]
     once, flooded = (fit_references(document_rows(spark, clean + mislabelled * copies)) for copies in (1, 40))
     assert flooded == once
+
+
+def test_a_rare_language_is_judged_by_its_own_reference_which_excuses_no_other(spark):
+    # Made-up texts: the stubs push every language but English below a thousandth of the corpus.
+    stubs = [(1000 + number, f"stub {number}", "en", "a") for number in range(10_000)]
+    capitals = [(50 + number, prose(number, 300).upper(), "caps", "a") for number in range(5)]
+    junk = [(number, prose(number, 300).upper(), lang, "a") for number, lang in enumerate(("en", "de", "dr", None), 60)]
+    rows = document_rows(spark, CLEAN[:27] + stubs + capitals + junk)
+    fitted = fit_references(rows)
+    found = {row["doc_id"]: row for row in records(assess_documents(rows, fitted).where("not base_failed"))}
+    assert {doc_id for doc_id, row in found.items() if not row["kept"]} == {60, 61, 62, 63}
+    assert {found[doc_id]["nearest_lang"] for doc_id in range(20, 27)} == {"de"}
+    assert sorted(row["doc_id"] for row in records(drop_low_quality(rows, fitted))) == [*range(27), *range(50, 55)]
+
+
+def test_languages_that_are_all_too_small_are_pooled(spark):
+    # Made-up texts, each under a label of its own.
+    scattered = [(number, prose(number, 300), f"en-{number}", "a") for number in range(10)]
+    rows = document_rows(spark, [*scattered, (10, prose(10, 300).upper(), "en-10", "a")])
+    found = records(assess_documents(rows, fit_references(rows)).orderBy("doc_id"))
+    assert [(row["kept"], row["nearest_lang"]) for row in found] == [(True, "*")] * 10 + [(False, "*")]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,19 +13,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.llm.documents import text_key, whole_text
+from tickweave.llm.documents import boxed, text_key, whole_text
 from tickweave.llm.tasks import Batches, bounded, byte_slices, map_batches, ship_library
 from tickweave.llm.text_statistics import CHARACTER_CLASSES, TextStatistics, first_of_pair
 from tickweave.workspace import materialize
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+POOLED = "*"
 
 _VERDICT = ", ".join(f"{name} bigint" for name in BASE_COUNTS) + (
     ", base_failed boolean, kept boolean, char_distance double, word_distance double, nearest_lang string"
 )
 _BATCH_BYTES = 3 << 20
 _SHARE_STEPS = 1000
-# A language, or a group of copies, matters from this share of the corpus on. So there are at most 1,000 of either.
+# From this share of the corpus on, a language's reference serves all texts, and a group of copies is a flood.
 _NOTABLE_SHARE = 0.001
 
 
@@ -58,57 +59,49 @@ class LanguageReference:
     word_shares: tuple[float, ...]
 
 
-def fit_references(documents: DataFrame, rules: QualityRules = QualityRules()) -> list[LanguageReference]:
-    """A reference for each ``lang`` with enough texts, from all its documents that pass the base rules.
+@dataclass(frozen=True)
+class References:
+    """Those that every text is compared with, and a table by ``lang`` of those that serve only their own language."""
+
+    shared: tuple[LanguageReference, ...]
+    rare: DataFrame | None = None
+
+
+def fit_references(documents: DataFrame, rules: QualityRules = QualityRules()) -> References:
+    """A reference for each ``lang`` with ``min_reference_texts``, from all its documents that pass the base rules.
 
     Junk must not shape what it is measured against. So class shares are medians over documents, common words are those
-    in most documents, and a text whose copies exceed a thousandth of the corpus counts once. A language needs a
-    thousandth of the distinct texts, which bounds the result at 1,000 references. A null language is the language ''.
+    in most documents, and a text whose copies exceed a thousandth of the corpus counts once. Only a language with a
+    thousandth of the distinct texts shares its reference, so a few junk texts under a label of their own excuse no
+    others. If none does, one named ``POOLED`` is fitted on all languages together. A null language is the language ''.
     """
     rows = documents.select("doc_id", _language().alias("lang"), "text")
-    languages, floods = _notable(rows, rules)
-    texts = _floods_once(rows.where(F.col("lang").isin(languages)), floods)
+    languages, floods = _census(rows, rules)
     schema = "lang string, word string, char_class bigint, share bigint, texts bigint, uses bigint"
-    tallies = map_batches(texts, partial(_tally, rules=rules), schema).groupBy("lang", "word", "char_class", "share")
-    tallies = materialize(tallies.agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses")), "language-tallies")
-
-    classes, words = tallies.where(F.isnull("word")), tallies.where(F.isnotnull("word"))
-    median = F.percentile("share", 0.5, F.col("texts")).alias("median")
-    medians = sorted(classes.groupBy("lang", "char_class").agg(median, F.sum("texts").alias("texts")).collect())
-    totals = dict(words.groupBy("lang").agg(F.sum("uses")).collect())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("texts"), F.desc("uses"), "word"))
-    ranked = words.where(F.col("word").rlike(r"\p{L}")).select("lang", rank.alias("rank"), "word", "uses")
-    common = sorted(ranked.where(F.col("rank") <= rules.common_words).collect())
-
-    def reference(lang: str) -> LanguageReference:
-        uses = {row["word"]: row["uses"] for row in common if row["lang"] == lang}
-        class_shares = _shares([row["median"] + 0.1 for row in medians if row["lang"] == lang])
-        word_shares = _shares([*uses.values(), totals[lang] - sum(uses.values())])
-        return LanguageReference(lang, class_shares, tuple(uses), word_shares)
-
-    well_known = {row["lang"] for row in medians if row["texts"] >= rules.min_reference_texts}
-    return [reference(lang) for lang in sorted(well_known & totals.keys())]
+    tallies = map_batches(_floods_once(rows, floods), partial(_tally, rules=rules), schema)
+    tallies = materialize(_added_up(tallies), "language-tallies")
+    profiles = materialize(_profiles(tallies, rules).join(languages, "lang"), "language-profiles")
+    shared = profiles.where("notable").collect()
+    shared = shared or _profiles(_added_up(tallies.withColumn("lang", F.lit(POOLED))), rules).collect()
+    rare = profiles.where(~F.col("notable")).drop("notable")
+    return References(tuple(map(_reference, sorted(shared))), None if rare.isEmpty() else rare)
 
 
-def assess_documents(
-    documents: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
-) -> DataFrame:
+def assess_documents(documents: DataFrame, references: References, rules: QualityRules = QualityRules()) -> DataFrame:
     """For every row: ``doc_id``, the ``BASE_COUNTS``, ``base_failed``, ``kept``, both distances and ``nearest_lang``.
 
-    A text is kept if it passes the base rules and is close enough to some reference, so a wrong language label costs no
-    text. Each histogram's divergence, less what chance gives a text of that length, uses up a share of its squared
-    limit, and the two shares together must not exceed one. Below the minimum lengths a distance is null and rejects
-    nothing; so are both for a language without a reference. A null or empty text fails the base rules, a long one is
-    counted whole, and repeated rows get the same verdict.
+    A text is kept if it passes the base rules and is close enough to its language's reference or to any shared one,
+    whether or not its language has a reference. Each histogram's divergence, less what chance gives a text of that
+    length, uses up a share of its squared limit, and the two shares together must not exceed one. Below the minimum
+    lengths a distance is null and rejects nothing; so are both if the whole corpus is too small for one reference. A
+    null or empty text fails the base rules, a long one is counted whole, and repeated rows get the same verdict.
     """
-    return documents.select("doc_id", _verdict(documents, references, rules).alias("of")).select("doc_id", "of.*")
+    return _judged(documents, references, rules).select("document.doc_id", "verdict.*")
 
 
-def drop_low_quality(
-    documents: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
-) -> DataFrame:
-    """The rows that ``assess_documents`` keeps, with all their columns and without a shuffle."""
-    return documents.where(_verdict(documents, references, rules)["kept"])
+def drop_low_quality(documents: DataFrame, references: References, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows that ``assess_documents`` keeps, with all their columns. Only rare languages go through a join."""
+    return _judged(documents, references, rules).where(F.col("verdict.kept")).select("document.*")
 
 
 def jensen_shannon_distance(counts: np.ndarray, shares: Sequence[float]) -> np.ndarray:
@@ -121,22 +114,22 @@ def jensen_shannon_distance(counts: np.ndarray, shares: Sequence[float]) -> np.n
     return np.sqrt(np.maximum(entropy((own + other) / 2) - (entropy(own) + entropy(other)) / 2, 0))
 
 
-def _language() -> Column:
-    return F.coalesce("lang", F.lit(""))
+def _language(lang: str = "lang") -> Column:
+    return F.make_valid_utf8(F.coalesce(lang, F.lit("")))
 
 
 def _shares(amounts: Sequence[float]) -> tuple[float, ...]:
     return tuple(amount / sum(amounts) for amount in amounts)
 
 
-def _notable(rows: DataFrame, rules: QualityRules) -> tuple[list[str], dict[int, int | None]]:
-    """The languages that get a reference, and for each text that floods the corpus the one id that stands for it."""
+def _census(rows: DataFrame, rules: QualityRules) -> tuple[DataFrame, dict[int, int | None]]:
+    """The languages with enough distinct texts, and for each text that floods the corpus the id that stands for it."""
     copies = rows.groupBy("lang", text_key().alias("key"))
     groups = copies.agg(F.count("*").alias("copies"), F.min("doc_id").alias("id"))
     groups = materialize(groups, "distinct-texts")
     distinct, total = groups.agg(F.count("*"), F.sum("copies")).fillna(0).first()
-    enough = F.col("count") >= max(rules.min_reference_texts, _NOTABLE_SHARE * distinct)
-    languages = [row["lang"] for row in groups.groupBy("lang").count().where(enough).collect()]
+    languages = groups.groupBy("lang").count().where(F.col("count") >= rules.min_reference_texts)
+    languages = languages.select("lang", (F.col("count") >= _NOTABLE_SHARE * distinct).alias("notable"))
     return languages, dict(groups.where(F.col("copies") > max(1, _NOTABLE_SHARE * total)).select("key", "id").collect())
 
 
@@ -172,17 +165,71 @@ def _tally(batches: Batches, rules: QualityRules) -> Iterator[pa.RecordBatch]:
             yield rows(lang, word=spellings, texts=texts, uses=uses).filter(uses > 0)
 
 
-def _verdict(documents: DataFrame, references: Sequence[LanguageReference], rules: QualityRules) -> Column:
-    def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        runs = byte_slices(texts, _BATCH_BYTES)
-        return pa.concat_arrays([_judge(texts[run], langs[run], references, rules) for run in runs])
+def _added_up(tallies: DataFrame) -> DataFrame:
+    cells = tallies.groupBy("lang", "word", "char_class", "share")
+    return cells.agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses"))
+
+
+def _profiles(tallies: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per language with enough texts: the ``medians`` of its classes, its ``common`` words, and all its ``uses``."""
+
+    def listed(*columns: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(*columns)))
+
+    classes, words = tallies.where(F.isnull("word")), tallies.where(F.isnotnull("word"))
+    median = F.percentile("share", 0.5, F.col("texts")).alias("median")
+    medians = classes.groupBy("lang", "char_class").agg(median, F.sum("texts").alias("texts"))
+    medians = medians.where(F.col("texts") >= rules.min_reference_texts)
+    medians = medians.groupBy("lang").agg(listed("char_class", "median")["median"].alias("medians"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("texts"), F.desc("uses"), "word"))
+    ranked = words.where(F.col("word").rlike(r"\p{L}")).select("lang", rank.alias("rank"), "word", "uses")
+    common = ranked.where(F.col("rank") <= rules.common_words)
+    common = common.groupBy("lang").agg(listed("rank", "word", "uses").alias("common"))
+    totals = words.groupBy("lang").agg(F.sum("uses").alias("uses"))
+    return medians.join(totals, "lang").join(common, "lang", "left")
+
+
+def _reference(profile: Mapping) -> LanguageReference:
+    uses = {row["word"]: row["uses"] for row in profile["common"] or ()}
+    class_shares = _shares([median + 0.1 for median in profile["medians"]])
+    word_shares = _shares([*uses.values(), profile["uses"] - sum(uses.values())])
+    return LanguageReference(profile["lang"], class_shares, tuple(uses), word_shares)
+
+
+def _judged(documents: DataFrame, references: References, rules: QualityRules) -> DataFrame:
+    """Each row as ``document``, beside its ``verdict``."""
+    shared = references.shared
+
+    def judge(texts: pa.Array, candidates: Sequence[LanguageReference]) -> pa.Array:
+        return pa.concat_arrays([_judge(texts[run], candidates, rules) for run in byte_slices(texts, _BATCH_BYTES)])
+
+    def by_shared(texts: pa.Array) -> pa.Array:
+        return judge(texts, shared)
+
+    def by_own_too(texts: pa.Array, profiles: pa.Array) -> pa.Array:
+        lang = pc.struct_field(profiles, "lang").dictionary_encode("encode").indices.to_numpy()
+        by_lang, verdicts = np.argsort(lang), []
+        for places in np.split(by_lang, np.flatnonzero(np.diff(lang[by_lang])) + 1):
+            own = profiles[places[0]].as_py()
+            verdicts.append(judge(texts.take(places), (*shared, _reference(own)) if own else shared))
+        return pa.concat_arrays(verdicts).take(np.argsort(by_lang))
+
+    def with_verdict(rows: DataFrame, work: Callable[..., pa.Array], *columns: str) -> DataFrame:
+        # Spark would evaluate a deterministic function anew in each filter on its result.
+        verdict = F.arrow_udf(work, _VERDICT).asNondeterministic()(whole_text("document.text"), *columns)
+        return rows.select("document", verdict.alias("verdict"))
 
     ship_library(documents.sparkSession)
-    # Spark would evaluate a deterministic function anew in each filter on its result.
-    return F.arrow_udf(judge, _VERDICT).asNondeterministic()(whole_text(), _language())
+    if references.rare is None:
+        return with_verdict(boxed(documents), by_shared)
+    is_shared = _language().isin([reference.lang for reference in shared])
+    profiles = references.rare.select(F.struct("*").alias("profile"))
+    others = boxed(documents.where(~is_shared))
+    others = others.join(profiles, _language("document.lang") == F.col("profile.lang"), "left")
+    return with_verdict(boxed(documents.where(is_shared)), by_shared).union(with_verdict(others, by_own_too, "profile"))
 
 
-def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageReference], rules: QualityRules) -> pa.Array:
+def _judge(texts: pa.Array, references: Sequence[LanguageReference], rules: QualityRules) -> pa.Array:
     statistics, size = TextStatistics(texts), len(texts)
     (term, spellings), class_counts = statistics.terms, statistics.class_counts
     vocabulary = pa.array(sorted({word for reference in references for word in reference.words}), pa.string())
@@ -190,7 +237,7 @@ def _judge(texts: pa.Array, langs: pa.Array, references: Sequence[LanguageRefere
     owner, place = statistics.word_owner[place >= 0], place[place >= 0]
 
     names = pa.array([reference.lang for reference in references], pa.string())
-    strain = np.where(pc.is_in(langs, names).to_numpy(zero_copy_only=False), np.inf, 0)
+    strain = np.full(size, np.inf if references else 0.0)
     nearest, distances = np.full(size, -1), np.full((2, size), np.nan)
     for number, reference in enumerate(references):
         bins = len(reference.word_shares)
