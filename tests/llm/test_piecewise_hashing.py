@@ -25,18 +25,18 @@ def byte_by_byte(text: str | None) -> str:
         window = window >> 8 | byte << 56
         hashes.append(mixed(window | 0xFF))
 
-    def signature(block: int, most: int) -> str:
+    def signature(block: int) -> str:
         characters, piece = "", 0
         for place, value in enumerate(hashes, start=1):
             piece += value
-            if place == len(hashes) or (value < 2**64 // block and len(characters) < most - 1):
+            if place == len(hashes) or value < 2**64 // block:
                 characters, piece = characters + BASE64[mixed(piece) >> 58], 0
         return characters
 
     block = next(3 << doublings for doublings in range(40) if (3 << doublings) * 64 >= len(hashes))
-    while block > 3 and len(signature(block, 64)) < 32:
+    while block > 3 and len(signature(block)) < 32:
         block //= 2
-    return f"{block}:{signature(block, 64)}:{signature(2 * block, 32)}"
+    return f"{block}:{signature(block)}:{signature(2 * block)}"
 
 
 def compare(spark, pairs) -> list[float]:
@@ -57,6 +57,13 @@ def test_likeness_falls_as_more_is_changed(spark):
     assert same == 1 and touched > 0.9 and 0.3 < halved < 0.8 and unrelated == 0
 
 
+def test_text_after_many_early_pieces_still_counts(spark):
+    # Made-up banners. Some end a piece at every repeat, which gives a hundred pieces before the prose begins.
+    banners = [f"sale {number} " * 100 for number in range(40)]
+    found = compare(spark, [(banner + prose(1, 600), banner + prose(2, 600)) for banner in banners])
+    assert max(found) < 0.9
+
+
 def test_only_equal_or_neighbouring_block_sizes_compare(spark):
     first = "6:ABCDEFGHIJ:KLMNOPQR"
     pairs = [(first, "12:KLMNOPxy:z"), (first, "24:KLMNOPQR:ABCDEFGHIJ"), (first, None), ("3::", "3::"), ("3::", first)]

@@ -64,30 +64,33 @@ def edit_distance(first: str, second: str) -> int:
 
 
 def _fingerprint(text: bytes) -> str:
+    """``SIGNATURE_CHARS`` is the length aimed at. A text with more pieces, as repeats can cause, gets a longer one."""
+    triggers, sums = _lowest_triggers(text)
+    block = _block_size(len(text), triggers)
+    return f"{block}:{_signature(sums[triggers < 2**64 // block])}:{_signature(sums[triggers < 2**63 // block])}"
+
+
+def _block_size(length: int, triggers: np.ndarray) -> int:
     """Start from the block size that would fill a signature, and halve it while the signature is under half full."""
     block = MIN_BLOCK
-    while block * SIGNATURE_CHARS < len(text):
+    while block * SIGNATURE_CHARS < length:
         block *= 2
-    triggers, sums = _lowest_triggers(text)
     while block > MIN_BLOCK and np.count_nonzero(triggers < 2**64 // block) < SIGNATURE_CHARS // 2:
         block //= 2
-    fine = _signature(sums[triggers < 2**64 // block], SIGNATURE_CHARS)
-    coarse = _signature(sums[triggers < 2**63 // block], SIGNATURE_CHARS // 2)
-    return f"{block}:{fine}:{coarse}"
+    return block
 
 
 def _lowest_triggers(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The rolling hash at places that may end a piece, and the sum of all its values up to there.
 
-    The end of the text always ends a piece. A signature uses only the first triggers of its block size, so of a long
-    text only those are kept from slice to slice.
+    The end of the text always ends a piece. Further triggers can only raise the block size, so of a long text only
+    those of the block size so far are kept from slice to slice.
     """
     padded = bytes(WINDOW_BYTES) + text
     triggers, sums, total = np.empty(0, np.uint64), np.empty(0, np.uint64), np.uint64(0)
     for first in range(0, len(text), _SLICE_BYTES):
         if first:
-            limits = (2**64 // (MIN_BLOCK << doublings) for doublings in range(len(text).bit_length()))
-            used = np.unique(np.concatenate([np.flatnonzero(triggers < limit)[:SIGNATURE_CHARS] for limit in limits]))
+            used = triggers < 2**64 // _block_size(len(text), triggers)
             triggers, sums = triggers[used], sums[used]
         last_eight = np.ndarray(min(_SLICE_BYTES, len(text) - first), "<u8", padded, first, strides=(1,))
         rolling = _mixed(last_eight | np.uint64(0xFF))
@@ -97,9 +100,8 @@ def _lowest_triggers(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return triggers, sums
 
 
-def _signature(sums: np.ndarray, most: int) -> str:
-    """A character for each piece, from the sums at the pieces' ends. The last piece takes all that is left."""
-    ends = np.append(sums[:-1][: most - 1], sums[-1:])
+def _signature(ends: np.ndarray) -> str:
+    """A character for each piece, from the sums at the pieces' ends."""
     return _ALPHABET[_mixed(ends - np.append(np.uint64(0), ends)[:-1]) >> np.uint64(58)].tobytes().decode()
 
 
@@ -124,4 +126,5 @@ def _signatures(printed: str) -> dict[int, str]:
 
 
 def _share_run(first: str, second: str) -> bool:
-    return any(first[start : start + COMMON_RUN] in second for start in range(len(first) - COMMON_RUN + 1))
+    runs = {first[start : start + COMMON_RUN] for start in range(len(first) - COMMON_RUN + 1)}
+    return any(run in second for run in runs)
