@@ -6,7 +6,7 @@ from collections import Counter
 
 from tests.compare import physical_plan, records
 from tests.llm.corpus import with_clashing_columns
-from tickweave.llm.chat_rotation import rotate_perspectives
+from tickweave.llm.chat_rotation import CONTEXT_MESSAGES, rotate_perspectives
 from tickweave.llm.documents import CONVERSATIONS, read_conversations
 from tickweave.llm.queries import chat_perspectives
 from tickweave.sources.files import local_table
@@ -57,11 +57,23 @@ def test_a_hot_conversation_is_cut_into_parts_and_loses_nothing(spark, many_part
     turns = [(1, 10 * turn, f"p{turn % 3}", str(turn)) for turn in range(95)] + [(2, 0, "p0", "other")]
     tied = [(3, None, "p0", f"tied {number}") for number in range(25)]
     rows = rotate(spark, turns + turns[:40] + tied, messages_per_part=10)
-    assert max(len(row["messages"]) for row in rows) == 10
+    assert max(len(row["messages"]) for row in rows) == 10 + CONTEXT_MESSAGES
     assert Counter(text for row in rows for text in learned(row)) == Counter(turn[3] for turn in turns + tied)
     for row in (row for row in rows if row["conv_id"] == 1):
         first = 10 * row["part"]
-        assert [int(message["content"]) for message in row["messages"]] == list(range(first, min(first + 10, 95)))
+        repeated, own = range(max(first - CONTEXT_MESSAGES, 0), first), range(first, min(first + 10, 95))
+        assert [int(message["content"]) for message in row["messages"]] == [*repeated, *own]
+        assert learned(row) == [str(turn) for turn in own if f"p{turn % 3}" == row["perspective"]]
+
+
+def test_later_parts_repeat_the_instructions_and_the_last_turns_unlearned(spark):
+    speakers = ["system", "system", "a", "system", *"ab" * 9, "c", "b", *"ab" * 6]
+    rows = rotate(spark, [(None, turn, name, str(turn)) for turn, name in enumerate(speakers)], messages_per_part=12)
+    views = {(row["part"], row["perspective"]): row for row in rows}
+    assert sorted(views) == [(0, "a"), (0, "b"), (1, "a"), (1, "b"), (1, "c"), (2, "a"), (2, "b")]
+    assert [int(message["content"]) for message in views[2, "a"]["messages"]] == [0, 1, *range(16, 36)]
+    assert views[2, "a"]["loss_mask"] == [False] * 10 + [True, False] * 6
+    assert learned(views[2, "a"]) == [str(turn) for turn in range(24, 36, 2)]
 
 
 def test_the_query_learns_every_sample_message_once_without_python(spark, tiny_data):

@@ -18,6 +18,7 @@ from tickweave.llm.spans import running
 from tickweave.workspace import materialize
 
 MESSAGES_PER_PART = 512
+CONTEXT_MESSAGES = 8
 
 _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>"
 
@@ -32,7 +33,10 @@ class Speakers:
 
 
 def rotate_perspectives(
-    conversations: DataFrame, speakers: Speakers = Speakers(), messages_per_part: int = MESSAGES_PER_PART
+    conversations: DataFrame,
+    speakers: Speakers = Speakers(),
+    messages_per_part: int = MESSAGES_PER_PART,
+    context_messages: int = CONTEXT_MESSAGES,
 ) -> DataFrame:
     """One row per ``conv_id``, ``part`` and ``perspective``, from messages with ``conv_id``, ``turn`` and ``text``.
 
@@ -43,6 +47,8 @@ def rotate_perspectives(
 
     A conversation of more than ``messages_per_part`` messages is numbered in parallel and cut into parts, each rendered
     for those who speak in it. So no row grows with a hot conversation, and every message is learned exactly once.
+    Each later part first repeats all opening instructions and the last ``context_messages`` of the part before it,
+    masked out of the loss.
 
     Messages go by turn, nulls last, then by speaker and a hash of their text. A row that is repeated counts once. A
     null text is empty and a long one stays whole. A null or blank speaker is ``unknown``, and null ids form one
@@ -51,23 +57,39 @@ def rotate_perspectives(
     name = F.coalesce(F.nullif(F.trim(F.col(speakers.column).cast("string")), F.lit("")), F.lit(speakers.unknown))
     place = F.struct(F.isnull("turn").alias("last"), "turn", name.alias("speaker"), text_key().alias("tie"))
     messages = conversations.select(F.struct("conv_id").alias("of"), place.alias("place"), whole_text().alias("text"))
-    in_order = F.sort_array(F.collect_set(F.struct("place", "text"))).alias("said")
-    parts = _in_parts(messages, messages_per_part).groupBy("of", "part").agg(in_order)
+    in_order = F.sort_array(F.collect_set(F.struct("place", "text", "own"))).alias("said")
+    parts = _in_parts(messages, messages_per_part, context_messages, speakers.system)
+    parts = parts.groupBy("of", "part").agg(in_order)
 
-    participants = F.array_remove(F.array_distinct("said.place.speaker"), speakers.system)
+    own = F.filter("said", lambda message: message["own"])
+    participants = F.array_remove(F.array_distinct(own["place"]["speaker"]), speakers.system)
     rotated = parts.select("of.conv_id", "part", "said", F.explode_outer(participants).alias("perspective"))
     recast = F.transform("said", lambda message: _seen_by(F.col("perspective"), message, speakers.system))
-    return _rendered(rotated.select("conv_id", "part", "perspective", recast.alias("messages")))
+    return _rendered(rotated.select("conv_id", "part", "perspective", recast.alias("messages"), "said.own"))
 
 
-def _in_parts(messages: DataFrame, size: int) -> DataFrame:
+def _in_parts(messages: DataFrame, size: int, context: int, system: str) -> DataFrame:
+    """The messages of each ``part``: its ``own``, and those that it repeats from earlier parts."""
     # Stored, so that Spark knows the list's size and broadcasts it only while it is small.
     long = materialize(messages.groupBy("of").count().where(F.col("count") > size).select("of"), "long-conversations")
-    whole = messages.join(long, "of", "anti").withColumn("part", F.lit(0).cast("long"))
+    whole = messages.join(long, "of", "anti").withColumns({"part": F.lit(0).cast("long"), "own": F.lit(True)})
     if long.isEmpty():
         return whole
-    numbered = with_totals_before(messages.join(long, "of", "semi").distinct(), ["of"], ["place"], {"number": F.lit(1)})
-    return whole.unionByName(numbered.withColumn("part", whole_quotient(F.col("number"), size)).drop("number"))
+    amounts = {"number": F.lit(1), "spoken_before": (F.col("place.speaker") != system).cast("long")}
+    numbered = with_totals_before(messages.join(long, "of", "semi").distinct(), ["of"], ["place"], amounts)
+    numbered = materialize(numbered.withColumn("part", whole_quotient(F.col("number"), size)), "numbered-messages")
+    repeated = _repeated(numbered, size, context, system).withColumn("own", F.lit(False))
+    return whole.union(numbered.withColumn("own", F.lit(True)).select(*whole.columns)).unionByName(repeated)
+
+
+def _repeated(numbered: DataFrame, size: int, context: int, system: str) -> DataFrame:
+    """The opening instructions for every later part, and the end of each part for the next."""
+    opens = (F.col("place.speaker") == system) & (F.col("spoken_before") == 0)
+    last_parts = numbered.groupBy("of").agg(F.max("part").alias("last_part"))
+    lent = numbered.where(opens | (F.col("number") % size >= size - context)).join(last_parts, "of")
+    next_part = F.col("part") + 1
+    later = F.sequence(next_part, F.when(opens, F.col("last_part")).otherwise(next_part))
+    return lent.where(next_part <= F.col("last_part")).select("of", "place", "text", F.explode(later).alias("part"))
 
 
 def _seen_by(perspective: Column, message: Column, system: str) -> Column:
@@ -88,15 +110,16 @@ def _rendered(dialogues: DataFrame) -> DataFrame:
         header = F.concat_ws(" name=", message["role"], message["name"])
         return F.concat(F.lit(_OPEN), header, F.lit("\n"), message["content"], F.lit(_CLOSE + "\n"))
 
-    def learned(message: Column, block_end: Column) -> Column:
+    def span(message: Column, block_end: Column) -> Column:
         end = block_end - len("\n")
         start = end - len(_CLOSE) - F.length(message["content"])
-        return F.when(message["role"] == "assistant", F.struct(start.alias("start"), end.alias("end")))
+        return F.struct(start.alias("start"), end.alias("end"))
 
     block_ends = running(F.transform("blocks", lambda text: F.length(text)), operator.add)
+    learned = F.zip_with("messages", "own", lambda message, own: own & (message["role"] == "assistant"))
     rendering = {
         "text": F.array_join("blocks", ""),
-        "loss_spans": F.array_compact(F.zip_with("messages", block_ends, learned)),
-        "loss_mask": F.transform("messages", lambda message: message["role"] == "assistant"),
+        "loss_spans": F.array_compact(F.zip_with(learned, F.zip_with("messages", block_ends, span), F.when)),
+        "loss_mask": learned,
     }
-    return dialogues.withColumn("blocks", F.transform("messages", block)).withColumns(rendering).drop("blocks")
+    return dialogues.withColumn("blocks", F.transform("messages", block)).withColumns(rendering).drop("blocks", "own")
