@@ -12,8 +12,10 @@ import pytest
 
 from tests.compare import assert_same_rows, records
 from tests.llm.corpus import lower_ascii, numbered_texts, prose, words_of
+from tickweave.llm import context_tables
 from tickweave.llm.bit_mixer import BitModel, Contexts, path_logits
 from tickweave.llm.context_mixing import fit_bit_model, score_documents
+from tickweave.llm.numbering import numbered, sorted_with, thinned
 from tickweave.llm.queries import language_model_scores
 from tickweave.llm.unigram import unigram_scores
 
@@ -99,3 +101,44 @@ def test_looking_cells_up_by_shard_changes_no_score(spark, odd_documents, model,
     sharded = fit_bit_model(numbered_texts(spark, TRAINING), SMALL, broadcast_bytes=broadcast_bytes)
     assert sharded.mixer.logits.nbytes == broadcast_bytes
     assert_same_rows(score_documents(odd_documents, sharded), score_documents(odd_documents, model))
+
+
+def test_a_request_takes_little_more_than_a_byte_for_each_cell():
+    cells = np.unique(np.random.default_rng(0).integers(0, 1 << 24, 70_000))
+    assert context_tables.requests(0, cells).nbytes < 1.5 * len(cells)
+
+
+def test_frequent_cells_are_not_asked_for(spark):
+    mixer = fit_bit_model(numbered_texts(spark, TRAINING), SMALL, broadcast_bytes=1_500_000).mixer
+    texts = [" ".join(words_of(text)).encode() + b"\n" for text in TRAINING[:5]]
+    assert len(mixer.missing_cells(texts)) < len(BitModel.averaging(SMALL, mixer.logits).missing_cells(texts)) / 3
+
+
+@pytest.mark.parametrize("orders", [(1,), (7, 2), (3, 8)])
+def test_windows_of_any_length_keep_their_counts_on_the_way_through_the_cluster(spark, orders):
+    contexts, texts = Contexts(orders, 10), ["", "é ü 語 \x00\x00 ÿÿÿÿÿ", *TRAINING[:3]]
+    counts = np.zeros(contexts.cell_count, np.int64)
+    contexts.count([" ".join(words_of(text)).encode() + b"\n" for text in texts], counts)
+    assert np.array_equal(fit_bit_model(numbered_texts(spark, texts), contexts, 0).logits, path_logits(counts))
+
+
+def test_windows_that_overflow_a_subtotal_are_all_passed_on(monkeypatch):
+    monkeypatch.setattr(context_tables, "_WINDOWS_AT_ONCE", 900)
+    texts = [text.encode() for text in TRAINING[:10]]
+    subtotals = list(context_tables._subtotals((SMALL.window_counts([text]) for text in texts), SMALL))
+    assert max(len(counts) for _, _, counts in subtotals) == 300
+    assert all(map(np.array_equal, SMALL.added_up(subtotals), SMALL.window_counts(texts)))
+
+
+@pytest.mark.parametrize("size", [0, 1, 50_000])
+def test_numbering_and_thinning_lose_no_key(size):
+    keys = np.random.default_rng(0).integers(0, max(size, 1), size, np.uint64) ** np.uint64(5)
+    distinct, numbers = numbered(keys)
+    assert np.array_equal(distinct[numbers], keys) and np.array_equal(np.sort(distinct), np.unique(keys))
+    assert np.array_equal(np.unique(thinned(keys)), np.unique(keys))
+
+
+@pytest.mark.parametrize(("key", "value"), [(9, 4), (9, -4), (1 << 61, 4)])
+def test_values_stay_with_their_sorted_keys(key, value):
+    keys, values = sorted_with(np.array([key, 0, 5]), np.array([value, 2, 1]))
+    assert (keys.tolist(), values.tolist()) == ([0, 5, key], [2, 1, value])

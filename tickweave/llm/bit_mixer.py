@@ -8,13 +8,16 @@ odd-symmetric in them, the chances of a bit's two values still add up to one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
+
+from tickweave.llm.numbering import GOLDEN, numbered, sorted_with, starts_run, sums, thinned
 
 SLOT_CELLS = 16
+# The history and the byte of some windows, and how often each occurs.
+WindowCounts = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _HISTORY = 8
 # Slots carry no tag, so a table is kept this many times as large as its contexts need.
@@ -24,16 +27,25 @@ _MAX_SLOT_BITS = 56
 _STRIDE = 256
 _LANES = 24
 _SLOTS_AT_ONCE = 1 << 13
+_CELLS_AT_ONCE = 1 << 14
 _LOGIT_STEP = 1 / 12
 _PRIOR_COUNT = 0.4
 _MAX_LOGIT = 12
 _REFINER_BINS = 2 * _MAX_LOGIT + 1
 _MIXER_RATE, _REFINER_RATE, _MAX_CHANGE = 0.002, 0.002, 0.05
-_GOLDEN = 0x9E3779B97F4A7C15
 
 # The gate: the bit's place in its byte, and whether a letter, a space, a byte beyond ASCII or anything else came last.
 _BYTE_KINDS = 4
-_BYTE_KIND = np.array([0 if chr(byte).isalpha() else 1 if byte <= 32 else 3 for byte in range(128)] + [2] * 128)
+_BYTE_KIND = np.uint8([0 if chr(byte).isalpha() else 1 if byte <= 32 else 3 for byte in range(128)] + [2] * 128)
+
+
+@dataclass(frozen=True, eq=False)
+class Windows:
+    """The windows that one order can tell apart, and for each window of the longest order its ``number`` among them."""
+
+    history: np.ndarray
+    following: np.ndarray
+    number: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -66,72 +78,109 @@ class Contexts:
         needed = ((_HEADROOM * count).bit_length() for count in slots)
         return replace(self, slot_bits=tuple(map(max, self.table_bits, needed)))
 
-    def windows(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The history and the byte of each distinct window, and the window at each place of the separated texts."""
+    def windows(self, texts: Sequence[bytes]) -> tuple[list[Windows], np.ndarray]:
+        """The distinct windows of each order, and the longest order's window at each place of the separated texts."""
+        keys, histories = self._window_keys(texts)
+        keys, window = numbered(keys, self._key_mask)
+        return self._by_order(*_split_keys(keys, histories)), window
+
+    def needed_cells(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+        """For each order, the cells that are needed to read the texts; some come more than once."""
         keys, histories = self._window_keys(texts)
-        coded = pa.array(keys).dictionary_encode()
-        return *_split_keys(coded.dictionary.to_numpy(), histories), coded.indices.to_numpy()
+        return self.cells(self._by_order(*_split_keys(thinned(keys, self._key_mask), histories)))
 
-    def window_counts(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The history and the byte of each distinct window, and how often it occurs."""
+    def window_counts(self, texts: Sequence[bytes]) -> WindowCounts:
+        """The distinct windows of the texts, ascending."""
         keys, histories = self._window_keys(texts)
-        distinct, counts = np.unique(keys, return_counts=True)
-        return *_split_keys(distinct, histories), counts
-
-    def cells(self, history: np.ndarray, following: np.ndarray) -> Iterator[np.ndarray]:
-        """For each order, the two cells that each window passes through."""
-        high, low, start = following >> 4, following & 15, 0
-        for order, bits in zip(self.orders, self.table_bits, strict=True):
-            first = (_context_hash(history, order) >> np.uint64(64 - bits)).view(np.int64) << 4
-            second_slot = (high + 1) * (_GOLDEN >> 64 - bits | 1) & (1 << bits) - 1
-            yield np.stack([first ^ high, first ^ (second_slot << 4 | low)], axis=1) + start
+        keys = keys & self._key_mask
+        keys.sort()
+        starts = np.flatnonzero(starts_run(keys))
+        keys, counts = keys[starts], np.diff(starts, append=len(keys))
+        return *_split_keys(keys, histories), counts
+
+    def added_up(self, parts: Sequence[WindowCounts]) -> WindowCounts:
+        """The distinct windows of several counts, ascending."""
+        history, following, counts = map(np.concatenate, zip(*parts, strict=True))
+        keys, histories = self._as_keys(history, following.view(np.uint64))
+        keys, numbers = numbered(keys)
+        ascending = np.argsort(keys)
+        return *_split_keys(keys[ascending], histories), sums(numbers, counts, len(keys))[ascending]
+
+    def cells(self, windows: Sequence[Windows]) -> Iterator[np.ndarray]:
+        """For each order, the two cells that each of its windows passes through, one after the other."""
+        start = 0
+        for order, bits, seen in zip(self.orders, self.table_bits, windows, strict=True):
+            high, low = np.divmod(np.arange(256), SLOT_CELLS)
+            second_slot = (high + 1) * (GOLDEN >> 64 - bits | 1) & (1 << bits) - 1
+            cells = np.stack([high, second_slot << 4 | low], axis=1).take(seen.following, axis=0)
+            first = (_context_hash(seen.history, order) >> np.uint64(64 - bits)).view(np.int64) << 4
+            for half in cells.T:
+                half ^= first
+            cells += start
+            yield cells.ravel()
             start += SLOT_CELLS << bits
 
-    def slot_hashes(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
-        """For each order, an evenly spread hash of every slot that the texts would fill in an endless table."""
-        history, following, _ = self.window_counts(texts)
+    def slot_hashes(self, counted: WindowCounts) -> Iterator[np.ndarray]:
+        """For each order, an evenly spread hash of every slot that the windows would fill in an endless table."""
+        history, following, _ = counted
         for order in self.orders:
             first = _scrambled(_context_hash(history, order))
             yield _scrambled(np.append(first, first + (following >> 4).view(np.uint64) + np.uint64(1)))
 
-    def cell_counts(self, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order, the cells that the texts pass through, ascending, and how often they do."""
-        history, following, counts = self.window_counts(texts)
+    def cell_counts(self, counted: WindowCounts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each order, the cells that the windows pass through, ascending, and how often they do."""
+        history, following, counts = counted
         in_text = following != 255
-        for cells in self.cells(history[in_text], following[in_text]):
-            yield sum_by_cell(cells.ravel(), counts[in_text].repeat(2))
-
-    def cells_from(self, first: int, texts: Sequence[bytes]) -> np.ndarray:
-        """The distinct cells from ``first`` on that are needed to read the texts, ascending."""
-        by_order = self.cells(*self.window_counts(texts)[:2])
-        ordered = (np.sort(cells[cells >= first]) for cells in by_order)
-        return np.concatenate([cells[np.diff(cells, prepend=-1) > 0] for cells in ordered])
+        windows, counts = self._by_order(history[in_text], following[in_text]), counts[in_text]
+        for seen, cells in zip(windows, self.cells(windows), strict=True):
+            yield sum_by_cell(cells, sums(seen.number, counts, len(seen.following)).repeat(2))
 
     def count(self, texts: Sequence[bytes], counts: np.ndarray, step: int = 1) -> None:
         """Add ``step`` to the count of a cell each time that a text passes through it."""
-        for cells, passes in self.cell_counts(texts):
+        for cells, passes in self.cell_counts(self.window_counts(texts)):
             counts[cells] += step * passes
 
+    def _by_order(self, history: np.ndarray, following: np.ndarray) -> list[Windows]:
+        """Shorter orders tell far fewer windows apart, so each is derived from the next longer one."""
+        longest, *shorter = sorted(set(self.orders), reverse=True)
+        seen = Windows(history, following, np.arange(len(history), dtype=np.int32))
+        by_order = {longest: seen}
+        for order in shorter:
+            history = seen.history & np.uint64(256**order - 1)
+            keys, number = numbered(history << np.uint64(8) | seen.following.view(np.uint64))
+            by_order[order] = seen = Windows(*_split_keys(keys, None), number.take(seen.number))
+        return [by_order[order] for order in self.orders]
+
+    @property
+    def _key_mask(self) -> np.uint64:
+        return np.uint64(256 ** min(max(self.orders) + 1, 8) - 1)
+
     def _window_keys(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray | None]:
-        """A number for the window at each place. Histories too long for it are listed, and numbered by that list."""
-        # UTF-8 has no byte 255, so it separates the texts. With it at both ends, their order changes no window.
-        stream = np.frombuffer((b"\xff" * _HISTORY).join([b"", *texts, b""]), np.uint8)
-        keys, histories = np.ndarray(len(stream) - _HISTORY, ">u8", stream, strides=(1,)).astype(np.uint64), None
-        keys &= np.uint64(256 ** max(self.orders) - 1)
-        if max(self.orders) == _HISTORY:
-            histories, numbers = np.unique(keys, return_inverse=True)
-            keys = numbers.astype(np.uint64)
-        keys <<= np.uint64(8)
-        keys |= stream[_HISTORY:]
-        return keys, histories
+        """``_as_keys`` for the window at each place, under ``_key_mask``. If they fit, keys are a view of the bytes."""
+        stream = _separated(texts)
+        eights = np.ndarray(len(stream) - _HISTORY + 1, ">u8", stream, strides=(1,))
+        if max(self.orders) < _HISTORY:
+            return eights[1:], None
+        return self._as_keys(eights[:-1].astype(np.uint64), stream[_HISTORY:])
+
+    def _as_keys(self, history: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+        """A number for each window. Histories too long for it are listed, and numbered by that list."""
+        if max(self.orders) < _HISTORY:
+            return history << np.uint64(8) | following, None
+        histories, numbers = np.unique(history, return_inverse=True)
+        return numbers.astype(np.uint64) << np.uint64(8) | following, histories
+
+
+def _separated(texts: Sequence[bytes]) -> np.ndarray:
+    # UTF-8 has no byte 255, so it separates the texts. With it at both ends, their order changes no window.
+    return np.frombuffer((b"\xff" * _HISTORY).join([b"", *texts, b""]), np.uint8)
 
 
 def sum_by_cell(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct cells, ascending, and the sum of the counts of each."""
-    ascending = np.argsort(cells)
-    cells = cells[ascending]
-    starts = np.flatnonzero(np.diff(cells, prepend=-1))
-    return cells[starts], np.add.reduceat(counts[ascending], starts)
+    cells, counts = sorted_with(cells, counts)
+    ends = np.flatnonzero(np.roll(starts_run(cells), -1))
+    return cells[ends], np.diff(counts.cumsum()[ends], prepend=0)
 
 
 def _split_keys(keys: np.ndarray, histories: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
@@ -141,18 +190,22 @@ def _split_keys(keys: np.ndarray, histories: np.ndarray | None) -> tuple[np.ndar
 
 def _context_hash(history: np.ndarray, order: int) -> np.ndarray:
     # A factor shifted left keeps only the last bytes of the history in the product.
-    return history * np.uint64((_GOLDEN << 64 - 8 * order) % 2**64)
+    return history * np.uint64((GOLDEN << 64 - 8 * order) % 2**64)
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:
-    return (values ^ values >> np.uint64(32)) * np.uint64(_GOLDEN)
+    return (values ^ values >> np.uint64(32)) * np.uint64(GOLDEN)
+
+
+def _slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(first, first + step) for first in range(0, length, step))
 
 
 def path_logits(counts: np.ndarray) -> np.ndarray:
     """For each cell, the log-odds of the four bits that lead to it: four signed bytes, as one 32-bit value."""
     slots = counts.reshape(-1, SLOT_CELLS)
     logits = np.empty((len(slots), SLOT_CELLS, 4), np.int8)
-    for some in (slice(first, first + _SLOTS_AT_ONCE) for first in range(0, len(slots), _SLOTS_AT_ONCE)):
+    for some in _slices(len(slots), _SLOTS_AT_ONCE):
         branches = slots[some].astype(np.float32)
         for bit in (3, 2, 1, 0):
             zeros, ones = branches[:, 0::2], branches[:, 1::2]
@@ -163,18 +216,48 @@ def path_logits(counts: np.ndarray) -> np.ndarray:
     return logits.view(np.uint32).ravel()
 
 
+@dataclass(frozen=True, eq=False)
+class FrequentCells:
+    """The log-odds of the cells that most texts need, in a fixed room.
+
+    A cell's remainder by the number of ``entries`` is its place. An entry is the quotient plus one, and the log-odds.
+    """
+
+    entries: np.ndarray
+
+    @classmethod
+    def of(cls, room: int, offers: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]] = ()) -> FrequentCells:
+        """Offers are cells with their counts and log-odds. A place goes to the offer that counted its cell most."""
+        # With an odd size, the cells of common half bytes do not crowd the same places.
+        size = max(room - 1, 0) | 1
+        entries, highest = np.zeros((size, 2), np.uint32), np.zeros(size, np.float32)
+        for cells, counts, logits in offers:
+            quotients, places = np.divmod(cells, size)
+            wins = (counts > highest[places]) & (quotients + 1 < 2**32)
+            entries[places[wins]] = np.stack([quotients[wins] + 1, logits[wins]], axis=1)
+            highest[places[wins]] = counts[wins]
+        return cls(entries)
+
+    def find(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each cell is here, and its log-odds if it is."""
+        quotients = cells // len(self.entries)
+        entries = self.entries.take(cells - quotients * len(self.entries), axis=0)
+        return entries[:, 0] == quotients + 1, entries[:, 1]
+
+
 @dataclass(frozen=True, eq=False)
 class BitModel:
     """The predictors' log-odds, with the gated weights and the refining map from which every text starts.
 
-    ``logits`` may end before the tables do. Reading then takes ``fetched``: the log-odds of the further cells that
-    ``Contexts.cells_from`` lists for the texts.
+    ``logits`` may end before the tables do, and ``frequent`` may hold some of the further cells. Reading then takes
+    ``fetched``: the log-odds of the cells that ``missing_cells`` lists for the texts.
     """
 
     contexts: Contexts
     logits: np.ndarray
     weights: np.ndarray
     refiner: np.ndarray
+    frequent: FrequentCells = FrequentCells.of(0)
 
     @classmethod
     def averaging(cls, contexts: Contexts, logits: np.ndarray) -> BitModel:
@@ -189,59 +272,100 @@ class BitModel:
 
     def bits(self, texts: Sequence[bytes], fetched: bytes = b"") -> np.ndarray:
         """The bits that each text costs. No text affects another."""
-        windows, logits = self._predictions(texts, fetched)
-        longest_first = np.argsort([-len(text) for text in texts])
-        bits = np.zeros(len(texts))
-        for first in range(0, len(texts), _LANES):
-            lanes = longest_first[first : first + _LANES]
-            bits[lanes] = self._read([texts[lane] for lane in lanes], [windows[lane] for lane in lanes], logits)[0]
-        return bits
-
-    def _predictions(self, texts: Sequence[bytes], fetched: bytes) -> tuple[list[np.ndarray], np.ndarray]:
-        """The window of each byte of each text; and by window and order, the log-odds of the byte's eight bits."""
-        history, following, window = self.contexts.windows(texts)
-        logits, further = np.empty((len(history), len(self.weights)), np.uint64), np.frombuffer(fetched, np.uint32)
-        for order, cells in enumerate(self.contexts.cells(history, following)):
-            found, held = np.empty(cells.shape, np.uint32), cells < len(self.logits)
-            distinct, place = np.unique(cells[~held], return_inverse=True)
-            found[held], found[~held] = self.logits[cells[held]], further[place]
-            logits[:, order], further = found.view(np.uint64)[:, 0], further[len(distinct) :]
-        starts = np.cumsum([0, *(len(text) + _HISTORY for text in texts)])[:-1]
-        return [window[start : start + len(text)] for start, text in zip(starts, texts, strict=True)], logits
+        return self._read(texts, *self._predictions(texts, fetched))[0]
+
+    def missing_cells(self, texts: Sequence[bytes]) -> np.ndarray:
+        """The distinct cells that the texts need and the model does not hold, ascending."""
+        missing = np.concatenate([cells[self._held(cells)[1]] for cells in self.contexts.needed_cells(texts)])
+        missing.sort()
+        return missing[starts_run(missing)]
+
+    def _held(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds of the cells, and the places at which they have yet to be filled in."""
+        held, logits = np.empty(len(cells), bool), np.empty(len(cells), np.uint32)
+        for some in _slices(len(cells), _CELLS_AT_ONCE):
+            held[some], logits[some] = self.frequent.find(cells[some])
+        early = np.flatnonzero(cells < len(self.logits))
+        held[early], logits[early] = True, self.logits[cells[early]]
+        return logits, np.flatnonzero(~held)
+
+    def _filled_in(self, by_order: Iterable[np.ndarray], fetched: np.ndarray) -> Iterator[np.ndarray]:
+        """The log-odds of each order's cells, whether held or fetched."""
+        for cells in by_order:
+            logits, missing = self._held(cells)
+            asked, missing = sorted_with(cells[missing], missing)
+            is_new = starts_run(asked)
+            logits[missing], fetched = fetched[is_new.cumsum() - 1], fetched[np.count_nonzero(is_new) :]
+            yield logits
+
+    def _predictions(self, texts: Sequence[bytes], fetched: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The windows of the stride from each place; and by window and order, the log-odds of the byte's eight bits."""
+        windows, window = self.contexts.windows(texts)
+        window = _strides(window)
+        found = list(self._filled_in(self.contexts.cells(windows), np.frombuffer(fetched, np.uint32)))
+        numbers = [seen.number for seen in windows]
+        del windows
+        logits = np.empty((len(numbers[0]), len(numbers)), np.uint64)
+        for some in _slices(len(logits), _CELLS_AT_ONCE):
+            for order, number in enumerate(numbers):
+                logits[some, order] = found[order].view(np.uint64).take(number[some])
+        return window, logits
 
     def _read(
-        self, texts: Sequence[bytes], windows: Sequence[np.ndarray], logits: np.ndarray
+        self, texts: Sequence[bytes], windows: np.ndarray, logits: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Read texts, longest first, side by side: predict a stride of each, pay for it, and then learn from it."""
-        lengths = np.array([len(text) for text in texts])
-        padded = -(-lengths[0] // _STRIDE) * _STRIDE
-        rows = np.frombuffer(b"".join(b"\xff" * _HISTORY + text.ljust(padded) for text in texts), np.uint8)
-        rows = rows.reshape(len(texts), -1)
-        window = np.zeros((len(texts), padded), np.int32)
-        window[np.arange(padded) < lengths[:, None]] = np.concatenate(windows)
-        weights = np.repeat(self.weights[:, None], len(texts), axis=1)
-        refiners = np.tile(self.refiner, (len(texts), 1))
+        """Read texts side by side in lanes: predict a stride of each, pay for it, and then learn from it."""
+        lengths = np.array([len(text) for text in texts], np.int64)
+        starts = (lengths + _HISTORY).cumsum() - lengths - _HISTORY
+        last_bytes = _strides(_separated(texts)[_HISTORY - 1 :])
+        weights = np.repeat(self.weights[:, None], _LANES, axis=1)
+        refiners = np.tile(self.refiner, (_LANES, 1))
+        middle_bins = np.arange(_MAX_LOGIT, refiners.size, _REFINER_BINS, np.float32)[:, None].repeat(8 * _STRIDE, 1)
         nats = np.zeros(len(texts))
-        for first in range(0, padded, _STRIDE):
-            live = np.count_nonzero(lengths > first)
-            lane, piece = np.arange(live)[:, None], rows[:live, first : first + _HISTORY + _STRIDE]
-            by_order = np.moveaxis(logits.take(window[:live, first : first + _STRIDE], axis=0), 2, 0).copy()
+        for current, done in _side_by_side(lengths):
+            live, places, left = len(current), starts[current] + done, lengths[current] - done
+            for beginning in (done == 0).nonzero()[0]:
+                weights[:, beginning], refiners[beginning] = self.weights, self.refiner
+            lane = np.arange(live)[:, None]
+            by_order = logits.take(windows[places], axis=0).transpose(2, 0, 1).copy()
             inputs = by_order[..., None].view(np.int8).astype(np.float32)
-            kind = _BYTE_KIND.take(piece[:, _HISTORY - 1 : -1])
+            kind = _BYTE_KIND.take(last_bytes[places])
             gated = (weights * _LOGIT_STEP).reshape(len(weights), -1, 8).take(kind + lane * _BYTE_KINDS, axis=1)
             mixed = np.einsum("olsb,olsb->lsb", gated, inputs).reshape(live, -1).clip(-_MAX_LOGIT, _MAX_LOGIT)
-            bins = np.rint(mixed).astype(np.intp)
-            bins += _MAX_LOGIT + lane * _REFINER_BINS
-            odds_against = np.exp(-(mixed + refiners.take(bins, mode="wrap")))
-            for ending in np.flatnonzero(lengths[:live] < first + _STRIDE):
-                odds_against[ending, 8 * (lengths[ending] - first) :] = 0
+            bins = (np.rint(mixed) + middle_bins[:live]).astype(np.intp)
+            mixed += refiners.take(bins, mode="wrap")
+            odds_against = np.exp(np.negative(mixed, out=mixed), out=mixed)
+            for ending in (left < _STRIDE).nonzero()[0]:
+                odds_against[ending, 8 * left[ending] :] = 0
             inverse_chance = odds_against + 1
-            nats[:live] += np.log(inverse_chance).sum(axis=1)
+            error = np.divide(odds_against, inverse_chance, out=odds_against)
+            nats[current] += np.log(inverse_chance, out=inverse_chance).sum(axis=1)
 
-            error = odds_against / inverse_chance
             inputs *= error.reshape(live, _STRIDE, 8)
-            gradient = (kind[:, None] == np.arange(_BYTE_KINDS)[:, None]).astype(np.float32) @ inputs
+            gradient = (kind[:, None] == np.arange(_BYTE_KINDS, dtype=np.uint8)[:, None]).astype(np.float32) @ inputs
             weights[:, :live] += (gradient * (_MIXER_RATE * _LOGIT_STEP)).clip(-_MAX_CHANGE, _MAX_CHANGE)
             pull = np.bincount(bins.ravel(), error.ravel(), live * _REFINER_BINS).reshape(live, -1)
             refiners[:live] += ((pull - pull[:, ::-1]) * _REFINER_RATE).clip(-_MAX_CHANGE, _MAX_CHANGE)
         return nats / np.log(2), weights, refiners
+
+
+def _strides(values: np.ndarray) -> np.ndarray:
+    """A view of the stride that begins at each place."""
+    return np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, _STRIDE)), _STRIDE)
+
+
+def _side_by_side(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each stride, the text in every busy lane and its bytes so far. A free lane takes the longest text left."""
+    strides, loads = -(-lengths // _STRIDE), np.zeros(_LANES, np.int64)
+    lane, begin = np.empty_like(lengths), np.empty_like(lengths)
+    for text in np.argsort(-lengths):
+        lane[text] = free = loads.argmin()
+        begin[text] = loads[free]
+        loads[free] += strides[text]
+    texts = np.arange(len(lengths)).repeat(strides)
+    done = np.arange(len(texts)) - (strides.cumsum() - strides)[texts]
+    turn, lane = begin[texts] + done, lane[texts]
+    # The lanes that end last come first, so that none changes its place when another ends.
+    in_turn = np.lexsort((lane, -loads[lane], turn))
+    for now in np.split(in_turn, np.flatnonzero(starts_run(turn[in_turn])))[1:]:
+        yield texts[now], done[now] * _STRIDE

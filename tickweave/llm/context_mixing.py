@@ -28,13 +28,14 @@ WARM_UP_DOCUMENT_BYTES = 32 << 10
 BROADCAST_BYTES = 32 << 20
 
 _CELL_BYTES = 4
+_FREQUENT_CELL_BYTES = 8
 _ROW_BYTES = 32
 _COSTS = "doc_id bigint, text_key bigint, n_bytes bigint, bits double"
 
 
 @dataclass(frozen=True, eq=False)
 class ShardedModel:
-    """A model too large to broadcast: the ``mixer`` holds its first cells, and the table of ``counts`` holds all."""
+    """A model too large to broadcast: the ``mixer`` holds its first and most frequent cells, and ``counts`` all."""
 
     mixer: BitModel
     counts: DataFrame
@@ -50,21 +51,26 @@ def fit_bit_model(
 
     Unless ``contexts`` states the sizes, each order's table is sized from its distinct training contexts. Counts are
     added up shard by shard on the executors. What exceeds ``broadcast_bytes`` stays a table, which changes no score.
+    Of that table, as many bytes again are broadcast: its most frequent cells, which every task would have to ask for.
 
     Only the starting weights come from a sample: up to an eighth of the training texts, at most
     ``warm_up_documents`` and none above 32 KB. They are read against the counts of the other texts, so that the mixer
     trusts long contexts only as far as they hold for unseen text. Without training texts a byte costs eight bits.
     """
-    texts = training.select(whole_text().alias("text"))
-    contexts = contexts or context_tables.sized_for(texts)
-    counts = context_tables.count_contexts(texts, contexts)
+    windows = context_tables.count_windows(training.select(whole_text().alias("text")), contexts or Contexts())
+    contexts = contexts or context_tables.sized_for(windows)
+    counts = context_tables.count_contexts(windows, contexts)
     logits = context_tables.first_logits(counts, min(contexts.cell_count, broadcast_bytes // _CELL_BYTES))
     mixer = BitModel.averaging(contexts, logits[:0])
     if sample := _warm_up_sample(training, warm_up_documents):
         text = b"".join(sample)
-        mixer = mixer.warmed_up(text, context_tables.logits_without(text, sample, counts, contexts))
+        unseen = context_tables.logits_without(mixer.missing_cells([text]), sample, counts, contexts)
+        mixer = mixer.warmed_up(text, unseen)
     mixer = replace(mixer, logits=logits)
-    return mixer if len(logits) == contexts.cell_count else ShardedModel(mixer, counts)
+    if len(logits) == contexts.cell_count:
+        return mixer
+    frequent = context_tables.frequent_cells(counts, contexts, len(logits), broadcast_bytes // _FREQUENT_CELL_BYTES)
+    return ShardedModel(replace(mixer, frequent=frequent), counts)
 
 
 def score_documents(documents: DataFrame, model: BitModel | ShardedModel) -> DataFrame:
@@ -84,11 +90,11 @@ def score_documents(documents: DataFrame, model: BitModel | ShardedModel) -> Dat
 
 def _score_in_bundles(rows: DataFrame, model: ShardedModel) -> DataFrame:
     """Deal the texts into bundles, each of which asks once for every cell that it needs beyond the broadcast."""
-    spark, contexts, held = rows.sparkSession, model.mixer.contexts, len(model.mixer.logits)
+    spark = rows.sparkSession
     mixer = spark.sparkContext.broadcast(model.mixer)
 
     def ask(bundle: pa.Table) -> pa.Table:
-        cells = contexts.cells_from(held, as_read(bundle["text"].combine_chunks()))
+        cells = mixer.value.missing_cells(as_read(bundle["text"].combine_chunks()))
         return context_tables.requests(bundle["bundle"][0].as_py(), cells)
 
     def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:

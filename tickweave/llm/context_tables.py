@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -13,8 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.llm.bit_mixer import SLOT_CELLS, Contexts, path_logits, sum_by_cell
-from tickweave.llm.tasks import Batches, bounded, map_batches, word_lists
+from tickweave.llm.bit_mixer import SLOT_CELLS, Contexts, FrequentCells, WindowCounts, path_logits, sum_by_cell
+from tickweave.llm.numbering import GOLDEN, starts_run
+from tickweave.llm.tasks import Batches, bounded, byte_slices, map_batches, word_lists
 from tickweave.workspace import materialize
 
 BATCH_BYTES = 8 << 20
@@ -22,21 +24,43 @@ BATCH_BYTES = 8 << 20
 SHARD_ROWS = "shard bigint, bundle bigint, cells binary, counts binary"
 
 _ARROW_ROWS = pa.schema({"shard": pa.int64(), "bundle": pa.int64(), "cells": pa.binary(), "counts": pa.binary()})
+_WINDOW_ROWS = "part bigint, history binary, following binary, counts binary"
+_WINDOWS_AT_ONCE = 3 << 19
+_SPLIT_BYTES = 256 << 10
 _SHARD_CELLS = 1 << 21
 # The counts of this many tasks are added up first, so that no task has to read a shard of every other.
 _FAN_IN = 64
 _SKETCH_SIZE = 512
+# Hashes enter a sketch in so many parts, since the first part shows that most of the others need no sorting.
+_SKETCH_PARTS = 16
+# Spark's default shuffle codec only finds repeats. Small numbers need one that also shortens common bytes.
+_CODEC = pa.Codec("zstd", 1)
+_HEADER = struct.Struct("<BI")
 
 
 def as_read(texts: pa.Array) -> list[bytes]:
     """Each text's words, with A-Z lower-cased, joined by single spaces and followed by an end byte."""
-    spaced = pc.binary_join(word_lists(pc.ascii_lower(texts)), " ")
-    return [text + b"\n" for text in spaced.cast(pa.binary()).to_pylist()]
+    spaced = (pc.binary_join(word_lists(pc.ascii_lower(texts[some])), " ") for some in byte_slices(texts, _SPLIT_BYTES))
+    read = [text + b"\n" for some in spaced for text in some.cast(pa.binary()).to_pylist()]
+    # What Arrow's pool has kept from earlier work is of no use to the NumPy arrays that follow.
+    pa.default_memory_pool().release_unused()
+    return read
 
 
-def sized_for(texts: DataFrame, least: Contexts = Contexts()) -> Contexts:
-    """Tables with room for the contexts of all texts, whose number is told by how close their lowest hashes lie."""
-    hashes = map_batches(texts, partial(_sketch, contexts=least), "predictor bigint, hash double").distinct()
+def count_windows(texts: DataFrame, contexts: Contexts) -> DataFrame:
+    """The windows of all texts with their counts, stored in rows of bounded size. A window may lie in several rows.
+
+    They do not depend on the size of the tables, so one pass over the texts serves both to size and to fill them.
+    """
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = map_batches(texts, partial(_deal_windows, contexts=contexts, parts=parts), _WINDOW_ROWS)
+    gathered = counted.repartition("part").sortWithinPartitions("part")
+    return materialize(map_batches(gathered, partial(_add_windows, contexts=contexts), _WINDOW_ROWS), "window-counts")
+
+
+def sized_for(windows: DataFrame, least: Contexts = Contexts()) -> Contexts:
+    """Tables with room for the contexts of all windows, whose number is told by how close their lowest hashes lie."""
+    hashes = map_batches(windows, partial(_sketch, contexts=least), "predictor bigint, hash double").distinct()
     rank = F.row_number().over(Window.partitionBy("predictor").orderBy("hash"))
     lowest = hashes.withColumn("rank", rank).where(F.col("rank") <= _SKETCH_SIZE)
     distinct = F.when(F.count("*") < _SKETCH_SIZE, F.count("*")).otherwise(F.ceil(_SKETCH_SIZE / F.max("hash")))
@@ -44,9 +68,9 @@ def sized_for(texts: DataFrame, least: Contexts = Contexts()) -> Contexts:
     return least.grown_for([slots.get(predictor, 0) for predictor in range(len(least.orders))])
 
 
-def count_contexts(texts: DataFrame, contexts: Contexts) -> DataFrame:
-    """The counts of all texts, stored as a row for each shard that has any."""
-    counts = map_batches(texts, partial(_count, contexts=contexts), SHARD_ROWS)
+def count_contexts(windows: DataFrame, contexts: Contexts) -> DataFrame:
+    """The counts of all windows' cells, stored as a row for each shard that has any."""
+    counts = map_batches(windows, partial(_count, contexts=contexts), SHARD_ROWS)
     tiered = counts.withColumn("tier", F.floor(F.spark_partition_id() / _FAN_IN))
     subtotals = map_batches(tiered.repartition("shard", "tier").sortWithinPartitions("shard"), _totals, SHARD_ROWS)
     totals = map_batches(subtotals.repartition("shard").sortWithinPartitions("shard"), _totals, SHARD_ROWS)
@@ -62,6 +86,17 @@ def first_logits(counts: DataFrame, size: int) -> np.ndarray:
     return logits
 
 
+def frequent_cells(counts: DataFrame, contexts: Contexts, first: int, room: int) -> FrequentCells:
+    """At most ``room`` of the cells from ``first`` on. Each shard offers an equal share: its most counted cells."""
+    share = room // (-(-contexts.cell_count // _SHARD_CELLS) - first // _SHARD_CELLS)
+    if not share:
+        return FrequentCells.of(0)
+    further, offer = counts.where(F.col("shard") >= first // _SHARD_CELLS), partial(_offer, first=first, share=share)
+    rows = map_batches(further, offer, "cells binary, counts binary, logits binary").collect()
+    offers = ((_unpacked(cells).cumsum(), _unpacked(passes), _unpacked_logits(odds)) for cells, passes, odds in rows)
+    return FrequentCells.of(room, offers)
+
+
 def requests(bundle: int, cells: np.ndarray) -> pa.Table:
     """The rows by which a bundle asks for some ascending cells."""
     return pa.Table.from_pylist([row | {"bundle": bundle} for row in _by_shard(cells)], _ARROW_ROWS)
@@ -75,34 +110,97 @@ def look_up(counts: DataFrame, asked: DataFrame) -> DataFrame:
 
 def in_cell_order(answers: pa.Table) -> bytes:
     """The log-odds that one bundle asked for."""
-    return b"".join(answers.sort_by("shard")["logits"].to_pylist())
+    return b"".join(map(_unpacked_logits, answers.sort_by("shard")["logits"].to_pylist()))
 
 
-def logits_without(text: bytes, left_out: Sequence[bytes], counts: DataFrame, contexts: Contexts) -> bytes:
-    """The log-odds of all cells of ``text``, as if the texts ``left_out`` had not been counted."""
-    undone = [row for cells, passes in contexts.cell_counts(left_out) for row in _by_shard(cells, -passes)]
-    rows = pa.concat_tables([pa.Table.from_pylist(undone, _ARROW_ROWS), requests(0, contexts.cells_from(0, [text]))])
+def logits_without(cells: np.ndarray, left_out: Sequence[bytes], counts: DataFrame, contexts: Contexts) -> bytes:
+    """The log-odds of some ascending cells, as if the texts ``left_out`` had not been counted."""
+    counted = contexts.cell_counts(contexts.window_counts(left_out))
+    undone = [row for passed, passes in counted for row in _by_shard(passed, -passes)]
+    rows = pa.concat_tables([pa.Table.from_pylist(undone, _ARROW_ROWS), requests(0, cells)])
     return in_cell_order(look_up(counts, counts.sparkSession.createDataFrame(rows)).toArrow())
 
 
-def _sketch(batches: Batches, contexts: Contexts) -> Iterator[pa.RecordBatch]:
+def _deal_windows(batches: Batches, contexts: Contexts, parts: int) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, BATCH_BYTES):
-        for predictor, hashes in enumerate(contexts.slot_hashes(as_read(batch["text"]))):
-            hashes.sort()
-            lowest = hashes[np.append(True, hashes[1:] != hashes[:-1])][:_SKETCH_SIZE]
-            yield pa.record_batch({"predictor": np.full(len(lowest), predictor), "hash": lowest / 2.0**64})
+        counted = contexts.window_counts(as_read(batch["text"]))
+        # Windows that differ only in their last bytes stay together, which keeps the gaps between them small.
+        hashes = (counted[0] >> np.uint64(16)) * np.uint64(GOLDEN) >> np.uint64(32)
+        dealt = (hashes * np.uint64(parts) >> np.uint64(32)).astype(np.min_scalar_type(parts))
+        by_part = np.argsort(dealt, kind="stable")
+        members = np.split(by_part, np.flatnonzero(starts_run(dealt[by_part]))[1:])
+        rows = [_window_row(int(dealt[own[0]]), *(column[own] for column in counted)) for own in members]
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _add_windows(batches: Batches, contexts: Contexts) -> Iterator[pa.RecordBatch]:
+    for part, rows in groupby(_rows(batches), itemgetter("part")):
+        for counted in _subtotals(map(_windows_of, rows), contexts):
+            yield pa.RecordBatch.from_pylist([_window_row(part, *counted)])
+
+
+def _subtotals(parts: Iterable[WindowCounts], contexts: Contexts) -> Iterator[WindowCounts]:
+    """Add counts up for as long as their distinct windows leave room for more."""
+    held, size, most = [], 0, _WINDOWS_AT_ONCE // 3
+    for counted in chain(parts, [None]):
+        if held and (counted is None or size > _WINDOWS_AT_ONCE):
+            held = [total := contexts.added_up(held)]
+            size = len(total[0])
+            if counted is None or size > most:
+                yield from (tuple(column[first : first + most] for column in total) for first in range(0, size, most))
+                held, size = [], 0
+        if counted is not None:
+            held.append(counted)
+            size += len(counted[0])
+
+
+def _window_row(part: int, history: np.ndarray, following: np.ndarray, counts: np.ndarray) -> dict:
+    gaps = np.diff(history.view(np.int64), prepend=0)
+    return {"part": part, "history": _packed(gaps), "following": _packed(following - 128), "counts": _packed(counts)}
+
+
+def _windows_of(row: dict) -> WindowCounts:
+    history = _unpacked(row["history"]).cumsum().view(np.uint64)
+    return history, _unpacked(row["following"]) + 128, _unpacked(row["counts"])
+
+
+def _sketch(batches: Batches, contexts: Contexts) -> Iterator[pa.RecordBatch]:
+    sketches = [np.empty(0, np.uint64) for _ in contexts.orders]
+    for row in _rows(batches):
+        for predictor, hashes in enumerate(contexts.slot_hashes(_windows_of(row))):
+            for some in np.array_split(hashes, _SKETCH_PARTS):
+                lowest = sketches[predictor]
+                lowest = np.sort(np.append(lowest, some if len(lowest) < _SKETCH_SIZE else some[some < lowest[-1]]))
+                sketches[predictor] = lowest[starts_run(lowest)][:_SKETCH_SIZE]
+    for predictor, lowest in enumerate(sketches):
+        yield pa.record_batch({"predictor": np.full(len(lowest), predictor), "hash": lowest / 2.0**64})
 
 
 def _count(batches: Batches, contexts: Contexts) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, BATCH_BYTES):
-        for counted in contexts.cell_counts(as_read(batch["text"])):
+    for row in _rows(batches):
+        for counted in contexts.cell_counts(_windows_of(row)):
             yield pa.RecordBatch.from_pylist(list(_by_shard(*counted)), _ARROW_ROWS)
 
 
 def _totals(batches: Batches) -> Iterator[pa.RecordBatch]:
     for shard, rows in groupby(_rows(batches), itemgetter("shard")):
-        cells, counts = _add_up(rows)
-        yield pa.RecordBatch.from_pylist(list(_by_shard(cells + shard * _SHARD_CELLS, counts)), _ARROW_ROWS)
+        totals = np.zeros(_SHARD_CELLS, np.int64)
+        for row in rows:
+            np.add.at(totals, _unpacked(row["cells"]).cumsum(), _unpacked(row["counts"]))
+        cells = np.flatnonzero(totals > 0)
+        yield pa.RecordBatch.from_pylist(list(_by_shard(cells + shard * _SHARD_CELLS, totals[cells])), _ARROW_ROWS)
+
+
+def _offer(batches: Batches, first: int, share: int) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        cells, counts = _unpacked(row["cells"]).cumsum(), _unpacked(row["counts"])
+        start = row["shard"] * _SHARD_CELLS
+        chosen = np.flatnonzero(cells + start >= first)
+        if len(chosen) > share:
+            chosen = np.sort(chosen[np.argpartition(-counts[chosen], share)[:share]])
+        logits = _logits_of(cells[chosen], *_filled_slots([row]))
+        offer = {"cells": _packed(np.diff(cells[chosen] + start, prepend=0)), "counts": _packed(counts[chosen])}
+        yield pa.RecordBatch.from_pylist([offer | {"logits": _packed_logits(logits)}])
 
 
 def _answer(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -118,7 +216,7 @@ def _answer(batches: Batches) -> Iterator[pa.RecordBatch]:
             else:
                 slots = slots or _filled_slots(counted)
                 logits = _logits_of(_unpacked(row["cells"]).cumsum(), *slots)
-                answers.append({"bundle": row["bundle"], "shard": shard, "logits": logits.tobytes()})
+                answers.append({"bundle": row["bundle"], "shard": shard, "logits": _packed_logits(logits)})
         if answers:
             yield pa.RecordBatch.from_pylist(answers)
 
@@ -129,12 +227,12 @@ def _rows(batches: Batches) -> Iterator[dict]:
 
 def _by_shard(cells: np.ndarray, counts: np.ndarray | None = None) -> Iterator[dict]:
     """A row for each shard, with the gaps between its ascending cells."""
-    shards, places = cells // _SHARD_CELLS, cells & _SHARD_CELLS - 1
-    starts, gaps = np.flatnonzero(np.diff(shards, prepend=-1)), np.diff(places, prepend=0)
-    gaps[starts] = places[starts]
+    starts = np.flatnonzero(starts_run(cells // _SHARD_CELLS))
     for first, stop in pairwise([*starts.tolist(), len(cells)]):
+        shard = int(cells[first]) // _SHARD_CELLS
+        gaps = np.diff(cells[first:stop], prepend=shard * _SHARD_CELLS)
         own_counts = None if counts is None else _packed(counts[first:stop])
-        yield {"shard": int(shards[first]), "cells": _packed(gaps[first:stop]), "counts": own_counts}
+        yield {"shard": shard, "cells": _packed(gaps), "counts": own_counts}
 
 
 def _add_up(rows: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
@@ -142,18 +240,17 @@ def _add_up(rows: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
     for row in rows:
         cells.append(_unpacked(row["cells"]).cumsum())
         counts.append(_unpacked(row["counts"]))
-        if len(cells) > _FAN_IN:
-            cells, counts = ([part] for part in sum_by_cell(np.concatenate(cells), np.concatenate(counts)))
     return sum_by_cell(np.concatenate(cells), np.concatenate(counts))
 
 
 def _filled_slots(rows: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
     """Where each slot of a shard starts among the log-odds, and those log-odds. Empty slots share the first."""
     cells, counts = _add_up(rows)
-    filled, starts = np.unique(cells // SLOT_CELLS), np.zeros(_SHARD_CELLS // SLOT_CELLS, np.int32)
+    slots = cells // SLOT_CELLS
+    filled, starts = slots[starts_run(slots)], np.zeros(_SHARD_CELLS // SLOT_CELLS, np.int32)
     starts[filled] = np.arange(1, len(filled) + 1) * SLOT_CELLS
     dense = np.zeros((len(filled) + 1) * SLOT_CELLS, np.float32)
-    dense[starts[cells // SLOT_CELLS] + cells % SLOT_CELLS] = counts
+    dense[starts[slots] + cells % SLOT_CELLS] = counts
     return starts, path_logits(dense)
 
 
@@ -162,10 +259,34 @@ def _logits_of(cells: np.ndarray, starts: np.ndarray, logits: np.ndarray) -> np.
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """A byte for the width that the greatest number needs, and the numbers in that width."""
-    width = np.min_scalar_type(-1 - int(np.abs(numbers).max())).itemsize
-    return bytes([width]) + numbers.astype(f"<i{width}").tobytes()
+    """The numbers in the width that the greatest needs, compressed: all their lowest bytes, then all the next."""
+    width = np.min_scalar_type(min(numbers.min(initial=0), ~numbers.max(initial=0))).itemsize
+    planes = numbers.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T
+    return _compressed(np.ascontiguousarray(planes).ravel(), width)
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, f"<i{packed[0]}", offset=1).astype(np.int64)
+    content, width = _decompressed(packed)
+    *lower, highest = content.reshape(width, -1)
+    numbers = highest.view(np.int8).astype(np.int64)
+    for plane in reversed(lower):
+        numbers <<= 8
+        numbers |= plane
+    return numbers
+
+
+def _packed_logits(logits: np.ndarray) -> bytes:
+    return _compressed(logits.view(np.uint8), logits.itemsize)
+
+
+def _unpacked_logits(packed: bytes) -> np.ndarray:
+    return _decompressed(packed)[0].view(np.uint32)
+
+
+def _compressed(content: np.ndarray, width: int) -> bytes:
+    return _HEADER.pack(width, len(content)) + _CODEC.compress(content, asbytes=True)
+
+
+def _decompressed(packed: bytes) -> tuple[np.ndarray, int]:
+    width, size = _HEADER.unpack_from(packed)
+    return np.frombuffer(_CODEC.decompress(packed[_HEADER.size :], size, asbytes=True), np.uint8), width

@@ -42,7 +42,7 @@ def unigram_scores(documents: DataFrame, training: DataFrame, broadcast_bytes: i
     texts = documents.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), whole_text().alias("text"))
     split = map_batches(texts, partial(_look_up, frequent=frequent), _SPLIT).dropDuplicates(["doc_id", "text_key"])
     split = materialize(split, "rare-words")
-    rare = split.select("doc_id", "text_key", F.explode("rare").alias("word")).join(counts, "word")
+    rare = split.select("doc_id", "text_key", F.explode("rare").alias("word")).join(counts.hint("shuffle_hash"), "word")
     rare = rare.select("doc_id", "text_key", F.lit(1).alias("n_known"), F.log10(F.col("count") + 1).alias("log_counts"))
     n_tokens = F.sum("n_words") + 1
     log_total = math.log10(words + ends + distinct + (ends > 0) + 1)
