@@ -17,13 +17,14 @@ from tests.compare import assert_same_rows, run_sql, tuples
 from tests.rows import at
 from tests.streams import crash_before_commit
 from tickweave.models import comparison, newton, pooled
-from tickweave.models.estimators import classifiers
+from tickweave.models.estimators import classifiers, volatility_regressors
 from tickweave.models.examples import spike_examples, volatility_examples
-from tickweave.models.fitting import NotTrainable, lay_out
+from tickweave.models.fitting import NotTrainable, fit, lay_out, with_vector
 from tickweave.models.per_pair import fit_pair_models
 from tickweave.models.price import PriceDays, search_spaces, tune_price_models
 from tickweave.models.risk import RiskModel
 from tickweave.operators.market_features import per_pair, with_features
+from tickweave.operators.predictions import RANDOM_FOREST
 from tickweave.queries import bars, bars_sql, models, models_sql
 from tickweave.queries.inputs import table_log
 from tickweave.sources.files import local_table, read_table
@@ -170,6 +171,14 @@ def test_pooled_classifiers(spark, medium_data, query, examples, column, train_f
     assert auc(test["label"], test[column]) > test_floor
 
 
+def test_the_volatility_forest_predicts_the_same_without_caching_a_node_for_each_row_and_tree(spark):
+    numbers = spark.range(60).selectExpr("id AS row_num", "sin(id) AS a", "cos(id) AS b", "double(id % 7) AS label")
+    rows, forest = with_vector(numbers, ["a", "b"]), volatility_regressors()[RANDOM_FOREST]
+    lean, caching = (fit(each, rows) for each in (forest, forest.copy({forest.cacheNodeIds: True})))
+    assert caching.getCacheNodeIds() and not lean.getCacheNodeIds()
+    assert_same_rows(lean.transform(rows).drop("features"), caching.transform(rows).drop("features"))
+
+
 @pytest.mark.slow
 def test_the_pooled_forecast_beats_the_training_mean(spark, medium_data):
     forecasts = models.pooled_volatility_forecast(spark, medium_data)

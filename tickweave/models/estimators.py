@@ -23,7 +23,8 @@ def classifiers() -> dict[str, Estimator]:
 def volatility_regressors() -> dict[str, Estimator]:
     """The candidates for realized volatility, by name."""
     return {
-        RANDOM_FOREST: RandomForestRegressor(numTrees=120, maxDepth=8, seed=SEED, cacheNodeIds=True),
+        # Node ids are not cached: one for each row and tree would nearly triple what a task reads in every pass.
+        RANDOM_FOREST: RandomForestRegressor(numTrees=120, maxDepth=8, seed=SEED),
         BOOSTED_TREES: GBTRegressor(maxIter=80, maxDepth=5, seed=SEED),
     }
 
