secret_report (op10): pass over ordinary text cheaply

Symptom: Scanning for secrets took 263 CPU seconds a GB, although few documents hold any.
Evidence: On 0.51 GB the scanning stage used 129 of 132 JVM CPU seconds. Every text was read eight times, and the assignment, service token and hex patterns were tried at each character.
Fix: Turn down ordinary characters with one table lookup. A single pass picks the texts that show a sign of a secret, and only those are searched by seven of the patterns; the hex pattern starts with such a lookup itself.
Effect: at 0.6 GB of input CPU 322 -> 210 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1621 -> 571 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 6.18 GB, longest task 43 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 196 -> 158 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -15,7 +15,12 @@ from tickweave.llm.documents import whole_text
 from tickweave.llm.spans import Finder, find_all, let, sorted_by
 from tickweave.workspace import materialize
 
-_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
+_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']?"""
+_VALUE_CHAR = "[A-Za-z0-9+/_.=-]"
+_MIN_VALUE = 12
+_ASSIGNMENT = rf"""{_NAME}\x20*+[:=]\x20*+["']?({_VALUE_CHAR}++)"""
+# Java looks listed characters up in one table, but tests ranges one after the other.
+_HEX_DIGIT = "[0123456789abcdef]"
 _PEM_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
 # The prefixes by which well-known services mark their tokens.
 _TOKEN_PREFIXES = ("gh[pousr]_", "github_pat_", "glpat-", "xox[abprs]-", "[sr]k_live_", "sk-", "AIza", "ASIA", "npm_")
@@ -23,9 +28,10 @@ _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]
 
 # Matches of these are reported whoever holds them.
 STRICT = (
-    Finder("assign", _ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 1)) >= 12),
+    Finder("assign", _ASSIGNMENT, lambda match: F.length(F.regexp_extract(match, _ASSIGNMENT, 1)) >= _MIN_VALUE),
     Finder("access", "AKIA[A-Z0-9]{14,}+", needs="AKIA"),
-    Finder("hex", "[0-9a-f]{16,}+"),
+    # The first digit stands alone, so that most characters are turned down before the repetition is entered.
+    Finder("hex", f"{_HEX_DIGIT}{_HEX_DIGIT}{{15,}}+"),
 )
 # Matches of these are reported if they turn out to be live.
 GENERATORS = (
@@ -37,6 +43,21 @@ GENERATORS = (
 )
 KINDS = tuple(finder.kind for finder in STRICT + GENERATORS)
 
+# What every candidate of a kind shows, from one of the marks on. These kinds are looked for only in texts with a sign.
+_MARK = "[:=_ABJ-]"
+_SIGNS = {
+    # Looking behind has a bounded reach, so after two spaces any name will do.
+    "assign": rf"""[:=](?<!=.)(?=\x20*+["']?{_VALUE_CHAR}{{{_MIN_VALUE}}})(?<={_NAME}\x20?.|\x20\x20.)""",
+    "access": "AKIA",
+    "service": rf"[_-](?<![_-].)(?=[\w-]{{16}})(?<={'|'.join(_TOKEN_PREFIXES)})|AIza|ASIA",
+    "jwt": "J(?<=eyJ)",
+    "bearer": "Bearer ",
+    "url": r"://[^\s/:@]++:[^\s/@]++@",
+    "pem": "-----BEGIN ",
+}
+# One pass for all signs: it tests each character against the marks, and steps back to try the signs only at a mark.
+_ANY_SIGN = f"{_MARK}(?<=(?={'|'.join(_SIGNS.values())}).)"
+
 
 @dataclass(frozen=True)
 class Ownership:
@@ -113,5 +134,12 @@ def _candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:
     repository = F.col(ownership.repository)
     owner = F.col(ownership.owner) if ownership.owner else F.substring_index(repository, "/", 1)
     rows = documents.select("doc_id", repository.alias("repository"), owner.alias("owner"), whole_text().alias("text"))
-    candidates = F.transform(find_all(STRICT + GENERATORS, F.col("text")), hashed)
+    candidates = F.transform(_spans(F.col("text")), hashed)
     return rows.withColumns({"row": F.monotonically_increasing_id(), "candidates": candidates}).drop("text")
+
+
+def _spans(text: Column) -> Column:
+    finders = STRICT + GENERATORS
+    signed = find_all((finder for finder in finders if finder.kind in _SIGNS), text)
+    others = find_all((finder for finder in finders if finder.kind not in _SIGNS), text)
+    return F.concat(F.when(text.rlike(_ANY_SIGN), signed).otherwise(F.array()), others)
